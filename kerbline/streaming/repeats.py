@@ -1,0 +1,86 @@
+"""Holding back repeats: messages that are sent again, and alerts that come too close together."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from kerbline.functions.clock import MINUTE_MS
+from kerbline.models.scoring import is_alert
+from kerbline.operators.bursts import burst_starts
+from kerbline.operators.running import union_all
+from kerbline.plans.feeds import ARRIVAL_ORDER
+from kerbline.session import concurrently
+from kerbline.sources.tables import SnapshotTable
+from kerbline.sources.topics import Topic
+from kerbline.streaming.batches import each_batch
+
+# The most rows that a micro-batch of `throttled_alerts` should hold.
+THROTTLE_BATCH_ROWS = 20_000_000
+
+_NOTICE = "id long, driver_id string, event_time long, anomaly_score double, held_back long"
+_WAIT = "due_ms long, held_back long"
+
+
+def drop_resent(
+    messages: DataFrame, kept: Topic, checkpoint: str, within_ms: int = MINUTE_MS
+) -> DataStreamWriter:
+    """Pass on the messages that no identical one, kept or not, precedes by `within_ms` or less.
+
+    A dropped copy thus prolongs the wait, which `dropDuplicatesWithinWatermark` can't express.
+    Only the digests of the last `within_ms` are remembered between micro-batches.
+    """
+    identity = ["msg_key", "digest"]
+    digested = messages.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
+    schema = digested.select(*identity, "broker_ms").schema
+    recent = SnapshotTable(messages.sparkSession, f"{checkpoint}/recent", schema)
+
+    def handle(batch: DataFrame, load: str) -> None:
+        # Remembered messages have no seq, so they sort first and are easy to leave out again.
+        seen = union_all([batch, recent.read(before=load)])
+
+        def publish() -> None:
+            firsts = burst_starts(seen, identity, ARRIVAL_ORDER, within_ms)
+            kept.append(firsts.where(F.isnotnull("seq")), load)
+
+        def remember() -> None:
+            newest = F.lit(seen.agg(F.max("broker_ms")).first()[0])
+            last_seen = seen.where(F.col("broker_ms") >= newest - within_ms).groupBy(*identity)
+            recent.replace(last_seen.agg(F.max("broker_ms").alias("broker_ms")), load)
+
+        concurrently(batch.sparkSession, publish, remember)
+
+    return each_batch(digested, checkpoint, handle)
+
+
+def throttled_alerts(results: DataFrame, quiet_ms: int = MINUTE_MS) -> DataFrame:
+    """The alerts to notify of: a driver's first, then each that is `quiet_ms` after the last sent.
+
+    `held_back` counts the alerts in between. Each decision depends on the one before, so a
+    driver's alerts of one micro-batch meet in one task: cap the source at `THROTTLE_BATCH_ROWS`.
+    """
+
+    def notify(key: tuple, chunks: Iterable[pd.DataFrame], wait: GroupState) -> Iterator:
+        alerts = pd.concat(chunk.drop(columns="driver_id") for chunk in chunks).sort_values("id")
+        times = alerts["event_time"].to_numpy()
+        due, held = wait.get if wait.exists else (int(times[0]), 0)
+        # The first alert at or after a due time is also where the running maximum reaches it.
+        peaks, sent = np.maximum.accumulate(times), [-1 - held]
+        while (position := int(np.searchsorted(peaks, due))) < len(times):
+            sent.append(position)
+            due = int(times[position]) + quiet_ms
+        wait.update((due, len(times) - 1 - sent[-1]))
+        yield alerts.iloc[sent[1:]].assign(driver_id=key[0], held_back=np.diff(sent) - 1)
+
+    if quiet_ms <= 0:
+        raise ValueError(f"quiet_ms must be positive, got {quiet_ms}")
+    return (
+        results.where(F.isnotnull("driver_id") & F.isnotnull("event_time") & is_alert())
+        .select("id", "driver_id", "event_time", "anomaly_score")
+        .groupBy("driver_id")
+        .applyInPandasWithState(notify, _NOTICE, _WAIT, "append", GroupStateTimeout.NoTimeout)
+    )
