@@ -43,7 +43,8 @@ _MARK = "~"
 # Possessive, with the closing quote optional, so that any text is matched in linear time.
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _INTEGER = r"\A-?[0-9]+\z"
-_COULD_BE_ANOTHER_TYPE = r'\A(?:[-0-9{\["]|true\z|false\z)'
+# How numbers, objects and arrays begin when a string field has swallowed them.
+_STARTS_OF_OTHER_VALUES = '-0123456789{["'
 
 
 def with_fields(rows: DataFrame, source: str, fields: Mapping[str, Kind], name: str) -> DataFrame:
@@ -117,7 +118,9 @@ def _typed_parse_is_exact(text: Column, typed: Column, fields: Mapping[str, Kind
     exact = typed.isNotNull() & typed["malformed"].isNull() & ends_at_first_brace
     for field, kind in fields.items():
         if _SPARK_TYPES[kind] == STRING:
-            exact &= typed[field].isNull() | ~typed[field].rlike(_COULD_BE_ANOTHER_TYPE)
+            value = typed[field]
+            doubtful = F.lit(_STARTS_OF_OTHER_VALUES).contains(F.substring(value, 1, 1))
+            exact &= value.isNull() | ~(doubtful | value.isin("true", "false"))
     return exact
 
 

@@ -24,7 +24,7 @@ from kerbline import defaults
 from kerbline.functions.numeric import unit_hash
 from kerbline.models.features import FEATURES, LABEL, measured_features
 from kerbline.models.wear import WearModel, root_mean_square
-from kerbline.operators.running import union_all
+from kerbline.operators.union import union_all
 from kerbline.session import cached, concurrently
 from kerbline.sources.scratch import materialize
 
@@ -34,6 +34,7 @@ LEARNING_RATE = 0.3
 
 _BINS = 32
 _EDGE_SAMPLE_ROWS = 20_000
+_CELLS_PER_TASK = 10_000
 _BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
 # MLlib numbers bins from 1 here: it guesses the weight of the value 0 and may overlook it.
 _TREE_SETTINGS = {"weightCol": "weight", "maxBins": _BINS + 1, "seed": defaults.SEED}
@@ -45,17 +46,23 @@ class Grid:
     """For each feature, the ascending upper edges of all its bins but the last."""
 
     edges: list[list[float]]
+    partitions: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Grid":
-        """Equally filled bins, from a sample that doesn't depend on how the rows are stored."""
+    def of(cls, rows: DataFrame, fits: int = 1) -> "Grid":
+        """Equally filled bins, from a sample that doesn't depend on how the rows are stored.
+
+        The cells are partitioned so that `fits` simultaneous fits share the cores.
+        """
         total = rows.count()
         if total == 0:
             raise ValueError("there are no usable training rows")
         sample = rows.where(unit_hash("sample_id") < _EDGE_SAMPLE_ROWS / total)
         shares = [step / _BINS for step in range(1, _BINS)]
         quantiles = sample.agg(*[F.percentile(name, shares) for name in FEATURES]).first()
-        return cls([sorted(set(edges)) for edges in quantiles])
+        tasks = math.ceil(min(total, _BINS ** len(FEATURES)) / _CELLS_PER_TASK)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return cls([sorted(set(edges)) for edges in quantiles], max(1, min(tasks, cores // fits)))
 
     def cells(self, rows: DataFrame, label: Column, *keys: Column) -> DataFrame:
         """Per key and occupied cell: `features`, `weight`, mean `label` and its `variance`."""
@@ -73,7 +80,7 @@ class Grid:
                 F.avg("label").alias("label"),
                 F.var_pop("label").alias("variance"),
             )
-            .repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 4), *_BIN_COLUMNS)
+            .repartition(self.partitions, *_BIN_COLUMNS)
             .sortWithinPartitions(*_BIN_COLUMNS)
             .withColumn("features", array_to_vector(bin_numbers))
             .drop(*_BIN_COLUMNS)
@@ -138,7 +145,7 @@ def tune_wear_model(
 
     A smaller model is the start of a larger one, so each depth and fold is fitted only once.
     """
-    grid = Grid.of(rows)
+    grid = Grid.of(rows, fits=len(depths) * folds)
     with cached(grid.cells(rows, F.col(LABEL), fold_of(folds).alias("fold"))) as cells:
         cells.count()
         fits = {

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.running import Per, latest, running, union_all
+from kerbline.operators.running import Per, latest, running
+from kerbline.operators.union import union_all
 
 # Sorts records before rows of the same time, which makes "at or before" inclusive.
 SIDE = "_side"

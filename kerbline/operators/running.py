@@ -2,14 +2,15 @@
 
 This is a parallel prefix scan. The table is cut into slices along the sort order, each slice is
 reduced to one row per key, and a window over those few rows gives the value that a key has reached
-before each slice. That value joins the slice as an extra first row, so an ordinary window inside
-the slice completes the job. Aggregates over different keys share the one shuffle by slice.
+before each slice. That value joins the slice as a seed, an extra first row, so an ordinary window
+inside the slice completes the job. Aggregates over different keys share the one shuffle by slice.
 
-A stream continues the same way: a micro-batch starts from the `closing` rows of the one before.
+A stream continues the same way: the `closing` rows of one micro-batch seed the next.
 """
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.numeric import as_column
 from kerbline.operators.slices import SLICE, Slices
+from kerbline.operators.union import union_all
 
-_GROUP = "_group"
+_KEY_HASH = "_key_hash"
 
 
 class Measure(NamedTuple):
@@ -28,6 +30,7 @@ class Measure(NamedTuple):
     fold: Callable[[str], Column]
     reduce: Callable[[str, Column], Column]
     frame_end: int = Window.currentRow
+    sparse: bool = False
 
 
 def total(value: Column | str) -> Measure:
@@ -45,12 +48,13 @@ def highest(value: Column | str) -> Measure:
     return Measure(as_column(value), F.max, lambda name, _: F.max(name))
 
 
-def latest(value: Column | str) -> Measure:
-    """The last non-null value, which may be this row's."""
+def latest(value: Column | str, sparse: bool = False) -> Measure:
+    """The last non-null value, which may be this row's. `sparse` saves work if few rows have one."""
     return Measure(
         as_column(value),
         lambda name: F.last(name, ignorenulls=True),
         lambda name, position: F.max_by(name, F.when(F.isnotnull(name), position)),
+        sparse=sparse,
     )
 
 
@@ -66,8 +70,13 @@ class Per:
         self.keys = keys
         self.measures = measures
 
-    def reduced(self, position: Column) -> list[Column]:
-        return [m.reduce(name, position).alias(name) for name, m in self.measures.items()]
+    def has_value(self) -> Column:
+        return reduce(or_, map(F.isnotnull, self.measures))
+
+    def summarize(self, rows: DataFrame, order: Sequence[str], *within: str) -> DataFrame:
+        position = F.struct(*order)
+        reduced = [m.reduce(name, position).alias(name) for name, m in self.measures.items()]
+        return rows.groupBy(*within, *self.keys).agg(*reduced)
 
 
 def running(
@@ -79,72 +88,55 @@ def running(
     several times, a few columns at a time, so store it first if it is costly to compute.
     `opening` is the result of `closing` for the same groups over everything that came earlier.
     """
-    slices = Slices.of(rows, order)
-    sliced = slices.label(_with_contributions(rows, groups))
-    if slices.count > 1:
-        seeds = [_seeds(sliced, order, group, _of_group(opening, group)) for group in groups]
-    else:
-        seeds = [] if opening is None else [opening.drop(_GROUP).withColumn(SLICE, F.lit(0))]
+    # Slicing by the keys that all groups share keeps most keys whole, and those need no seed.
+    shared = [key for key in groups[0].keys if all(key in group.keys for group in groups)]
+    key_hash = F.xxhash64(*shared) if shared else F.lit(0).cast("long")
+    rows = _contributions(rows, groups, opening).withColumn(_KEY_HASH, key_hash)
+    slices = Slices.of(rows, [_KEY_HASH, *order])
+    result = slices.label(rows)
+    if slices.cuts:
+        split_keys = ", ".join(str(cut[_KEY_HASH]) for cut in slices.cuts)
+        split = result.where(f"{_KEY_HASH} IN ({split_keys})")
+        result = union_all([result, *[_seeds(split, order, group) for group in groups]])
 
     # A seed has no place in the order, so it sorts first and is easy to leave out afterwards.
-    result = union_all([sliced, *seeds]).repartitionById(slices.count, SLICE)
+    result = result.repartitionById(slices.count, SLICE)
     for group in groups:
-        window = Window.partitionBy(SLICE, *group.keys).orderBy(*order)
+        window = Window.partitionBy(*group.keys, SLICE).orderBy(*order)
         result = result.withColumns(
             {
                 name: m.fold(name).over(window.rowsBetween(Window.unboundedPreceding, m.frame_end))
                 for name, m in group.measures.items()
             }
         )
-    return result.where(F.isnotnull(order[0])).drop(SLICE)
+    return result.where(F.isnotnull(order[0])).drop(SLICE, _KEY_HASH)
 
 
 def closing(
     rows: DataFrame, order: Sequence[str], *groups: Per, opening: DataFrame | None = None
 ) -> DataFrame:
     """The value of every measure after the last row: one row per group and key."""
-    contributions = _with_contributions(rows, groups)
-    return union_all(
-        [
-            union_all([contributions, *_of_group(opening, group)])
-            .groupBy(*group.keys)
-            .agg(*group.reduced(F.struct(*order)))
-            .withColumn(_GROUP, F.lit(_label(group)))
-            for group in groups
-        ]
-    )
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of differently shaped frames; a column that a frame lacks is null in its rows."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
+    rows = _contributions(rows, groups, opening)
+    return union_all([group.summarize(rows.where(group.has_value()), order) for group in groups])
 
-def _with_contributions(rows: DataFrame, groups: Sequence[Per]) -> DataFrame:
-    return rows.withColumns({name: m.value for g in groups for name, m in g.measures.items()})
 
+def _contributions(rows: DataFrame, groups: Sequence[Per], opening: DataFrame | None) -> DataFrame:
+    rows = rows.withColumns({name: m.value for g in groups for name, m in g.measures.items()})
+    return rows if opening is None else union_all([rows, opening])
 
-def _label(group: Per) -> str:
-    return ",".join(group.measures)
 
-
-def _of_group(opening: DataFrame | None, group: Per) -> list[DataFrame]:
-    if opening is None or not set(group.measures) <= set(opening.columns):
-        return []
-    return [opening.where(F.col(_GROUP) == _label(group)).select(*group.keys, *group.measures)]
-
-
-def _seeds(
-    sliced: DataFrame, order: Sequence[str], group: Per, opening: list[DataFrame]
-) -> DataFrame:
-    """One row per slice and key in it, with the measures over all that precedes the slice."""
-    summaries = sliced.groupBy(SLICE, *group.keys).agg(*group.reduced(F.struct(*order)))
-    # A key has at most one row per slice here, however many rows it has in the table.
+def _seeds(sliced: DataFrame, order: Sequence[str], group: Per) -> DataFrame:
+    """For each slice and key in it, the measures over all that precedes the slice."""
+    if all(measure.sparse for measure in group.measures.values()):
+        # Aggregating structs takes a sort, which the many rows without a value are spared.
+        valued = group.summarize(sliced.where(group.has_value()), order, SLICE)
+        summaries = union_all([valued, sliced.select(SLICE, *group.keys).distinct()])
+    else:
+        summaries = group.summarize(sliced, order, SLICE)
+    # A key has a row or two per slice here, however many rows it has in the table.
     earlier = (
-        Window.partitionBy(*group.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        union_all([summaries, *opening])
-        .withColumns({name: m.fold(name).over(earlier) for name, m in group.measures.items()})
-        .where(F.isnotnull(SLICE))
+        Window.partitionBy(*group.keys).orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
     )
+    return summaries.withColumns(
+        {name: m.fold(name).over(earlier) for name, m in group.measures.items()}
+    ).where(group.has_value())

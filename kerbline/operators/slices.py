@@ -19,7 +19,7 @@ SLICE = "_slice"
 
 MIN_ROWS_SETTING = "spark.kerbline.slice.minRows"
 MAX_ROWS_SETTING = "spark.kerbline.slice.maxRows"
-_MIN_ROWS = 10_000
+_MIN_ROWS = 60_000
 _MAX_ROWS = 2_000_000
 
 # These bound the sample that is collected to place the cuts: about 4 million sort keys.

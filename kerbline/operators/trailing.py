@@ -2,38 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.numeric import floor_div
 
+_SALTS = 32
+
 
 def with_trailing_totals(
-    rows: DataFrame, by: Sequence[str], time: str, value: str, span: int
+    rows: DataFrame, by: Sequence[str], time: str, value: str, span: int, row_id: str = "seq"
 ) -> DataFrame:
     """Add `trailing_count` and `trailing_sum` of `value` over the key's rows in (t - span, t].
 
     Time is cut into blocks one span long, so a span is the end of one block plus the start of the
     next: two running sums, where a sliding frame would add the whole span up again for each row.
     Rows of one instant are added up first, which leaves at most 2 * `span` rows in a window.
-    Keys are non-null.
+    Keys and values are non-null.
     """
-    instants = rows.groupBy(*by, time).agg(
-        F.count(value).alias("trailing_count"), F.sum(value).alias("trailing_sum")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
+    instants = salted.groupBy(*by, time).agg(
+        F.count(value).alias("trailing_count"),
+        F.sum(value).alias("trailing_sum"),
+        F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"),
     )
+
     shift, offset = F.col("_shift"), F.col("_offset")
-    twice = instants.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
+    twice = instants.withColumn("_shift", F.explode(F.lit([0, 1]))).withColumns(
         {"_block": floor_div(time, span) + shift, "_offset": F.pmod(time, F.lit(span))}
     )
     block = Window.partitionBy(*by, "_block").rowsBetween(Window.unboundedPreceding, 0)
-    totals = twice.withColumns(
-        {
-            name: F.sum(F.when(shift == 0, F.col(name))).over(block.orderBy(offset))
-            + F.sum(F.when(shift == 1, F.col(name)).otherwise(0)).over(
-                block.orderBy(offset.desc(), shift)
-            )
-            for name in ("trailing_count", "trailing_sum")
-        }
+
+    def over_the_span(name: str) -> Column:
+        this_block = F.sum(F.when(shift == 0, F.col(name))).over(block.orderBy(offset))
+        block_before = F.sum(F.when(shift == 1, F.col(name)).otherwise(0))
+        return this_block + block_before.over(block.orderBy(offset.desc(), shift))
+
+    # The join back is salted against crowded instants. A total goes only to the salts in use.
+    totals = (
+        twice.withColumns({name: over_the_span(name) for name in ("trailing_count", "trailing_sum")})
+        .where(shift == 0)
+        .select(*instants.columns, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("_salt"))
+        .where(F.bit_get("_salts", "_salt") == 1)
     )
-    # One row per instant on the right, so adaptive execution can split a crowded instant.
-    return rows.join(totals.where(shift == 0).select(*instants.columns), [*by, time])
+    return salted.join(totals, [*by, time, "_salt"]).drop("_salt", "_salts")

@@ -18,7 +18,7 @@ from kerbline.plans.feeds import is_usable_reading
 
 def latest_weather(by: Sequence[str] = ("track",)) -> Per:
     """A record replaces the one before as a whole, and never expires."""
-    return Per(*by, weather=latest("weather"))
+    return Per(*by, weather=latest("weather", sparse=True))
 
 
 def driver_totals() -> Per:

@@ -16,7 +16,8 @@ from kerbline import schemas
 from kerbline.functions import strict_json
 from kerbline.functions.numeric import finite
 from kerbline.functions.strict_json import Kind
-from kerbline.operators.running import Per, count, running, union_all
+from kerbline.operators.running import Per, count, running
+from kerbline.operators.union import union_all
 
 ARRIVAL_ORDER = ("broker_ms", "seq")
 EVENT_ORDER = ("timestamp_ms", "seq")

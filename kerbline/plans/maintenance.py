@@ -57,5 +57,5 @@ class AttachedWeather:
         """Update the stored rows for which `actual` names another weather record."""
         stored = self.read().select("seq", "live_weather_seq", F.col("weather_seq").alias("stored"))
         wrong = ~F.col("weather_seq").eqNullSafe(F.col("stored"))
-        corrections = actual.join(stored, "seq").where(wrong)
+        corrections = actual.join(stored.hint("merge"), "seq").where(wrong)
         self._table.upsert(corrections.withColumn("corrected", F.lit(True)))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kerbline.functions import strict_json
 from kerbline.functions.clock import MINUTE_MS, utc_day
 from kerbline.operators.quantiles import aggregate_with_median
-from kerbline.operators.running import Per, highest, running, union_all
+from kerbline.operators.running import Per, highest, running
+from kerbline.operators.union import union_all
 from kerbline.plans import feeds
 from kerbline.plans.enrich import with_weather
 

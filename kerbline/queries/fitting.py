@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.models import boosting, forest, linear, track_forests
 from kerbline.models.features import LABEL, labelled, measured_features, scorable
 from kerbline.models.store import ModelFolder
-from kerbline.operators.running import union_all
+from kerbline.operators.union import union_all
 from kerbline.plans import diagnostics, training
 from kerbline.session import concurrently
 from kerbline.sources.parquet import read_table, read_tables, write_table

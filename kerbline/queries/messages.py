@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import schemas
-from kerbline.operators.running import union_all
+from kerbline.operators.union import union_all
 from kerbline.plans import feeds, quality
 from kerbline.plans.ingest import TelemetryArchive
 from kerbline.session import concurrently

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.models.features import labelled, with_feature_vector
 from kerbline.models.store import ModelFolder
-from kerbline.operators.running import union_all
+from kerbline.operators.union import union_all
 from kerbline.plans import diagnostics
 from kerbline.sources.parquet import read_table, read_tables
 from kerbline.sources.scratch import scratch_path

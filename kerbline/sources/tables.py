@@ -128,7 +128,8 @@ class KeyedTable(_Table):
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._partition = (F.lit(0) if partition is None else partition).alias(_PART)
+        self._partitioned = partition is not None
+        self._partition = (partition if self._partitioned else F.lit(0)).alias(_PART)
 
     def read(self) -> DataFrame:
         return self._scan([f"{load}/{part}" for part, load in self._newest_loads().items()])
@@ -142,7 +143,7 @@ class KeyedTable(_Table):
         self._rewrite(changes, merge, load)
 
     def accumulate(self, changes: DataFrame, aggregates: Sequence[Column], load: str) -> None:
-        """Upsert by combining each key's stored row with its changes, using `aggregates`."""
+        """Upsert `changes`, one row per key, combining each with a stored row by `aggregates`."""
 
         def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.unionByName(new).groupBy(*self.keys).agg(*aggregates)
@@ -163,13 +164,19 @@ class KeyedTable(_Table):
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         load: str | None,
     ) -> None:
+        holders = self._newest_loads()
+        if not holders:
+            self._write(self._conform(changes), load)
+            return
         with cached(self._conform(changes)) as new:
-            touched = {f"{_PART}={row[0]}" for row in new.select(self._partition).distinct().collect()}
-            if not touched:
-                return
-            holders = self._newest_loads()
+            parts = new.select(self._partition).distinct().collect()
+            touched = {f"{_PART}={part}" for (part,) in parts}
             stored = self._scan([f"{holders[part]}/{part}" for part in touched & holders.keys()])
-            merged = merge(stored, new).select(*self.schema.names, self._partition)
-            writer = merged.hint("rebalance", _PART).write.mode("append").partitionBy(_PART)
-            if self._loads.add(load, writer.parquet):
+            if touched and self._write(merge(stored, new), load):
                 self._loads.retire({path for part, path in holders.items() if part not in touched})
+
+    def _write(self, rows: DataFrame, load: str | None) -> bool:
+        rows = rows.select(*self.schema.names, self._partition)
+        if self._partitioned:
+            rows = rows.hint("rebalance", _PART)
+        return self._loads.add(load, rows.write.mode("append").partitionBy(_PART).parquet)

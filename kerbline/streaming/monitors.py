@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbline import schemas
 from kerbline.functions.clock import DAY_MS, minute_start
 from kerbline.functions.numeric import floor_div
-from kerbline.operators.running import union_all
+from kerbline.operators.union import union_all
 from kerbline.plans import dashboard, feeds
 from kerbline.schemas import DOUBLE, INT, LONG, STRING
 from kerbline.sources.tables import KeyedTable, SnapshotTable

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import DAY_MS
 from kerbline.functions.numeric import floor_div
-from kerbline.operators.running import union_all
+from kerbline.operators.union import union_all
 from kerbline.plans.feeds import is_usable_reading
 
 _LONGEST_WATERMARK_MS = 365 * DAY_MS

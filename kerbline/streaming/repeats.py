@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kerbline.functions.clock import MINUTE_MS
 from kerbline.models.scoring import is_alert
 from kerbline.operators.bursts import burst_starts
-from kerbline.operators.running import union_all
+from kerbline.operators.union import union_all
 from kerbline.plans.feeds import ARRIVAL_ORDER
 from kerbline.session import concurrently
 from kerbline.sources.tables import SnapshotTable

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbline.functions.numeric import floor_div
-from kerbline.operators.running import union_all
 from kerbline.operators.slices import SLICE, Slices, task_count
+from kerbline.operators.union import union_all
 from kerbline.plans.feeds import ARRIVAL_ORDER
 from kerbline.session import overridden
 from kerbline.sources.files import Location
