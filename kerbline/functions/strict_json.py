@@ -4,6 +4,9 @@
 string field accepts any value, so that `true` and `"true"` look the same. The exact reading
 therefore puts a marker at the start of every string, which makes strings tell themselves apart,
 and parses the text inside a wrapper whose end is reached only if exactly one value came before.
+
+Spark's parser has limits, and text beyond them counts as malformed: 50,000 characters for a name
+or a number, and about 1,000 levels of nesting within a field that is read.
 """
 
 from collections.abc import Mapping
@@ -38,6 +41,8 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
+    "maxNestingDepth": "50000",
+    "maxNumLen": "50000",
 }
 _MARK = "~"
 # Possessive, with the closing quote optional, so that any text is matched in linear time.

@@ -42,7 +42,7 @@ class Forest:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Forest":
-        trees = fetch_trees(table.to(schemas.ANOMALY_TREES))
+        trees = fetch_trees(table, schemas.ANOMALY_TREES)
         return cls(trees.select(["tree_id", "nodes"]), trees["score_offset"][0].as_py())
 
     def to_table(self, spark: SparkSession) -> DataFrame:

@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Trees are sent to every task. These limits keep them, and the masks made from them, small.
 MAX_TREES = 500
@@ -23,13 +25,13 @@ _WORD = 64
 _BLOCK_ROWS = 256
 
 
-def fetch_trees(table: DataFrame) -> pa.Table:
+def fetch_trees(table: DataFrame, schema: StructType) -> pa.Table:
     """A model's table, ordered by `tree_id`, after checking that it is small enough to share."""
-    trees = table.orderBy("tree_id").limit(MAX_TREES + 1).toArrow()
+    trees = table.to(schema).orderBy("tree_id").limit(MAX_TREES + 1).toArrow()
     nodes = len(trees["nodes"].combine_chunks().flatten())
     if not 0 < len(trees) <= MAX_TREES or nodes > MAX_NODES:
         raise ValueError(f"a model needs 1 to {MAX_TREES} trees and at most {MAX_NODES} nodes")
-    return trees
+    return trees.cast(to_arrow_schema(schema))
 
 
 class Ensemble:

@@ -22,7 +22,7 @@ class WearModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "WearModel":
-        return cls(fetch_trees(table.to(schemas.WEAR_TREES)))
+        return cls(fetch_trees(table, schemas.WEAR_TREES))
 
     @classmethod
     def from_nodes(cls, trees: Sequence[list[dict]], first_id: int = 0) -> "WearModel":
@@ -38,7 +38,7 @@ class WearModel:
 
     def extended(self, trees: Sequence[list[dict]]) -> "WearModel":
         added = self.from_nodes(trees, self.trees["tree_id"][-1].as_py() + 1).trees
-        return WearModel(pa.concat_tables([self.trees.cast(added.schema), added]))
+        return WearModel(pa.concat_tables([self.trees, added]))
 
     def predict(self, features: Sequence[Column]) -> Column:
         return self._ensemble().total(features)

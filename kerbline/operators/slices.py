@@ -17,9 +17,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 SLICE = "_slice"
 
-MIN_ROWS_SETTING = "spark.kerbline.slice.minRows"
+# A table of at most so many rows is quicker in one task than cut up.
+SMALL_TABLE_SETTING = "spark.kerbline.slice.smallTableRows"
+_SMALL_TABLE_ROWS = 60_000
 MAX_ROWS_SETTING = "spark.kerbline.slice.maxRows"
-_MIN_ROWS = 60_000
 _MAX_ROWS = 2_000_000
 
 # These bound the sample that is collected to place the cuts: about 4 million sort keys.
@@ -30,10 +31,11 @@ _MIN_SAMPLES = 2048
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """How many tasks should share `rows`: all cores if it pays, more to keep each task small."""
-    fewest = rows / int(spark.conf.get(MAX_ROWS_SETTING, str(_MAX_ROWS)))
-    worthwhile = rows / int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS)))
-    wanted = max(1, fewest, min(worthwhile, spark.sparkContext.defaultParallelism))
-    return min(math.ceil(wanted), _MAX_SLICES)
+    small = int(spark.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_ROWS)))
+    if rows <= small:
+        return 1
+    worthwhile = min(4 * rows / small, spark.sparkContext.defaultParallelism)
+    return math.ceil(max(worthwhile, rows / int(spark.conf.get(MAX_ROWS_SETTING, str(_MAX_ROWS)))))
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,8 @@ class Slices:
 
     @classmethod
     def equal_parts(cls, rows: DataFrame, order: Sequence[str], total: int, parts: int) -> "Slices":
-        """`parts` slices of a table of `total` rows."""
-        keys = rows.select(*order)
+        """`parts` slices of a table of `total` rows, or as many as are allowed."""
+        keys, parts = rows.select(*order), min(parts, _MAX_SLICES)
         if parts == 1 or total == 0:
             return cls(keys.schema, [])
         fraction = min(1.0, max(_MIN_SAMPLES, _SAMPLES_PER_SLICE * parts) / total)

@@ -18,7 +18,7 @@ class TelemetryArchive:
     """A folder with the typed `readings` and, beside them, the `rejected` messages in full."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = schemas.struct(schemas.TELEMETRY, broker_ms=schemas.LONG, recovered=schemas.BOOLEAN)
+        schema = schemas.struct(schemas.archived(schemas.TELEMETRY), recovered=schemas.BOOLEAN)
         self.readings = AppendTable(spark, f"{path}/readings", schema)
         self.rejected = FolderTopic(spark, f"{path}/rejected")
 

@@ -34,12 +34,7 @@ class AttachedWeather:
     """A table of the weather given to each reading, open to correction once late records are in."""
 
     _SCHEMA = schemas.struct(
-        seq=schemas.LONG,
-        weather_seq=schemas.LONG,
-        temperature=schemas.DOUBLE,
-        rain_intensity=schemas.DOUBLE,
-        corrected=schemas.BOOLEAN,
-        live_weather_seq=schemas.LONG,
+        schemas.WITH_WEATHER, corrected=schemas.BOOLEAN, live_weather_seq=schemas.LONG
     )
 
     def __init__(self, spark: SparkSession, path: str):

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline import schemas
 from kerbline.plans import enrich, feeds, quality
 from kerbline.plans.maintenance import AttachedWeather
-from kerbline.schemas import DOUBLE, LONG, STRING
+from kerbline.schemas import WITH_MEAN_SPEED, WITH_WEATHER
 from kerbline.session import concurrently
 from kerbline.sources.parquet import read_table, read_tables, write_table
 from kerbline.sources.scratch import materialize, scratch_path
@@ -14,28 +13,24 @@ from kerbline.streaming import stages
 from kerbline.streaming.replay import Replay
 
 _ARCHIVES = ("telemetry_readings", "weather_readings")
-_WITH_WEATHER = schemas.struct(seq=LONG, weather_seq=LONG, temperature=DOUBLE, rain_intensity=DOUBLE)
-_WITH_MEAN = schemas.struct(
-    seq=LONG, driver_id=STRING, readings_so_far=LONG, rolling_avg_speed=DOUBLE
-)
 
 
 def weather_asof_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the weather that held on its track when it was taken."""
     readings, weather = read_tables(spark, data_dir, *_ARCHIVES)
-    return enrich.with_weather(readings, weather).select(*_WITH_WEATHER.names)
+    return enrich.with_weather(readings, weather).select(*WITH_WEATHER.names)
 
 
 def weather_last_arrived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the last weather record to arrive before it, from whichever track."""
     readings, weather = read_tables(spark, data_dir, *_ARCHIVES)
-    return enrich.with_weather(readings, weather, "broker_ms", by=()).select(*_WITH_WEATHER.names)
+    return enrich.with_weather(readings, weather, "broker_ms", by=()).select(*WITH_WEATHER.names)
 
 
 def running_avg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's cumulative mean speed at every reading, in event time."""
     usable = read_table(spark, data_dir, "telemetry_readings").where(feeds.is_usable_reading())
-    return enrich.with_mean_speed(usable, feeds.EVENT_ORDER).select(*_WITH_MEAN.names)
+    return enrich.with_mean_speed(usable, feeds.EVENT_ORDER).select(*WITH_MEAN_SPEED.names)
 
 
 def enrich_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +64,7 @@ def stream_weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed reading with the latest weather known for its track when it arrived."""
     readings, weather = read_tables(spark, data_dir, *_ARCHIVES)
     work = scratch_path(spark, "live-weather")
-    table = AppendTable(spark, f"{work}/table", _WITH_WEATHER)
+    table = AppendTable(spark, f"{work}/table", WITH_WEATHER)
     replay = Replay(weather, readings.select("seq", "track", "broker_ms"))
     weather_stream, reading_stream = replay.streams
     replay.run(stages.attach_weather(reading_stream, weather_stream, table, f"{work}/state"))
@@ -80,7 +75,7 @@ def stream_running_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's cumulative mean speed at every streamed reading, in arrival order."""
     readings = read_table(spark, data_dir, "telemetry_readings")
     work = scratch_path(spark, "live-means")
-    table = AppendTable(spark, f"{work}/table", _WITH_MEAN)
+    table = AppendTable(spark, f"{work}/table", WITH_MEAN_SPEED)
     replay = Replay(readings.select("seq", "driver_id", "speed", "broker_ms"))
     replay.run(stages.mean_speed(*replay.streams, table, f"{work}/state"))
     return table.read()

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import schemas
+from kerbline.functions.clock import WEEK_MS
 from kerbline.operators.union import union_all
 from kerbline.plans import feeds, quality
 from kerbline.plans.ingest import TelemetryArchive
 from kerbline.session import concurrently
-from kerbline.sources.parquet import read_table, write_table
+from kerbline.sources.parquet import read_log, read_table, write_table
 from kerbline.sources.scratch import scratch_path
 from kerbline.sources.topics import FolderTopic
 from kerbline.streaming import repeats, stages
@@ -89,12 +90,12 @@ def merge_feed_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected telemetry counted by day and reason."""
-    return quality.reject_reasons(read_table(spark, data_dir, "telemetry_messages"))
+    return quality.reject_reasons(read_log(spark, data_dir, "telemetry_messages"))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders really use in each feed."""
-    return quality.field_census({f: read_table(spark, data_dir, log) for f, log in _LOGS.items()})
+    return quality.field_census({f: read_log(spark, data_dir, log) for f, log in _LOGS.items()})
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, rejects and payload bytes per feed and minute, kept up from the three streams."""
     work = scratch_path(spark, "feed-health")
-    health = FeedHealth(spark, f"{work}/table")
+    health = FeedHealth(spark, f"{work}/table", partition_ms=WEEK_MS)
     replay = Replay(*[read_table(spark, data_dir, log) for log in _LOGS.values()])
     replay.run(health.job(dict(zip(_LOGS, replay.streams)), f"{work}/state"))
     return health.read()
@@ -127,5 +128,5 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, data_dir: str) -> TelemetryArchive:
     archive = TelemetryArchive(spark, scratch_path(spark, "telemetry"))
-    archive.ingest(read_table(spark, data_dir, "telemetry_messages"))
+    archive.ingest(read_log(spark, data_dir, "telemetry_messages"))
     return archive

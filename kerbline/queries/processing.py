@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbline import defaults, schemas
 from kerbline.models.store import ModelFolder
 from kerbline.plans import feeds, pipeline, training
-from kerbline.sources.parquet import read_table, read_tables
+from kerbline.sources.parquet import read_log, read_table, read_tables
 from kerbline.sources.scratch import scratch_path
 from kerbline.streaming.live import Sinks, live_job
 from kerbline.streaming.replay import Replay
@@ -23,7 +23,7 @@ def process_telemetry_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table after one batch run over the logs, in event time."""
     outputs = pipeline.OutputFolder(spark, scratch_path(spark, "backfill"))
     models = ModelFolder(spark, data_dir).load()
-    pipeline.backfill(*read_tables(spark, data_dir, *_LOGS), models, outputs)
+    pipeline.backfill(*_logs(spark, data_dir), models, outputs)
     return outputs.results.read().drop("seq")
 
 
@@ -34,7 +34,7 @@ def append_to_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs.results.append(history.withColumn("seq", F.lit(None).cast("long")), "history")
     models = ModelFolder(spark, data_dir).load()
     for _ in range(2):
-        pipeline.backfill(*read_tables(spark, data_dir, *_LOGS), models, outputs)
+        pipeline.backfill(*_logs(spark, data_dir), models, outputs)
     return outputs.results.read().drop("seq")
 
 
@@ -44,7 +44,7 @@ def cold_start_run(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "wear_training")
     models, _ = training.load_or_train(rows, ModelFolder(spark, f"{work}/models"))
     outputs = pipeline.OutputFolder(spark, work)
-    pipeline.backfill(*read_tables(spark, data_dir, *_LOGS), models, outputs)
+    pipeline.backfill(*_logs(spark, data_dir), models, outputs)
     stored = outputs.outcomes().where(F.col("outcome") == "stored")
     return stored.drop("seq", "lap", "event_time", "lat", "lon", "outcome")
 
@@ -90,6 +90,10 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_log(spark, data_dir, name) for name in _LOGS]
+
+
 class _LiveRun:
     """The logs of a data folder as streams, with its models, fresh outputs and a checkpoint."""
 

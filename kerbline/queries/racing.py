@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.functions.clock import WEEK_MS
 from kerbline.models.store import ModelFolder
 from kerbline.plans import outings, pace, pit_stops
 from kerbline.sources.parquet import read_table, read_tables
@@ -65,7 +66,7 @@ def pit_stop_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_speed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's speeds per minute, kept up from the stream of readings."""
     work = scratch_path(spark, "speed-windows")
-    windows = SpeedWindows(spark, f"{work}/table")
+    windows = SpeedWindows(spark, f"{work}/table", partition_ms=WEEK_MS)
     readings = read_table(spark, data_dir, _READINGS)
     replay = Replay(readings.select("seq", "driver_id", "timestamp_ms", "speed", "broker_ms"))
     replay.run(windows.job(*replay.streams, f"{work}/state"))

@@ -22,6 +22,11 @@ def struct(*bases: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+def archived(record: StructType) -> StructType:
+    """A decoded record, plus the time at which the broker got its message."""
+    return struct(record, broker_ms=LONG)
+
+
 MESSAGE = struct(seq=LONG, msg_key=STRING, msg_value=STRING, broker_ms=LONG)
 
 TELEMETRY = struct(
@@ -39,6 +44,9 @@ WEATHER = struct(
 )
 PIT_STOP = struct(seq=LONG, driver_id=STRING, timestamp_ms=LONG, pit_duration=DOUBLE, tire=STRING)
 
+WITH_WEATHER = struct(seq=LONG, weather_seq=LONG, temperature=DOUBLE, rain_intensity=DOUBLE)
+WITH_MEAN_SPEED = struct(seq=LONG, driver_id=STRING, readings_so_far=LONG, rolling_avg_speed=DOUBLE)
+
 RESULT = struct(
     id=LONG,
     driver_id=STRING,
@@ -90,9 +98,9 @@ TABLES = {
     "telemetry_messages": MESSAGE,
     "weather_messages": MESSAGE,
     "pitstop_messages": MESSAGE,
-    "telemetry_readings": struct(TELEMETRY, broker_ms=LONG),
-    "weather_readings": struct(WEATHER, broker_ms=LONG),
-    "pit_stops": struct(PIT_STOP, broker_ms=LONG),
+    "telemetry_readings": archived(TELEMETRY),
+    "weather_readings": archived(WEATHER),
+    "pit_stops": archived(PIT_STOP),
     "telemetry_processed": RESULT,
     "wear_training": TRAINING,
     "anomaly_trees": ANOMALY_TREES,

@@ -1,6 +1,7 @@
 """Plain Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbline import schemas
 
@@ -9,16 +10,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """The columns of `schema` in the given files or folders. No file is opened to infer types."""
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name` of a data folder. Its schema is declared, so no file is opened yet."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    """The table `name` of a data folder."""
+    return read_parquet(spark, schemas.TABLES[name], table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A message log to decode. One too small to split is still worth spreading over the cores."""
+    messages, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    few_splits = 2 * messages.rdd.getNumPartitions() < cores
+    return messages.repartition(cores, "seq") if few_splits else messages
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as stored. An existing `path` is an error."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, rows.schema, path)

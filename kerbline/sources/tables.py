@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.session import cached
 from kerbline.sources.files import Location, OwnFolder
+from kerbline.sources.parquet import read_parquet
 
 _LOAD = "load="
 _PART = "part"
@@ -66,7 +67,7 @@ class _Table:
         self._loads.root.make_folder()
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        return read_parquet(self.spark, self.schema, *paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)

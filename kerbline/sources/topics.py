@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import schemas
+from kerbline.sources.parquet import read_parquet
 from kerbline.sources.tables import AppendTable
 
 _KAFKA_SCHEME = "kafka://"
@@ -70,6 +71,13 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, servers, name)
 
 
+def read_messages(spark: SparkSession, address: str) -> DataFrame:
+    """The retained messages of a Kafka topic, or those in any Parquet file or folder."""
+    if address.startswith(_KAFKA_SCHEME):
+        return open_topic(spark, address).read()
+    return read_parquet(spark, schemas.MESSAGE, address)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """The connector's records as messages."""
     return records.select(

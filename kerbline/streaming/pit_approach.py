@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import DAY_MS
 from kerbline.functions.numeric import floor_div
 from kerbline.operators.union import union_all
 from kerbline.plans.feeds import is_usable_reading
 
-_LONGEST_WATERMARK_MS = 365 * DAY_MS
+_JOIN_KEYS = ("driver_id", "bucket", "salt")
+# A watermark starts at 1970 and drops all that is older. This is the year 10000.
+_END_OF_WATERMARKS_MS = 253_402_300_800_000
 
 
 def approaches(
@@ -24,34 +25,32 @@ def approaches(
     with readings near it, and a flood from one driver is shared by `salts` tasks. A row is kept for
     late partners until it is `max_lateness_ms` old, and forever if that is None.
     """
-    width = 2 * lead_ms
     time = F.col("timestamp_ms")
+    bucket, first_bucket = (floor_div(at, 2 * lead_ms) for at in (time, time - lead_ms))
     stops = (
         stops.where(F.isnotnull("driver_id"))
-        .select(F.col("seq").alias("pit_seq"), "driver_id", "timestamp_ms")
-        .withColumn("bucket", F.explode(F.sequence(floor_div(time - lead_ms, width), floor_div(time, width))))
+        .select(F.col("seq").alias("pit_seq"), "driver_id", time)
+        .withColumn("bucket", F.explode(F.sequence(first_bucket, bucket)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    readings = readings.where(is_usable_reading()).select(
-        F.col("seq").alias("reading_seq"),
-        "driver_id",
-        "timestamp_ms",
-        "speed",
-        floor_div(time, width).alias("bucket"),
-        F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
+    readings = (
+        readings.where(is_usable_reading())
+        .select(F.col("seq").alias("reading_seq"), "driver_id", time, "speed")
+        .withColumns({"bucket": bucket, "salt": F.pmod(F.hash("reading_seq"), F.lit(salts))})
     )
 
     lead = F.col("stop.timestamp_ms") - F.col("reading.timestamp_ms")
     close_enough = lead.between(0, lead_ms)
     if max_lateness_ms is not None:
+        # Spark derives when to forget a row only from a condition on the watermarked columns.
         stops, readings = (_with_watermark(side, max_lateness_ms) for side in (stops, readings))
         close_enough = F.expr(
             f"reading.at <= stop.at AND reading.at >= stop.at - INTERVAL {lead_ms} MILLISECONDS"
         )
-    same = [F.col(f"stop.{key}") == F.col(f"reading.{key}") for key in ("driver_id", "bucket", "salt")]
+    same_keys = [F.col(f"stop.{key}") == F.col(f"reading.{key}") for key in _JOIN_KEYS]
     return (
         stops.alias("stop")
-        .join(readings.alias("reading"), [*same, close_enough])
+        .join(readings.alias("reading"), [*same_keys, close_enough])
         .select("pit_seq", "reading_seq", "reading.driver_id", lead.alias("lead_ms"), "speed")
     )
 
@@ -60,10 +59,13 @@ def observed_lateness(*archives: DataFrame) -> int | None:
     """A `max_lateness_ms` that loses no row of these tables when they arrive in broker order.
 
     A row trails an earlier arrival by at most the spread between the longest and shortest delay.
+    None if some clock is so far off that a watermark can't cover it.
     """
+    clocks = ("timestamp_ms", "broker_ms")
     delay = F.try_subtract("broker_ms", "timestamp_ms")
-    spread = union_all(archives).agg(F.try_subtract(F.max(delay), F.min(delay))).first()[0]
-    return spread + 1 if spread is not None and spread < _LONGEST_WATERMARK_MS else None
+    coverable = F.bool_and((F.least(*clocks) > 0) & (F.greatest(*clocks) < _END_OF_WATERMARKS_MS))
+    covered, low, high = union_all(archives).agg(coverable, F.min(delay), F.max(delay)).first()
+    return high - low + 1 if covered else None
 
 
 def _with_watermark(stream: DataFrame, delay_ms: int) -> DataFrame:

@@ -1,21 +1,28 @@
 """Running a streaming job over stored tables, as if their rows were arriving now."""
 
 import math
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbline import schemas
 from kerbline.functions.numeric import floor_div
 from kerbline.operators.slices import SLICE, Slices, task_count
 from kerbline.operators.union import union_all
 from kerbline.plans.feeds import ARRIVAL_ORDER
+from kerbline.schemas import INT
 from kerbline.session import overridden
 from kerbline.sources.files import Location
 from kerbline.sources.scratch import scratch_path
 
+_DELIVERY, _TABLE = "delivery", "table_no"
 _ROWS_PER_CORE = 4_000_000
+# The tasks that read a delivery often decode it too, so they get fewer rows than usual.
+_DECODING_WEIGHT = 2
+_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class Replay:
@@ -35,61 +42,54 @@ class Replay:
         max_rows: int | None = None,
     ):
         self._spark = spark = tables[0].sparkSession
-        self._folder = Location(spark, scratch_path(spark, "replay"))
-        self._inboxes = [self._folder / f"inbox-{number}" for number in range(len(tables))]
-        self._delivered = 0
+        folder = Location(spark, scratch_path(spark, "replay"))
+        self._staged, self._inbox = folder / "staged", folder / "inbox"
+        self._inbox.make_folder()
 
-        rows = union_all([t.withColumn("table_no", F.lit(n)) for n, t in enumerate(tables)])
+        rows = union_all([t.withColumn(_TABLE, F.lit(number)) for number, t in enumerate(tables)])
         total = rows.count()
         max_rows = max_rows or _ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        self.deliveries = max(min_deliveries, math.ceil(total / max_rows))
-        self._tasks = task_count(spark, total // self.deliveries)
-        self._stage(rows, [order[0], "table_no", *order[1:]], total)
+        self._pending = deque(range(max(min_deliveries, math.ceil(total / max_rows))))
+        self._rows_per_delivery = total // len(self._pending)
+        self._stage(rows, [order[0], _TABLE, *order[1:]], total)
 
-        self.streams = []
-        for table, inbox in zip(tables, self._inboxes):
-            inbox.make_folder()
-            reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
-            self.streams.append(reader.parquet(inbox.path))
+        # All streams draw on one source, so a micro-batch can't see one table ahead of another.
+        schema = schemas.struct(rows.drop(_TABLE).schema, **{_DELIVERY: INT, _TABLE: INT})
+        source = spark.readStream.schema(schema).parquet(self._inbox.path)
+        self.streams = [
+            source.where(F.col(_TABLE) == number).select(*table.columns)
+            for number, table in enumerate(tables)
+        ]
 
     def run(self, job: DataStreamWriter, deliveries: int | None = None) -> None:
-        """Make the remaining deliveries, or the next few, letting `job` catch up after each."""
-        for _ in range(self._delivered, self.deliveries)[:deliveries]:
-            self.deliver()
-            self.catch_up(job)
+        """Start `job`, make the remaining deliveries or the next few, and stop it again.
 
-    def deliver(self) -> None:
-        """Make the next stretch of every table visible to its stream."""
-        name = f"delivery={self._delivered}"
-        for number, inbox in enumerate(self._inboxes):
-            staged = self._folder / "staged" / f"table_no={number}" / name
-            if staged.exists():
-                staged.move_to(inbox / name)
-        self._delivered += 1
-
-    def catch_up(self, job: DataStreamWriter) -> None:
-        """Run `job` from its checkpoint over all that has been delivered, and raise if it fails.
-
-        No job runs during a delivery, so a micro-batch can't see one table ahead of another.
+        Each delivery waits until the job has caught up. A failure of the job is raised.
         """
-        settings = {
-            "spark.sql.shuffle.partitions": str(self._tasks),
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        with overridden(self._spark, settings):
-            query = job.trigger(availableNow=True).start()
+        partitions = task_count(self._spark, self._rows_per_delivery)
+        with overridden(self._spark, {"spark.sql.shuffle.partitions": str(partitions), **_SETTINGS}):
+            query = job.start()
         try:
-            query.awaitTermination()
+            query.processAllAvailable()
+            for _ in list(self._pending)[:deliveries]:
+                self._deliver(f"{_DELIVERY}={self._pending.popleft()}")
+                query.processAllAvailable()
         finally:
             query.stop()
 
+    def _deliver(self, name: str) -> None:
+        if (self._staged / name).exists():
+            (self._staged / name).move_to(self._inbox / name)
+
     def _stage(self, rows: DataFrame, order: Sequence[str], total: int) -> None:
-        slices = Slices.equal_parts(rows, order, total, self.deliveries * self._tasks)
+        files = task_count(self._spark, self._rows_per_delivery * _DECODING_WEIGHT)
+        slices = Slices.equal_parts(rows, order, total, len(self._pending) * files)
+        delivery = floor_div(F.col(SLICE).cast("long") * len(self._pending), slices.count)
         (
             slices.label(rows)
             .repartitionById(slices.count, SLICE)
-            .withColumn("delivery", floor_div(SLICE, self._tasks))
+            .withColumn(_DELIVERY, delivery)
             .drop(SLICE)
-            .write.partitionBy("table_no", "delivery")
-            .parquet((self._folder / "staged").path)
+            .write.partitionBy(_DELIVERY, _TABLE)
+            .parquet(self._staged.path)
         )
