@@ -154,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in (ingesting, publishing):
         job.add_argument("--feed", required=True, choices=_FEEDS)
     board.add_argument("--drivers", nargs="*", default=Selection.drivers)
-    board.add_argument("--depth", type=int, default=Selection.depth, help="rows to replay, 10 to 500")
+    board.add_argument("--depth", type=int, default=Selection.depth, help="10 to 500 rows")
     board.add_argument("--every", type=float, help="keep refreshing, so many seconds apart")
     named.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     named.add_argument("--output", help="a new folder for the whole result")
@@ -190,5 +190,8 @@ def _results(spark: SparkSession, address: str, newest: int | None = None) -> Da
 
 
 def _run(job: DataStreamWriter, args: Arguments) -> None:
-    trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
-    job.trigger(**trigger).start().awaitTermination()
+    if args.once:
+        job = job.trigger(availableNow=True)
+    else:
+        job = job.trigger(processingTime=f"{args.interval} seconds")
+    job.start().awaitTermination()

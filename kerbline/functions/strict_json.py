@@ -47,6 +47,12 @@ _STRICT = {
 _MARK = "~"
 # Possessive, with the closing quote optional, so that any text is matched in linear time.
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# A plain string value, any other string, or a number; the groups hold what `shape` keeps.
+_VALUE_CONTENT = (
+    r'(?s)(")[^"\\\x00-\x1f]*+(")(?=\s*+[,}])'
+    r'|("(?:[^"\\]++|\\.)*+"?)'
+    r"|(?<=[:\s])-?(?:(0)|([1-9])[0-9]*+)(?:\.[0-9]++)?(?=\s*+[,}])"
+)
 _INTEGER = r"\A-?[0-9]+\z"
 # How numbers, objects and arrays begin when a string field has swallowed them.
 _STARTS_OF_OTHER_VALUES = '-0123456789{["'
@@ -80,6 +86,11 @@ def with_fields(rows: DataFrame, source: str, fields: Mapping[str, Kind], name:
     )
 
 
+def shape(text: str) -> Column:
+    """The text with plain values emptied. Its validity, names and types stay the same."""
+    return F.regexp_replace(text, _VALUE_CONTENT, "$1$2$3$4$5")
+
+
 def explode_field_types(rows: DataFrame, source: str) -> DataFrame:
     """One row per distinct top-level field of each strict object: `field_name`, `json_type`."""
     marked, names, tokens = F.col("_marked"), F.col("_names"), F.col("_tokens")
@@ -119,7 +130,8 @@ def to_object(schema: StructType) -> Column:
 
 
 def _typed_parse_is_exact(text: Column, typed: Column, fields: Mapping[str, Kind]) -> Column:
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1
+    ends_at_first_brace = first_brace == F.octet_length(text)
     exact = typed.isNotNull() & typed["malformed"].isNull() & ends_at_first_brace
     for field, kind in fields.items():
         if _SPARK_TYPES[kind] == STRING:

@@ -8,7 +8,7 @@ MLlib finds on those the same trees that it would find on the binned rows.
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -49,11 +49,8 @@ class Grid:
     partitions: int
 
     @classmethod
-    def of(cls, rows: DataFrame, fits: int = 1) -> "Grid":
-        """Equally filled bins, from a sample that doesn't depend on how the rows are stored.
-
-        The cells are partitioned so that `fits` simultaneous fits share the cores.
-        """
+    def of(cls, rows: DataFrame) -> "Grid":
+        """Equally filled bins, from a sample that doesn't depend on how the rows are stored."""
         total = rows.count()
         if total == 0:
             raise ValueError("there are no usable training rows")
@@ -62,7 +59,7 @@ class Grid:
         quantiles = sample.agg(*[F.percentile(name, shares) for name in FEATURES]).first()
         tasks = math.ceil(min(total, _BINS ** len(FEATURES)) / _CELLS_PER_TASK)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        return cls([sorted(set(edges)) for edges in quantiles], max(1, min(tasks, cores // fits)))
+        return cls([sorted(set(edges)) for edges in quantiles], min(tasks, cores))
 
     def cells(self, rows: DataFrame, label: Column, *keys: Column) -> DataFrame:
         """Per key and occupied cell: `features`, `weight`, mean `label` and its `variance`."""
@@ -145,31 +142,17 @@ def tune_wear_model(
 
     A smaller model is the start of a larger one, so each depth and fold is fitted only once.
     """
-    grid = Grid.of(rows, fits=len(depths) * folds)
+    grid = Grid.of(rows)
     with cached(grid.cells(rows, F.col(LABEL), fold_of(folds).alias("fold"))) as cells:
         cells.count()
+        # The fits run side by side and share the cores.
+        shared = cells.coalesce(math.ceil(grid.partitions / (len(depths) * folds)))
         fits = {
-            (depth, fold): partial(_boost, grid, cells.where(cells.fold != fold), max(sizes), depth)
+            (depth, fold): partial(_boost, grid, shared.where(f"fold != {fold}"), max(sizes), depth)
             for depth, fold in product(depths, range(folds))
         }
         models = dict(zip(fits, concurrently(rows.sparkSession, *fits.values())))
-
-        settings = {f"error_{size}_{depth}": (size, depth) for size, depth in product(sizes, depths)}
-        errors = union_all(
-            [
-                rows.where(fold_of(folds) == fold).withColumns(
-                    {
-                        name: _residual(models[depth, fold].first(size))
-                        for name, (size, depth) in settings.items()
-                    }
-                )
-                for fold in range(folds)
-            ]
-        )
-        count, *scores = errors.agg(
-            F.count("*"), *[root_mean_square(F.col(name)) for name in settings]
-        ).first()
-        trials = sorted(Trial(rmse, *size, count) for rmse, size in zip(scores, settings.values()))
+        trials = sorted(_trials(rows, models, list(product(sizes, depths)), folds))
         return _boost(grid, cells, trials[0].trees, trials[0].max_depth), trials
 
 
@@ -205,6 +188,23 @@ def _boost(grid: Grid, cells: DataFrame, trees: int, max_depth: int) -> WearMode
     return WearModel.from_nodes(grid.read_trees(fitted.toDebugString, fitted.treeWeights))
 
 
+def _trials(
+    rows: DataFrame,
+    models: Mapping[tuple[int, int], WearModel],
+    settings: Sequence[tuple[int, int]],
+    folds: int,
+) -> list[Trial]:
+    """The error of each (size, depth), given the model of each (depth, fold left out)."""
+
+    def errors(fold: int) -> DataFrame:
+        residuals = [_residual(models[depth, fold].first(size)) for size, depth in settings]
+        return rows.where(fold_of(folds) == fold).select(F.array(*residuals).alias("errors"))
+
+    rmses = [root_mean_square(F.col("errors")[i]) for i in range(len(settings))]
+    count, *found = union_all([errors(f) for f in range(folds)]).agg(F.count("*"), *rmses).first()
+    return [Trial(rmse, *setting, count) for rmse, setting in zip(found, settings)]
+
+
 def _residual(model: WearModel) -> Column:
     return F.col(LABEL) - model.predict(measured_features())
 

@@ -20,6 +20,7 @@ from kerbline.functions.numeric import unit_hash
 from kerbline.models.features import FEATURES, measured_features
 from kerbline.models.trees import Ensemble, fetch_trees
 from kerbline.operators.quantiles import exact_quantile
+from kerbline.session import SHUFFLE_PARTITIONS
 from kerbline.sources.scratch import materialize
 
 TREES = 100
@@ -93,6 +94,8 @@ def draw_samples(
     def random(purpose: str, *columns: str) -> Column:
         return unit_hash(F.lit(f"{purpose}:{seed}"), "sample_id", *columns)
 
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     chance, first = F.col("_chance"), F.col("_first_tree")
     skipped = F.when(chance < 1, F.floor(F.log(random("first")) / F.log1p(-chance))).otherwise(0)
     queue = Window.partitionBy(*by, "tree_id").orderBy(random("order", "tree_id"), "sample_id")
@@ -103,7 +106,7 @@ def draw_samples(
         .withColumn("tree_id", F.explode(F.sequence(first, F.lit(TREES - 1))))
         .where((F.col("tree_id") == first) | (random("offer", "tree_id") < chance))
         # A fixed count keeps adaptive execution from merging these small but laborious groups.
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *by, "tree_id")
+        .repartition(tasks, *by, "tree_id")
         .withColumn("_turn", F.row_number().over(queue))
         .where(F.col("_turn") <= SAMPLE_SIZE)
         .select("tree_id", *rows.columns)

@@ -15,7 +15,7 @@ from kerbline.operators.quantiles import exact_quantile
 from kerbline.sources.parquet import write_table
 from kerbline.sources.scratch import materialize
 
-_SHARD_ROWS = 250_000
+_SHARD_ROWS = 50_000
 _PATHS = "sample_id long, track string, mean_path double"
 
 

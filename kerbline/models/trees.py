@@ -102,7 +102,8 @@ class _LeafLookup:
         word_counts = -(-leaf_counts // _WORD)
         self.last_words = np.cumsum(word_counts) - 1
         padding = word_counts * _WORD - leaf_counts
-        word, bit = divmod(np.arange(len(leaves)) + (padding.cumsum() - padding)[tree[leaves]], _WORD)
+        padding_before = padding.cumsum() - padding
+        word, bit = divmod(np.arange(len(leaves)) + padding_before[tree[leaves]], _WORD)
 
         # One spare slot per word, worth nothing, stands for "the leaf is in another word".
         values = np.zeros((word_counts.sum(), _WORD + 1))

@@ -68,8 +68,8 @@ def _links(cells: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, label: str, roots: DataFrame) -> DataFrame:
-    renamed = roots.withColumnRenamed("member", label)
-    return rows.join(renamed, label, "left").withColumn(label, F.coalesce("root", label)).drop("root")
+    joined = rows.join(roots.withColumnRenamed("member", label), label, "left")
+    return joined.withColumn(label, F.coalesce("root", label)).drop("root")
 
 
 def _roots(links: pd.DataFrame) -> pd.DataFrame:

@@ -20,7 +20,8 @@ from kerbline.functions.numeric import as_column
 from kerbline.operators.slices import SLICE, Slices
 from kerbline.operators.union import union_all
 
-_KEY_HASH = "_key_hash"
+# The column that leads the sort key on which slices are cut.
+_LEAD = "_lead"
 
 
 class Measure(NamedTuple):
@@ -49,7 +50,7 @@ def highest(value: Column | str) -> Measure:
 
 
 def latest(value: Column | str, sparse: bool = False) -> Measure:
-    """The last non-null value, which may be this row's. `sparse` saves work if few rows have one."""
+    """The last non-null value, this row's included. `sparse` saves work if few rows have one."""
     return Measure(
         as_column(value),
         lambda name: F.last(name, ignorenulls=True),
@@ -90,13 +91,18 @@ def running(
     """
     # Slicing by the keys that all groups share keeps most keys whole, and those need no seed.
     shared = [key for key in groups[0].keys if all(key in group.keys for group in groups)]
-    key_hash = F.xxhash64(*shared) if shared else F.lit(0).cast("long")
-    rows = _contributions(rows, groups, opening).withColumn(_KEY_HASH, key_hash)
-    slices = Slices.of(rows, [_KEY_HASH, *order])
+    rows = rows.withColumn(_LEAD, F.xxhash64(*shared) if shared else F.lit(0).cast("long"))
+    if opening is not None:
+        # Without shared keys, opening rows get slices of their own, ahead of all others.
+        lead = F.xxhash64(*shared) if shared else -1 - F.pmod(F.xxhash64("*"), F.lit(1 << 32))
+        opening = opening.withColumn(_LEAD, lead)
+    rows = _contributions(rows, groups, opening)
+
+    slices = Slices.of(rows, [_LEAD, *order])
     result = slices.label(rows)
     if slices.cuts:
-        split_keys = ", ".join(str(cut[_KEY_HASH]) for cut in slices.cuts)
-        split = result.where(f"{_KEY_HASH} IN ({split_keys})")
+        cut_keys = ", ".join(str(cut[_LEAD]) for cut in slices.cuts)
+        split = result.where(f"{_LEAD} IN ({cut_keys})") if shared else result
         result = union_all([result, *[_seeds(split, order, group) for group in groups]])
 
     # A seed has no place in the order, so it sorts first and is easy to leave out afterwards.
@@ -109,7 +115,7 @@ def running(
                 for name, m in group.measures.items()
             }
         )
-    return result.where(F.isnotnull(order[0])).drop(SLICE, _KEY_HASH)
+    return result.where(F.isnotnull(order[0])).drop(SLICE, _LEAD)
 
 
 def closing(

@@ -40,7 +40,7 @@ def task_count(spark: SparkSession, rows: int) -> int:
 
 @dataclass(frozen=True)
 class Slices:
-    """Ascending cuts on a sort key of finite, non-null numbers. Each cut starts a slice."""
+    """Ascending cuts on a sort key of finite numbers, nulls first. Each cut starts a slice."""
 
     key: StructType
     cuts: list[dict]
@@ -59,7 +59,7 @@ class Slices:
             return cls(keys.schema, [])
         fraction = min(1.0, max(_MIN_SAMPLES, _SAMPLES_PER_SLICE * parts) / total)
         sample = keys.sample(fraction, seed=0).toArrow()
-        sample = sample.sort_by([(name, "ascending") for name in order])
+        sample = sample.sort_by([(name, "ascending") for name in order], null_placement="at_start")
         starts = [len(sample) * part // parts for part in range(1, parts)]
         return cls(keys.schema, sample.take(starts).to_pylist())
 

@@ -38,11 +38,11 @@ def with_trailing_totals(
         block_before = F.sum(F.when(shift == 1, F.col(name)).otherwise(0))
         return this_block + block_before.over(block.orderBy(offset.desc(), shift))
 
+    totals = twice.withColumns({n: over_the_span(n) for n in ("trailing_count", "trailing_sum")})
     # The join back is salted against crowded instants. A total goes only to the salts in use.
-    totals = (
-        twice.withColumns({name: over_the_span(name) for name in ("trailing_count", "trailing_sum")})
-        .where(shift == 0)
-        .select(*instants.columns, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("_salt"))
+    copies = (
+        totals.where(shift == 0)
+        .select(*instants.columns, F.explode(F.lit(list(range(_SALTS)))).alias("_salt"))
         .where(F.bit_get("_salts", "_salt") == 1)
     )
-    return salted.join(totals, [*by, time, "_salt"]).drop("_salt", "_salts")
+    return salted.join(copies, [*by, time, "_salt"]).drop("_salt", "_salts")

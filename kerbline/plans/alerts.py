@@ -16,7 +16,8 @@ from kerbline.operators.running import Per, count, running
 def rates(results: DataFrame) -> DataFrame:
     """Alert counts and rates per driver and UTC day, per driver, and overall."""
     daily = (
-        results.where(F.isnotnull("driver_id") & F.isnotnull("event_time") & finite("anomaly_score"))
+        results.where(F.isnotnull("driver_id") & F.isnotnull("event_time"))
+        .where(finite("anomaly_score"))
         .groupBy("driver_id", utc_day("event_time").alias("utc_day"))
         .agg(
             F.count("*").alias("readings"),

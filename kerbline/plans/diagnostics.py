@@ -9,6 +9,7 @@ from kerbline.models.features import FEATURE_DEFAULTS, FEATURES, live_features
 from kerbline.models.forest import CONTAMINATION, Forest
 from kerbline.models.scoring import Models, is_alert, with_scores
 from kerbline.models.wear import WearModel
+from kerbline.operators.sketches import approx_quantile, group_for_sketches
 from kerbline.plans.enrich import with_weather
 
 # The features that can be blamed for an alert, in order of precedence, and their score columns.
@@ -84,14 +85,10 @@ def input_sensitivity(readings: DataFrame, weather: DataFrame, forest: Forest) -
 def track_offsets(
     readings: DataFrame, weather: DataFrame, forest: Forest, share: float = CONTAMINATION
 ) -> DataFrame:
-    """Per track, the offset that would flag `share` of its readings, within 0.01% by rank."""
-    return (
-        anomaly_scores(_on_a_track(readings), weather, forest)
-        .groupBy("track")
-        .agg(
-            F.count("*").alias("readings"),
-            F.percentile_approx("raw_score", share, 10_000).alias("track_offset"),
-        )
+    """Per track, the offset that would flag `share` of its readings, within 0.05% by rank."""
+    scores = anomaly_scores(_on_a_track(readings), weather, forest)
+    return group_for_sketches(scores, "track").agg(
+        F.count("*").alias("readings"), approx_quantile("raw_score", share).alias("track_offset")
     )
 
 

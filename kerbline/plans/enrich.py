@@ -15,6 +15,8 @@ from kerbline.operators import asof
 from kerbline.operators.running import Per, count, latest, running, total
 from kerbline.plans.feeds import is_usable_reading
 
+_MATCHED_ON = ("seq", "track", "timestamp_ms", "broker_ms")
+
 
 def latest_weather(by: Sequence[str] = ("track",)) -> Per:
     """A record replaces the one before as a whole, and never expires."""
@@ -28,7 +30,7 @@ def driver_totals() -> Per:
 def merge_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Readings and weather records as one table or stream. A record without a track is ignored."""
     record = F.struct("seq", "timestamp_ms", "temperature", "rain_intensity").alias("weather")
-    shared = [name for name in ("seq", "track", "timestamp_ms", "broker_ms") if name in readings.columns]
+    shared = [name for name in _MATCHED_ON if name in readings.columns]
     return asof.interleave(readings, weather.where(F.isnotnull("track")).select(*shared, record))
 
 

@@ -8,11 +8,15 @@ from kerbline.functions.geo import bearing_turns, great_circle_km, has_position
 from kerbline.operators import asof
 from kerbline.operators.bursts import burst_starts
 from kerbline.operators.running import Per, highest, previous, running, total
+from kerbline.operators.sketches import approx_quantile, group_for_sketches
+from kerbline.operators.union import union_all
 from kerbline.plans.feeds import EVENT_ORDER, is_usable_reading
 from kerbline.sources.scratch import materialize
 
 _CAR = ("driver_id", "track")
 _OUTING = (*_CAR, "start_ms")
+# The most that jitter in positions or times can set a car back, in turns.
+_LONGEST_STEP_BACK = 0.15
 
 
 def summarize(readings: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
@@ -36,26 +40,30 @@ def with_laps(readings: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
 
     No start line is known, so a lap is a full turn around the middle of the track, in either
     direction, counted from where the outing began. That holds for a circuit of any shape that
-    encloses its middle, as long as positions come less than half a lap apart. A reading without a
-    position keeps the count, and one without a track has lap 0.
+    encloses its middle, unless most of a lap goes by without a position. The count never falls
+    within an outing. A reading without a position keeps it, and one without a track has lap 0.
     """
-    known = _of_known_cars(readings)
-    centre = F.col("centre")
-    swept = bearing_turns(centre, F.col("position")) - bearing_turns(centre, F.col("origin"))
-    legs = materialize(
-        _with_legs(known, gap_ms)
-        .join(materialize(_track_centres(known)), "track", "left")
-        .select(*readings.columns, "start_ms", (swept - F.rint(swept)).alias("turns"))
+    step = F.col("step")
+    # A step can't tell a long way forward from a short way back, so it is read under both
+    # directions of travel, and the majority of the steps so far decides.
+    turns = Per(
+        *_OUTING,
+        leftward=total(step - F.floor(step + _LONGEST_STEP_BACK)),
+        rightward=total(-step - F.floor(_LONGEST_STEP_BACK - step)),
+        votes=total(F.signum(step - F.rint(step))),
+    )
+    progress = F.when(F.col("votes") >= 0, F.col("leftward")).otherwise(F.col("rightward"))
+    reached = running(_with_steps(_of_known_cars(readings), gap_ms), EVENT_ORDER, turns).select(
+        *readings.columns, "start_ms", F.greatest(F.floor(progress), F.lit(0)).alias("lap")
     )
-    counted = running(legs, EVENT_ORDER, Per(*_OUTING, turns=total("turns")))
-    trackless = readings.where(is_usable_reading() & F.isnull("track"))
-    lap = F.floor(F.abs(F.coalesce("turns", F.lit(0.0)))).cast("int")
-    return counted.unionByName(trackless, True).withColumn("lap", lap).drop("turns")
+    counted = running(materialize(reached), EVENT_ORDER, Per(*_OUTING, lap=highest("lap")))
+    trackless = readings.where(is_usable_reading() & F.isnull("track")).withColumn("lap", F.lit(0))
+    return union_all([counted, trackless]).withColumn("lap", F.col("lap").cast("int"))
 
 
 def lap_times(readings: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
     """One row per completed lap, timed from its first reading to the first of the next lap."""
-    laps = (
+    laps = materialize(
         with_laps(readings, gap_ms)
         .where(F.isnotnull("track"))
         .groupBy(*_OUTING, "lap")
@@ -66,7 +74,6 @@ def lap_times(readings: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
             F.max("speed").alias("top_speed"),
         )
     )
-    laps = materialize(laps)
     ends = laps.select(*_OUTING, "lap", F.col("lap_start_ms").alias("lap_end_ms"))
     return (
         laps.withColumn("lap", F.col("lap") + 1)
@@ -106,11 +113,22 @@ def _with_legs(readings: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
+def _with_steps(readings: DataFrame, gap_ms: int) -> DataFrame:
+    """Add `start_ms` and `step`: the change in bearing from the track's centre, in turns."""
+    centre = F.col("centre")
+    step = bearing_turns(centre, F.col("position")) - bearing_turns(centre, F.col("origin"))
+    return materialize(
+        _with_legs(readings, gap_ms)
+        .join(materialize(_track_centres(readings)), "track", "left")
+        .select(*readings.columns, "start_ms", step.alias("step"))
+    )
+
+
 def _track_centres(readings: DataFrame) -> DataFrame:
     """Each track's `centre`, midway between its outer deciles so that stray fixes don't count."""
 
     def middle(value: Column) -> Column:
-        deciles = F.percentile_approx(value, [0.1, 0.9])
+        deciles = approx_quantile(value, [0.1, 0.9])
         return (deciles[0] + deciles[1]) / 2
 
     # Longitude goes by its sine and cosine, which have no seam at 180 degrees.
@@ -119,4 +137,4 @@ def _track_centres(readings: DataFrame) -> DataFrame:
         middle(F.col("lat")).alias("lat"),
         F.degrees(F.atan2(middle(F.sin(lon)), middle(F.cos(lon)))).alias("lon"),
     )
-    return readings.where(has_position()).groupBy("track").agg(centre.alias("centre"))
+    return group_for_sketches(readings.where(has_position()), "track").agg(centre.alias("centre"))

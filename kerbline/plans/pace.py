@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import MINUTE_MS
 from kerbline.models.wear import WearModel
 from kerbline.operators.quantiles import aggregate_with_median
+from kerbline.operators.sketches import approx_quantile, group_for_sketches
 from kerbline.operators.trailing import with_trailing_totals
 from kerbline.plans.diagnostics import scorable_readings, with_predicted_wear
 from kerbline.plans.feeds import is_usable_reading
@@ -26,11 +27,10 @@ def trailing_mean_speed(readings: DataFrame, span_ms: int = MINUTE_MS) -> DataFr
 
 
 def speed_quantiles(readings: DataFrame) -> DataFrame:
-    """Each driver's usual and extreme speeds, within 0.01% by rank."""
-    estimates = F.percentile_approx("speed", list(_SPEED_QUANTILES.values()), 10_000)
+    """Each driver's usual and extreme speeds, within 0.05% by rank."""
+    estimates = approx_quantile("speed", list(_SPEED_QUANTILES.values()))
     return (
-        readings.where(is_usable_reading())
-        .groupBy("driver_id")
+        group_for_sketches(readings.where(is_usable_reading()), "driver_id")
         .agg(F.count("*").alias("readings"), estimates.alias("estimates"))
         .select(
             "driver_id",

@@ -33,6 +33,18 @@ class OutputFolder:
         self.alerts = FolderTopic(spark, f"{path}/alerts")
         self.dead_letters = FolderTopic(spark, f"{path}/dead_letters")
 
+    def unprocessed(self, telemetry: DataFrame) -> DataFrame | None:
+        """The messages that are neither stored nor dead letters yet, or None if all of them are.
+
+        Only the `seq` column is compared, unless the log is partly old and partly new.
+        """
+        stored = self.results.read().select("seq").where(F.isnotnull("seq"))
+        done = stored.union(self.dead_letters.read().select("seq"))
+        repeats = 0 if done.isEmpty() else telemetry.join(done, "seq", "left_semi").count()
+        if repeats == 0:
+            return telemetry
+        return None if repeats == telemetry.count() else telemetry.join(done, "seq", "left_anti")
+
     def outcomes(self) -> DataFrame:
         """What became of each message: its result columns, `outcome`, and whether it `alerted`."""
         stored = self.results.read().withColumn("outcome", F.lit("stored"))
@@ -96,8 +108,8 @@ def backfill(
     Messages that the outputs already account for are left out, so a run can be repeated, resumed
     after a failure, or given a log that has grown. Ids continue; running means start afresh.
     """
-    new = outputs.dead_letters.missing(outputs.results.missing(telemetry, "seq"), "seq")
-    if new.isEmpty():
+    new = outputs.unprocessed(telemetry)
+    if new is None:
         return
     events = materialize(decode_events(new, weather))
 

@@ -9,12 +9,11 @@ from kerbline.functions import strict_json
 from kerbline.functions.clock import MINUTE_MS, utc_day
 from kerbline.operators.quantiles import aggregate_with_median
 from kerbline.operators.running import Per, highest, running
+from kerbline.operators.sketches import distinct_sketch, group_for_sketches, merged_sketch
 from kerbline.operators.union import union_all
 from kerbline.plans import feeds
 from kerbline.plans.enrich import with_weather
 
-# 2**14 hashes per sketch: exact up to that many distinct values, 0.8% standard error beyond.
-_SKETCH_BITS = 14
 _DAYS_PER_WEEK = 7
 
 
@@ -39,15 +38,23 @@ def reject_reasons(messages: DataFrame) -> DataFrame:
 
 
 def field_census(messages: Mapping[feeds.Feed, DataFrame]) -> DataFrame:
-    """The top-level fields and JSON types in each feed, with when they were first and last seen."""
+    """The top-level fields and JSON types in each feed, with when they were first and last seen.
+
+    Nearly all messages share a few shapes, so they are counted by shape and each is parsed once.
+    """
     tagged = union_all([rows.withColumn("feed", F.lit(f.name)) for f, rows in messages.items()])
+    shapes = tagged.groupBy("feed", strict_json.shape("msg_value").alias("shape")).agg(
+        F.count("*").alias("messages"),
+        F.min("broker_ms").alias("first_broker_ms"),
+        F.max("broker_ms").alias("last_broker_ms"),
+    )
     return (
-        strict_json.explode_field_types(tagged, "msg_value")
+        strict_json.explode_field_types(shapes, "shape")
         .groupBy("feed", "field_name", "json_type")
         .agg(
-            F.count("*").alias("messages"),
-            F.min("broker_ms").alias("first_broker_ms"),
-            F.max("broker_ms").alias("last_broker_ms"),
+            F.sum("messages").alias("messages"),
+            F.min("first_broker_ms").alias("first_broker_ms"),
+            F.max("last_broker_ms").alias("last_broker_ms"),
         )
     )
 
@@ -92,35 +99,26 @@ def daily_activity(readings: DataFrame) -> DataFrame:
     """Per UTC day, estimates of the distinct readings, the drivers, and the past week's drivers.
 
     A week's drivers come from the union of its days' sketches, so the readings are read once.
-    Theta sketches, unlike HyperLogLog ones, give the same estimate whatever the order of the rows.
     """
-    daily = (
-        readings.where(F.isnotnull("driver_id"))
-        .groupBy(utc_day("timestamp_ms").alias("utc_day"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.theta_sketch_estimate(_sketch("driver_id", "timestamp_ms")).alias("distinct_readings"),
-            _sketch("driver_id").alias("drivers"),
-        )
+    estimate = F.theta_sketch_estimate
+    known = readings.where(F.isnotnull("driver_id"))
+    daily = group_for_sketches(known, utc_day("timestamp_ms").alias("utc_day")).agg(
+        F.count("*").alias("readings"),
+        estimate(distinct_sketch("driver_id", "timestamp_ms")).alias("distinct_readings"),
+        distinct_sketch("driver_id").alias("drivers"),
     )
 
     def of_the_day(value: Column) -> Column:
         return F.max(F.when(F.col("days_later") == 0, value))
 
-    week = F.theta_union_agg("drivers", _SKETCH_BITS)
     return (
         daily.withColumn("days_later", F.explode(F.lit(list(range(_DAYS_PER_WEEK)))))
         .groupBy(F.date_add("utc_day", "days_later").alias("utc_day"))
         .agg(
             of_the_day(F.col("readings")).alias("readings"),
             of_the_day(F.col("distinct_readings")).alias("distinct_readings"),
-            of_the_day(F.theta_sketch_estimate("drivers")).alias("drivers"),
-            F.theta_sketch_estimate(week).alias("drivers_7d"),
+            of_the_day(estimate("drivers")).alias("drivers"),
+            estimate(merged_sketch("drivers")).alias("drivers_7d"),
         )
         .where(F.isnotnull("readings"))
     )
-
-
-def _sketch(*columns: str) -> Column:
-    # Hashed first, because a sketch takes a single value and skips the empty string.
-    return F.theta_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS)

@@ -88,9 +88,8 @@ FROM arrivals GROUP BY driver_id
 
 STREAM_DROP_RESENT = """
 SELECT seq, msg_key, msg_value, broker_ms FROM telemetry_messages
-QUALIFY coalesce(
-    broker_ms - lag(broker_ms) OVER (PARTITION BY msg_key, msg_value ORDER BY broker_ms, seq) > 60000,
-    true)
+WINDOW alike AS (PARTITION BY msg_key, msg_value ORDER BY broker_ms, seq)
+QUALIFY coalesce(broker_ms - lag(broker_ms) OVER alike > 60000, true)
 """
 
 STREAM_FEED_HEALTH = f"""

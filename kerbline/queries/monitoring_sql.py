@@ -28,7 +28,8 @@ REPLAY_SNAPSHOTS = f"""
 SELECT *, recency <= 20 AS in_latest FROM (
     SELECT 'default' AS viewer, *, {_RECENCY} FROM {_snapshot()}
     UNION ALL SELECT 'deep', *, {_RECENCY} FROM {_snapshot(depth=500)}
-    UNION ALL SELECT 'single', *, {_RECENCY} FROM {_snapshot(drivers="driver_id = 'XEL'", depth=10)})
+    UNION ALL SELECT 'single', *, {_RECENCY}
+    FROM {_snapshot(drivers="driver_id = 'XEL'", depth=10)})
 """
 
 RECENT_ANOMALIES = f"""

@@ -17,7 +17,8 @@ _DISTINCT_STOPS = f"""(
 def _newest_of_each_driver(rows: str) -> str:
     return f"""(
         SELECT *, count(*) OVER (PARTITION BY driver_id) AS seen FROM {rows}
-        QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY timestamp_ms DESC, seq DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY driver_id ORDER BY timestamp_ms DESC, seq DESC) = 1)"""
 
 
 TRAILING_AVG_SPEED = f"""

@@ -21,7 +21,8 @@ def _with_scores(rows: str, **variants: str) -> str:
 
 def _feature_values(rows: str, keys: str) -> str:
     return f"""(
-        FROM (UNPIVOT (SELECT {keys}, speed, rpm::DOUBLE AS rpm, temperature, rain_intensity FROM {rows})
+        FROM (UNPIVOT (SELECT {keys}, speed, rpm::DOUBLE AS rpm, temperature, rain_intensity
+                       FROM {rows})
               ON speed, rpm, temperature, rain_intensity INTO NAME feature VALUE reading)
         WHERE isfinite(reading))"""
 
@@ -117,7 +118,8 @@ _WITHOUT_WEATHER = """(
     SELECT seq, coalesce(speed, 300) AS speed, 25 AS temperature, 0 AS rain_intensity
     FROM telemetry_readings WHERE speed IS NULL OR isfinite(speed))"""
 STREAM_SCORING = f"""
-SELECT seq, coalesce(s.anomaly_score, 0) AS anomaly_score, coalesce(s.tire_health, 0) AS tire_health,
+SELECT seq, coalesce(s.anomaly_score, 0) AS anomaly_score,
+       coalesce(s.tire_health, 0) AS tire_health,
        s.speed IS NOT NULL AS scored, coalesce(s.anomaly_score < -0.05, false) AS is_alert
 FROM telemetry_readings
 LEFT JOIN {with_predicted_wear(with_anomaly_score(_WITHOUT_WEATHER))} s USING (seq)

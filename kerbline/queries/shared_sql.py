@@ -60,7 +60,7 @@ def decoded(messages: str, **fields: str) -> str:
 
 
 def in_force(records: str, key: str, time: str = "timestamp_ms") -> str:
-    """Each record with the last millisecond, `until`, before the next one of its key replaces it."""
+    """Each record with the last millisecond, `until`, before the next one of its key."""
     return f"""(
         SELECT *, coalesce(lead({time}) OVER (PARTITION BY {key} ORDER BY {time}, seq) - 1,
                            9223372036854775807) AS until
@@ -143,7 +143,11 @@ _TELEMETRY_FIELDS = decoded(
     lon="number",
 )
 _WEATHER_FIELDS = decoded(
-    "weather_messages", track="text", timestamp="long", temperature="number", rain_intensity="number"
+    "weather_messages",
+    track="text",
+    timestamp="long",
+    temperature="number",
+    rain_intensity="number",
 )
 _PIT_STOP_FIELDS = decoded(
     "pitstop_messages", driver_id="name", timestamp="long", pit_duration="number", tire="text"

@@ -32,7 +32,13 @@ class Location:
     def names(self, prefix: str) -> list[str]:
         """The folder's entries that start with `prefix`, sorted; none if it doesn't exist."""
         entries = self._fs.listStatus(self._hadoop_path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
+        if len(entries) == 0:
+            return []
+        # Printed as "{path,path}", a long listing crosses to Python in one call.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        names = listing[1:-1].replace(f"{paths[0].getParent()}/", "").split(",")
         return sorted(name for name in names if name.startswith(prefix))
 
     def move_to(self, target: "Location") -> None:

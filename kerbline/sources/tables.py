@@ -5,6 +5,7 @@ as with Spark's own file committer, and a name that is already there is skipped.
 overwritten in place. A table has one writer at a time and any number of readers.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -17,7 +18,10 @@ from kerbline.sources.files import Location, OwnFolder
 from kerbline.sources.parquet import read_parquet
 
 _LOAD = "load="
+_LOAD_NAME = re.compile(r"[\w.-]+")
 _PART = "part"
+# Partition numbers wrap around, so that wild keys can't create folders without end.
+_MAX_PARTS = 4096
 # Replaced loads stay for this many further writes, for readers that are still on them.
 _GRACE_LOADS = 4
 
@@ -36,6 +40,8 @@ class Loads:
 
     def add(self, name: str | None, write: Callable[[str], None]) -> bool:
         """Have `write` fill a new load, unless `name` is taken. Returns whether it did."""
+        if name is not None and not _LOAD_NAME.fullmatch(name):
+            raise ValueError(f"a load name holds only letters, digits, _ . and -, got {name!r}")
         folders = [f.removeprefix(_LOAD).partition("-") for f in self.root.names(_LOAD)]
         if any(taken == name for _, _, taken in folders):
             return False
@@ -130,7 +136,7 @@ class KeyedTable(_Table):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._partitioned = partition is not None
-        self._partition = (partition if self._partitioned else F.lit(0)).alias(_PART)
+        self._partition = F.pmod(partition if self._partitioned else 0, _MAX_PARTS).alias(_PART)
 
     def read(self) -> DataFrame:
         return self._scan([f"{load}/{part}" for part, load in self._newest_loads().items()])

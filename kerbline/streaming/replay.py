@@ -14,7 +14,7 @@ from kerbline.operators.slices import SLICE, Slices, task_count
 from kerbline.operators.union import union_all
 from kerbline.plans.feeds import ARRIVAL_ORDER
 from kerbline.schemas import INT
-from kerbline.session import overridden
+from kerbline.session import SHUFFLE_PARTITIONS, overridden
 from kerbline.sources.files import Location
 from kerbline.sources.scratch import scratch_path
 
@@ -67,7 +67,7 @@ class Replay:
         Each delivery waits until the job has caught up. A failure of the job is raised.
         """
         partitions = task_count(self._spark, self._rows_per_delivery)
-        with overridden(self._spark, {"spark.sql.shuffle.partitions": str(partitions), **_SETTINGS}):
+        with overridden(self._spark, {SHUFFLE_PARTITIONS: str(partitions), **_SETTINGS}):
             query = job.start()
         try:
             query.processAllAvailable()

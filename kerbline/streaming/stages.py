@@ -1,5 +1,7 @@
 """Single stages of the live job, for running on their own."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbline import defaults
 from kerbline.models.scoring import Models, is_alert, with_scores
 from kerbline.operators import asof
+from kerbline.operators.running import Per
 from kerbline.plans import enrich, feeds
 from kerbline.session import concurrently
 from kerbline.sources.tables import AppendTable
@@ -36,27 +39,44 @@ def attach_weather(
     readings: DataFrame, weather: DataFrame, table: AppendTable, checkpoint: str
 ) -> DataStreamWriter:
     """Append each reading with the last weather record that arrived before it for its track."""
-    events = enrich.merge_weather(readings, weather)
-    state = RunningState(events, checkpoint, asof.merged_order("broker_ms"), enrich.latest_weather())
-
-    def handle(batch: DataFrame, load: str) -> None:
-        def append() -> None:
-            table.append(enrich.attach_weather(batch, "broker_ms", opening=state.before(load)), load)
-
-        concurrently(batch.sparkSession, append, lambda: state.advance(batch, load))
-
-    return each_batch(events, checkpoint, handle)
+    return _append_running(
+        enrich.merge_weather(readings, weather),
+        asof.merged_order("broker_ms"),
+        enrich.latest_weather(),
+        lambda batch, opening: enrich.attach_weather(batch, "broker_ms", opening=opening),
+        table,
+        checkpoint,
+    )
 
 
 def mean_speed(readings: DataFrame, table: AppendTable, checkpoint: str) -> DataStreamWriter:
     """Append each usable reading with its driver's mean speed over all that has arrived."""
-    usable = readings.where(feeds.is_usable_reading())
-    state = RunningState(usable, checkpoint, feeds.ARRIVAL_ORDER, enrich.driver_totals())
+    return _append_running(
+        readings.where(feeds.is_usable_reading()),
+        feeds.ARRIVAL_ORDER,
+        enrich.driver_totals(),
+        lambda batch, opening: enrich.with_mean_speed(batch, feeds.ARRIVAL_ORDER, opening),
+        table,
+        checkpoint,
+    )
+
+
+def _append_running(
+    stream: DataFrame,
+    order: Sequence[str],
+    carried: Per,
+    compute: Callable[[DataFrame, DataFrame], DataFrame],
+    table: AppendTable,
+    checkpoint: str,
+) -> DataStreamWriter:
+    """Append what `compute` makes of each micro-batch and the `carried` values before it."""
+    state = RunningState(stream, checkpoint, order, carried)
 
     def handle(batch: DataFrame, load: str) -> None:
-        def append() -> None:
-            table.append(enrich.with_mean_speed(batch, feeds.ARRIVAL_ORDER, state.before(load)), load)
-
-        concurrently(batch.sparkSession, append, lambda: state.advance(batch, load))
+        concurrently(
+            batch.sparkSession,
+            lambda: table.append(compute(batch, state.before(load)), load),
+            lambda: state.advance(batch, load),
+        )
 
-    return each_batch(usable, checkpoint, handle)
+    return each_batch(stream, checkpoint, handle)

@@ -31,7 +31,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 def assert_rows(result: DataFrame, expected: Iterable[Iterable]) -> None:
     """The same rows in any order; doubles may differ in their last digits."""
-    found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (result.collect(), expected))
+    found = sorted(map(tuple, result.collect()), key=_sort_key)
+    wanted = sorted(map(tuple, expected), key=_sort_key)
     assert len(found) == len(wanted)
     for got, want in zip(found, wanted):
         assert _same(got, want), f"{got} != {want}"

@@ -117,8 +117,9 @@ class _Maker:
         texts = [payload(make()) for _ in range(count)]
         if count:
             texts += BROKEN_PAYLOADS + UNUSUAL_PAYLOADS + 8 * [None, *texts[:3]]
+        keys = ["QUV", "QUV", None]
         messages = [
-            {"msg_key": self.pick(["QUV", "QUV", None]), "msg_value": text, "broker_ms": self.time()}
+            {"msg_key": self.pick(keys), "msg_value": text, "broker_ms": self.time()}
             for text in texts
         ]
         return self.numbered(messages, "seq")

@@ -14,7 +14,8 @@ def run(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _name: spark)
 
     def command(*words: str, **options: object) -> None:
-        cli.main([*words, *[f"--{key.replace('_', '-')}={value}" for key, value in options.items()]])
+        flags = [f"--{key.replace('_', '-')}={value}" for key, value in options.items()]
+        cli.main([*words, *flags])
 
     return command
 
@@ -45,8 +46,8 @@ def test_publish_then_ingest(spark, run, small_dir, tmp_path):
     feed = {"feed": "pitstop", "topic": tmp_path / "topic"}
     run("publish", **feed, archive=table_path(small_dir, "pit_stops"))
     run("ingest", "--once", **feed, table=tmp_path / "table", checkpoint=tmp_path / "checkpoint")
-    sent = read_table(spark, small_dir, "pit_stops").where("driver_id IS NOT NULL").drop("broker_ms")
-    assert_rows(spark.read.parquet(str(tmp_path / "table")), sent.collect())
+    sent = read_table(spark, small_dir, "pit_stops").where("driver_id IS NOT NULL")
+    assert_rows(spark.read.parquet(str(tmp_path / "table")), sent.drop("broker_ms").collect())
 
 
 def test_rescore_and_repair(spark, run, small_dir, tmp_path):

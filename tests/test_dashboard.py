@@ -32,7 +32,7 @@ def test_a_table_without_coordinates_is_shown_at_a_fixed_point(spark):
 
 
 def test_charts_keep_a_column_for_each_driver_however_named(spark):
-    rows = spark.createDataFrame([(7, "quv", 1.0), (9, "ID", 2.0)], "id long, driver_id string, speed double")
+    rows = spark.createDataFrame([(7, "quv", 1.0), (9, "ID", 2.0)], ["id", "driver_id", "speed"])
     chart = dashboard.charts(rows, ["QUV", "quv", "ID"])
     assert chart.columns == ["metric", "id", "point_no", "quv", "quv_", "id_"]
     assert_rows(chart, [("speed", 7, 1, None, 1.0, None), ("speed", 9, 2, None, None, 2.0)])

@@ -34,8 +34,9 @@ def test_speed_quantiles(spark, data_dir):
 
 
 def test_track_offsets(spark, data_dir):
-    scored = scoring.score_anomalies(spark, data_dir).toPandas()
-    scores = dict(list(scored.merge(read_frame(data_dir, "telemetry_readings")).groupby("track").raw_score))
+    readings = read_frame(data_dir, "telemetry_readings")
+    scored = scoring.score_anomalies(spark, data_dir).toPandas().merge(readings)
+    scores = dict(list(scored.groupby("track").raw_score))
     found = scoring.approx_track_offsets(spark, data_dir).collect()
     assert {row.track: row.readings for row in found} == {t: len(s) for t, s in scores.items()}
     for track, _, offset in found:

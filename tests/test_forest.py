@@ -4,7 +4,6 @@ import math
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,7 +60,8 @@ def test_samples_are_uniform_and_independent(spark, medium_dir):
     rows = rows[np.isfinite(rows[list(FEATURES)]).all(axis=1)]
     drawn = fitting.sample_forest_rows(spark, medium_dir).toPandas()
 
-    assert drawn.drop_duplicates().groupby("tree_id").size().to_dict() == dict.fromkeys(range(100), 256)
+    assert not drawn.duplicated().any()
+    assert drawn.groupby("tree_id").size().to_dict() == dict.fromkeys(range(100), 256)
     distinct = len(rows) * (1 - (1 - 256 / len(rows)) ** 100)
     assert drawn.sample_id.nunique() == pytest.approx(distinct, rel=0.05)
     for column in ("sample_id", *FEATURES):
@@ -77,7 +77,8 @@ def test_samples_of_a_large_table_overlap_as_independent_ones_do(spark):
 
 
 def test_fitted_trees_are_whole_and_use_every_feature(spark, medium_dir):
-    nodes = {(n.tree_id, n.node_no): n for n in fitting.fit_anomaly_forest(spark, medium_dir).collect()}
+    table = fitting.fit_anomaly_forest(spark, medium_dir)
+    nodes = {(node.tree_id, node.node_no): node for node in table.collect()}
     splits = [node for node in nodes.values() if node.feature is not None]
     assert [(nodes[t, 0].depth, nodes[t, 0].n_rows) for t in range(100)] == [(0, 256)] * 100
     assert len(nodes) == 2 * len(splits) + 100
@@ -131,7 +132,9 @@ def test_each_track_is_judged_by_its_own_forest(spark, medium_dir):
 
 def test_track_scores_follow_from_the_saved_forest_of_that_track_alone(spark, small_dir, tmp_path):
     rows = scorable(read_table(spark, small_dir, "wear_training")).withColumn("track", F.lit("A"))
-    others = rows.withColumns({"track": F.lit("B"), "sample_id": -rows.sample_id, "speed": rows.rpm})
+    others = rows.withColumns(
+        {"track": F.lit("B"), "sample_id": -rows.sample_id, "speed": rows.speed / 2}
+    )
     path = str(tmp_path / "forests")
     scores = track_forests.fit_and_score(rows.union(others), path, shard_rows=150)
 

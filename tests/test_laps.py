@@ -52,6 +52,15 @@ def test_laps_are_counted_per_outing_in_either_direction(spark):
     assert_rows(counted.select("seq", "lap"), [(seq, lap) for seq, (_, lap) in enumerate(driven)])
 
 
+@pytest.mark.parametrize("direction", [1, -1])
+def test_neither_a_long_dropout_nor_jitter_at_the_line_upsets_the_count(spark, direction):
+    driven = drive("QUV", "Ring", 10, start=0, seconds=110, direction=direction)
+    driven[22][0].update(lat=driven[20][0]["lat"], lon=driven[20][0]["lon"])
+    del driven[50:63]
+    counted = outings.with_laps(as_table(spark, driven))
+    assert_rows(counted.select("seq", "lap"), [(seq, lap) for seq, (_, lap) in enumerate(driven)])
+
+
 def test_only_completed_laps_are_timed(spark):
     table = as_table(spark, drive("QUV", "Ring", 10, start=0, seconds=70, direction=1))
     laps = outings.lap_times(table).select("lap_no", "lap_start_ms", "lap_ms", "readings")

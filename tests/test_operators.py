@@ -66,8 +66,8 @@ def expected_measures(events: list[tuple]) -> list[tuple]:
         if value is not None:
             values.append(value)
             latest[other] = value
-        total = sum(values) if values else None
-        expected.append((seq, total, max(values, default=None), previous, latest.get(other), number))
+        total, highest = (sum(values), max(values)) if values else (None, None)
+        expected.append((seq, total, highest, previous, latest.get(other), number))
     return expected
 
 
@@ -157,13 +157,14 @@ def test_trailing_totals(table, events):
     for time, seq, key, _ in kept:
         values = [v for t, _, k, v in kept if k == key and time - 10 < t <= time]
         expected.append((seq, len(values), sum(values)))
-    result = with_trailing_totals(table.dropna(subset=["key", "value"]), ["key"], "time", "value", 10)
+    complete = table.dropna(subset=["key", "value"])
+    result = with_trailing_totals(complete, ["key"], "time", "value", 10)
     assert_rows(result.select("seq", "trailing_count", "trailing_sum"), expected)
 
 
 def test_a_huge_value_leaves_no_trace_once_out_of_the_span(spark):
-    rows = spark.createDataFrame([(1, 1, "k", "", 1e300), (5, 2, "k", "", 1.0), (11, 3, "k", "", 2.0)], SCHEMA)
-    result = with_trailing_totals(rows, ["key"], "time", "value", 10)
+    rows = [(1, 1, "k", "", 1e300), (5, 2, "k", "", 1.0), (11, 3, "k", "", 2.0)]
+    result = with_trailing_totals(spark.createDataFrame(rows, SCHEMA), ["key"], "time", "value", 10)
     assert result.where("seq = 3").first().trailing_sum == 3.0
 
 

@@ -30,7 +30,7 @@ def test_filtering_on_validity_does_not_repeat_the_parsing(spark, small_dir, exp
     assert explain(feeds.valid_records(messages, feeds.TELEMETRY)).count("from_json(") == 2
 
 
-def test_the_whole_job_shuffles_its_rows_once_and_visits_python_once(spark, small_dir, models, explain):
+def test_the_job_shuffles_rows_once_and_visits_python_once(spark, small_dir, models, explain):
     logs = read_tables(spark, small_dir, "telemetry_messages", "weather_messages")
     events = pipeline.accepted(materialize(pipeline.decode_events(*logs)))
     plan = explain(pipeline.process(events, "timestamp_ms", models))

@@ -15,7 +15,7 @@ from kerbline.streaming.live import Sinks, live_job
 from tests.helpers import assert_rows, run_available
 
 COLUMNS = ("id", "driver_id", "temperature", "rain_intensity", "rolling_avg_speed")
-# The reading at 5000 gets the weather of the same millisecond, and the default for its missing rain.
+# The reading at 5000 gets the weather of the same millisecond, and the default for its rain.
 EXPECTED = [
     (1, "QUV", 25.0, 0.0, 300.0),
     (2, "XEL", 30.0, 0.5, 280.0),
@@ -107,7 +107,8 @@ def test_threshold_and_insert_clock_are_options(logs, models, outputs):
     start = int(time.time() * 1000)
     backfill(*logs, models, outputs, Options(threshold=1.0, insert_clock=True))
     assert outputs.alerts.read().count() == len(EXPECTED)
-    assert all(start <= r.event_time <= time.time() * 1000 for r in outputs.results.read().collect())
+    for row in outputs.results.read().collect():
+        assert start <= row.event_time <= time.time() * 1000
 
 
 def test_live_job_carries_weather_means_and_ids_over_a_restart(live, outputs, capsys):

@@ -30,7 +30,7 @@ def replay_of(spark, odd_dir):
     return make
 
 
-def run_with_interruptions(replay: Replay, make_job: Callable[[str], DataStreamWriter], folder: Path):
+def run_interrupted(replay: Replay, make_job: Callable[[str], DataStreamWriter], folder: Path):
     """Start a new job for each delivery, and once lose the record that a batch was completed."""
     checkpoint = folder / "checkpoint"
     for delivery in range(DELIVERIES):
@@ -42,9 +42,11 @@ def run_with_interruptions(replay: Replay, make_job: Callable[[str], DataStreamW
 
 def test_a_replay_delivers_all_tables_in_one_order_from_one_source(spark, replay_of, tmp_path):
     replay = replay_of("weather_readings", "telemetry_readings")
-    keyed = [s.select("broker_ms", F.lit(n).alias("n"), "seq") for n, s in enumerate(replay.streams)]
+    keys = union_all(
+        [s.select("broker_ms", F.lit(n).alias("n"), "seq") for n, s in enumerate(replay.streams)]
+    )
     batches = []
-    replay.run(each_batch(union_all(keyed), str(tmp_path), lambda b, _: batches.append(b.collect())))
+    replay.run(each_batch(keys, str(tmp_path), lambda b, _: batches.append(b.collect())))
 
     arrived = [row for batch in batches for row in sorted(batch)]
     assert len(batches) == DELIVERIES and len(arrived) == 675
@@ -62,7 +64,7 @@ def test_a_replay_caps_the_rows_of_a_delivery(replay_of, tmp_path):
 def test_mean_speed(spark, replay_of, odd_dir, tmp_path):
     replay = replay_of("telemetry_readings")
     table = AppendTable(spark, tmp_path / "table", schemas.WITH_MEAN_SPEED)
-    run_with_interruptions(replay, lambda at: stages.mean_speed(*replay.streams, table, at), tmp_path)
+    run_interrupted(replay, lambda at: stages.mean_speed(*replay.streams, table, at), tmp_path)
     assert_matches_sql(table.read(), enrichment_sql.STREAM_RUNNING_AVG, odd_dir)
 
 
@@ -70,21 +72,21 @@ def test_attach_weather(spark, replay_of, odd_dir, tmp_path):
     replay = replay_of("weather_readings", "telemetry_readings")
     table = AppendTable(spark, tmp_path / "table", schemas.WITH_WEATHER)
     streams = replay.streams[::-1]
-    run_with_interruptions(replay, lambda at: stages.attach_weather(*streams, table, at), tmp_path)
+    run_interrupted(replay, lambda at: stages.attach_weather(*streams, table, at), tmp_path)
     assert_matches_sql(table.read(), enrichment_sql.STREAM_WEATHER_ENRICHMENT, odd_dir)
 
 
 def test_drop_resent(spark, replay_of, odd_dir, tmp_path):
     replay = replay_of("telemetry_messages")
     kept = FolderTopic(spark, tmp_path / "kept")
-    run_with_interruptions(replay, lambda at: repeats.drop_resent(*replay.streams, kept, at), tmp_path)
+    run_interrupted(replay, lambda at: repeats.drop_resent(*replay.streams, kept, at), tmp_path)
     assert_matches_sql(kept.read(), messages_sql.STREAM_DROP_RESENT, odd_dir)
 
 
 def test_throttled_alerts(spark, replay_of, odd_dir, tmp_path):
     replay = replay_of("telemetry_processed", order=["id"])
     notices, path = repeats.throttled_alerts(*replay.streams), str(tmp_path / "table")
-    run_with_interruptions(replay, lambda at: to_parquet(notices, path, at), tmp_path)
+    run_interrupted(replay, lambda at: to_parquet(notices, path, at), tmp_path)
     assert_matches_sql(spark.read.parquet(path), monitoring_sql.STREAM_THROTTLED_ALERTS, odd_dir)
 
 
@@ -108,10 +110,11 @@ def test_throttled_alerts(spark, replay_of, odd_dir, tmp_path):
     ids=["speed windows", "driver status", "snapshot"],
 )
 def test_monitors_in_any_arrival_order(spark, odd_dir, tmp_path, monitor, tables, order, statement):
-    shuffled = [t.withColumn("turn", F.xxhash64(order)) for t in read_tables(spark, odd_dir, *tables)]
+    turn = F.xxhash64(order).alias("turn")
+    shuffled = [table.select("*", turn) for table in read_tables(spark, odd_dir, *tables)]
     replay = Replay(*shuffled, order=["turn"], min_deliveries=DELIVERIES)
     path = str(tmp_path / "table")
-    run_with_interruptions(replay, lambda at: monitor(spark, path).job(*replay.streams, at), tmp_path)
+    run_interrupted(replay, lambda at: monitor(spark, path).job(*replay.streams, at), tmp_path)
     assert_matches_sql(monitor(spark, path).read(), statement, odd_dir)
 
 
@@ -124,6 +127,6 @@ def test_pit_approach_loses_no_pair_under_the_observed_lateness(spark, odd_dir,
     assert lateness == 270_001
     replay = Replay(*recent, min_deliveries=DELIVERIES)
     pairs = approaches(*replay.streams, max_lateness_ms=lateness)
-    run_with_interruptions(replay, lambda at: to_parquet(pairs, path, at), tmp_path)
+    run_interrupted(replay, lambda at: to_parquet(pairs, path, at), tmp_path)
     statement = f"{racing_sql.STREAM_PIT_APPROACH} WHERE s.timestamp_ms > 1e12"
     assert_matches_sql(spark.read.parquet(path), statement, odd_dir)

@@ -1,4 +1,4 @@
-"""The strict reader against Python's own parser. The payloads are made up and damaged on purpose."""
+"""The strict reader against Python's parser. The payloads are made up, and damaged on purpose."""
 
 import json
 import math
@@ -17,7 +17,7 @@ NAMES = [*FIELDS, "end", "items", "malformed", "~speed", "sp\\u0065ed", ""]
 VALUES = [
     *("null", "true", "0", "-12", "2147483648", "9223372036854775807", "1.0", "2.5e2", "1e999"),
     *('"QUV"', '""', '"12"', '"NaN"', '"true"', '"a\\"}b"', '"\\\\"', '"é\\n警"', '"~"', '"{"'),
-    *("[]", '[1, "x"]', '{"speed": 1}', "0.1234567890123456789", "1" * 40),
+    *("[]", "[10, 20]", '[1, "x"]', '{"speed": 1}', "0.1234567890123456789", "1" * 40),
 ]
 JSON_TYPES = {
     str: "string",
@@ -92,7 +92,10 @@ def test_fields_are_read_as_a_strict_parser_reads_them(payloads, texts):
     assert_rows(read.where("payload IS NOT NULL").select("n", "payload.*"), expected)
 
 
-def test_field_types_are_those_of_each_names_last_value(payloads, texts):
+@pytest.mark.parametrize("emptied", [False, True], ids=["text", "shape"])
+def test_field_types_are_those_of_each_names_last_value(payloads, texts, emptied):
+    if emptied:
+        payloads = payloads.withColumn("text", strict_json.shape("text"))
     expected = [
         (n, name, JSON_TYPES[type(value)])
         for n, found in enumerate(map(parse, texts))

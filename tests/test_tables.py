@@ -62,7 +62,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, rows
         table.upsert(rows((11, n), (21, n)))
     table.upsert(rows())
     assert_rows(table.read(), [(-1, 0), (11, 6), (12, 0), (21, 6)])
-    assert len(list(tmp_path.glob("*/part=-1"))) == 1
+    assert len(list(tmp_path.glob("*/part=4095"))) == 1
     assert len(list(tmp_path.iterdir())) == 5
 
 

@@ -52,7 +52,8 @@ def test_each_later_tree_takes_three_tenths_of_the_remaining_error(spark):
     table = [(n, s, 13_000, 25.0, rain, wear) for n, (s, rain, wear) in enumerate(corners * 3)]
     samples = spark.createDataFrame(table, schemas.TRAINING)
     model = boosting.fit_wear_model(samples, trees=3, max_depth=1)
-    assert_rows(model.errors_by_tree(samples).select("trees", "rmse"), [(1, 5.0), (2, 3.5), (3, 2.45)])
+    errors = model.errors_by_tree(samples).select("trees", "rmse")
+    assert_rows(errors, [(1, 5.0), (2, 3.5), (3, 2.45)])
 
 
 def test_a_wear_model_does_not_depend_on_how_rows_are_stored(spark, odd_dir):
