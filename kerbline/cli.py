@@ -21,7 +21,7 @@ from kerbline.sources.database import ResultDatabase
 from kerbline.sources.parquet import read_parquet, write_table
 from kerbline.sources.results import ResultTable
 from kerbline.sources.topics import open_topic, read_messages
-from kerbline.streaming import stages
+from kerbline.streaming import monitors, repeats, stages
 from kerbline.streaming.live import Sinks, live_job
 
 Arguments = argparse.Namespace
@@ -43,6 +43,8 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     """Process retained messages as a batch, in event time."""
     logs = read_messages(spark, args.telemetry), read_messages(spark, args.weather)
     outputs = pipeline.OutputFolder(spark, args.output)
+    if args.history is not None:
+        outputs.results.start_from(_results(spark, args.history))
     pipeline.backfill(*logs, _models(spark, args), outputs, _options(args))
 
 
@@ -64,6 +66,28 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     _run(stages.ingest(messages, _FEEDS[args.feed], args.table, args.checkpoint), args)
 
 
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table of feed health, speeds per minute or driver status up to date."""
+    messages = {
+        feed: open_topic(spark, getattr(args, name)).read_stream() for name, feed in _FEEDS.items()
+    }
+    readings = feeds.valid_records(messages[feeds.TELEMETRY], feeds.TELEMETRY)
+    if args.kind == "feeds":
+        job = monitors.FeedHealth(spark, args.table).job(messages, args.checkpoint)
+    elif args.kind == "speeds":
+        job = monitors.SpeedWindows(spark, args.table).job(readings, args.checkpoint)
+    else:
+        stops = feeds.valid_records(messages[feeds.PIT_STOPS], feeds.PIT_STOPS)
+        job = monitors.DriverStatus(spark, args.table).job(readings, stops, args.checkpoint)
+    _run(job, args)
+
+
+def deduplicate(spark: SparkSession, args: Arguments) -> None:
+    """Copy a topic as it grows, without the messages that are resent within a minute."""
+    messages = open_topic(spark, args.topic).read_stream()
+    _run(repeats.drop_resent(messages, open_topic(spark, args.output), args.checkpoint), args)
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Replay an archive onto a topic as JSON messages."""
     feed = _FEEDS[args.feed]
@@ -134,6 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     batch = command(backfill, **inputs, output="the folder for results, alerts and dead letters")
     live = command(stream, **inputs, results=_RESULTS, alerts=_TOPIC, dead_letters=_TOPIC)
     ingesting = command(ingest, topic=_TOPIC, table="the folder of the typed table")
+    all_topics = {name: _TOPIC for name in _FEEDS}
+    watching = command(monitor, **all_topics, table="the folder of the table to keep up")
+    deduplicating = command(deduplicate, topic=_TOPIC, output=_TOPIC)
     publishing = command(publish, archive="the table of archived records", topic=_TOPIC)
     board = command(dashboard, results=_RESULTS, **models, panels="the folder for the panels")
     command(rescore, **copy, **models)
@@ -147,12 +174,14 @@ def _parser() -> argparse.ArgumentParser:
             "--threshold", type=float, default=defaults.ALERT_THRESHOLD, help="alert below this"
         )
         job.add_argument("--insert-clock", action="store_true", help="store the time of the insert")
-    for job in (live, ingesting):
+    for job in (live, ingesting, watching, deduplicating):
         job.add_argument("--checkpoint", required=True, help="a shared folder for the job's state")
         job.add_argument("--interval", type=int, default=15, help="seconds between micro-batches")
         job.add_argument("--once", action="store_true", help="stop after what is available now")
     for job in (ingesting, publishing):
         job.add_argument("--feed", required=True, choices=_FEEDS)
+    batch.add_argument("--history", help="earlier results for a new result table to start from")
+    watching.add_argument("kind", choices=("feeds", "speeds", "drivers"))
     board.add_argument("--drivers", nargs="*", default=Selection.drivers)
     board.add_argument("--depth", type=int, default=Selection.depth, help="10 to 500 rows")
     board.add_argument("--every", type=float, help="keep refreshing, so many seconds apart")

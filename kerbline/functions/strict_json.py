@@ -54,8 +54,13 @@ _VALUE_CONTENT = (
     r"|(?<=[:\s])-?(?:(0)|([1-9])[0-9]*+)(?:\.[0-9]++)?(?=\s*+[,}])"
 )
 _INTEGER = r"\A-?[0-9]+\z"
-# How numbers, objects and arrays begin when a string field has swallowed them.
-_STARTS_OF_OTHER_VALUES = '-0123456789{["'
+_ENDS_AT_FIRST_BRACE = r"\A[^}]*+\}[ \t\r\n]*+\z"
+# What the values that a kind refuses look like once a string field has swallowed them.
+_STARTS_OF_OTHER_TYPES = '-0123456789{["tf'
+_LOOKS_LIKE_ANOTHER_TYPE = {
+    Kind.TEXT: r'\A(?:[{\["]|true\z|false\z|-?[0-9]+(?:[.eE]|\z))',
+    Kind.NAME: r'\A(?:[{\["]|true\z|false\z|-?[0-9]+[.eE])',
+}
 
 
 def with_fields(rows: DataFrame, source: str, fields: Mapping[str, Kind], name: str) -> DataFrame:
@@ -131,13 +136,14 @@ def to_object(schema: StructType) -> Column:
 
 def _typed_parse_is_exact(text: Column, typed: Column, fields: Mapping[str, Kind]) -> Column:
     first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1
-    ends_at_first_brace = first_brace == F.octet_length(text)
-    exact = typed.isNotNull() & typed["malformed"].isNull() & ends_at_first_brace
+    nothing_follows = (first_brace == F.octet_length(text)) | text.rlike(_ENDS_AT_FIRST_BRACE)
+    exact = typed.isNotNull() & typed["malformed"].isNull() & nothing_follows
     for field, kind in fields.items():
-        if _SPARK_TYPES[kind] == STRING:
+        if kind in _LOOKS_LIKE_ANOTHER_TYPE:
             value = typed[field]
-            doubtful = F.lit(_STARTS_OF_OTHER_VALUES).contains(F.substring(value, 1, 1))
-            exact &= value.isNull() | ~(doubtful | value.isin("true", "false"))
+            # The first character rules out most values without the cost of a pattern.
+            suspect = F.lit(_STARTS_OF_OTHER_TYPES).contains(F.substring(value, 1, 1))
+            exact &= value.isNull() | ~(suspect & value.rlike(_LOOKS_LIKE_ANOTHER_TYPE[kind]))
     return exact
 
 

@@ -35,8 +35,8 @@ LEARNING_RATE = 0.3
 _BINS = 32
 _EDGE_SAMPLE_ROWS = 20_000
 _CELLS_PER_TASK = 10_000
+_NO_FOLD = -1
 _BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
-# MLlib numbers bins from 1 here: it guesses the weight of the value 0 and may overlook it.
 _TREE_SETTINGS = {"weightCol": "weight", "maxBins": _BINS + 1, "seed": defaults.SEED}
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -68,6 +68,7 @@ class Grid:
             for edges in self.edges
         ]
         binner = Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=_BIN_COLUMNS)
+        # Bins count from 1, as MLlib only estimates the weight of the value 0 and may overlook it.
         bin_numbers = F.array(*[F.col(name) + 1 for name in _BIN_COLUMNS])
         return (
             binner.transform(rows.withColumn("label", label))
@@ -140,20 +141,21 @@ def tune_wear_model(
 ) -> tuple[WearModel, list[Trial]]:
     """Cross-validate every depth and size, and refit the best on all rows.
 
-    A smaller model is the start of a larger one, so each depth and fold is fitted only once.
+    A smaller model is the start of a larger one, so each depth is fitted once per fold left out
+    and once on all rows. These fits run side by side and share the cores.
     """
     grid = Grid.of(rows)
+    fits = list(product(depths, [*range(folds), _NO_FOLD]))
     with cached(grid.cells(rows, F.col(LABEL), fold_of(folds).alias("fold"))) as cells:
         cells.count()
-        # The fits run side by side and share the cores.
-        shared = cells.coalesce(math.ceil(grid.partitions / (len(depths) * folds)))
-        fits = {
-            (depth, fold): partial(_boost, grid, shared.where(f"fold != {fold}"), max(sizes), depth)
-            for depth, fold in product(depths, range(folds))
-        }
-        models = dict(zip(fits, concurrently(rows.sparkSession, *fits.values())))
-        trials = sorted(_trials(rows, models, list(product(sizes, depths)), folds))
-        return _boost(grid, cells, trials[0].trees, trials[0].max_depth), trials
+        share = cells.coalesce(math.ceil(grid.partitions / len(fits)))
+
+        def fit(depth: int, left_out: int) -> WearModel:
+            return _boost(grid, share.where(F.col("fold") != left_out), max(sizes), depth)
+
+        models = dict(zip(fits, concurrently(rows.sparkSession, *[partial(fit, *f) for f in fits])))
+    trials = sorted(_trials(rows, models, list(product(sizes, depths)), folds))
+    return models[trials[0].max_depth, _NO_FOLD].first(trials[0].trees), trials
 
 
 def extend_wear_model(

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-# Quantiles are off by at most 1 / 2000 of a group's rows, by rank.
-_QUANTILE_ACCURACY = 2000
+# Quantiles are off by at most 1 / 5000 of a group's rows, by rank.
+_QUANTILE_ACCURACY = 5000
 # 2**14 hashes per sketch: exact up to that many distinct values, 0.8% standard error beyond.
 _DISTINCT_BITS = 14
 _MAX_SKETCHES_PER_GROUP = 8192

@@ -85,7 +85,7 @@ def input_sensitivity(readings: DataFrame, weather: DataFrame, forest: Forest) -
 def track_offsets(
     readings: DataFrame, weather: DataFrame, forest: Forest, share: float = CONTAMINATION
 ) -> DataFrame:
-    """Per track, the offset that would flag `share` of its readings, within 0.05% by rank."""
+    """Per track, the offset that would flag `share` of its readings, within 0.02% by rank."""
     scores = anomaly_scores(_on_a_track(readings), weather, forest)
     return group_for_sketches(scores, "track").agg(
         F.count("*").alias("readings"), approx_quantile("raw_score", share).alias("track_offset")

@@ -27,7 +27,7 @@ def trailing_mean_speed(readings: DataFrame, span_ms: int = MINUTE_MS) -> DataFr
 
 
 def speed_quantiles(readings: DataFrame) -> DataFrame:
-    """Each driver's usual and extreme speeds, within 0.05% by rank."""
+    """Each driver's usual and extreme speeds, within 0.02% by rank."""
     estimates = approx_quantile("speed", list(_SPEED_QUANTILES.values()))
     return (
         group_for_sketches(readings.where(is_usable_reading()), "driver_id")

@@ -39,7 +39,7 @@ class OutputFolder:
         Only the `seq` column is compared, unless the log is partly old and partly new.
         """
         stored = self.results.read().select("seq").where(F.isnotnull("seq"))
-        done = stored.union(self.dead_letters.read().select("seq"))
+        done = stored.union(self.dead_letters.read().select("seq")).hint("merge")
         repeats = 0 if done.isEmpty() else telemetry.join(done, "seq", "left_semi").count()
         if repeats == 0:
             return telemetry

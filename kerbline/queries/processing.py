@@ -30,8 +30,7 @@ def process_telemetry_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_to_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored results after loading the logs twice, the second time in vain."""
     outputs = pipeline.OutputFolder(spark, scratch_path(spark, "append"))
-    history = read_table(spark, data_dir, "telemetry_processed")
-    outputs.results.append(history.withColumn("seq", F.lit(None).cast("long")), "history")
+    outputs.results.start_from(read_table(spark, data_dir, "telemetry_processed"))
     models = ModelFolder(spark, data_dir).load()
     for _ in range(2):
         pipeline.backfill(*_logs(spark, data_dir), models, outputs)

@@ -29,7 +29,7 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """The folder's entries that start with `prefix`, sorted; none if it doesn't exist."""
         entries = self._fs.listStatus(self._hadoop_path) if self.exists() else []
         if len(entries) == 0:

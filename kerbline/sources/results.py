@@ -31,6 +31,13 @@ class ResultTable(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.struct(schemas.RESULT, seq=schemas.LONG))
+        if self._loads.foreign_names():
+            raise ValueError(f"{path} holds other files; give them as history to a new table")
+
+    def start_from(self, history: DataFrame) -> None:
+        """Copy in the results of an earlier deployment, unless the table already has a load."""
+        if not self._loads.paths():
+            self.append(history.withColumn("seq", F.lit(None).cast("long")), "history")
 
     def highest_id(self) -> int:
         for path in reversed(self._loads.paths()):

@@ -38,6 +38,10 @@ class Loads:
         folders = self.root.names(_LOAD)
         return [f"{self.root.path}/{f}" for f in folders if f.partition("-")[2] != without]
 
+    def foreign_names(self) -> list[str]:
+        """The folder's visible entries that are not loads."""
+        return [name for name in self.root.names() if not name.startswith((_LOAD, "_", "."))]
+
     def add(self, name: str | None, write: Callable[[str], None]) -> bool:
         """Have `write` fill a new load, unless `name` is taken. Returns whether it did."""
         if name is not None and not _LOAD_NAME.fullmatch(name):
@@ -100,7 +104,10 @@ class AppendTable(_Table):
     def missing(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of `rows` whose `key` the table doesn't hold."""
         paths = self._loads.paths()
-        return rows.join(self._scan(paths).select(key), key, "left_anti") if paths else rows
+        if not paths:
+            return rows
+        # Keys compress so well that Spark would take millions of them for a table to broadcast.
+        return rows.join(self._scan(paths).select(key).hint("merge"), key, "left_anti")
 
     def insert_missing(self, rows: DataFrame, key: str) -> None:
         """Merge by `key`, leaving the stored rows as they are."""

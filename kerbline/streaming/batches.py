@@ -1,30 +1,40 @@
 """What the streaming jobs share: sinks, and running aggregates that outlast a micro-batch."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbline.operators.running import Per, closing
+from kerbline.session import cached, concurrently
 from kerbline.sources.tables import SnapshotTable
 
 
 def each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame, checkpoint: str, *handlers: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """Call `handle` with every micro-batch and a load name for it.
+    """Call each handler with every micro-batch and a load name for it.
 
     The name is the same when a batch is delivered again, and differs between checkpoints, so a
     table can skip a repeat without mistaking a new job's first batches for an old job's.
+    Several handlers run side by side on one cached copy of the batch.
     """
 
-    def name_and_handle(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    def fan_out(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("streaming jobs need PySpark's pinned thread mode, the default")
-        handle(batch, f"{query_id}-{batch_id}")
-
-    return stream.writeStream.foreachBatch(name_and_handle).option("checkpointLocation", checkpoint)
+        calls = [partial(handle, batch, f"{query_id}-{batch_id}") for handle in handlers]
+        if len(calls) == 1:
+            return calls[0]()
+        with cached(batch):
+            # Filled first, or the handlers would race to read and decode the same rows.
+            batch.count()
+            concurrently(spark, *calls)
+
+    return stream.writeStream.foreachBatch(fan_out).option("checkpointLocation", checkpoint)
 
 
 def to_parquet(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:

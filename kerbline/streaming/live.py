@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbline.models.scoring import Models
 from kerbline.operators import asof
 from kerbline.plans import enrich, feeds, pipeline
-from kerbline.session import cached, concurrently
+from kerbline.session import cached
 from kerbline.sources.files import Location
 from kerbline.sources.results import ResultStore
 from kerbline.sources.tables import Loads
@@ -65,22 +65,16 @@ def live_job(
         if sinks.on_stored is not None:
             sinks.on_stored(rows)
 
-    def alert_and_store(accepted: DataFrame, load: str) -> None:
-        with cached(pipeline.process(accepted, _TIME, models, state.before(load))) as processed:
+    def alert_and_store(batch: DataFrame, load: str) -> None:
+        processed = pipeline.process(pipeline.accepted(batch), _TIME, models, state.before(load))
+        with cached(processed):
             sinks.alerts.append(pipeline.alert_messages(processed, options), load)
             store(processed, load)
 
-    def handle(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            accepted = pipeline.accepted(batch)
-            concurrently(
-                batch.sparkSession,
-                lambda: alert_and_store(accepted, load),
-                lambda: publish_dead_letters(batch, load),
-                lambda: state.advance(accepted, load),
-            )
-
-    return each_batch(events, checkpoint, handle)
+    def save_state(batch: DataFrame, load: str) -> None:
+        state.advance(pipeline.accepted(batch), load)
+
+    return each_batch(events, checkpoint, alert_and_store, publish_dead_letters, save_state)
 
 
 def _last_id(marks: Loads, results: ResultStore, load: str) -> int:

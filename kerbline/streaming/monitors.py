@@ -129,7 +129,9 @@ class DriverStatus:
             )
             .select("driver_id", "reading.*", "stop.pit_ms", "stop.tire", "readings", "stops")
         )
-        return each_batch(status, checkpoint, self._table.upsert).outputMode("update")
+        # A changed driver's whole row is emitted, so upserting it twice does no harm.
+        job = each_batch(status, checkpoint, lambda changed, _: self._table.upsert(changed))
+        return job.outputMode("update")
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -14,7 +14,6 @@ from kerbline.models.scoring import is_alert
 from kerbline.operators.bursts import burst_starts
 from kerbline.operators.union import union_all
 from kerbline.plans.feeds import ARRIVAL_ORDER
-from kerbline.session import concurrently
 from kerbline.sources.tables import SnapshotTable
 from kerbline.sources.topics import Topic
 from kerbline.streaming.batches import each_batch
@@ -39,22 +38,19 @@ def drop_resent(
     schema = digested.select(*identity, "broker_ms").schema
     recent = SnapshotTable(messages.sparkSession, f"{checkpoint}/recent", schema)
 
-    def handle(batch: DataFrame, load: str) -> None:
+    def publish(batch: DataFrame, load: str) -> None:
         # Remembered messages have no seq, so they sort first and are easy to leave out again.
         seen = union_all([batch, recent.read(before=load)])
+        firsts = burst_starts(seen, identity, ARRIVAL_ORDER, within_ms)
+        kept.append(firsts.where(F.isnotnull("seq")), load)
 
-        def publish() -> None:
-            firsts = burst_starts(seen, identity, ARRIVAL_ORDER, within_ms)
-            kept.append(firsts.where(F.isnotnull("seq")), load)
-
-        def remember() -> None:
-            newest = F.lit(seen.agg(F.max("broker_ms")).first()[0])
-            last_seen = seen.where(F.col("broker_ms") >= newest - within_ms).groupBy(*identity)
-            recent.replace(last_seen.agg(F.max("broker_ms").alias("broker_ms")), load)
-
-        concurrently(batch.sparkSession, publish, remember)
+    def remember(batch: DataFrame, load: str) -> None:
+        seen = union_all([batch, recent.read(before=load)])
+        newest = F.lit(seen.agg(F.max("broker_ms")).first()[0])
+        last_seen = seen.where(F.col("broker_ms") >= newest - within_ms).groupBy(*identity)
+        recent.replace(last_seen.agg(F.max("broker_ms").alias("broker_ms")), load)
 
-    return each_batch(digested, checkpoint, handle)
+    return each_batch(digested, checkpoint, publish, remember)
 
 
 def throttled_alerts(results: DataFrame, quiet_ms: int = MINUTE_MS) -> DataFrame:

@@ -11,7 +11,6 @@ from kerbline.models.scoring import Models, is_alert, with_scores
 from kerbline.operators import asof
 from kerbline.operators.running import Per
 from kerbline.plans import enrich, feeds
-from kerbline.session import concurrently
 from kerbline.sources.tables import AppendTable
 from kerbline.sources.topics import Topic
 from kerbline.streaming.batches import RunningState, each_batch, to_parquet
@@ -72,11 +71,7 @@ def _append_running(
     """Append what `compute` makes of each micro-batch and the `carried` values before it."""
     state = RunningState(stream, checkpoint, order, carried)
 
-    def handle(batch: DataFrame, load: str) -> None:
-        concurrently(
-            batch.sparkSession,
-            lambda: table.append(compute(batch, state.before(load)), load),
-            lambda: state.advance(batch, load),
-        )
+    def append(batch: DataFrame, load: str) -> None:
+        table.append(compute(batch, state.before(load)), load)
 
-    return each_batch(stream, checkpoint, handle)
+    return each_batch(stream, checkpoint, append, state.advance)

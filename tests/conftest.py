@@ -14,9 +14,12 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a failed task.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         # Far from UTC, so that a result that depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -6,6 +6,8 @@ from kerbline import cli, schemas
 from kerbline.queries import messages_sql, processing_sql, storage_sql
 from kerbline.sources.database import embedded_database
 from kerbline.sources.parquet import read_parquet, read_table, table_path
+from kerbline.sources.topics import FolderTopic
+from kerbline.streaming import monitors
 from tests.helpers import assert_matches_sql, assert_rows
 
 
@@ -50,6 +52,25 @@ def test_publish_then_ingest(spark, run, small_dir, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "table")), sent.drop("broker_ms").collect())
 
 
+def test_monitor_and_deduplicate(spark, run, small_dir, tmp_path):
+    topics = {feed: tmp_path / feed for feed in ("telemetry", "weather", "pitstop")}
+    for feed, path in topics.items():
+        read_table(spark, small_dir, f"{feed}_messages").write.parquet(str(path))
+    for kind in ("feeds", "speeds", "drivers"):
+        folders = {"table": tmp_path / kind, "checkpoint": tmp_path / f"{kind}-state"}
+        run("monitor", kind, "--once", **topics, **folders)
+    folders = {"output": tmp_path / "kept", "checkpoint": tmp_path / "kept-state"}
+    run("deduplicate", "--once", topic=topics["telemetry"], **folders)
+
+    health = monitors.FeedHealth(spark, tmp_path / "feeds").read()
+    assert_matches_sql(health, messages_sql.STREAM_FEED_HEALTH, small_dir)
+    valid = health.where("feed = 'telemetry'").selectExpr("sum(messages - rejected)").collect()
+    for kind, table in {"speeds": monitors.SpeedWindows, "drivers": monitors.DriverStatus}.items():
+        assert_rows(table(spark, tmp_path / kind).read().selectExpr("sum(readings)"), valid)
+    kept = FolderTopic(spark, tmp_path / "kept").read()
+    assert_matches_sql(kept, messages_sql.STREAM_DROP_RESENT, small_dir)
+
+
 def test_rescore_and_repair(spark, run, small_dir, tmp_path):
     results = table_path(small_dir, "telemetry_processed")
     rescored, repaired = str(tmp_path / "rescored"), str(tmp_path / "repaired")

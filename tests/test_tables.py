@@ -3,12 +3,15 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kerbline import schemas
+from kerbline.operators.running import Per, count, running
 from kerbline.sources import scratch, topics
 from kerbline.sources.parquet import write_table
+from kerbline.sources.results import ResultTable
 from kerbline.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tests.helpers import assert_rows
 
@@ -73,6 +76,31 @@ def test_a_redelivered_batch_is_accumulated_once(spark, tmp_path, rows):
     assert_rows(table.read(), [(1, 10)])
 
 
+def test_a_result_table_starts_from_history_once_and_never_ignores_it(spark, tmp_path):
+    history = spark.createDataFrame([{"id": 7}], schemas.RESULT)
+    table = ResultTable(spark, tmp_path / "new")
+    table.start_from(history)
+    table.start_from(history)
+    table.append(table.read().limit(0))
+    assert (table.read().count(), table.highest_id()) == (1, 7)
+
+    write_table(history, str(tmp_path / "old"))
+    with pytest.raises(ValueError, match="holds other files"):
+        ResultTable(spark, tmp_path / "old")
+
+
+def test_tasks_that_fail_halfway_and_are_rerun_store_each_row_once(spark, tmp_path, tiny_slices):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    numbered = running(spark.range(50_000).toDF("key"), ["key"], Per(value=count()))
+    table = AppendTable(spark, tmp_path, SCHEMA)
+    table.append(numbered.mapInArrow(fail_on_first_attempt, SCHEMA))
+    assert_rows(table.read(), [(key, key + 1) for key in range(50_000)])
+
+
 def test_writing_never_overwrites(tmp_path, rows):
     write_table(rows((1, 1)), str(tmp_path / "table"))
     with pytest.raises(PySparkException, match="already exists"):
