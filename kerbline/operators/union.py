@@ -1,11 +1,18 @@
-"""The union of differently shaped tables or streams."""
+"""Putting rows of different origin below one another."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all frames; a column that a frame lacks is null in its rows."""
+    """All rows of all tables or streams; a column that one lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def aggregate_to_rows(groups: GroupedData, summaries: Sequence[Column]) -> DataFrame:
+    """One row per group and struct of aggregates: a union of aggregations in a single pass."""
+    packed = groups.agg(F.array(*summaries).alias("_summaries"))
+    return packed.select("*", F.inline("_summaries")).drop("_summaries")

@@ -11,6 +11,7 @@ from kerbline.functions.numeric import finite, finite_or
 from kerbline.models.scoring import is_alert
 from kerbline.operators.components import with_region
 from kerbline.operators.running import Per, count, running
+from kerbline.operators.union import aggregate_to_rows
 
 
 def rates(results: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def threshold_sweep(results: DataFrame, hundredths: Sequence[int] = range(-20, 6
         )
         for step, name in below.items()
     ]
-    return per_driver.agg(F.array(*candidates).alias("candidates")).select(F.inline("candidates"))
+    return aggregate_to_rows(per_driver.groupBy(), candidates)
 
 
 def heatmap(results: DataFrame) -> DataFrame:

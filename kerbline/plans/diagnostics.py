@@ -10,6 +10,7 @@ from kerbline.models.forest import CONTAMINATION, Forest
 from kerbline.models.scoring import Models, is_alert, with_scores
 from kerbline.models.wear import WearModel
 from kerbline.operators.sketches import approx_quantile, group_for_sketches
+from kerbline.operators.union import aggregate_to_rows
 from kerbline.plans.enrich import with_weather
 
 # The features that can be blamed for an alert, in order of precedence, and their score columns.
@@ -79,7 +80,7 @@ def input_sensitivity(readings: DataFrame, weather: DataFrame, forest: Forest) -
         )
         for name in variants
     ]
-    return _rows_per_track(flagged, comparisons)
+    return aggregate_to_rows(flagged.groupBy("track"), comparisons)
 
 
 def track_offsets(
@@ -132,19 +133,13 @@ def range_drift(readings: DataFrame, weather: DataFrame, training: DataFrame) ->
             )
         )
     live = with_weather(_on_a_track(readings), weather)
-    return _rows_per_track(live, comparisons).where(F.col("observed") > 0)
+    return aggregate_to_rows(live.groupBy("track"), comparisons).where(F.col("observed") > 0)
 
 
 def _on_a_track(readings: DataFrame) -> DataFrame:
     return readings.where(F.isnotnull("track"))
 
 
-def _rows_per_track(rows: DataFrame, summaries: list[Column]) -> DataFrame:
-    """One row per track and struct of aggregates, from a single aggregation."""
-    per_track = rows.groupBy("track").agg(F.array(*summaries).alias("summaries"))
-    return per_track.select("track", F.inline("summaries"))
-
-
 def _mean_distance(a: str, b: str) -> Column:
     return F.avg(F.abs(F.col(a) - F.col(b)))
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.numeric import finite
+from kerbline.functions.clock import MINUTE_MS
+from kerbline.functions.numeric import finite, floor_div
 from kerbline.models.features import live_features
 from kerbline.models.wear import WearModel
 from kerbline.operators import asof
@@ -56,6 +57,28 @@ def stints(readings: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def pace_by_tire_age(readings: DataFrame, stops: DataFrame, oldest_minutes: int = 60) -> DataFrame:
+    """Pace per tire and whole minute since it was fitted, to show when a compound falls off.
+
+    Older tires are counted together under `oldest_minutes`. Readings before a first stop have none.
+    """
+    fitting = F.struct("tire", F.col("timestamp_ms").alias("fitted_ms"))
+    on_tires = asof.asof_join(
+        readings.where(is_usable_reading()),
+        stops.withColumn("fitting", fitting),
+        "fitting",
+        by=["driver_id"],
+        time="timestamp_ms",
+    ).where(F.isnotnull("fitting"))
+    minutes = floor_div(F.col("timestamp_ms") - F.col("fitting.fitted_ms"), MINUTE_MS)
+    age = F.least(minutes, F.lit(oldest_minutes)).alias("age_minutes")
+    return on_tires.groupBy("fitting.tire", age).agg(
+        F.count("*").alias("readings"),
+        F.count_distinct("driver_id").alias("drivers"),
+        F.avg("speed").alias("avg_speed"),
+    )
+
+
 def wear_at_stops(
     stops: DataFrame, readings: DataFrame, weather: DataFrame, wear: WearModel
 ) -> DataFrame:

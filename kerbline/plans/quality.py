@@ -1,4 +1,4 @@
-"""Reports on the quality of the feeds: rejects, schema drift, lateness and stale weather."""
+"""Reports on the quality of the feeds: rejects, schema drift, faults, lateness, stale weather."""
 
 from collections.abc import Mapping
 
@@ -7,15 +7,26 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import strict_json
 from kerbline.functions.clock import MINUTE_MS, utc_day
+from kerbline.functions.numeric import finite
 from kerbline.operators.quantiles import aggregate_with_median
 from kerbline.operators.running import Per, highest, running
 from kerbline.operators.sketches import distinct_sketch, group_for_sketches, merged_sketch
-from kerbline.operators.union import union_all
+from kerbline.operators.union import aggregate_to_rows, union_all
 from kerbline.plans import feeds
 from kerbline.plans.enrich import with_weather
 
 _DAYS_PER_WEEK = 7
 
+# The lowest and highest value that a working sensor can report.
+PLAUSIBLE = {
+    "speed": (0, 500),
+    "rpm": (0, 20_000),
+    "lat": (-90, 90),
+    "lon": (-180, 180),
+    "temperature": (-20, 60),
+    "rain_intensity": (0, 1),
+}
+
 
 def reject_reasons(messages: DataFrame) -> DataFrame:
     """Rejected telemetry messages counted by UTC day of arrival and the first reason to apply."""
@@ -59,6 +70,27 @@ def field_census(messages: Mapping[feeds.Feed, DataFrame]) -> DataFrame:
     )
 
 
+def sensor_faults(records: DataFrame, sender: str) -> DataFrame:
+    """Per `sender` and sensor: the values that are missing, not finite, or finite but impossible.
+
+    The jobs check no ranges, so an error code such as a speed of -1 does reach means and models.
+    """
+    counts = []
+    for name in [name for name in PLAUSIBLE if name in records.columns]:
+        impossible = finite(name) & ~F.col(name).between(*PLAUSIBLE[name])
+        counts.append(
+            F.struct(
+                F.lit(name).alias("sensor"),
+                F.count("*").alias("records"),
+                F.count_if(F.isnull(name)).alias("missing"),
+                F.count_if(F.isnotnull(name) & ~finite(name)).alias("not_finite"),
+                F.count_if(impossible).alias("impossible"),
+                F.max(F.when(impossible, F.col("timestamp_ms"))).alias("last_impossible_ms"),
+            )
+        )
+    return aggregate_to_rows(records.groupBy(F.col(sender).alias("sender")), counts)
+
+
 def late_arrivals(readings: DataFrame) -> DataFrame:
     """Per driver, how long readings take to arrive and how far they fall behind newer ones."""
     arrivals = running(

@@ -98,6 +98,14 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_census({f: read_log(spark, data_dir, log) for f, log in _LOGS.items()})
 
 
+def sensor_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing and impossible values of each car's and each weather station's sensors."""
+    senders = {"telemetry_readings": "driver_id", "weather_readings": "track"}
+    return union_all(
+        [quality.sensor_faults(read_table(spark, data_dir, t), by) for t, by in senders.items()]
+    )
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order each driver's telemetry arrives."""
     return quality.late_arrivals(read_table(spark, data_dir, "telemetry_readings"))

@@ -74,6 +74,22 @@ SELECT feed, key AS field_name,
 FROM members GROUP BY 1, 2, 3
 """
 
+SENSOR_FAULT_REPORT = """
+WITH sensed(sender, timestamp_ms, sensor, reading, low, high) AS (
+    SELECT driver_id, timestamp_ms, 'speed', speed, 0, 500 FROM telemetry_readings
+    UNION ALL SELECT driver_id, timestamp_ms, 'rpm', rpm, 0, 20000 FROM telemetry_readings
+    UNION ALL SELECT driver_id, timestamp_ms, 'lat', lat, -90, 90 FROM telemetry_readings
+    UNION ALL SELECT driver_id, timestamp_ms, 'lon', lon, -180, 180 FROM telemetry_readings
+    UNION ALL SELECT track, timestamp_ms, 'temperature', temperature, -20, 60 FROM weather_readings
+    UNION ALL SELECT track, timestamp_ms, 'rain_intensity', rain_intensity, 0, 1
+    FROM weather_readings),
+judged AS (SELECT *, isfinite(reading) AND reading NOT BETWEEN low AND high AS wrong FROM sensed)
+SELECT sender, sensor, count(*) AS records, count(*) - count(reading) AS missing,
+       count(*) FILTER (NOT isfinite(reading)) AS not_finite, count(*) FILTER (wrong) AS impossible,
+       max(timestamp_ms) FILTER (wrong) AS last_impossible_ms
+FROM judged GROUP BY 1, 2
+"""
+
 LATE_ARRIVAL_REPORT = """
 WITH arrivals AS (
     SELECT driver_id, broker_ms - timestamp_ms AS delay,

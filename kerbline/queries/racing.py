@@ -52,6 +52,11 @@ def tire_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     return pit_stops.stints(*read_tables(spark, data_dir, _READINGS, _STOPS))
 
 
+def pace_by_tire_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How speed changes with the minutes since a tire was fitted, for each tire."""
+    return pit_stops.pace_by_tire_age(*read_tables(spark, data_dir, _READINGS, _STOPS))
+
+
 def wear_at_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted tire wear at the moment of each pit stop."""
     tables = read_tables(spark, data_dir, _STOPS, _READINGS, _WEATHER)

@@ -70,6 +70,14 @@ FROM stints s LEFT JOIN {USABLE_READINGS} r
 GROUP BY ALL
 """
 
+PACE_BY_TIRE_AGE = f"""
+SELECT tire, least((r.timestamp_ms - s.timestamp_ms) // 60000, 60) AS age_minutes,
+       count(*) AS readings, count(DISTINCT r.driver_id) AS drivers, avg(speed) AS avg_speed
+FROM {USABLE_READINGS} r JOIN {in_force("pit_stops", "driver_id")} s
+  ON r.driver_id = s.driver_id AND r.timestamp_ms BETWEEN s.timestamp_ms AND s.until
+GROUP BY 1, 2
+"""
+
 WEAR_AT_PIT_STOPS = f"""
 SELECT s.seq, s.driver_id, r.seq AS reading_seq, r.track,
        s.timestamp_ms - r.timestamp_ms AS age_ms, r.tire_health
