@@ -21,7 +21,7 @@ from kerbline.sources.database import ResultDatabase
 from kerbline.sources.parquet import read_parquet, write_table
 from kerbline.sources.results import ResultTable
 from kerbline.sources.topics import open_topic, read_messages
-from kerbline.streaming import monitors, repeats, stages
+from kerbline.streaming import monitors, resent, stages
 from kerbline.streaming.live import Sinks, live_job
 
 Arguments = argparse.Namespace
@@ -85,7 +85,7 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
 def deduplicate(spark: SparkSession, args: Arguments) -> None:
     """Copy a topic as it grows, without the messages that are resent within a minute."""
     messages = open_topic(spark, args.topic).read_stream()
-    _run(repeats.drop_resent(messages, open_topic(spark, args.output), args.checkpoint), args)
+    _run(resent.drop_resent(messages, open_topic(spark, args.output), args.checkpoint), args)
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:

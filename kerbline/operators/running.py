@@ -59,9 +59,9 @@ def latest(value: Column | str, sparse: bool = False) -> Measure:
     )
 
 
-def previous(value: Column | str) -> Measure:
-    """The last non-null value before this row."""
-    return latest(value)._replace(frame_end=-1)
+def before(measure: Measure) -> Measure:
+    """The measure as it stood before this row."""
+    return measure._replace(frame_end=-1)
 
 
 class Per:

@@ -7,7 +7,7 @@ from kerbline.functions.clock import MINUTE_MS
 from kerbline.functions.geo import bearing_turns, great_circle_km, has_position
 from kerbline.operators import asof
 from kerbline.operators.bursts import burst_starts
-from kerbline.operators.running import Per, highest, previous, running, total
+from kerbline.operators.running import Per, before, highest, latest, running, total
 from kerbline.operators.sketches import approx_quantile, group_for_sketches
 from kerbline.operators.union import union_all
 from kerbline.plans.feeds import EVENT_ORDER, is_usable_reading
@@ -103,7 +103,7 @@ def _with_legs(readings: DataFrame, gap_ms: int) -> DataFrame:
     progress = Per(
         *_CAR,
         start_ms=highest(F.when(~asof.is_row(), F.col("timestamp_ms"))),
-        origin=previous("position"),
+        origin=before(latest("position")),
     )
     same_outing = F.col("origin.timestamp_ms") >= F.col("start_ms")
     return (

@@ -14,7 +14,7 @@ from kerbline.session import concurrently
 from kerbline.sources.parquet import read_log, read_table, write_table
 from kerbline.sources.scratch import scratch_path
 from kerbline.sources.topics import FolderTopic
-from kerbline.streaming import repeats, stages
+from kerbline.streaming import resent, stages
 from kerbline.streaming.monitors import FeedHealth
 from kerbline.streaming.replay import Replay
 
@@ -121,7 +121,7 @@ def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "drop-resent")
     kept = FolderTopic(spark, f"{work}/topic")
     replay = Replay(read_table(spark, data_dir, "telemetry_messages"))
-    replay.run(repeats.drop_resent(*replay.streams, kept, f"{work}/state"))
+    replay.run(resent.drop_resent(*replay.streams, kept, f"{work}/state"))
     return kept.read()
 
 

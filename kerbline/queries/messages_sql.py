@@ -83,11 +83,11 @@ WITH sensed(sender, timestamp_ms, sensor, reading, low, high) AS (
     UNION ALL SELECT track, timestamp_ms, 'temperature', temperature, -20, 60 FROM weather_readings
     UNION ALL SELECT track, timestamp_ms, 'rain_intensity', rain_intensity, 0, 1
     FROM weather_readings),
-judged AS (SELECT *, isfinite(reading) AND reading NOT BETWEEN low AND high AS wrong FROM sensed)
+checked AS (SELECT *, isfinite(reading) AND reading NOT BETWEEN low AND high AS wrong FROM sensed)
 SELECT sender, sensor, count(*) AS records, count(*) - count(reading) AS missing,
        count(*) FILTER (NOT isfinite(reading)) AS not_finite, count(*) FILTER (wrong) AS impossible,
        max(timestamp_ms) FILTER (wrong) AS last_impossible_ms
-FROM judged GROUP BY 1, 2
+FROM checked GROUP BY 1, 2
 """
 
 LATE_ARRIVAL_REPORT = """

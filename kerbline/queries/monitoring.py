@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline import schemas
 from kerbline.models.store import ModelFolder
 from kerbline.plans import alerts, dashboard
 from kerbline.plans.dashboard import Selection
 from kerbline.sources.parquet import read_table
 from kerbline.sources.scratch import scratch_path
-from kerbline.streaming.batches import to_parquet
+from kerbline.sources.tables import AppendTable
 from kerbline.streaming.monitors import LiveSnapshot
-from kerbline.streaming.repeats import THROTTLE_BATCH_ROWS, throttled_alerts
 from kerbline.streaming.replay import Replay
+from kerbline.streaming.throttle import throttle_alerts
 
 VIEWERS = {
     "default": Selection(),
@@ -89,10 +90,10 @@ def stream_throttled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed alerts that were sent, at most one a minute per driver."""
     work = scratch_path(spark, "throttled")
     results = _results(spark, data_dir).select("id", "driver_id", "event_time", "anomaly_score")
-    replay = Replay(results, order=["id"], max_rows=THROTTLE_BATCH_ROWS)
-    notices = throttled_alerts(*replay.streams)
-    replay.run(to_parquet(notices, f"{work}/table", f"{work}/state"))
-    return spark.read.schema(notices.schema).parquet(f"{work}/table")
+    notices = AppendTable(spark, f"{work}/table", schemas.NOTICE)
+    replay = Replay(results, order=["id"])
+    replay.run(throttle_alerts(*replay.streams, notices, f"{work}/state"))
+    return notices.read()
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:

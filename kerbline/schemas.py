@@ -62,6 +62,8 @@ RESULT = struct(
     lon=DOUBLE,
 )
 
+NOTICE = struct(id=LONG, driver_id=STRING, event_time=LONG, anomaly_score=DOUBLE, held_back=LONG)
+
 DEAD_LETTER_PAYLOAD = struct(_error=BOOLEAN, raw=STRING)
 ALERT_PAYLOAD = struct(
     driver_id=STRING,

@@ -50,11 +50,11 @@ class RunningState:
     balanced, built-in plan as a batch job.
     """
 
-    def __init__(self, stream: DataFrame, checkpoint: str, order: Sequence[str], *groups: Per):
+    def __init__(self, stream: DataFrame, path: str, order: Sequence[str], *groups: Per):
         self._order = order
         self._groups = groups
         schema = closing(stream, order, *groups).schema.toNullable()
-        self._table = SnapshotTable(stream.sparkSession, f"{checkpoint}/running", schema)
+        self._table = SnapshotTable(stream.sparkSession, path, schema)
 
     def before(self, load: str) -> DataFrame:
         """The `opening` for a micro-batch. It is the same when the batch is delivered again."""

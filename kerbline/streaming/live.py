@@ -50,7 +50,8 @@ def live_job(
     spark = telemetry.sparkSession
     events = pipeline.decode_events(telemetry, weather)
     carried = enrich.latest_weather(), enrich.driver_totals()
-    state = RunningState(pipeline.accepted(events), checkpoint, asof.merged_order(_TIME), *carried)
+    order = asof.merged_order(_TIME)
+    state = RunningState(pipeline.accepted(events), f"{checkpoint}/running", order, *carried)
     id_marks = Loads(spark, f"{checkpoint}/ids")
 
     def publish_dead_letters(batch: DataFrame, load: str) -> None:

@@ -69,7 +69,7 @@ def _append_running(
     checkpoint: str,
 ) -> DataStreamWriter:
     """Append what `compute` makes of each micro-batch and the `carried` values before it."""
-    state = RunningState(stream, checkpoint, order, carried)
+    state = RunningState(stream, f"{checkpoint}/running", order, carried)
 
     def append(batch: DataFrame, load: str) -> None:
         table.append(compute(batch, state.before(load)), load)

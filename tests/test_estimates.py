@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.plans import quality
+from kerbline.plans import pace, quality
 from kerbline.queries import messages, racing, scoring
 from tests.helpers import assert_rows, read_frame
 
@@ -33,6 +33,14 @@ def test_speed_quantiles(spark, data_dir):
             assert_has_rank(estimate, speeds[driver], share)
 
 
+def test_speed_quantiles_of_a_driver_in_many_partitions(spark):
+    rank = (F.col("id") + 1.0).alias("speed")
+    readings = spark.range(2_000_000).repartition(40).select(F.lit("QUV").alias("driver_id"), rank)
+    _, count, *estimates = pace.speed_quantiles(readings).first()
+    exact = [round(share * count) for share in (0.01, 0.05, 0.5, 0.95, 0.99)]
+    assert estimates == pytest.approx(exact, abs=count / 5000)
+
+
 def test_track_offsets(spark, data_dir):
     readings = read_frame(data_dir, "telemetry_readings")
     scored = scoring.score_anomalies(spark, data_dir).toPandas().merge(readings)

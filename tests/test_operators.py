@@ -49,7 +49,7 @@ def measures_by_key() -> Per:
         "key",
         total=running.total("value"),
         highest=running.highest("value"),
-        previous=running.previous("value"),
+        previous=running.before(running.latest("value")),
     )
 
 

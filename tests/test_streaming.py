@@ -1,5 +1,7 @@
 """Streaming jobs give the same results however often they are stopped and batches are repeated."""
 
+import random
+from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
 
@@ -10,14 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbline import schemas
 from kerbline.operators.union import union_all
 from kerbline.queries import enrichment_sql, messages_sql, monitoring_sql, racing_sql
+from kerbline.session import overridden
 from kerbline.sources.parquet import read_tables
 from kerbline.sources.tables import AppendTable
 from kerbline.sources.topics import FolderTopic
-from kerbline.streaming import monitors, repeats, stages
+from kerbline.streaming import monitors, resent, stages
 from kerbline.streaming.batches import each_batch, to_parquet
 from kerbline.streaming.pit_approach import approaches, observed_lateness
 from kerbline.streaming.replay import Replay
-from tests.helpers import assert_matches_sql
+from kerbline.streaming.throttle import throttle_alerts
+from tests.helpers import assert_matches_sql, assert_rows
 
 DELIVERIES = 4
 
@@ -79,15 +83,35 @@ def test_attach_weather(spark, replay_of, odd_dir, tmp_path):
 def test_drop_resent(spark, replay_of, odd_dir, tmp_path):
     replay = replay_of("telemetry_messages")
     kept = FolderTopic(spark, tmp_path / "kept")
-    run_interrupted(replay, lambda at: repeats.drop_resent(*replay.streams, kept, at), tmp_path)
+    run_interrupted(replay, lambda at: resent.drop_resent(*replay.streams, kept, at), tmp_path)
     assert_matches_sql(kept.read(), messages_sql.STREAM_DROP_RESENT, odd_dir)
 
 
 def test_throttled_alerts(spark, replay_of, odd_dir, tmp_path):
     replay = replay_of("telemetry_processed", order=["id"])
-    notices, path = repeats.throttled_alerts(*replay.streams), str(tmp_path / "table")
-    run_interrupted(replay, lambda at: to_parquet(notices, path, at), tmp_path)
-    assert_matches_sql(spark.read.parquet(path), monitoring_sql.STREAM_THROTTLED_ALERTS, odd_dir)
+    notices = AppendTable(spark, tmp_path / "table", schemas.NOTICE)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        run_interrupted(replay, lambda at: throttle_alerts(*replay.streams, notices, at), tmp_path)
+    assert_matches_sql(notices.read(), monitoring_sql.STREAM_THROTTLED_ALERTS, odd_dir)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_throttling_an_unbroken_storm_of_alerts(spark, tmp_path):
+    rng = random.Random(4)
+    storm = [(n, rng.choice("AAAB"), n // 3 + rng.randint(-40, 5), -0.1) for n in range(3000)]
+    due, held, expected = {}, Counter(), []
+    for row in storm:
+        _, driver, time, _ = row
+        if time >= due.get(driver, time):
+            expected.append((*row, held.pop(driver, 0)))
+            due[driver] = time + 20
+        else:
+            held[driver] += 1
+
+    replay = Replay(spark.createDataFrame(storm, schemas.NOTICE.names[:4]), order=["id"])
+    notices = AppendTable(spark, tmp_path / "table", schemas.NOTICE)
+    replay.run(throttle_alerts(*replay.streams, notices, str(tmp_path / "state"), quiet_ms=20))
+    assert_rows(notices.read(), expected)
 
 
 @pytest.mark.parametrize(
