@@ -78,9 +78,9 @@ def with_fields(rows: DataFrame, source: str, fields: Mapping[str, Kind], name:
         (finite_or(typed[field]) if kind is Kind.NUMBER else typed[field]).alias(field)
         for field, kind in fields.items()
     ]
+    members = _members(marked)
     from_tokens = [
-        _convert(marked["items"][0][_MARK + field], kind).alias(field)
-        for field, kind in fields.items()
+        _convert(members[_MARK + field], kind).alias(field) for field, kind in fields.items()
     ]
     record = F.when(plain, F.struct(*from_typed)).when(_is_object(marked), F.struct(*from_tokens))
     return (
@@ -99,7 +99,7 @@ def shape(text: str) -> Column:
 def explode_field_types(rows: DataFrame, source: str) -> DataFrame:
     """One row per distinct top-level field of each strict object: `field_name`, `json_type`."""
     marked, names, tokens = F.col("_marked"), F.col("_names"), F.col("_tokens")
-    members = marked["items"][0]
+    members = _members(marked)
     last_of_each = F.transform(
         F.array_distinct(names),
         lambda name: F.struct(
@@ -154,12 +154,16 @@ def _parse_marked(text: Column, item: DataType) -> Column:
     return F.from_json(wrapped, struct(items=ArrayType(item), malformed=STRING), _STRICT)
 
 
+def _members(marked: Column) -> Column:
+    return F.get(marked["items"], 0)
+
+
 def _is_object(marked: Column) -> Column:
     items = marked["items"]
     return (
         marked["malformed"].isNull()
         & (F.size(items) == 2)
-        & F.get(items, 0).isNotNull()
+        & _members(marked).isNotNull()
         & F.get(items, 1)["end"].isNotNull()
     )
 

@@ -11,7 +11,7 @@ from kerbline.operators.union import union_all
 from kerbline.plans import feeds, quality
 from kerbline.plans.ingest import TelemetryArchive
 from kerbline.session import concurrently
-from kerbline.sources.parquet import read_log, read_table, write_table
+from kerbline.sources.parquet import read_log, read_parquet, read_table, write_table
 from kerbline.sources.scratch import scratch_path
 from kerbline.sources.topics import FolderTopic
 from kerbline.streaming import resent, stages
@@ -55,7 +55,7 @@ def ingest_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "pit-stops")
     replay = Replay(read_table(spark, data_dir, "pitstop_messages"))
     replay.run(stages.ingest(*replay.streams, feeds.PIT_STOPS, f"{work}/table", f"{work}/state"))
-    return spark.read.schema(schemas.PIT_STOP).parquet(f"{work}/table")
+    return read_parquet(spark, schemas.PIT_STOP, f"{work}/table")
 
 
 def publish_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

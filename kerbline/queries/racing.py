@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.functions.clock import WEEK_MS
 from kerbline.models.store import ModelFolder
 from kerbline.plans import outings, pace, pit_stops
-from kerbline.sources.parquet import read_table, read_tables
+from kerbline.sources.parquet import read_parquet, read_table, read_tables
 from kerbline.sources.scratch import scratch_path
 from kerbline.streaming.batches import to_parquet
 from kerbline.streaming.monitors import DriverStatus, SpeedWindows
@@ -94,4 +94,4 @@ def stream_pit_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(*archives)
     pairs = approaches(*replay.streams, max_lateness_ms=observed_lateness(*archives))
     replay.run(to_parquet(pairs, f"{work}/table", f"{work}/state"))
-    return spark.read.schema(pairs.schema).parquet(f"{work}/table")
+    return read_parquet(spark, pairs.schema, f"{work}/table")

@@ -7,7 +7,7 @@ from kerbline.models.features import labelled, with_feature_vector
 from kerbline.models.store import ModelFolder
 from kerbline.operators.union import union_all
 from kerbline.plans import diagnostics
-from kerbline.sources.parquet import read_table, read_tables
+from kerbline.sources.parquet import read_parquet, read_table, read_tables
 from kerbline.sources.scratch import scratch_path
 from kerbline.streaming import stages
 from kerbline.streaming.batches import to_parquet
@@ -90,7 +90,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(readings.select("seq", "speed", "broker_ms"))
     scores = stages.scored(*replay.streams, models).drop("speed", "broker_ms")
     replay.run(to_parquet(scores, f"{work}/table", f"{work}/state"))
-    return spark.read.schema(scores.schema).parquet(f"{work}/table")
+    return read_parquet(spark, scores.schema, f"{work}/table")
 
 
 def _archives(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbline import schemas
 from kerbline.functions.clock import WEEK_MS
 from kerbline.functions.numeric import floor_div
+from kerbline.sources.parquet import read_parquet
 from kerbline.sources.tables import AppendTable
 
 _WEEK = "event_week"
@@ -64,7 +65,7 @@ def write_for_lookups(results: DataFrame, path: str) -> None:
 
 def look_up(spark: SparkSession, path: str, driver: str, start_ms: int, end_ms: int) -> DataFrame:
     """One driver's rows with `start_ms` <= event_time < `end_ms`, from `write_for_lookups`."""
-    table = spark.read.schema(schemas.struct(schemas.RESULT, **{_WEEK: schemas.LONG})).parquet(path)
+    table = read_parquet(spark, schemas.struct(schemas.RESULT, **{_WEEK: schemas.LONG}), path)
     return table.where(
         F.col(_WEEK).between(start_ms // WEEK_MS, (end_ms - 1) // WEEK_MS)
         & (F.col("driver_id") == driver)

@@ -17,7 +17,7 @@ def approaches(
     readings: DataFrame,
     lead_ms: int = 30_000,
     max_lateness_ms: int | None = None,
-    salts: int = 8,
+    salts: int = 16,
 ) -> DataFrame:
     """Every pair of a stop and a reading of its driver at most `lead_ms` before it.
 

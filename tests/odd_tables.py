@@ -26,6 +26,7 @@ BROKEN_PAYLOADS = [
     '"driver_id"',
     "pit lane closed",
     "{}",
+    "]}",
     '["driver_id", "speed"]',
     '[{"driver_id": "QUV", "speed": 1}]',
     "{'driver_id': 'QUV', 'speed': 1}",
