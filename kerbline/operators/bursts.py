@@ -32,7 +32,7 @@ def burst_starts(rows: DataFrame, by: Sequence[str], order: Sequence[str], gap:
     )
     return (
         first_per_group(bucketed, ["_key", "_bucket"], order)
-        .join(ends, ["_key", "_bucket"], "left")
+        .join(ends.hint("merge"), ["_key", "_bucket"], "left")
         .where(F.isnull("_time_before") | (time - F.col("_time_before") > gap))
         .select(*rows.columns)
     )

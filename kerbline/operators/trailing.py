@@ -45,4 +45,4 @@ def with_trailing_totals(
         .select(*instants.columns, F.explode(F.lit(list(range(_SALTS)))).alias("_salt"))
         .where(F.bit_get("_salts", "_salt") == 1)
     )
-    return salted.join(copies, [*by, time, "_salt"]).drop("_salt", "_salts")
+    return salted.join(copies.hint("merge"), [*by, time, "_salt"]).drop("_salt", "_salts")
