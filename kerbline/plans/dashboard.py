@@ -16,7 +16,6 @@ from kerbline.models.scoring import is_alert, with_scores
 from kerbline.models.store import ModelFolder
 from kerbline.operators.running import Per, count, running
 from kerbline.session import concurrently
-from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import SnapshotTable
 
 FETCHED_ROWS = 500
@@ -164,7 +163,8 @@ class Dashboard:
 
     def refresh(self, results: DataFrame) -> DataFrame:
         """Replace every panel, and return the rescored snapshot with each row's place in them."""
-        shown = materialize(self._rescored(snapshot(fetch_newest(results), self.selection)))
+        self._deliver("snapshot", self._rescored(snapshot(fetch_newest(results), self.selection)))
+        shown = self.panels["snapshot"].read()
         panels = {
             "latest": shown.where(in_latest()),
             "positions": positions(shown),

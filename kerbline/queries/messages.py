@@ -46,7 +46,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid weather messages as typed records."""
-    records = feeds.valid_records(read_table(spark, data_dir, "weather_messages"), feeds.WEATHER)
+    records = feeds.valid_records(read_log(spark, data_dir, "weather_messages"), feeds.WEATHER)
     return write_table(records, scratch_path(spark, "weather")).select(*schemas.WEATHER.names)
 
 

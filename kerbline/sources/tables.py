@@ -148,13 +148,13 @@ class KeyedTable(_Table):
     def read(self) -> DataFrame:
         return self._scan([f"{load}/{part}" for part, load in self._newest_loads().items()])
 
-    def upsert(self, changes: DataFrame, load: str | None = None) -> None:
+    def upsert(self, changes: DataFrame) -> None:
         """Insert `changes`, one row per key, in place of any stored rows with their keys."""
 
         def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, self.keys, "left_anti").unionByName(new)
 
-        self._rewrite(changes, merge, load)
+        self._rewrite(changes, merge, load=None)
 
     def accumulate(self, changes: DataFrame, aggregates: Sequence[Column], load: str) -> None:
         """Upsert `changes`, one row per key, combining each with a stored row by `aggregates`."""

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.models import boosting, linear
-from kerbline.models.features import FEATURES, LABEL, labelled, measured_features, with_wear_label
+from kerbline.models.features import (
+    FEATURES,
+    LABEL,
+    labelled,
+    measured_features,
+    scorable,
+    with_wear_label,
+)
 from kerbline.models.store import ModelFolder
 from kerbline.plans import training
 from kerbline.queries import fitting, processing, processing_sql
@@ -139,6 +146,15 @@ def test_saving_and_loading_changes_nothing_and_keeps_earlier_saves(spark, tmp_p
     assert len(list(tmp_path.iterdir())) == 3
 
 
+def test_recalibrating_saves_a_copy_with_the_wanted_share(spark, small_dir, tmp_path, models):
+    samples, folder = read_table(spark, small_dir, "wear_training"), ModelFolder(spark, tmp_path)
+    report = training.recalibrate(models.forest, samples, folder, share=0.25).first()
+    saved = folder.forest()
+    assert (saved.trees, saved.offset) == (models.forest.trees, report.new_offset)
+    below = scorable(samples).where(saved.score(measured_features()) < 0).count()
+    assert below == pytest.approx(0.25 * report.training_rows, abs=1)
+
+
 def test_models_are_trained_only_where_one_is_missing(spark, small_dir):
     usable = labelled_rows(small_dir)
     found = {row.folder: row for row in fitting.load_or_train_models(spark, small_dir).collect()}
