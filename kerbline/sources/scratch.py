@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize`, whose tables are removed when the block ends."""
+    folder = OwnFolder(Location(spark, _shared_folder(spark)), "kerbline-work-")
+    try:
+        yield lambda rows: write_table(rows, (folder.location / uuid.uuid4().hex).path)
+    finally:
+        folder.remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
