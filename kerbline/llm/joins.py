@@ -1,0 +1,35 @@
+"""Joins that broadcast only what is known to be small, and never gather a hot key in one task."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbline.session import SHUFFLE_PARTITIONS
+
+MAX_BROADCAST_BYTES = 32 << 20
+MAX_HOT_KEYS = 20_000
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast if it is small. If not, it is shuffled."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
+    """Inner join with a stored table of one narrow row per key, where `n` counts the key's `rows`.
+
+    Keys with more than one in `MAX_HOT_KEYS` of all rows, of which there can't be more than that
+    many, are broadcast, so their rows stay where they are. Only the other keys are shuffled.
+    """
+    keys, total = counted.agg(F.count("*"), F.sum("n")).first()
+    if keys <= MAX_HOT_KEYS:
+        return rows.join(F.broadcast(counted), key)
+    is_hot = F.col("n") > total / MAX_HOT_KEYS
+    hot = F.broadcast(counted.where(is_hot))
+    cold = rows.join(hot, key, "left_anti").join(counted.where(~is_hot), key)
+    return rows.join(hot, key).unionByName(cold)
