@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.joins import broadcast_if_small, join_counted
 from kerbline.llm.linking import Matcher, connect_similar
-from kerbline.llm.words import hash_ngrams, hash_words, per_text
+from kerbline.llm.words import distinct, hash_ngrams, hash_words, per_text
 from kerbline.sources.scratch import materialize, workspace
 
 _BITMAP_BITS = 512
@@ -159,7 +159,7 @@ class _Sketcher:
     def hashes(self, words: list[bytes]) -> np.ndarray:
         """The sorted hashes of the distinct shingles."""
         shingles = hash_ngrams(hash_words(words), min(self.width, len(words)) or 1)
-        return np.unique(shingles.view(np.int64))
+        return distinct(shingles.view(np.int64))
 
     def needed(self, n_shingles: int | np.ndarray) -> np.ndarray:
         """How many values of its sketch a document shares with any that is similar."""

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm import learning
-from kerbline.llm.words import hash_words, per_text
+from kerbline.llm.words import distinct, hash_words, per_text
 
 THRESHOLD = 0.5
 
-_TERM = re.compile(r"\w+")
+# A term is a run of letters and digits. Anything else becomes a space.
+_SEPARATORS = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256))
+_FOREIGN_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 # The margin of a model that has seen no example: a text is harmless until shown otherwise.
 _PRIOR_MARGIN = -2.0
 
@@ -61,7 +63,7 @@ class HashedTerms:
         terms, counts = _count_terms(text)
         place = np.searchsorted(self.marked, terms)
         is_marked = np.searchsorted(self.marked, terms, side="right") > place
-        plain = np.unique(terms[~is_marked] % self.buckets)
+        plain = distinct(terms[~is_marked] % self.buckets)
         slots = [plain, self.buckets + place[is_marked], [self.slots - 1]]
         share = max(len(plain), 1) ** -0.5
         values = [np.full(len(plain), share), 1 + np.log(counts[is_marked]), [1]]
@@ -134,7 +136,9 @@ def _margin(parameters: np.ndarray, values: np.ndarray) -> tuple[float, np.ndarr
 
 
 def _count_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    terms = " ".join(_TERM.findall(text.decode(errors="replace").lower())).encode().split()
+    if not text.isascii():
+        text = _FOREIGN_SEPARATOR.sub(" ", text.decode(errors="replace").lower()).encode()
+    terms = text.lower().translate(_SEPARATORS).split()
     return np.unique(hash_words(terms).view(np.int64), return_counts=True)
 
 

@@ -34,6 +34,17 @@ def hash_ngrams(word_hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed
 
 
+def begins_run(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before."""
+    return np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. For hashes, sorting is several times faster than `np.unique`."""
+    values = np.sort(values)
+    return values[begins_run(values)]
+
+
 def covered(starts: np.ndarray, width: int, length: int) -> np.ndarray:
     """Which of `length` words lie in a window of `width` words that begins at one of `starts`."""
     begun = np.cumsum(np.bincount(starts + width, minlength=length + width))
