@@ -8,7 +8,7 @@ number of steps grows with the logarithm of the longest chain (Liu and Tarjan, 2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.joins import task_count
+from kerbline.operators.joins import shuffle_tasks
 from kerbline.sources.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def _jump(links: DataFrame) -> DataFrame:
     # The links of a hub are spread over salts, and its parent is copied to the salts in use.
-    salt = F.pmod(F.xxhash64("high", "low"), F.lit(task_count(links)))
+    salt = F.pmod(F.xxhash64("high", "low"), F.lit(shuffle_tasks(links)))
     salted = links.select("high", "low", salt.alias("salt"))
     parents = (
         salted.select(F.explode(F.array("high", "low")).alias("node"), "low", "salt")

@@ -19,7 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.joins import broadcast_if_small, task_count
+from kerbline.operators.joins import broadcast_if_small, shuffle_tasks
 from kerbline.sources.scratch import materialize, workspace
 
 FINGERPRINT_BITS = 64
@@ -131,7 +131,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFra
 
         shingles = _shingles(docs.select(_doc_key(), "text"), settings.shingle_words)
         known = store(_known_shingles(shingles, vocabulary, settings.threshold))
-        terms = _window_terms(known.repartition(task_count(docs), "doc"))
+        terms = _window_terms(known.repartition(shuffle_tasks(docs), "doc"))
         near = within_radius(fingerprints(terms, *_WINDOW), index, settings.radius, settings.blocks)
         verified = _with_similarity(near, terms, bags, totals)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.components import components
-from kerbline.llm.joins import join_counted, task_count
+from kerbline.operators.joins import join_counted, shuffle_tasks
 from kerbline.sources.scratch import workspace
 
 # Given a member's position in a tile and those of some others, the positions that are similar.
@@ -110,7 +110,7 @@ def _span_tiles(seats: DataFrame, payloads: DataFrame, matcher: Callable) -> Dat
     return (
         seats.join(payloads, "id")
         .withColumn("tile", tile)
-        .repartition(task_count(seats), "group", "tile")
+        .repartition(shuffle_tasks(seats), "group", "tile")
         .sortWithinPartitions("group", "tile", F.desc("leads"), "id")
         .select("group", "tile", "is_split", "id", "block", "payload")
         .mapInArrow(span, "group long, is_split boolean, id long, root long")

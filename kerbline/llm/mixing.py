@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm import topics
-from kerbline.llm.joins import join_counted
 from kerbline.llm.sampling import uniform
 from kerbline.llm.words import WORD
+from kerbline.operators.joins import join_counted
 from kerbline.sources.scratch import materialize
 
 _SWEEPS_PER_JOB = 5

@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.joins import broadcast_if_small, join_counted
 from kerbline.llm.linking import Matcher, connect_similar
 from kerbline.llm.words import distinct, hash_ngrams, hash_words, per_text
+from kerbline.operators.joins import broadcast_if_small, join_counted
 from kerbline.sources.scratch import materialize, workspace
 
 _BITMAP_BITS = 512

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.hypergeometric import communication_matrix
-from kerbline.llm.joins import task_count
+from kerbline.operators.joins import shuffle_tasks
 from kerbline.sources.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def assign_shards(
     Every row gets a slot of its own, whatever is null or repeated in it, and copies of a text are
     spread like any other rows.
     """
-    partitions = partitions or task_count(docs)
+    partitions = partitions or shuffle_tasks(docs)
     pieces = shards * -(-partitions // shards)
     source = F.pmod(F.xxhash64(F.lit(f"source {seed}"), "doc_id"), F.lit(partitions)).cast("int")
     rows = docs.select(F.struct("*").alias("row"), source.alias("source"))

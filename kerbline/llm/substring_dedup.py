@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.joins import task_count
 from kerbline.llm.words import covered, hash_ngrams, hash_words
+from kerbline.operators.joins import shuffle_tasks
 
 # An anchor's fingerprint is the number of its index bucket and this many more bits. It travels as
 # those bits and a flag, in four bytes. A false hit only costs an extension that matches nothing.
@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, chunk_bytes: int = 4 <<
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    count = max(task_count(docs), math.ceil(size / chunk_bytes))
+    count = max(shuffle_tasks(docs), math.ceil(size / chunk_bytes))
     search = _Search(min_words, buckets=count)
     chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
     chunks = chunks.groupBy("chunk")

@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm.joins import broadcast_if_small, task_count
+from kerbline.operators.joins import broadcast_if_small, shuffle_tasks
 from kerbline.sources.scratch import materialize, workspace
 
 ALLOW, BLOCK = "allow", "block"
@@ -157,7 +157,7 @@ def _propose(blocked: DataFrame, suspects: DataFrame, least: float, mining: Mini
         .select("items")
     )
     support = min(1.0, (least - 0.5) / max(baskets.count(), 1))
-    model = FPGrowth(minSupport=support, numPartitions=task_count(baskets)).fit(baskets)
+    model = FPGrowth(minSupport=support, numPartitions=shuffle_tasks(baskets)).fit(baskets)
     return (
         model.freqItemsets.where(F.size("items") <= mining.max_tokens)
         .select(F.array_sort("items").alias("tokens"), F.explode("items").alias("key"))
