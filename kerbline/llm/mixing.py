@@ -121,9 +121,9 @@ def calibrate(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def _described(docs: DataFrame, recipe: Recipe) -> DataFrame:
     values = F.struct(*[dimension.value.alias(dimension.name) for dimension in recipe.dimensions])
     tokens = F.coalesce(recipe.tokens, F.lit(0)).cast("long")
-    described = F.struct(values.alias("values"), tokens.alias("n_tokens"))
-    # Made by a generator, these are computed once and not again in each expression that uses them.
-    return docs.select(F.struct("*").alias("row"), F.inline(F.array(described)))
+    # Made by a generator, the values are computed once, not again in each expression on them.
+    once = F.explode(F.array(values)).alias("values")
+    return docs.select(F.struct("*").alias("row"), once, tokens.alias("n_tokens"))
 
 
 def _cell() -> Column:
