@@ -7,11 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.session import SHUFFLE_PARTITIONS
 from kerbline.sources.files import Location, OwnFolder
 from kerbline.sources.parquet import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NARROW_PARTS_PER_FILE = 32
+
 _own_folders: dict[str, str] = {}
 
 
@@ -30,6 +33,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """A table of ids or counts in fewer partitions, so that storing it makes no tiny files.
+
+    A session's shuffle partitions are sized for whole rows, which are hundreds of times wider.
+    """
+    spark = rows.sparkSession
+    narrow = int(spark.conf.get(SHUFFLE_PARTITIONS)) // _NARROW_PARTS_PER_FILE
+    return rows.repartition(max(narrow, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like `materialize`, whose tables are removed when the block ends."""
