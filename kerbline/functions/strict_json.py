@@ -5,8 +5,9 @@ string field accepts any value, so that `true` and `"true"` look the same. The e
 therefore puts a marker at the start of every string, which makes strings tell themselves apart,
 and parses the text inside a wrapper whose end is reached only if exactly one value came before.
 
-Spark's parser has limits, and text beyond them counts as malformed: 50,000 characters for a name
-or a number, and about 1,000 levels of nesting within a field that is read.
+Two limits of Spark's parser can't be set: the length of a name, and the depth of a value that is
+read. Before a long text is parsed, its long names are turned into values, and its nested values are
+moved under a name that nobody reads. The parser still checks both as it skips them.
 """
 
 from collections.abc import Mapping
@@ -14,7 +15,7 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
 from kerbline.functions.numeric import finite_or
 from kerbline.schemas import DOUBLE, INT, LONG, STRING, struct
@@ -41,12 +42,21 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
-    "maxNestingDepth": "50000",
-    "maxNumLen": "50000",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 _MARK = "~"
 # Possessive, with the closing quote optional, so that any text is matched in linear time.
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A text of at most this many bytes is within all of the parser's limits.
+_SHORT = 1000
+_SHORT_STRING = rf'"(?:[^"\\]|\\.){{0,{_SHORT}}}+"'
+# These two continue where their last match ended, so they never begin inside a string.
+_UP_TO_NESTED_VALUE = rf'(?s)\G(?:[^"]++|{_STRING}(?!\s*+:\s*+[\[{{]))*+{_STRING}\s*+:'
+_UP_TO_LONG_NAME = rf'(?s)\G((?:[^"]++|{_STRING}(?!\s*+:)|{_SHORT_STRING})*+)({_STRING})'
+# A name with the first character of its value, any other string, or a bracket.
+_STRUCTURE = rf"(?s)({_STRING})(?:\s*+:\s*+(?=(.)))?|[\[\]{{}}]"
+_STARTS_OF_TYPE = {"string": '"', "object": "{", "array": "[", "null": "n", "boolean": "tf"}
 # A plain string value, any other string, or a number; the groups hold what `shape` keeps.
 _VALUE_CONTENT = (
     r'(?s)(")[^"\\\x00-\x1f]*+(")(?=\s*+[,}])'
@@ -98,27 +108,19 @@ def shape(text: str) -> Column:
 
 def explode_field_types(rows: DataFrame, source: str) -> DataFrame:
     """One row per distinct top-level field of each strict object: `field_name`, `json_type`."""
-    marked, names, tokens = F.col("_marked"), F.col("_names"), F.col("_tokens")
-    members = _members(marked)
-    last_of_each = F.transform(
-        F.array_distinct(names),
-        lambda name: F.struct(
-            name.alias("_names"), F.get(tokens, F.array_position(names, name) - 1).alias("_tokens")
-        ),
-    )
+    is_object = _is_object(F.col("_marked"))
+    members, names = F.col("_members"), F.col("_members.name")
+    last_of_each = F.filter(members, lambda member, at: F.array_position(names, member["name"]) > at)
     no_repeats = F.size(F.array_distinct(names)) == F.size(names)
-    entries = F.when(no_repeats, F.arrays_zip(names, tokens)).otherwise(last_of_each)
-    parsed = _parse_marked(F.col(source), MapType(STRING, STRING))
     return (
-        rows.withColumn("_marked", _evaluated_once(parsed))
-        .where(_is_object(marked))
-        .withColumn("_names", F.reverse(F.map_keys(members)))
-        .withColumn("_tokens", F.reverse(F.map_values(members)))
-        .select(*rows.columns, F.inline(entries).alias("_name", "_token"))
+        rows.withColumn("_marked", _evaluated_once(_parse_marked(F.col(source), struct(end=STRING))))
+        .where(is_object)
+        .withColumn("_members", _evaluated_once(_members_last_first(F.col(source))))
+        .withColumn("_member", F.explode(F.when(no_repeats, members).otherwise(last_of_each)))
         .select(
             *rows.columns,
-            _unmark(F.col("_name")).alias("field_name"),
-            _json_type(F.col("_token")).alias("json_type"),
+            F.col("_member.name").alias("field_name"),
+            _json_type(F.col("_member.start")).alias("json_type"),
         )
     )
 
@@ -150,6 +152,9 @@ def _typed_parse_is_exact(text: Column, typed: Column, fields: Mapping[str, Kind
 def _parse_marked(text: Column, item: DataType) -> Column:
     # Every name in the text gets the marker, so no text can supply the unmarked "end" itself.
     marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1')
+    shallow = F.regexp_replace(marked, _UP_TO_NESTED_VALUE, '$0[],"":')
+    within_limits = F.regexp_replace(shallow, _UP_TO_LONG_NAME, '$1"":$2,""')
+    marked = F.when(F.octet_length(text) > _SHORT, within_limits).otherwise(marked)
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
     return F.from_json(wrapped, struct(items=ArrayType(item), malformed=STRING), _STRICT)
 
@@ -184,15 +189,30 @@ def _convert(token: Column, kind: Kind) -> Column:
     return digits.try_cast(_SPARK_TYPES[kind])
 
 
-def _json_type(token: Column) -> Column:
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(_MARK), "string")
-        .when(token.startswith("{"), "object")
-        .when(token.startswith("["), "array")
-        .when(token.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+def _members_last_first(text: Column) -> Column:
+    """Each top-level `name` of a valid object, decoded, with the `start` of its value."""
+    groups = enumerate(("whole", "name", "start"))
+    tokens = [F.regexp_extract_all(text, F.lit(_STRUCTURE), n).alias(part) for n, part in groups]
+
+    def state(depth: Column, members: Column) -> Column:
+        return F.struct(depth.alias("depth"), members.alias("members"))
+
+    def step(so_far: Column, token: Column) -> Column:
+        opens, closes = (token["whole"].isin(*pair).cast("int") for pair in ("[{", "]}"))
+        listed = F.concat(F.lit("["), token["name"], F.lit("]"))
+        name = F.get(F.from_json(listed, ArrayType(STRING), _STRICT), 0)
+        member = F.struct(name.alias("name"), token["start"].alias("start"))
+        is_member = (so_far["depth"] == 1) & (token["start"] != "")
+        members = F.when(is_member, F.array_prepend(so_far["members"], member))
+        return state(so_far["depth"] + opens - closes, members.otherwise(so_far["members"]))
+
+    nothing = state(F.lit(0), F.array().cast(ArrayType(struct(name=STRING, start=STRING))))
+    return F.aggregate(F.arrays_zip(*tokens), nothing, step)["members"]
+
+
+def _json_type(start: Column) -> Column:
+    types = [F.when(start.isin(*starts), name) for name, starts in _STARTS_OF_TYPE.items()]
+    return F.coalesce(*types, F.lit("number"))
 
 
 def _evaluated_once(value: Column) -> Column:

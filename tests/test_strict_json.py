@@ -104,13 +104,23 @@ def test_field_types_are_those_of_each_names_last_value(payloads, texts, emptied
     assert_rows(strict_json.explode_field_types(payloads, "text").drop("text"), expected)
 
 
-def test_text_beyond_the_parsers_limits_is_rejected_without_failing(spark):
-    deep = "[" * 1500 + "]" * 1500
-    cases = [
-        ("long name", '{"speed": 1, "' + "n" * 60_000 + '": 1}'),
-        ("deep in a field that is read", '{"speed": 1, "lat": ' + deep + "}"),
-        ("deep in another field", '{"speed": 1, "note": ' + deep + "}"),
+def test_no_name_is_too_long_and_no_value_too_deep(spark):
+    name, deep = "n" * 60_000, '[{"a":' * 30_000 + "1" + "}]" * 30_000
+    valid = [
+        (f'"{name}": 1', name, "number"),
+        (f'"lat": {deep}', "lat", "array"),
+        (f'"note" : {{"{name}": {deep}}}', "note", "object"),
+        (f'"lon": {"9" * 60_000}', "lon", "number"),
+        (f'"track": "{name}\\": ["', "track", "string"),
     ]
-    rows = spark.createDataFrame(cases, "name string, text string")
-    read = strict_json.with_fields(rows, "text", FIELDS, "payload")
-    assert_rows(read.where("payload.speed = 1").select("name"), [("deep in another field",)])
+    broken = [f'"{name}\\q": 1', f'"{name}"', f'"lat": {deep[:-1]}', f'"lat": ["{name}": []]']
+    members = [member for member, _, _ in valid] + broken
+    texts = enumerate(f'{{"rpm": 7, {member}, "speed": 1}}' for member in members)
+    rows = spark.createDataFrame(texts, "n long, text string")
+
+    read = strict_json.with_fields(rows, "text", FIELDS, "payload").where("payload IS NOT NULL")
+    fields = read.select("n", "payload.rpm", "payload.speed", "payload.lat", "payload.lon")
+    assert_rows(fields, [(n, 7, 1.0, None, None) for n in range(len(valid))])
+    census = strict_json.explode_field_types(rows.select(strict_json.shape("text")).toDF("s"), "s")
+    unusual = census.where("field_name NOT IN ('rpm', 'speed')").drop("s")
+    assert_rows(unusual, [case[1:] for case in valid])
