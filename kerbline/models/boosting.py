@@ -1,107 +1,33 @@
-"""Fitting, tuning and extending the wear model with MLlib.
+"""Fitting, tuning and extending the wear model with MLlib, on all training rows.
 
-MLlib reads its input once per tree level, 150 times for the usual model. But trees split on binned
-features, and squared error needs only the count and mean label of the rows that share all four
-bins. So one aggregation reduces a training table of any size to at most 32**4 weighted cells, and
-MLlib finds on those the same trees that it would find on the binned rows.
+Splits are chosen among `max_bins` quantiles of each feature. Sensor faults and rare speeds lie in
+the outermost few percent, and with few bins those would be lumped together.
 """
 
-import math
-import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline import defaults
-from kerbline.functions.numeric import unit_hash
 from kerbline.models.features import FEATURES, LABEL, measured_features
 from kerbline.models.wear import WearModel, root_mean_square
+from kerbline.operators.slices import task_count
 from kerbline.operators.union import union_all
 from kerbline.session import cached, concurrently
-from kerbline.sources.scratch import materialize
 
 TREES = 50
 MAX_DEPTH = 3
 LEARNING_RATE = 0.3
+MAX_BINS = 256
 
-_BINS = 32
-_EDGE_SAMPLE_ROWS = 20_000
-_CELLS_PER_TASK = 10_000
 _NO_FOLD = -1
-_BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
-_TREE_SETTINGS = {"weightCol": "weight", "maxBins": _BINS + 1, "seed": defaults.SEED}
-_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
-
-@dataclass(frozen=True)
-class Grid:
-    """For each feature, the ascending upper edges of all its bins but the last."""
-
-    edges: list[list[float]]
-    partitions: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Grid":
-        """Equally filled bins, from a sample that doesn't depend on how the rows are stored."""
-        total = rows.count()
-        if total == 0:
-            raise ValueError("there are no usable training rows")
-        sample = rows.where(unit_hash("sample_id") < _EDGE_SAMPLE_ROWS / total)
-        shares = [step / _BINS for step in range(1, _BINS)]
-        quantiles = sample.agg(*[F.percentile(name, shares) for name in FEATURES]).first()
-        tasks = math.ceil(min(total, _BINS ** len(FEATURES)) / _CELLS_PER_TASK)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return cls([sorted(set(edges)) for edges in quantiles], min(tasks, cores))
-
-    def cells(self, rows: DataFrame, label: Column, *keys: Column) -> DataFrame:
-        """Per key and occupied cell: `features`, `weight`, mean `label` and its `variance`."""
-        splits = [
-            [-math.inf, *(math.nextafter(edge, math.inf) for edge in edges), math.inf]
-            for edges in self.edges
-        ]
-        binner = Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=_BIN_COLUMNS)
-        # Bins count from 1, as MLlib only estimates the weight of the value 0 and may overlook it.
-        bin_numbers = F.array(*[F.col(name) + 1 for name in _BIN_COLUMNS])
-        return (
-            binner.transform(rows.withColumn("label", label))
-            .groupBy(*keys, *_BIN_COLUMNS)
-            .agg(
-                F.count("*").alias("weight"),
-                F.avg("label").alias("label"),
-                F.var_pop("label").alias("variance"),
-            )
-            .repartition(self.partitions, *_BIN_COLUMNS)
-            .sortWithinPartitions(*_BIN_COLUMNS)
-            .withColumn("features", array_to_vector(bin_numbers))
-            .drop(*_BIN_COLUMNS)
-        )
-
-    def read_trees(self, description: str, weights: Sequence[float]) -> list[list[dict]]:
-        """The node lists of an MLlib model fitted on `cells`, in the features' own units."""
-        lines = _NODE_LINE.finditer(description)
-
-        def add(nodes: list[dict], weight: float) -> list[dict]:
-            feature, last_bin, prediction = next(lines).groups()
-            if prediction is not None:
-                nodes.append({"leaf_value": float(prediction) * weight})
-                return nodes
-            edge = self.edges[int(feature)][int(float(last_bin)) - 1]
-            node = {"feature": int(feature), "threshold": edge}
-            nodes.append(node)
-            for child in ("left_child", "right_child"):
-                node[child] = len(nodes)
-                add(nodes, weight)
-            return nodes
-
-        return [add([], weight) for weight in weights]
 
 
 class Trial(NamedTuple):
@@ -129,29 +55,38 @@ def is_held_out() -> Column:
     return fold_of(5) == 0
 
 
-def fit_wear_model(rows: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH) -> WearModel:
-    """Boost regression trees on rows with a `sample_id`, finite features and a finite label."""
-    grid = Grid.of(rows)
-    with cached(grid.cells(rows, F.col(LABEL))) as cells:
-        return _boost(grid, cells, trees, max_depth)
+def fit_wear_model(
+    rows: DataFrame,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
+    total: int | None = None,
+) -> WearModel:
+    """Boost regression trees on rows with a `sample_id`, finite features and a finite label.
+
+    `total` is the number of rows, if the caller has counted them.
+    """
+    with _examples(rows, F.col(LABEL), total) as examples:
+        return _boost(examples, trees, max_depth, max_bins)
 
 
 def tune_wear_model(
-    rows: DataFrame, depths: Sequence[int] = (2, 3), sizes: Sequence[int] = (20, 50), folds: int = 3
+    rows: DataFrame,
+    depths: Sequence[int] = (2, 3),
+    sizes: Sequence[int] = (20, 50),
+    folds: int = 3,
+    max_bins: int = MAX_BINS,
 ) -> tuple[WearModel, list[Trial]]:
     """Cross-validate every depth and size, and refit the best on all rows.
 
     A smaller model is the start of a larger one, so each depth is fitted once per fold left out
     and once on all rows. These fits run side by side and share the cores.
     """
-    grid = Grid.of(rows)
     fits = list(product(depths, [*range(folds), _NO_FOLD]))
-    with cached(grid.cells(rows, F.col(LABEL), fold_of(folds).alias("fold"))) as cells:
-        cells.count()
-        share = cells.coalesce(math.ceil(grid.partitions / len(fits)))
+    with _examples(rows, F.col(LABEL)) as examples:
 
         def fit(depth: int, left_out: int) -> WearModel:
-            return _boost(grid, share.where(F.col("fold") != left_out), max(sizes), depth)
+            return _boost(examples.where(fold_of(folds) != left_out), max(sizes), depth, max_bins)
 
         models = dict(zip(fits, concurrently(rows.sparkSession, *[partial(fit, *f) for f in fits])))
     trials = sorted(_trials(rows, models, list(product(sizes, depths)), folds))
@@ -159,35 +94,79 @@ def tune_wear_model(
 
 
 def extend_wear_model(
-    model: WearModel, rows: DataFrame, max_trees: int = TREES, patience: int = 3
+    model: WearModel,
+    rows: DataFrame,
+    max_trees: int = TREES,
+    patience: int = 3,
+    max_bins: int = MAX_BINS,
 ) -> tuple[WearModel, list[Step]]:
     """Add trees on the model's remaining errors until the held-out error stops falling.
 
     Returns the model up to its best step, and the errors of every step, the given model's first.
-    MLlib's booster can't continue from a model, so each step fits a single tree.
+    MLlib's booster can't continue from a model, so each step fits a single tree. The given model's
+    errors are cached once, and the new trees are subtracted from them as expressions.
     """
-    grid = Grid.of(rows.where(~is_held_out()))
-    cells = materialize(grid.cells(rows, _residual(model), is_held_out().alias("held_out")))
-    learner = DecisionTreeRegressor(maxDepth=MAX_DEPTH, **_TREE_SETTINGS)
-    steps, added, best = [_step(cells)], [], 0
-    while len(added) < min(max_trees, best + patience):
-        tree = learner.fit(cells.where(~F.col("held_out")))
-        added += grid.read_trees(tree.toDebugString, [LEARNING_RATE])
-        remaining = F.col("label") - LEARNING_RATE * F.col("prediction")
-        cells = materialize(tree.transform(cells).withColumn("label", remaining).drop("prediction"))
-        steps.append(_step(cells))
-        if (steps[-1].holdout_rmse or 0) < (steps[best].holdout_rmse or 0):
-            best = len(added)
+    if rows.where(~is_held_out()).isEmpty():
+        raise ValueError("there are no usable training rows")
+    learner = DecisionTreeRegressor(maxDepth=MAX_DEPTH, maxBins=max_bins, seed=defaults.SEED)
+    with _examples(rows, _residual(model)) as errors:
+        steps, added, best = [_step(errors)], [], 0
+        while len(added) < min(max_trees, best + patience):
+            added.append(_nodes(learner.fit(errors.where(~is_held_out())), LEARNING_RATE))
+            errors = errors.withColumn("label", F.col("label") - _prediction(added[-1]))
+            steps.append(_step(errors))
+            if (steps[-1].holdout_rmse or 0) < (steps[best].holdout_rmse or 0):
+                best = len(added)
     return model.extended(added[:best]), steps
 
 
-def _boost(grid: Grid, cells: DataFrame, trees: int, max_depth: int) -> WearModel:
+def _examples(
+    rows: DataFrame, label: Column, total: int | None = None
+) -> AbstractContextManager[DataFrame]:
+    """The rows with `features` and `label`, cached in an order that doesn't depend on storage."""
+    total = rows.count() if total is None else total
+    if total == 0:
+        raise ValueError("there are no usable training rows")
+    dealt = (
+        rows.select("sample_id", *measured_features(), label.alias("label"))
+        .repartition(task_count(rows.sparkSession, total), "sample_id")
+        .sortWithinPartitions("sample_id")
+    )
+    return cached(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(dealt))
+
+
+def _boost(examples: DataFrame, trees: int, max_depth: int, max_bins: int) -> WearModel:
     # MLlib's gradient of the squared error is twice the residual, so its step is half the rate.
     # Its first tree has weight 1 and takes the place of a base value.
     fitted = GBTRegressor(
-        maxIter=trees, maxDepth=max_depth, stepSize=LEARNING_RATE / 2, **_TREE_SETTINGS
-    ).fit(cells)
-    return WearModel.from_nodes(grid.read_trees(fitted.toDebugString, fitted.treeWeights))
+        maxIter=trees,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        stepSize=LEARNING_RATE / 2,
+        seed=defaults.SEED,
+    ).fit(examples)
+    return WearModel.from_nodes([_nodes(*pair) for pair in zip(fitted.trees, fitted.treeWeights)])
+
+
+def _nodes(tree: DecisionTreeRegressionModel, weight: float) -> list[dict]:
+    """A fitted tree as a node list. MLlib offers the nodes only through its JVM interface."""
+    nodes, found = [], [tree._java_obj.rootNode()]
+    for node in found:
+        if node.numDescendants() == 0:
+            nodes.append({"leaf_value": node.prediction() * weight})
+            continue
+        split, children = node.split(), {"left_child": len(found), "right_child": len(found) + 1}
+        nodes.append({"feature": split.featureIndex(), "threshold": split.threshold(), **children})
+        found += [node.leftChild(), node.rightChild()]
+    return nodes
+
+
+def _prediction(nodes: list[dict], at: int = 0) -> Column:
+    node = nodes[at]
+    if "leaf_value" in node:
+        return F.lit(node["leaf_value"])
+    left, right = (_prediction(nodes, node[side]) for side in ("left_child", "right_child"))
+    return F.when(F.col(FEATURES[node["feature"]]) <= node["threshold"], left).otherwise(right)
 
 
 def _trials(
@@ -211,11 +190,6 @@ def _residual(model: WearModel) -> Column:
     return F.col(LABEL) - model.predict(measured_features())
 
 
-def _step(cells: DataFrame) -> Step:
-    squared_error = F.col("variance") + F.pow("label", 2)
-
-    def rmse(side: Column) -> Column:
-        weight = F.when(side, F.col("weight"))
-        return F.sqrt(F.sum(weight * squared_error) / F.sum(weight))
-
-    return Step(*cells.agg(rmse(~F.col("held_out")), rmse(F.col("held_out"))).first())
+def _step(errors: DataFrame) -> Step:
+    sides = (~is_held_out(), is_held_out())
+    return Step(*errors.agg(*[root_mean_square(F.when(s, F.col("label"))) for s in sides]).first())

@@ -155,9 +155,18 @@ def calibrated_forest(trees: DataFrame, rows: DataFrame, share: float = CONTAMIN
     return replace(forest, offset=offset_for(training_scores(forest, rows), share))
 
 
-def fit_forest(rows: DataFrame, seed: int = defaults.SEED, share: float = CONTAMINATION) -> Forest:
-    """Fit and calibrate a forest on rows with a unique `sample_id` and four finite features."""
-    return calibrated_forest(grow_trees(rows, F.lit(rows.count()), seed=seed), rows, share)
+def fit_forest(
+    rows: DataFrame,
+    seed: int = defaults.SEED,
+    share: float = CONTAMINATION,
+    total: int | None = None,
+) -> Forest:
+    """Fit and calibrate a forest on rows with a unique `sample_id` and four finite features.
+
+    `total` is the number of rows, if the caller has counted them.
+    """
+    population = F.lit(rows.count() if total is None else total)
+    return calibrated_forest(grow_trees(rows, population, seed=seed), rows, share)
 
 
 def _isolate(points: np.ndarray, random: np.random.Generator) -> list[dict]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.models.forest import Forest
 from kerbline.models.scoring import Models
+from kerbline.models.trees import check_size
 from kerbline.models.wear import WearModel
 from kerbline.session import concurrently
 from kerbline.sources.files import Location
@@ -41,6 +42,10 @@ class ModelFolder:
         return Models(*concurrently(self.spark, self.forest, self.wear))
 
     def save(self, *models: Forest | WearModel) -> None:
+        """Add the models as one save. If one could not be loaded again, nothing is written."""
+        for model in models:
+            check_size(self.spark, model.trees)
+
         def write_one(model: Forest | WearModel, folder: str) -> None:
             path = table_path(folder, _TABLE_NAMES[type(model)])
             model.to_table(self.spark).coalesce(1).write.parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbline import defaults
 from kerbline.models.features import FEATURES, measured_features
 from kerbline.models.forest import CONTAMINATION, SAMPLE_SIZE, grow_trees, path_lengths, raw_score
+from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.quantiles import exact_quantile
 from kerbline.sources.parquet import write_table
 from kerbline.sources.scratch import materialize
@@ -34,6 +35,7 @@ def fit_and_score(
         .where(F.col("population") >= SAMPLE_SIZE)
         .withColumn("shards", F.ceil(F.col("population") / shard_rows))
     )
+    fitted = broadcast_if_small(fitted)
     sized = rows.join(fitted, "track")
     trees = materialize(grow_trees(sized, F.col("population"), ["track"], seed))
     scores = materialize(_raw_scores(sized, trees.join(fitted, "track")))
@@ -44,7 +46,7 @@ def fit_and_score(
 
     score = (F.col("raw_score") - F.col("score_offset")).alias("anomaly_score")
     unscored = rows.select("sample_id", "track").join(fitted, "track", "left_anti")
-    scored = scores.join(offsets, "track").select("sample_id", "track", score)
+    scored = scores.join(broadcast_if_small(offsets), "track").select("sample_id", "track", score)
     return scored.unionByName(unscored, allowMissingColumns=True)
 
 

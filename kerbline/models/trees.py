@@ -11,27 +11,43 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Trees are sent to every task. These limits keep them, and the masks made from them, small.
-MAX_TREES = 500
-MAX_NODES = 100_000
+# Trees are sent to every task. This limit keeps them, and the masks made from them, small.
+MAX_NODES_SETTING = "spark.kerbline.model.maxNodes"
+_MAX_NODES = 250_000
 
 _WORD = 64
+# Masks grow with the square of the trees that share them, so a large model is cut into groves.
+_GROVE_TREES = 128
 # Rows are scored a few at a time, so that their masks stay in the processor's cache.
 _BLOCK_ROWS = 256
 
 
+class ModelTooLarge(RuntimeError):
+    """A model has more nodes than the session allows to be sent to every task."""
+
+
+def check_size(spark: SparkSession, trees: pa.Table) -> None:
+    """Refuse a model without trees or with too many nodes, whether it is to be saved or loaded."""
+    if not len(trees):
+        raise ValueError("a model needs at least one tree")
+    if len(trees["nodes"].combine_chunks().flatten()) > (limit := _max_nodes(spark)):
+        raise ModelTooLarge(f"the model has more than {limit} nodes; raise {MAX_NODES_SETTING}")
+
+
 def fetch_trees(table: DataFrame, schema: StructType) -> pa.Table:
     """A model's table, ordered by `tree_id`, after checking that it is small enough to share."""
-    trees = table.to(schema).orderBy("tree_id").limit(MAX_TREES + 1).toArrow()
-    nodes = len(trees["nodes"].combine_chunks().flatten())
-    if not 0 < len(trees) <= MAX_TREES or nodes > MAX_NODES:
-        raise ValueError(f"a model needs 1 to {MAX_TREES} trees and at most {MAX_NODES} nodes")
-    return trees.cast(to_arrow_schema(schema))
+    trees = table.to(schema).limit(_max_nodes(table.sparkSession) + 1).toArrow()
+    check_size(table.sparkSession, trees)
+    return trees.sort_by("tree_id").cast(to_arrow_schema(schema))
+
+
+def _max_nodes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_NODES_SETTING, str(_MAX_NODES)))
 
 
 class Ensemble:
@@ -48,7 +64,7 @@ class Ensemble:
 
     def totals(self, features: Sequence[np.ndarray]) -> np.ndarray:
         """For each row, the sum over all trees of the leaf it reaches."""
-        return self._apply(features, lambda values: values.sum(axis=1))
+        return sum(grove.apply(features, lambda v: v.sum(axis=1)) for grove in self._groves)
 
     def total(self, features: Sequence[Column]) -> Column:
         """`totals` as a column. It is meaningless, but no error, where a feature isn't finite."""
@@ -64,25 +80,17 @@ class Ensemble:
 
         @F.arrow_udf("array<double>")
         def running_sum_of_leaves(*columns: pa.Array) -> pa.Array:
-            last_words = self._lookup.last_words
-            sums = self._apply(_to_numpy(columns), lambda v: v.cumsum(axis=1)[:, last_words])
-            offsets = np.arange(len(sums) + 1) * len(last_words)
+            by_tree = [grove.apply(_to_numpy(columns), grove.by_tree) for grove in self._groves]
+            sums = np.hstack(by_tree).cumsum(axis=1)
+            offsets = np.arange(len(sums) + 1) * sums.shape[1]
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), sums.ravel())
 
         return running_sum_of_leaves(*features)
 
     @cached_property
-    def _lookup(self) -> "_LeafLookup":
-        return _LeafLookup(self._nodes, self._leaf_value)
-
-    def _apply(
-        self, features: Sequence[np.ndarray], combine: Callable[[np.ndarray], np.ndarray]
-    ) -> np.ndarray:
-        bins = self._lookup.bins(features)
-        starts = range(0, max(len(bins), 1), _BLOCK_ROWS)
-        return np.concatenate(
-            [combine(self._lookup.reached(bins[at : at + _BLOCK_ROWS])) for at in starts]
-        )
+    def _groves(self) -> list["_LeafLookup"]:
+        starts = range(0, len(self._nodes), _GROVE_TREES)
+        return [_LeafLookup(self._nodes.slice(at, _GROVE_TREES), self._leaf_value) for at in starts]
 
 
 class _LeafLookup:
@@ -100,7 +108,7 @@ class _LeafLookup:
         leaves = np.flatnonzero((feature < 0) & (low < high).all(axis=1))
         leaf_counts = np.bincount(tree[leaves])
         word_counts = -(-leaf_counts // _WORD)
-        self.last_words = np.cumsum(word_counts) - 1
+        self._first_words = np.cumsum(word_counts) - word_counts
         padding = word_counts * _WORD - leaf_counts
         padding_before = padding.cumsum() - padding
         word, bit = divmod(np.arange(len(leaves)) + padding_before[tree[leaves]], _WORD)
@@ -118,6 +126,17 @@ class _LeafLookup:
                 np.bitwise_xor.at(toggles, (edge[leaves, f], word), 1 << bit.astype(np.uint64))
             self._masks.append(np.bitwise_xor.accumulate(toggles, out=toggles))
 
+    def apply(
+        self, features: Sequence[np.ndarray], combine: Callable[[np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        """What `combine` makes of the values `reached` by each row."""
+        bins = self.bins(features)
+        starts = range(0, max(len(bins), 1), _BLOCK_ROWS)
+        return np.concatenate([combine(self.reached(bins[at : at + _BLOCK_ROWS])) for at in starts])
+
+    def by_tree(self, reached: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(reached, self._first_words, axis=1)
+
     def bins(self, features: Sequence[np.ndarray]) -> np.ndarray:
         """For each row and feature, how many of the feature's thresholds lie below its value."""
         return np.column_stack([np.searchsorted(c, x) for c, x in zip(self._cuts, features)])

@@ -30,9 +30,9 @@ def training_table(
 def fit_models(training: DataFrame) -> Models:
     """Fit both models, side by side, on the rows with finite features and label."""
     rows = labelled(training)
-    if rows.isEmpty():
+    if (total := rows.count()) == 0:
         raise ValueError("there are no usable training rows")
-    fits = partial(forest.fit_forest, rows), partial(fit_wear_model, rows)
+    fits = [partial(fit, rows, total=total) for fit in (forest.fit_forest, fit_wear_model)]
     return Models(*concurrently(training.sparkSession, *fits))
 
 

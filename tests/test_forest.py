@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.models import forest, track_forests, trees
 from kerbline.models.features import FEATURES, measured_features, scorable
+from kerbline.models.store import ModelFolder
 from kerbline.models.wear import WearModel
 from kerbline.queries import fitting
 from kerbline.sources.parquet import read_table
@@ -43,11 +45,30 @@ def test_lookup_reaches_the_same_leaves_as_walking(spark, depths):
     )
 
 
-@pytest.mark.parametrize("count", [0, trees.MAX_TREES + 1])
-def test_a_model_of_unfit_size_is_refused(spark, count):
-    table = WearModel.from_nodes([[{"leaf_value": 1.0}]] * count).to_table(spark)
+def test_a_model_without_trees_is_refused(spark):
     with pytest.raises(ValueError, match="a model needs"):
-        WearModel.from_table(table)
+        WearModel.from_table(WearModel.from_nodes([]).to_table(spark))
+
+
+def test_any_number_of_trees_is_saved_loaded_and_scored(spark, tmp_path):
+    rng = random.Random(3)
+    ensemble, point = [random_tree(rng, 3) for _ in range(501)], (3.0, 17.0, 25.5, 31.0)
+    folder = ModelFolder(spark, tmp_path)
+    folder.save(WearModel.from_nodes(ensemble))
+    sums = list(accumulate(reached_leaf(tree, point)[0]["leaf_value"] for tree in ensemble))
+    rows = spark.createDataFrame([point], FEATURE_SCHEMA).selectExpr("*", "0.0D AS tire_wear")
+    assert_rows(rows.select(folder.wear().predict(measured_features())), [sums[-1:]])
+    assert_rows(folder.wear().errors_by_tree(rows).select("trees", "bias"), enumerate(sums, 1))
+
+
+def test_the_size_limit_holds_for_saving_as_for_loading(spark, tmp_path, small_dir, models):
+    strict = spark.newSession()
+    strict.conf.set(trees.MAX_NODES_SETTING, "100")
+    with pytest.raises(trees.ModelTooLarge, match=trees.MAX_NODES_SETTING):
+        ModelFolder(strict, tmp_path).save(*models)
+    assert list(tmp_path.iterdir()) == []
+    with pytest.raises(trees.ModelTooLarge):
+        ModelFolder(strict, small_dir).wear()
 
 
 def test_expected_path():

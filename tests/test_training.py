@@ -1,6 +1,9 @@
 """The training jobs, judged by their errors against a least-squares fit."""
 
+import shutil
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from kerbline.models import boosting, linear
 from kerbline.models.features import (
     FEATURES,
     LABEL,
+    WEAR_FORMULA,
     labelled,
     measured_features,
     scorable,
@@ -17,8 +21,9 @@ from kerbline.models.features import (
 from kerbline.models.store import ModelFolder
 from kerbline.plans import training
 from kerbline.queries import fitting, processing, processing_sql
-from kerbline.sources.parquet import read_table
+from kerbline.sources.parquet import read_table, table_path
 from tests.helpers import assert_rows, design_matrix, labelled_rows, least_squares, rms, run_sql
+from tests.odd_tables import write_rows
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +59,37 @@ def test_wear_model_predicts_rows_it_has_not_seen(spark, medium_dir, rows):
     assert rms(unseen.predicted_wear - unseen[LABEL]) <= 1.15 * held_out_linear_rmse(rows)
 
 
+@pytest.fixture(scope="module")
+def long_tailed_dir(tmp_path_factory, small_dir):
+    """Made-up training rows in which a few speeds and rain values lie far from the rest."""
+    random, count = np.random.default_rng(0), 8_000
+    usual, wide = random.uniform(250, 340, count), random.uniform(50, 500, count)
+    table = pd.DataFrame(
+        {
+            "sample_id": range(count),
+            "speed": np.where(random.random(count) < 0.05, wide, usual),
+            "rpm": random.integers(12_000, 15_000, count),
+            "temperature": random.uniform(20, 40, count),
+            "rain_intensity": np.where(random.random(count) < 0.01, 2.55, random.random(count)),
+        }
+    )
+    wear = sum(weight * table[name] for name, weight in WEAR_FORMULA.items())
+    table[LABEL] = wear + random.normal(0, 10, count)
+    folder = str(tmp_path_factory.mktemp("tails"))
+    write_rows(folder, "wear_training", table.to_dict("records"))
+    shutil.copy(table_path(small_dir, "wear_trees"), folder)
+    return folder
+
+
+def test_rare_values_are_fitted_as_well_as_usual_ones(spark, long_tailed_dir):
+    usable = labelled_rows(long_tailed_dir)
+    samples = read_table(spark, long_tailed_dir, "wear_training")
+    errors = boosting.fit_wear_model(samples).errors_by_tree(samples)
+    assert errors.where("trees = 50").first().rmse <= 1.05 * linear_rmse(usable)
+    updated = fitting.update_wear_model(spark, long_tailed_dir).where("kept").first()
+    assert updated.holdout_rmse <= 1.15 * held_out_linear_rmse(usable)
+
+
 def test_each_later_tree_takes_three_tenths_of_the_remaining_error(spark):
     corners = [(250.0, 0.0, 0.0), (250.0, 1.0, 10.0), (340.0, 0.0, 100.0), (340.0, 1.0, 110.0)]
     table = [(n, s, 13_000, 25.0, rain, wear) for n, (s, rain, wear) in enumerate(corners * 3)]
