@@ -22,6 +22,8 @@ from kerbline.operators.union import union_all
 
 # The column that leads the sort key on which slices are cut.
 _LEAD = "_lead"
+# The position of a summary's group among the groups.
+_GROUP = "_group"
 
 
 class Measure(NamedTuple):
@@ -29,7 +31,7 @@ class Measure(NamedTuple):
 
     value: Column
     fold: Callable[[str], Column]
-    reduce: Callable[[str, Column], Column]
+    reduce: Callable[[str, str], Column]
     frame_end: int = Window.currentRow
     sparse: bool = False
 
@@ -54,7 +56,7 @@ def latest(value: Column | str, sparse: bool = False) -> Measure:
     return Measure(
         as_column(value),
         lambda name: F.last(name, ignorenulls=True),
-        lambda name, position: F.max_by(name, F.when(F.isnotnull(name), position)),
+        F.max_by,
         sparse=sparse,
     )
 
@@ -74,11 +76,6 @@ class Per:
     def has_value(self) -> Column:
         return reduce(or_, map(F.isnotnull, self.measures))
 
-    def summarize(self, rows: DataFrame, order: Sequence[str], *within: str) -> DataFrame:
-        position = F.struct(*order)
-        reduced = [m.reduce(name, position).alias(name) for name, m in self.measures.items()]
-        return rows.groupBy(*within, *self.keys).agg(*reduced)
-
 
 def running(
     rows: DataFrame, order: Sequence[str], *groups: Per, opening: DataFrame | None = None
@@ -103,7 +100,7 @@ def running(
     if slices.cuts:
         cut_keys = ", ".join(str(cut[_LEAD]) for cut in slices.cuts)
         split = result.where(f"{_LEAD} IN ({cut_keys})") if shared else result
-        result = union_all([result, *[_seeds(split, order, group) for group in groups]])
+        result = union_all([result, _seeds(split, order, groups)])
 
     # A seed has no place in the order, so it sorts first and is easy to leave out afterwards.
     result = result.repartitionById(slices.count, SLICE)
@@ -122,8 +119,8 @@ def closing(
     rows: DataFrame, order: Sequence[str], *groups: Per, opening: DataFrame | None = None
 ) -> DataFrame:
     """The value of every measure after the last row: one row per group and key."""
-    rows = _contributions(rows, groups, opening)
-    return union_all([group.summarize(rows.where(group.has_value()), order) for group in groups])
+    summaries = _summaries(_contributions(rows, groups, opening), order, groups)
+    return summaries.where(_merged(groups).has_value()).drop(_GROUP)
 
 
 def _contributions(rows: DataFrame, groups: Sequence[Per], opening: DataFrame | None) -> DataFrame:
@@ -131,18 +128,51 @@ def _contributions(rows: DataFrame, groups: Sequence[Per], opening: DataFrame |
     return rows if opening is None else union_all([rows, opening])
 
 
-def _seeds(sliced: DataFrame, order: Sequence[str], group: Per) -> DataFrame:
-    """For each slice and key in it, the measures over all that precedes the slice."""
-    if all(measure.sparse for measure in group.measures.values()):
-        # Aggregating structs takes a sort, which the many rows without a value are spared.
-        valued = group.summarize(sliced.where(group.has_value()), order, SLICE)
-        summaries = union_all([valued, sliced.select(SLICE, *group.keys).distinct()])
-    else:
-        summaries = group.summarize(sliced, order, SLICE)
-    # A key has a row or two per slice here, however many rows it has in the table.
-    earlier = (
-        Window.partitionBy(*group.keys).orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
+def _merged(groups: Sequence[Per]) -> Per:
+    keys = dict.fromkeys(key for group in groups for key in group.keys)
+    return Per(*keys, **{name: m for group in groups for name, m in group.measures.items()})
+
+
+def _summaries(
+    rows: DataFrame, order: Sequence[str], groups: Sequence[Per], *within: str
+) -> DataFrame:
+    """The measures of each `_GROUP` per key, from one pass. What is not the group's is null."""
+    merged = _merged(groups)
+    at = {name: f"_{name}_at" for name in merged.measures}
+    reduced = {name: m.reduce(name, at[name]).alias(name) for name, m in merged.measures.items()}
+    rows = rows.withColumns({at[name]: F.when(F.isnotnull(name), F.struct(*order)) for name in at})
+
+    sparse = [name for name, measure in merged.measures.items() if measure.sparse]
+    if sparse or len(groups) > 1:
+        # Aggregating structs takes a sort. As keys, the few sparse values spare all rows that.
+        dense = [name for name in at if name not in sparse]
+        rows = rows.groupBy(*within, *merged.keys, *sparse, *[at[name] for name in sparse]).agg(
+            F.count("*"),
+            *[reduced[name] for name in dense],
+            *[F.max(at[name]).alias(at[name]) for name in dense],
+        )
+
+    def if_own(name: str) -> Column:
+        owners = [n for n, group in enumerate(groups) if name in (*group.keys, *group.measures)]
+        return F.when(F.col(_GROUP).isin(owners), F.col(name))
+
+    return (
+        rows.withColumn(_GROUP, F.explode(F.lit(list(range(len(groups))))))
+        .withColumns({name: if_own(name) for name in (*merged.keys, *merged.measures)})
+        .groupBy(_GROUP, *within, *merged.keys)
+        .agg(*reduced.values())
+    )
+
+
+def _seeds(sliced: DataFrame, order: Sequence[str], groups: Sequence[Per]) -> DataFrame:
+    """For each slice, group and key in it, the measures over all that precedes the slice."""
+    merged = _merged(groups)
+    # A key has one row per slice here, however many rows it has in the table.
+    by_key = Window.partitionBy(_GROUP, *merged.keys).orderBy(SLICE)
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        _summaries(sliced, order, groups, SLICE)
+        .withColumns({name: m.fold(name).over(earlier) for name, m in merged.measures.items()})
+        .where(merged.has_value())
+        .drop(_GROUP)
     )
-    return summaries.withColumns(
-        {name: m.fold(name).over(earlier) for name, m in group.measures.items()}
-    ).where(group.has_value())

@@ -37,6 +37,7 @@ def test_the_job_shuffles_rows_once_and_visits_python_once(spark, small_dir, mod
     assert plan.count("Exchange shufflepartitionidpassthrough") == 1
     assert plan.count("ArrowEvalPython") == 1
     assert "Join" not in plan
+    assert plan.count("FileScan") == 2, "one scan for the rows and one for all seeds"
 
 
 def test_running_means_read_only_the_columns_and_rows_they_need(spark, small_dir, explain):
