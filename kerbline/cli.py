@@ -5,6 +5,7 @@ import inspect
 import os
 import time
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,11 +16,15 @@ from kerbline.models.store import ModelFolder
 from kerbline.plans import feeds, pipeline, training
 from kerbline.plans.dashboard import FETCHED_ROWS, Dashboard, Selection
 from kerbline.plans.maintenance import repair_results
+from kerbline.plans.retention import RetainedResults
 from kerbline.queries.catalog import all_queries
 from kerbline.session import build_session
 from kerbline.sources.database import ResultDatabase
+from kerbline.sources.files import Location
 from kerbline.sources.parquet import read_parquet, write_table
+from kerbline.sources.printing import TextFolder, print_rows
 from kerbline.sources.results import ResultTable
+from kerbline.sources.tables import AppendTable
 from kerbline.sources.topics import open_topic, read_messages
 from kerbline.streaming import monitors, resent, stages
 from kerbline.streaming.live import Sinks, live_job
@@ -29,7 +34,7 @@ Arguments = argparse.Namespace
 _FEEDS = {feed.name: feed for feed in (feeds.TELEMETRY, feeds.WEATHER, feeds.PIT_STOPS)}
 # JDBC properties, and the environment variables that keep them off the command line.
 _CREDENTIALS = {"user": "KERBLINE_DB_USER", "password": "KERBLINE_DB_PASSWORD"}
-_TOPIC = "kafka://HOST:PORT/NAME, or a folder of Parquet messages"
+_TOPIC = "kafka://HOST:PORT/NAME or a folder of Parquet messages, then any ?OPTION=VALUE&..."
 _RESULTS = "the result table: a folder or a JDBC URL"
 
 
@@ -41,7 +46,7 @@ def train(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Process retained messages as a batch, in event time."""
-    logs = read_messages(spark, args.telemetry), read_messages(spark, args.weather)
+    logs = [read_messages(spark, log, _kafka(args)) for log in (args.telemetry, args.weather)]
     outputs = pipeline.OutputFolder(spark, args.output)
     if args.history is not None:
         outputs.results.start_from(_results(spark, args.history))
@@ -50,26 +55,31 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Process live messages: validate, enrich, score, alert and store."""
-    streams = [open_topic(spark, topic).read_stream() for topic in (args.telemetry, args.weather)]
+    addresses = args.telemetry, args.weather, args.alerts, args.dead_letters
+    *inputs, alerts, dead_letters = [open_topic(spark, at, _kafka(args)) for at in addresses]
     open_results = _database if _is_database(args.results) else ResultTable
-    sinks = Sinks(
-        open_topic(spark, args.alerts),
-        open_results(spark, args.results),
-        open_topic(spark, args.dead_letters),
-    )
-    _run(live_job(*streams, _models(spark, args), sinks, args.checkpoint, _options(args)), args)
+    sinks = Sinks(alerts, open_results(spark, args.results), dead_letters, _printer(spark, args))
+    _run(live_job(*inputs, _models(spark, args), sinks, args.checkpoint, _options(args)), args)
+
+
+def attach(spark: SparkSession, args: Arguments) -> None:
+    """Stream valid telemetry into a table with the last weather to arrive, and nothing else."""
+    topics = [open_topic(spark, at, _kafka(args)) for at in (args.telemetry, args.weather)]
+    table, by = AppendTable(spark, args.table, schemas.WITH_ANY_WEATHER), args.weather_by
+    _run(stages.attach_weather(*topics, table, args.checkpoint, by, stages.valid_events), args)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream one feed's valid messages into a typed table."""
-    messages = open_topic(spark, args.topic).read_stream()
+    messages = open_topic(spark, args.topic, _kafka(args)).read_stream()
     _run(stages.ingest(messages, _FEEDS[args.feed], args.table, args.checkpoint), args)
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of feed health, speeds per minute or driver status up to date."""
     messages = {
-        feed: open_topic(spark, getattr(args, name)).read_stream() for name, feed in _FEEDS.items()
+        feed: open_topic(spark, getattr(args, name), _kafka(args)).read_stream()
+        for name, feed in _FEEDS.items()
     }
     readings = feeds.valid_records(messages[feeds.TELEMETRY], feeds.TELEMETRY)
     if args.kind == "feeds":
@@ -84,15 +94,17 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
 
 def deduplicate(spark: SparkSession, args: Arguments) -> None:
     """Copy a topic as it grows, without the messages that are resent within a minute."""
-    messages = open_topic(spark, args.topic).read_stream()
-    _run(resent.drop_resent(messages, open_topic(spark, args.output), args.checkpoint), args)
+    messages = open_topic(spark, args.topic, _kafka(args)).read_stream()
+    kept = open_topic(spark, args.output, _kafka(args))
+    _run(resent.drop_resent(messages, kept, args.checkpoint), args)
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Replay an archive onto a topic as JSON messages."""
     feed = _FEEDS[args.feed]
     records = read_parquet(spark, schemas.archived(feed.schema), args.archive)
-    open_topic(spark, args.topic).append(feeds.encode(records, feed))
+    messages = feeds.encode(records.orderBy(*feeds.ARRIVAL_ORDER), feed)
+    open_topic(spark, args.topic, _kafka(args)).append(messages)
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -120,6 +132,14 @@ def repair(spark: SparkSession, args: Arguments) -> None:
     write_table(repair_results(_results(spark, args.results)), args.output)
 
 
+def expire(spark: SparkSession, args: Arguments) -> None:
+    """Bring a bounded copy of the results up to date, and fold its old rows into summaries."""
+    retained = RetainedResults(spark, args.retained)
+    retained.catch_up(_results(spark, args.results))
+    retained.expire(args.before)
+    print("No longer needed:", *retained.results.superseded(), sep="\n")
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Add the result table's rows to a database that doesn't have them yet."""
     database = _database(spark, args.database)
@@ -157,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     command(train, training="the training table", **models)
     batch = command(backfill, **inputs, output="the folder for results, alerts and dead letters")
     live = command(stream, **inputs, results=_RESULTS, alerts=_TOPIC, dead_letters=_TOPIC)
+    attaching = command(attach, telemetry=_TOPIC, weather=_TOPIC, table="the table's folder")
     ingesting = command(ingest, topic=_TOPIC, table="the folder of the typed table")
     all_topics = {name: _TOPIC for name in _FEEDS}
     watching = command(monitor, **all_topics, table="the folder of the table to keep up")
@@ -165,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     board = command(dashboard, results=_RESULTS, **models, panels="the folder for the panels")
     command(rescore, **copy, **models)
     command(repair, **copy)
+    expiring = command(expire, results=_RESULTS, retained="the folder of the bounded copy")
     command(export, results=_RESULTS, database="a JDBC URL")
     named = command(query, data="the folder that holds the tables")
 
@@ -174,12 +196,25 @@ def _parser() -> argparse.ArgumentParser:
             "--threshold", type=float, default=defaults.ALERT_THRESHOLD, help="alert below this"
         )
         job.add_argument("--insert-clock", action="store_true", help="store the time of the insert")
-    for job in (live, ingesting, watching, deduplicating):
+    for job in (batch, live, attaching):
+        job.add_argument(
+            "--any-track",
+            dest="weather_by",
+            action="store_const",
+            const=(),
+            default=pipeline.Options.weather_by,
+            help="attach the last weather of whichever track",
+        )
+    for job in (batch, live, attaching, ingesting, watching, deduplicating, publishing):
+        job.add_argument("--kafka-config", help="a file of client properties, such as credentials")
+    for job in (live, attaching, ingesting, watching, deduplicating):
         job.add_argument("--checkpoint", required=True, help="a shared folder for the job's state")
         job.add_argument("--interval", type=int, default=15, help="seconds between micro-batches")
         job.add_argument("--once", action="store_true", help="stop after what is available now")
     for job in (ingesting, publishing):
         job.add_argument("--feed", required=True, choices=_FEEDS)
+    live.add_argument("--print", default="console", help="console, nothing, or a folder for text")
+    expiring.add_argument("--before", type=int, required=True, help="the cut-off, in epoch ms")
     batch.add_argument("--history", help="earlier results for a new result table to start from")
     watching.add_argument("kind", choices=("feeds", "speeds", "drivers"))
     board.add_argument("--drivers", nargs="*", default=Selection.drivers)
@@ -191,7 +226,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _options(args: Arguments) -> pipeline.Options:
-    return pipeline.Options(args.threshold, args.insert_clock)
+    return pipeline.Options(args.threshold, args.insert_clock, args.weather_by)
+
+
+def _kafka(args: Arguments) -> dict[str, str]:
+    """The `KEY=VALUE` lines of the client's configuration file, as options of the connector."""
+    lines = Path(args.kafka_config).read_text().splitlines() if args.kafka_config else []
+    settings = [line.split("=", 1) for line in lines if "=" in line and not line.startswith("#")]
+    return {f"kafka.{key.strip()}": value.strip() for key, value in settings}
+
+
+def _printer(spark: SparkSession, args: Arguments) -> Callable[[DataFrame, str], None] | None:
+    named = {"console": print_rows, "nothing": None}
+    return named[args.print] if args.print in named else TextFolder(spark, args.print)
 
 
 def _models(spark: SparkSession, args: Arguments) -> Models:
@@ -211,11 +258,13 @@ def _database(spark: SparkSession, url: str) -> ResultDatabase:
 
 
 def _results(spark: SparkSession, address: str, newest: int | None = None) -> DataFrame:
-    """The result table. A database is asked for its `newest` rows only, if that is given."""
-    if not _is_database(address):
-        return read_parquet(spark, schemas.RESULT, address)
-    database = _database(spark, address)
-    return database.read() if newest is None else database.newest(newest)
+    """The result table, or as little of it as is sure to hold the `newest` rows."""
+    if _is_database(address):
+        database = _database(spark, address)
+        return database.read() if newest is None else database.newest(newest)
+    if newest and Location(spark, address).exists() and ResultTable.fits(spark, address):
+        return ResultTable(spark, address).newest(newest).select(*schemas.RESULT.names)
+    return read_parquet(spark, schemas.RESULT, address)
 
 
 def _run(job: DataStreamWriter, args: Arguments) -> None:

@@ -1,15 +1,16 @@
 """Expressions over positions in degrees."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 CELLS_PER_DEGREE = 1000
+CELL = ["cell_x", "cell_y", "cell_z"]
 
 
-def has_position() -> Column:
+def has_position(prefix: str = "") -> Column:
     """Whether the row's `lat` and `lon` name a place on the globe."""
-    return F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+    return F.col(f"{prefix}lat").between(-90, 90) & F.col(f"{prefix}lon").between(-180, 180)
 
 
 def map_cell() -> list[Column]:
@@ -20,6 +21,21 @@ def map_cell() -> list[Column]:
     ]
 
 
+def with_cells(rows: DataFrame, position: Column, size_km: float, reach_km: float = 0) -> DataFrame:
+    """Add `CELL`: the cube of space that holds `position`, which has no seam and no pole.
+
+    With `reach_km`, a row is repeated for every cube that may hold a position so near.
+    """
+    lat, lon = F.radians(position["lat"]), F.radians(position["lon"])
+    axes = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+    margin = 1.001 * reach_km / size_km
+    for name, axis in zip(CELL, axes):
+        at = axis * (EARTH_RADIUS_KM / size_km)
+        around = F.explode(F.sequence(F.floor(at - margin), F.floor(at + margin)))
+        rows = rows.withColumn(name, around if reach_km else F.floor(at))
+    return rows
+
+
 def great_circle_km(start: Column, end: Column) -> Column:
     """The haversine distance between two structs with `lat` and `lon` fields."""
     north = F.sin(F.radians(end["lat"] - start["lat"]) / 2)

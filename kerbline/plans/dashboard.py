@@ -48,11 +48,22 @@ def newest(rows: DataFrame, limit: int) -> DataFrame:
 def fetch_newest(results: DataFrame, limit: int = FETCHED_ROWS) -> DataFrame:
     """`newest` for a large table.
 
-    A pass over the ids alone finds the lowest one wanted. Pushed down to the scan as a filter, it
-    spares reading the other columns of nearly every row group.
+    A pass over the ids alone finds a lower bound for those wanted, and only that one number leaves
+    the executors. Pushed down to the scan as a filter, it spares reading the other columns of
+    nearly every row group.
     """
-    ids = results.select("id").orderBy(F.desc("id")).take(limit)
-    return newest(results.where(F.col("id") >= ids[-1].id) if ids else results, limit)
+
+    def bound(ids: DataFrame) -> int | None:
+        top = ids.orderBy(F.desc("id")).limit(limit)
+        return top.agg(F.when(F.count("*") == limit, F.min("id"))).first()[0]
+
+    ids = results.select("id")
+    if ids.rdd.getNumPartitions() > limit:
+        # With this many partitions, the highest id of each already rules out all but a few.
+        rough = bound(ids.groupBy(F.spark_partition_id()).agg(F.max("id").alias("id")))
+        ids = ids if rough is None else ids.where(F.col("id") >= rough)
+    lowest = bound(ids)
+    return newest(results if lowest is None else results.where(F.col("id") >= lowest), limit)
 
 
 def of_drivers(rows: DataFrame, drivers: Sequence[str] = defaults.DRIVERS) -> DataFrame:

@@ -79,9 +79,15 @@ def with_mean_speed(
     return totals.withColumn("rolling_avg_speed", _mean_speed()).drop("speed_total")
 
 
-def enrich(events: DataFrame, time: str, *also: Per, opening: DataFrame | None = None) -> DataFrame:
+def enrich(
+    events: DataFrame,
+    time: str,
+    *also: Per,
+    by: Sequence[str] = ("track",),
+    opening: DataFrame | None = None,
+) -> DataFrame:
     """`attach_weather` and `with_mean_speed` in a single shuffle."""
-    readings = attach_weather(events, time, driver_totals(), *also, opening=opening)
+    readings = attach_weather(events, time, driver_totals(), *also, by=by, opening=opening)
     return readings.withColumn("rolling_avg_speed", _mean_speed()).drop("speed_total")
 
 

@@ -7,6 +7,7 @@ from kerbline import schemas
 from kerbline.functions import strict_json
 from kerbline.functions.numeric import finite_or
 from kerbline.plans import feeds
+from kerbline.schemas import MESSAGE_KEY
 from kerbline.session import cached
 from kerbline.sources.tables import AppendTable
 from kerbline.sources.topics import FolderTopic
@@ -26,16 +27,16 @@ class TelemetryArchive:
         """Decode `messages` once and file each under readings or rejects, unless it is there."""
         with cached(feeds.decode_telemetry(messages)) as decoded:
             valid = decoded.where("valid").withColumn("recovered", F.lit(False))
-            self.readings.insert_missing(valid, "seq")
-            self.rejected.insert_missing(decoded.where(~F.col("valid")), "seq")
+            self.readings.insert_missing(valid, *MESSAGE_KEY)
+            self.rejected.insert_missing(decoded.where(~F.col("valid")), *MESSAGE_KEY)
 
     def recover(self) -> None:
         """Merge the rejected messages that can be repaired into the readings."""
-        self.readings.insert_missing(repaired_readings(self.rejected.read()), "seq")
+        self.readings.insert_missing(repaired_readings(self.rejected.read()), *MESSAGE_KEY)
 
     def dead_letters(self) -> DataFrame:
         """The rejected messages that have not been recovered."""
-        return self.readings.missing(self.rejected.read(), "seq")
+        return self.readings.missing(self.rejected.read(), *MESSAGE_KEY)
 
 
 def repaired_readings(rejected: DataFrame) -> DataFrame:

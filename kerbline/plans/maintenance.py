@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import schemas
-from kerbline.functions.numeric import finite
+from kerbline.functions.clock import DAY_MS
+from kerbline.functions.numeric import finite, floor_div
 from kerbline.operators.bursts import first_per_group
 from kerbline.operators.running import Per, count, running, total
 from kerbline.sources.scratch import materialize
@@ -37,11 +38,13 @@ class AttachedWeather:
         schemas.WITH_WEATHER, corrected=schemas.BOOLEAN, live_weather_seq=schemas.LONG
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["seq"])
+    def __init__(self, spark: SparkSession, path: str, partition_ms: int = DAY_MS):
+        """A correction rewrites only the `partition_ms` in which its reading arrived."""
+        schema, partition = schemas.archived(self._SCHEMA), floor_div("broker_ms", partition_ms)
+        self._table = KeyedTable(spark, path, schema, schemas.MESSAGE_KEY, partition)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("broker_ms")
 
     def record(self, live: DataFrame) -> None:
         """Store readings with the weather that was known when they arrived."""
@@ -50,7 +53,8 @@ class AttachedWeather:
 
     def correct(self, actual: DataFrame) -> None:
         """Update the stored rows for which `actual` names another weather record."""
-        stored = self.read().select("seq", "live_weather_seq", F.col("weather_seq").alias("stored"))
+        key, given = self._table.keys, F.col("weather_seq").alias("stored")
+        stored = self._table.read().select(*key, "live_weather_seq", given)
         wrong = ~F.col("weather_seq").eqNullSafe(F.col("stored"))
-        corrections = actual.join(stored.hint("merge"), "seq").where(wrong)
+        corrections = actual.join(stored.hint("merge"), key).where(wrong)
         self._table.upsert(corrections.withColumn("corrected", F.lit(True)))

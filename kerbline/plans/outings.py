@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import MINUTE_MS
 from kerbline.functions.geo import bearing_turns, great_circle_km, has_position
+from kerbline.functions.numeric import floor_div
 from kerbline.operators import asof
-from kerbline.operators.bursts import burst_starts
-from kerbline.operators.running import Per, before, highest, latest, running, total
+from kerbline.operators.bursts import burst_starts, first_per_group
+from kerbline.operators.joins import broadcast_if_small
+from kerbline.operators.running import Measure, Per, before, highest, latest, running, total
 from kerbline.operators.sketches import approx_quantile, group_for_sketches
 from kerbline.operators.union import union_all
 from kerbline.plans.feeds import EVENT_ORDER, is_usable_reading
 from kerbline.sources.scratch import materialize
 
 _CAR = ("driver_id", "track")
-_OUTING = (*_CAR, "start_ms")
+OUTING = (*_CAR, "start_ms")
 # The most that jitter in positions or times can set a car back, in turns.
 _LONGEST_STEP_BACK = 0.15
 
@@ -23,8 +25,8 @@ def summarize(readings: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
     """One row per outing, with its duration, pace and distance. A longer silence ends an outing."""
     leg_km = great_circle_km(F.col("origin"), F.col("position"))
     return (
-        _with_legs(_of_known_cars(readings), gap_ms)
-        .groupBy(*_OUTING)
+        with_legs(readings, gap_ms)
+        .groupBy(*OUTING)
         .agg(
             F.max("timestamp_ms").alias("end_ms"),
             F.count("*").alias("readings"),
@@ -47,7 +49,7 @@ def with_laps(readings: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
     # A step can't tell a long way forward from a short way back, so it is read under both
     # directions of travel, and the majority of the steps so far decides.
     turns = Per(
-        *_OUTING,
+        *OUTING,
         leftward=total(step - F.floor(step + _LONGEST_STEP_BACK)),
         rightward=total(-step - F.floor(_LONGEST_STEP_BACK - step)),
         votes=total(F.signum(step - F.rint(step))),
@@ -56,17 +58,17 @@ def with_laps(readings: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
     reached = running(_with_steps(_of_known_cars(readings), gap_ms), EVENT_ORDER, turns).select(
         *readings.columns, "start_ms", F.greatest(F.floor(progress), F.lit(0)).alias("lap")
     )
-    counted = running(materialize(reached), EVENT_ORDER, Per(*_OUTING, lap=highest("lap")))
+    counted = running(materialize(reached), EVENT_ORDER, Per(*OUTING, lap=highest("lap")))
     trackless = readings.where(is_usable_reading() & F.isnull("track")).withColumn("lap", F.lit(0))
     return union_all([counted, trackless]).withColumn("lap", F.col("lap").cast("int"))
 
 
-def lap_times(readings: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
-    """One row per completed lap, timed from its first reading to the first of the next lap."""
+def lap_pace(readings: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
+    """One row per lap of `with_laps`, timed from its first reading to the first of the next."""
     laps = materialize(
         with_laps(readings, gap_ms)
         .where(F.isnotnull("track"))
-        .groupBy(*_OUTING, "lap")
+        .groupBy(*OUTING, "lap")
         .agg(
             F.min("timestamp_ms").alias("lap_start_ms"),
             F.count("*").alias("readings"),
@@ -74,10 +76,10 @@ def lap_times(readings: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
             F.max("speed").alias("top_speed"),
         )
     )
-    ends = laps.select(*_OUTING, "lap", F.col("lap_start_ms").alias("lap_end_ms"))
+    ends = laps.select(*OUTING, "lap", F.col("lap_start_ms").alias("lap_end_ms"))
     return (
         laps.withColumn("lap", F.col("lap") + 1)
-        .join(ends, [*_OUTING, "lap"])
+        .join(ends, [*OUTING, "lap"])
         .select(
             *_CAR,
             F.col("start_ms").alias("outing_start_ms"),
@@ -91,12 +93,43 @@ def lap_times(readings: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
     )
 
 
-def _of_known_cars(readings: DataFrame) -> DataFrame:
-    return readings.where(is_usable_reading() & F.isnotnull("track"))
+def resample(readings: DataFrame, tick_ms: int = 1_000, gap_ms: int = MINUTE_MS) -> DataFrame:
+    """Each outing's speed and position at every multiple of `tick_ms` that it spans.
+
+    Values are interpolated linearly between the nearest readings, which lie `gap_ms` apart. Of the
+    readings of one moment the last sent counts. No position is given before the first or after the
+    last one known.
+    """
+    time, tick = F.col("timestamp_ms"), F.col("tick_ms")
+    kept = first_per_group(_of_known_cars(readings), [*_CAR, time], [F.desc("seq")])
+    kept = materialize(kept.select(*_CAR, *EVENT_ORDER, "speed", "lat", "lon"))
+    reading = F.when(asof.is_row(), F.struct(time, "speed"))
+    legs = with_legs(kept, gap_ms, previous=before(latest(reading)))
+    legs = materialize(legs.withColumn("previous", _if_same_outing("previous")).drop("position"))
+
+    def ticks(rows: DataFrame, start: Column, *names: str) -> DataFrame:
+        """The ticks after the reading `start`, up to each row's own time."""
+        first = floor_div(F.coalesce(start.timestamp_ms, time - 1), tick_ms) + 1
+        last, span = floor_div(time, tick_ms), time - start.timestamp_ms
+        share = (tick - start.timestamp_ms) / span
+        between = {name: start[name] + (F.col(name) - start[name]) * share for name in names}
+        return (
+            rows.withColumn("tick_ms", F.explode(F.when(first <= last, F.sequence(first, last))))
+            .withColumn("tick_ms", tick * tick_ms)
+            .withColumns({n: F.when(tick == time, F.col(n)).otherwise(between[n]) for n in names})
+            .select(*_CAR, tick, *names, F.when(tick == time, 0).otherwise(span).alias("gap_ms"))
+        )
+
+    positions = ticks(legs.where(has_position()), F.col("origin"), "lat", "lon").drop("gap_ms")
+    return ticks(legs, F.col("previous"), "speed").join(positions, [*_CAR, "tick_ms"], "left")
+
 
+def with_legs(readings: DataFrame, gap_ms: int = MINUTE_MS, **also: Measure) -> DataFrame:
+    """The usable readings with a track, each with its outing's `start_ms`.
 
-def _with_legs(readings: DataFrame, gap_ms: int) -> DataFrame:
-    """Add the outing's `start_ms`, the `position`, and the outing's position before, `origin`."""
+    Adds the `position`, the outing's position before as `origin`, and any measures per car.
+    """
+    readings = _of_known_cars(readings)
     starts = burst_starts(readings.select(*_CAR, *EVENT_ORDER), _CAR, EVENT_ORDER, gap_ms)
     position = F.when(has_position(), F.struct("timestamp_ms", "lat", "lon"))
     events = asof.interleave(readings.withColumn("position", position), materialize(starts))
@@ -104,22 +137,30 @@ def _with_legs(readings: DataFrame, gap_ms: int) -> DataFrame:
         *_CAR,
         start_ms=highest(F.when(~asof.is_row(), F.col("timestamp_ms"))),
         origin=before(latest("position")),
+        **also,
     )
-    same_outing = F.col("origin.timestamp_ms") >= F.col("start_ms")
     return (
         running(events, asof.merged_order("timestamp_ms"), progress)
         .where(asof.is_row())
-        .withColumn("origin", F.when(same_outing, F.col("origin")))
+        .withColumn("origin", _if_same_outing("origin"))
     )
 
 
+def _of_known_cars(readings: DataFrame) -> DataFrame:
+    return readings.where(is_usable_reading() & F.isnotnull("track"))
+
+
+def _if_same_outing(earlier: str) -> Column:
+    return F.when(F.col(earlier).timestamp_ms >= F.col("start_ms"), F.col(earlier))
+
+
 def _with_steps(readings: DataFrame, gap_ms: int) -> DataFrame:
     """Add `start_ms` and `step`: the change in bearing from the track's centre, in turns."""
     centre = F.col("centre")
     step = bearing_turns(centre, F.col("position")) - bearing_turns(centre, F.col("origin"))
     return materialize(
-        _with_legs(readings, gap_ms)
-        .join(materialize(_track_centres(readings)), "track", "left")
+        with_legs(readings, gap_ms)
+        .join(broadcast_if_small(materialize(_track_centres(readings))), "track", "left")
         .select(*readings.columns, "start_ms", step.alias("step"))
     )
 

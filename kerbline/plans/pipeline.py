@@ -13,16 +13,22 @@ from kerbline.operators.running import Per, count
 from kerbline.plans import enrich, feeds
 from kerbline.session import concurrently
 from kerbline.sources.results import ResultTable
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import workspace
 from kerbline.sources.topics import FolderTopic
 
+_KEY = list(schemas.MESSAGE_KEY)
+
 
 @dataclass(frozen=True)
 class Options:
-    """With `insert_clock`, `event_time` is the time of storing and not the reading's own."""
+    """With `insert_clock`, `event_time` is the time of storing and not the reading's own.
+
+    A reading gets the weather that matches it on `weather_by`; if that is empty, of any track.
+    """
 
     threshold: float = defaults.ALERT_THRESHOLD
     insert_clock: bool = False
+    weather_by: tuple[str, ...] = ("track",)
 
 
 class OutputFolder:
@@ -36,23 +42,28 @@ class OutputFolder:
     def unprocessed(self, telemetry: DataFrame) -> DataFrame | None:
         """The messages that are neither stored nor dead letters yet, or None if all of them are.
 
-        Only the `seq` column is compared, unless the log is partly old and partly new.
+        Only the key columns are read, unless the log is partly old and partly new.
         """
-        stored = self.results.read().select("seq").where(F.isnotnull("seq"))
-        done = stored.union(self.dead_letters.read().select("seq")).hint("merge")
-        repeats = 0 if done.isEmpty() else telemetry.join(done, "seq", "left_semi").count()
+        stored = self.results.read().select(_KEY).where(F.isnotnull("seq"))
+        done = stored.union(self.dead_letters.read().select(_KEY)).hint("merge")
+        repeats = 0 if done.isEmpty() else telemetry.join(done, _KEY, "left_semi").count()
         if repeats == 0:
             return telemetry
-        return None if repeats == telemetry.count() else telemetry.join(done, "seq", "left_anti")
+        return None if repeats == telemetry.count() else telemetry.join(done, _KEY, "left_anti")
+
+    def stored(self) -> DataFrame:
+        """The result columns of all stored rows."""
+        return self.results.read().select(*schemas.RESULT.names)
 
     def outcomes(self) -> DataFrame:
         """What became of each message: its result columns, `outcome`, and whether it `alerted`."""
         stored = self.results.read().withColumn("outcome", F.lit("stored"))
-        rejected = self.dead_letters.read().select("seq", F.lit("rejected").alias("outcome"))
-        alerted = self.alerts.read().select("seq", F.lit(True).alias("alerted"))
+        rejected = self.dead_letters.read().select(*_KEY, F.lit("rejected").alias("outcome"))
+        alerted = self.alerts.read().select(*_KEY, F.lit(True).alias("alerted"))
         return (
             stored.unionByName(rejected.distinct(), allowMissingColumns=True)
-            .join(alerted.distinct(), "seq", "left")
+            .join(alerted.distinct(), _KEY, "left")
+            .select("seq", *schemas.RESULT.names, "outcome", "alerted")
             .fillna({"alerted": False})
         )
 
@@ -71,12 +82,16 @@ def accepted(events: DataFrame) -> DataFrame:
 
 
 def process(
-    events: DataFrame, time: str, models: Models, opening: DataFrame | None = None
+    events: DataFrame,
+    time: str,
+    models: Models,
+    options: Options = Options(),
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """The `accepted` readings with weather, mean speed and scores, numbered by `row_no`."""
     numbering = Per(row_no=count(asof.is_row()))
-    scored = with_scores(enrich.enrich(events, time, numbering, opening=opening), models)
-    record = scored.withColumnRenamed("timestamp_ms", "timestamp")
+    enriched = enrich.enrich(events, time, numbering, by=options.weather_by, opening=opening)
+    record = with_scores(enriched, models).withColumnRenamed("timestamp_ms", "timestamp")
     return record.select("row_no", "seq", "broker_ms", *schemas.ALERT_PAYLOAD.names)
 
 
@@ -93,7 +108,7 @@ def result_rows(processed: DataFrame, last_id: int, options: Options) -> DataFra
             "lap": F.lit(0),
             "event_time": now_ms() if options.insert_clock else F.col("timestamp"),
         }
-    ).select(*schemas.RESULT.names, "seq")
+    ).select(*schemas.RESULT.names, *schemas.ORIGIN.names)
 
 
 def backfill(
@@ -107,19 +122,24 @@ def backfill(
 
     Messages that the outputs already account for are left out, so a run can be repeated, resumed
     after a failure, or given a log that has grown. Ids continue; running means start afresh.
+    A message is known by its `seq` together with its `broker_ms`, so another log may reuse `seq`.
     """
     new = outputs.unprocessed(telemetry)
     if new is None:
         return
-    events = materialize(decode_events(new, weather))
 
     def publish_dead_letters() -> None:
         outputs.dead_letters.append(feeds.dead_letters(events))
 
-    def alert_and_store() -> None:
-        processed = materialize(process(accepted(events), "timestamp_ms", models))
-        # Storing a row marks its message as done, so its alert has to be out first.
-        outputs.alerts.insert_missing(alert_messages(processed, options), "seq")
-        outputs.results.append(result_rows(processed, outputs.results.highest_id(), options))
+    def alert(written: DataFrame) -> None:
+        outputs.alerts.insert_missing(alert_messages(written, options), *_KEY)
+
+    def store() -> None:
+        processed = process(accepted(events), "timestamp_ms", models, options)
+        rows = result_rows(processed, outputs.results.highest_id(), options)
+        # A stored row marks its message as done, so its alert has to be out first.
+        outputs.results.append(rows, before_publishing=alert)
 
-    concurrently(telemetry.sparkSession, publish_dead_letters, alert_and_store)
+    with workspace(telemetry.sparkSession) as keep:
+        events = keep(decode_events(new, weather))
+        concurrently(telemetry.sparkSession, publish_dead_letters, store)

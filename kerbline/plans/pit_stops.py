@@ -12,7 +12,8 @@ from kerbline.operators.bursts import first_per_group
 from kerbline.operators.quantiles import aggregate_with_median
 from kerbline.operators.running import Per, count, running, total
 from kerbline.plans.enrich import with_weather
-from kerbline.plans.feeds import is_usable_reading
+from kerbline.plans.feeds import EVENT_ORDER, is_usable_reading
+from kerbline.plans.outings import with_legs
 from kerbline.sources.scratch import materialize
 
 
@@ -57,22 +58,25 @@ def stints(readings: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def pace_by_tire_age(readings: DataFrame, stops: DataFrame, oldest_minutes: int = 60) -> DataFrame:
-    """Pace per tire and whole minute since it was fitted, to show when a compound falls off.
+def pace_by_tire_age(readings: DataFrame, stops: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
+    """Pace per compound and whole minute since it was fitted, to show when a compound falls off.
 
-    Older tires are counted together under `oldest_minutes`. Readings before a first stop have none.
+    A stop tells the tire for the rest of the outing that it falls into, or that begins at most
+    `gap_ms` after it. Later outings may be on any tire, so readings before their outing's first
+    stop are not counted. Compounds are trimmed and lower-cased, and a blank one is null.
     """
-    fitting = F.struct("tire", F.col("timestamp_ms").alias("fitted_ms"))
+    compound = F.nullif(F.lower(F.regexp_replace("tire", r"^\s+|\s+$", "")), F.lit(""))
+    fitting = F.struct(compound.alias("tire"), F.col("timestamp_ms").alias("fitted_ms"))
+    in_outings = with_legs(readings, gap_ms).select("driver_id", *EVENT_ORDER, "speed", "start_ms")
     on_tires = asof.asof_join(
-        readings.where(is_usable_reading()),
+        materialize(in_outings),
         stops.withColumn("fitting", fitting),
         "fitting",
         by=["driver_id"],
         time="timestamp_ms",
-    ).where(F.isnotnull("fitting"))
-    minutes = floor_div(F.col("timestamp_ms") - F.col("fitting.fitted_ms"), MINUTE_MS)
-    age = F.least(minutes, F.lit(oldest_minutes)).alias("age_minutes")
-    return on_tires.groupBy("fitting.tire", age).agg(
+    ).where(F.col("fitting.fitted_ms") >= F.col("start_ms") - gap_ms)
+    age = floor_div(F.col("timestamp_ms") - F.col("fitting.fitted_ms"), MINUTE_MS)
+    return on_tires.groupBy("fitting.tire", age.alias("age_minutes")).agg(
         F.count("*").alias("readings"),
         F.count_distinct("driver_id").alias("drivers"),
         F.avg("speed").alias("avg_speed"),

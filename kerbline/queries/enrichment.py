@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.functions.clock import WEEK_MS
 from kerbline.plans import enrich, feeds, quality
 from kerbline.plans.maintenance import AttachedWeather
-from kerbline.schemas import WITH_MEAN_SPEED, WITH_WEATHER
+from kerbline.schemas import WITH_ANY_WEATHER, WITH_MEAN_SPEED, WITH_WEATHER, archived
 from kerbline.session import concurrently
 from kerbline.sources.parquet import read_table, read_tables, write_table
 from kerbline.sources.scratch import materialize, scratch_path
@@ -49,11 +50,11 @@ def weather_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 def correct_late_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather attached on arrival, after correcting it twice, the second time in vain."""
     readings, weather = read_tables(spark, data_dir, *_ARCHIVES)
-    table = AttachedWeather(spark, scratch_path(spark, "attached-weather"))
+    table = AttachedWeather(spark, scratch_path(spark, "attached-weather"), partition_ms=WEEK_MS)
     _, actual = concurrently(
         spark,
         lambda: table.record(enrich.with_weather(readings, weather, "broker_ms")),
-        lambda: materialize(weather_asof_by_track(spark, data_dir)),
+        lambda: materialize(enrich.with_weather(readings, weather)[archived(WITH_WEATHER).names]),
     )
     table.correct(actual)
     table.correct(actual)
@@ -66,8 +67,26 @@ def stream_weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "live-weather")
     table = AppendTable(spark, f"{work}/table", WITH_WEATHER)
     replay = Replay(weather, readings.select("seq", "track", "broker_ms"))
-    weather_stream, reading_stream = replay.streams
-    replay.run(stages.attach_weather(reading_stream, weather_stream, table, f"{work}/state"))
+    weather_log, reading_log = replay.logs
+    replay.run(stages.attach_weather(reading_log, weather_log, table, f"{work}/state"))
+    return table.read()
+
+
+def stream_keyless_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid telemetry message with the last weather to arrive, from whichever track.
+
+    The weather topic is read at half the rate of the telemetry, and the job is restarted once.
+    """
+    work = scratch_path(spark, "keyless-weather")
+    table = AppendTable(spark, f"{work}/table", WITH_ANY_WEATHER)
+    logs = read_tables(spark, data_dir, "weather_messages", "telemetry_messages")
+    replay = Replay(*logs, min_deliveries=2, batches=(2, 1))
+    weather, telemetry = replay.logs
+    for deliveries in (1, None):
+        job = stages.attach_weather(
+            telemetry, weather, table, f"{work}/state", by=(), merge=stages.valid_events
+        )
+        replay.run(job, deliveries)
     return table.read()
 
 

@@ -1,6 +1,11 @@
 """The results of `enrichment`, in DuckDB SQL."""
 
-from kerbline.queries.shared_sql import USABLE_READINGS, with_weather
+from kerbline.queries.shared_sql import (
+    DECODED_TELEMETRY,
+    DECODED_WEATHER,
+    USABLE_READINGS,
+    with_weather,
+)
 
 _WEATHER_COLUMNS = "seq, weather_seq, temperature, rain_intensity"
 
@@ -27,6 +32,13 @@ WEATHER_LAST_ARRIVED = f"""
 SELECT {_WEATHER_COLUMNS} FROM {with_weather("telemetry_readings", time="broker_ms", key="true")}
 """
 
+_VALID = [f"(FROM {decoded} WHERE valid)" for decoded in (DECODED_TELEMETRY, DECODED_WEATHER)]
+
+STREAM_KEYLESS_WEATHER = f"""
+SELECT seq, driver_id, speed, weather_seq, temperature, rain_intensity
+FROM {with_weather(*_VALID, time="broker_ms", key="true")}
+"""
+
 ENRICH_TELEMETRY = f"""
 SELECT seq, driver_id, track, timestamp_ms, speed, temperature, rain_intensity,
        avg(speed) OVER (PARTITION BY driver_id ORDER BY timestamp_ms, seq) AS rolling_avg_speed

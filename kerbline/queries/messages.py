@@ -11,10 +11,11 @@ from kerbline.operators.union import union_all
 from kerbline.plans import feeds, quality
 from kerbline.plans.ingest import TelemetryArchive
 from kerbline.session import concurrently
-from kerbline.sources.parquet import read_log, read_parquet, read_table, write_table
+from kerbline.sources.parquet import read_log, read_parquet, read_table, stream_table, write_table
 from kerbline.sources.scratch import scratch_path
 from kerbline.sources.topics import FolderTopic
 from kerbline.streaming import resent, stages
+from kerbline.streaming.batches import run_available
 from kerbline.streaming.monitors import FeedHealth
 from kerbline.streaming.replay import Replay
 
@@ -53,8 +54,8 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that the pit-stop feed is streamed into."""
     work = scratch_path(spark, "pit-stops")
-    replay = Replay(read_table(spark, data_dir, "pitstop_messages"))
-    replay.run(stages.ingest(*replay.streams, feeds.PIT_STOPS, f"{work}/table", f"{work}/state"))
+    messages = stream_table(spark, data_dir, "pitstop_messages")
+    run_available(stages.ingest(messages, feeds.PIT_STOPS, f"{work}/table", f"{work}/state"))
     return read_parquet(spark, schemas.PIT_STOP, f"{work}/table")
 
 
@@ -62,8 +63,8 @@ def publish_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter topic, decoded, after the telemetry feed was streamed through validation."""
     work = scratch_path(spark, "dead-letters")
     topic = FolderTopic(spark, f"{work}/topic")
-    replay = Replay(read_table(spark, data_dir, "telemetry_messages"))
-    replay.run(stages.dead_letters(*replay.streams, topic, f"{work}/state"))
+    messages = stream_table(spark, data_dir, "telemetry_messages")
+    run_available(stages.dead_letters(messages, topic, f"{work}/state"))
     return feeds.unpack(topic.read(), schemas.DEAD_LETTER_PAYLOAD)
 
 

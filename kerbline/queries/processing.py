@@ -1,5 +1,6 @@
 """The whole job on the message logs: live, as a backfill, after a failure and from a cold start."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from kerbline import defaults, schemas
 from kerbline.models.store import ModelFolder
 from kerbline.plans import feeds, pipeline, training
 from kerbline.sources.parquet import read_log, read_table, read_tables
+from kerbline.sources.printing import TextFolder
 from kerbline.sources.scratch import scratch_path
 from kerbline.streaming.live import Sinks, live_job
 from kerbline.streaming.replay import Replay
@@ -18,13 +20,15 @@ from kerbline.streaming.replay import Replay
 _LOGS = ("telemetry_messages", "weather_messages")
 _PLANNED_FAILURE = "planned failure after storing a micro-batch"
 
+_log = logging.getLogger(__name__)
+
 
 def process_telemetry_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result table after one batch run over the logs, in event time."""
     outputs = pipeline.OutputFolder(spark, scratch_path(spark, "backfill"))
     models = ModelFolder(spark, data_dir).load()
     pipeline.backfill(*_logs(spark, data_dir), models, outputs)
-    return outputs.results.read().drop("seq")
+    return outputs.stored()
 
 
 def append_to_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +38,7 @@ def append_to_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     models = ModelFolder(spark, data_dir).load()
     for _ in range(2):
         pipeline.backfill(*_logs(spark, data_dir), models, outputs)
-    return outputs.results.read().drop("seq")
+    return outputs.stored()
 
 
 def cold_start_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +53,10 @@ def cold_start_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def process_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result table after the live job has consumed both logs in arrival order."""
+    """The result table after the live job has consumed both logs. It prints to text files."""
     run = _LiveRun(spark, data_dir)
     run.replay.run(run.job(run.sinks))
-    return run.outputs.results.read().drop("seq")
+    return run.outputs.stored()
 
 
 def publish_alerts(
@@ -72,7 +76,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     job gets that batch again. Each restart is a new job that knows only the checkpoint.
     """
 
-    def crash(_stored: DataFrame) -> None:
+    def crash(_stored: DataFrame, _load: str) -> None:
         raise RuntimeError(_PLANNED_FAILURE)
 
     run = _LiveRun(spark, data_dir)
@@ -83,6 +87,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     except StreamingQueryException as failure:
         if _PLANNED_FAILURE not in str(failure):
             raise
+        _log.info("Restarting after the %s", _PLANNED_FAILURE)
     run.replay.run(run.job(quiet))
     return run.outputs.outcomes().select(
         "seq", "outcome", "id", "temperature", "rain_intensity", "rolling_avg_speed", "alerted"
@@ -101,9 +106,10 @@ class _LiveRun:
         self._work = scratch_path(spark, "live")
         self._models = ModelFolder(spark, data_dir).load()
         self.replay = Replay(weather, telemetry)
-        self.outputs = pipeline.OutputFolder(spark, self._work)
-        self.sinks = Sinks(self.outputs.alerts, self.outputs.results, self.outputs.dead_letters)
+        self.outputs = outputs = pipeline.OutputFolder(spark, self._work)
+        printed = TextFolder(spark, f"{self._work}/printed")
+        self.sinks = Sinks(outputs.alerts, outputs.results, outputs.dead_letters, printed)
 
     def job(self, sinks: Sinks, options: pipeline.Options = pipeline.Options()) -> DataStreamWriter:
-        weather, telemetry = self.replay.streams
+        weather, telemetry = self.replay.logs
         return live_job(telemetry, weather, self._models, sinks, f"{self._work}/state", options)

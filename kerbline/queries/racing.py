@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline import schemas
 from kerbline.functions.clock import WEEK_MS
 from kerbline.models.store import ModelFolder
-from kerbline.plans import outings, pace, pit_stops
-from kerbline.sources.parquet import read_parquet, read_table, read_tables
+from kerbline.plans import battles, circuits, outings, pace, pit_stops
+from kerbline.sources.parquet import read_table, read_tables
 from kerbline.sources.scratch import scratch_path
-from kerbline.streaming.batches import to_parquet
+from kerbline.sources.tables import AppendTable
 from kerbline.streaming.monitors import DriverStatus, SpeedWindows
-from kerbline.streaming.pit_approach import approaches, observed_lateness
+from kerbline.streaming.pit_approach import match_approaches
 from kerbline.streaming.replay import Replay
 
 _READINGS, _WEATHER, _STOPS = "telemetry_readings", "weather_readings", "pit_stops"
+_LINES = "start_lines"
 
 
 def trailing_avg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +45,28 @@ def count_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time and pace of every completed lap."""
-    return outings.lap_times(read_table(spark, data_dir, _READINGS))
+    """The time of every lap, from one crossing of the track's start line to the next."""
+    return circuits.lap_times(*read_tables(spark, data_dir, _READINGS, _LINES))
+
+
+def lap_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time and pace of every full turn around a track, whether or not it has a start line."""
+    return outings.lap_pace(read_table(spark, data_dir, _READINGS))
+
+
+def session_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timing sheet: each track's sessions, with their drivers ranked by best lap."""
+    return circuits.standings(*read_tables(spark, data_dir, _READINGS, _LINES))
+
+
+def resample_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every car's speed and position at each full second, to chart drivers side by side."""
+    return outings.resample(read_table(spark, data_dir, _READINGS))
+
+
+def track_battles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, and for how long, two cars ran within 50 metres of each other."""
+    return battles.battles(read_table(spark, data_dir, _READINGS))
 
 
 def tire_stints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +112,7 @@ def stream_driver_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pit_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed pit stop paired with the driver's readings of the 30 seconds before it."""
     work = scratch_path(spark, "pit-approach")
-    archives = read_tables(spark, data_dir, _STOPS, _READINGS)
-    replay = Replay(*archives)
-    pairs = approaches(*replay.streams, max_lateness_ms=observed_lateness(*archives))
-    replay.run(to_parquet(pairs, f"{work}/table", f"{work}/state"))
-    return read_parquet(spark, pairs.schema, f"{work}/table")
+    pairs = AppendTable(spark, f"{work}/table", schemas.APPROACH)
+    replay = Replay(*read_tables(spark, data_dir, _STOPS, _READINGS))
+    replay.run(match_approaches(*replay.streams, pairs, f"{work}/state", partition_ms=WEEK_MS))
+    return pairs.read()

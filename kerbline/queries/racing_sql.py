@@ -1,9 +1,12 @@
 """The results of `racing` that are fixed exactly, in DuckDB SQL."""
 
 from kerbline.queries.shared_sql import (
+    CURRENT_LINES,
     SCORABLE_READINGS,
     USABLE_READINGS,
+    has_position,
     in_force,
+    kilometres,
     minute,
     with_predicted_wear,
 )
@@ -70,12 +73,112 @@ FROM stints s LEFT JOIN {USABLE_READINGS} r
 GROUP BY ALL
 """
 
-PACE_BY_TIRE_AGE = f"""
-SELECT tire, least((r.timestamp_ms - s.timestamp_ms) // 60000, 60) AS age_minutes,
+_IN_OUTINGS = f"""(
+    SELECT *, max(timestamp_ms) FILTER (gap IS NULL OR gap > 60000) OVER (
+        PARTITION BY driver_id, track ORDER BY timestamp_ms, seq) AS start_ms
+    FROM (
+        SELECT *, timestamp_ms - lag(timestamp_ms) OVER (
+            PARTITION BY driver_id, track ORDER BY timestamp_ms, seq) AS gap
+        FROM {USABLE_READINGS} WHERE track IS NOT NULL))"""
+
+PACE_BY_TIRE_AGE = rf"""
+SELECT nullif(lower(regexp_replace(tire, '^\s+|\s+$', '', 'g')), '') AS tire,
+       (r.timestamp_ms - s.timestamp_ms) // 60000 AS age_minutes,
        count(*) AS readings, count(DISTINCT r.driver_id) AS drivers, avg(speed) AS avg_speed
-FROM {USABLE_READINGS} r JOIN {in_force("pit_stops", "driver_id")} s
+FROM {_IN_OUTINGS} r JOIN {in_force("pit_stops", "driver_id")} s
   ON r.driver_id = s.driver_id AND r.timestamp_ms BETWEEN s.timestamp_ms AND s.until
-GROUP BY 1, 2
+WHERE s.timestamp_ms >= r.start_ms - 60000 GROUP BY 1, 2
+"""
+
+LAP_TIMES = f"""
+WITH points AS (
+    SELECT *, lon - a_lon AS x, lat - a_lat AS y, b_lon - a_lon AS dx, b_lat - a_lat AS dy,
+           dx * y - dy * x AS side
+    FROM {_IN_OUTINGS} JOIN {CURRENT_LINES} USING (track) WHERE {has_position()}),
+steps AS (
+    SELECT *, lag(struct_pack(x, y, side, timestamp_ms)) OVER (
+        PARTITION BY driver_id, track, start_ms ORDER BY timestamp_ms, seq) AS was
+    FROM points),
+crossings AS (
+    SELECT *, was.timestamp_ms - start_ms
+              + (timestamp_ms - was.timestamp_ms) * (was.side / (was.side - side)) AS elapsed
+    FROM steps
+    WHERE was.side < 0 AND side >= 0 AND was.x * y - was.y * x BETWEEN 0 AND side - was.side)
+SELECT driver_id, track, start_ms AS outing_start_ms, row_number() OVER in_turn - 1 AS lap_no,
+       start_ms + lag(elapsed) OVER in_turn AS lap_start_ms,
+       elapsed - lag(elapsed) OVER in_turn AS lap_ms
+FROM crossings
+WINDOW in_turn AS (PARTITION BY driver_id, track, start_ms ORDER BY timestamp_ms, seq)
+QUALIFY lap_no > 0
+"""
+
+SESSION_STANDINGS = f"""
+WITH runs AS (
+    SELECT track, start_ms, max(timestamp_ms) AS end_ms FROM {_IN_OUTINGS} GROUP BY ALL),
+openers AS (
+    FROM runs r WHERE NOT EXISTS (
+        FROM runs e WHERE e.track = r.track AND e.start_ms < r.start_ms AND e.end_ms >= r.start_ms)),
+sessions AS (
+    SELECT *, max(end_ms) OVER (PARTITION BY track, session_start_ms) AS session_end_ms
+    FROM (
+        SELECT r.*, max(o.start_ms) AS session_start_ms
+        FROM runs r JOIN openers o ON o.track = r.track AND o.start_ms <= r.start_ms GROUP BY ALL)),
+drivers AS (
+    SELECT s.track, session_start_ms, session_end_ms, driver_id, count(*) AS laps,
+           min(lap_ms) AS best_lap_ms, avg(lap_ms) AS mean_lap_ms
+    FROM ({LAP_TIMES}) l JOIN sessions s ON s.track = l.track AND s.start_ms = l.outing_start_ms
+    GROUP BY ALL)
+SELECT *, rank() OVER fastest_first AS place, min(best_lap_ms) OVER fastest_first AS session_best_ms
+FROM drivers WINDOW fastest_first AS (PARTITION BY track, session_start_ms ORDER BY best_lap_ms)
+"""
+
+
+def _interpolated(rows: str, *names: str) -> str:
+    """The values at each tick from a row up to the next one of its outing."""
+    values = ", ".join(
+        f"""CASE WHEN tick_ms = timestamp_ms THEN {name} ELSE {name}
+            + (next.{name} - {name}) * ((tick_ms - timestamp_ms) / gap_ms) END AS {name}"""
+        for name in names
+    )
+    return f"""(
+        SELECT driver_id, track, tick_ms,
+               IF(tick_ms = timestamp_ms, 0, next.timestamp_ms - timestamp_ms) AS gap_ms, {values}
+        FROM (
+            SELECT *, unnest(range(timestamp_ms + (1000 - timestamp_ms % 1000) % 1000,
+                                   coalesce(next.timestamp_ms, timestamp_ms + 1), 1000)) AS tick_ms
+            FROM (
+                SELECT *, lead(struct_pack(timestamp_ms, speed, lat, lon)) OVER (
+                    PARTITION BY driver_id, track, start_ms ORDER BY timestamp_ms) AS next
+                FROM {rows})))"""
+
+
+RESAMPLE_TELEMETRY = f"""
+WITH kept AS (
+    FROM {_IN_OUTINGS} QUALIFY seq = max(seq) OVER (PARTITION BY driver_id, track, timestamp_ms))
+SELECT driver_id, track, tick_ms, speed, s.gap_ms, lat, lon
+FROM {_interpolated("kept", "speed")} s
+LEFT JOIN {_interpolated(f"kept WHERE {has_position()}", "lat", "lon")} p
+USING (driver_id, track, tick_ms)
+"""
+
+TRACK_BATTLES = f"""
+WITH fixes AS MATERIALIZED (FROM telemetry_readings WHERE {has_position()}),
+contacts AS (
+    SELECT a.track, a.driver_id AS driver_a, b.driver_id AS driver_b,
+           least(a.timestamp_ms, b.timestamp_ms) AS at_ms, 1000 * {kilometres("a.", "b.")} AS metres
+    FROM fixes a JOIN fixes b ON a.track = b.track AND a.driver_id < b.driver_id
+     AND b.timestamp_ms BETWEEN a.timestamp_ms - 1000 AND a.timestamp_ms + 1000
+    WHERE metres <= 50),
+gaps AS (
+    SELECT *, at_ms - lag(at_ms) OVER (PARTITION BY track, driver_a, driver_b ORDER BY at_ms) AS gap
+    FROM contacts),
+started AS (
+    SELECT *, max(at_ms) FILTER (gap IS NULL OR gap > 30000) OVER (
+        PARTITION BY track, driver_a, driver_b ORDER BY at_ms) AS start_ms
+    FROM gaps)
+SELECT track, driver_a, driver_b, start_ms, max(at_ms) AS end_ms, count(*) AS contacts,
+       min(metres) AS closest_m
+FROM started GROUP BY ALL
 """
 
 WEAR_AT_PIT_STOPS = f"""

@@ -7,11 +7,10 @@ from kerbline.models.features import labelled, with_feature_vector
 from kerbline.models.store import ModelFolder
 from kerbline.operators.union import union_all
 from kerbline.plans import diagnostics
-from kerbline.sources.parquet import read_parquet, read_table, read_tables
+from kerbline.sources.parquet import read_parquet, read_table, read_tables, stream_table
 from kerbline.sources.scratch import scratch_path
 from kerbline.streaming import stages
-from kerbline.streaming.batches import to_parquet
-from kerbline.streaming.replay import Replay
+from kerbline.streaming.batches import run_available, to_parquet
 
 _FEATURE_SOURCES = {
     "telemetry_processed": "id",
@@ -86,10 +85,9 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both scores of every streamed reading, without a weather feed."""
     work = scratch_path(spark, "live-scores")
     models = ModelFolder(spark, data_dir).load()
-    readings = read_table(spark, data_dir, "telemetry_readings")
-    replay = Replay(readings.select("seq", "speed", "broker_ms"))
-    scores = stages.scored(*replay.streams, models).drop("speed", "broker_ms")
-    replay.run(to_parquet(scores, f"{work}/table", f"{work}/state"))
+    readings = stream_table(spark, data_dir, "telemetry_readings").select("seq", "speed")
+    scores = stages.scored(readings, models).drop("speed")
+    run_available(to_parquet(scores, f"{work}/table", f"{work}/state"))
     return read_parquet(spark, scores.schema, f"{work}/table")
 
 

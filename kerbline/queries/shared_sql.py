@@ -31,6 +31,17 @@ def finite_or(value: str, default: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} ELSE {default} END"
 
 
+def has_position(prefix: str = "") -> str:
+    return f"({prefix}lat BETWEEN -90 AND 90 AND {prefix}lon BETWEEN -180 AND 180)"
+
+
+def kilometres(a: str, b: str) -> str:
+    """The distance between two positions, each given by the prefix of its `lat` and `lon`."""
+    return f"""2 * 6371 * asin(least(1, sqrt(
+        pow(sin(radians({b}lat - {a}lat) / 2), 2) + cos(radians({a}lat)) * cos(radians({b}lat))
+        * pow(sin(radians({b}lon - {a}lon) / 2), 2))))"""
+
+
 def json_objects(messages: str) -> str:
     """The messages whose payload is exactly one strict JSON object."""
     return f"""(
@@ -161,3 +172,7 @@ DECODED_WEATHER = f"""(
 DECODED_PIT_STOPS = f"({_TIMED}, driver_id IS NOT NULL AS valid FROM {_PIT_STOP_FIELDS})"
 
 SCORABLE_READINGS = with_weather("(FROM telemetry_readings WHERE isfinite(speed))")
+
+CURRENT_LINES = f"""(
+    FROM start_lines WHERE track IS NOT NULL AND {has_position("a_")} AND {has_position("b_")}
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY track))"""

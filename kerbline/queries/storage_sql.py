@@ -1,7 +1,16 @@
 """The results of `storage`, in DuckDB SQL."""
 
 from kerbline import schemas
-from kerbline.queries.shared_sql import finite_or, with_anomaly_score, with_predicted_wear
+from kerbline.queries.shared_sql import (
+    CURRENT_LINES,
+    STORED_ALERT,
+    finite_or,
+    has_position,
+    kilometres,
+    utc_day,
+    with_anomaly_score,
+    with_predicted_wear,
+)
 
 _FINITE_OR_NULL = ", ".join(
     f"{finite_or(field.name, 'NULL')} AS {field.name}"
@@ -39,3 +48,29 @@ SELECT * REPLACE (
         OVER (PARTITION BY driver_id ORDER BY id) AS rolling_avg_speed)
 FROM remaining
 """
+
+PRINT_STORED_ROWS = "SELECT * FROM telemetry_processed"
+
+EXPIRE_OLD_RESULTS = f"""
+SELECT driver_id, date_trunc('month', {utc_day("event_time")})::DATE AS utc_month,
+       count(*) FILTER (old IS NOT TRUE) AS kept_rows, count(*) FILTER (old) AS expired_rows,
+       count(*) FILTER (old AND {STORED_ALERT}) AS alerts,
+       avg(speed) FILTER (old AND isfinite(speed)) AS avg_speed,
+       max(speed) FILTER (old AND isfinite(speed)) AS top_speed
+FROM (SELECT *, event_time < 1710460800000 AS old FROM telemetry_processed) GROUP BY 1, 2
+"""
+
+LOCATE_STORED_ROWS = f"""
+WITH fixes AS MATERIALIZED (FROM telemetry_processed WHERE {has_position()}),
+lines AS MATERIALIZED {CURRENT_LINES},
+nearest AS (
+    SELECT id, track, {kilometres("", "a_")} AS km FROM fixes, lines
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY km, line_id DESC) = 1 AND km <= 5),
+sources AS (
+    SELECT *, max(id) FILTER {has_position()} OVER (PARTITION BY driver_id ORDER BY id) AS source
+    FROM telemetry_processed)
+SELECT r.id, n.track, CASE WHEN f.id = r.id THEN n.km END AS distance_km
+FROM sources r LEFT JOIN fixes f ON f.id = r.source
+LEFT JOIN nearest n ON n.id = f.id
+ AND (f.id = r.id OR f.driver_id = r.driver_id AND abs(f.event_time - r.event_time) <= 60000)
+"""

@@ -28,6 +28,8 @@ def archived(record: StructType) -> StructType:
 
 
 MESSAGE = struct(seq=LONG, msg_key=STRING, msg_value=STRING, broker_ms=LONG)
+# Positions start again in every log, so it takes the time of arrival too to name a message.
+MESSAGE_KEY = ("seq", "broker_ms")
 
 TELEMETRY = struct(
     seq=LONG,
@@ -43,8 +45,12 @@ WEATHER = struct(
     seq=LONG, track=STRING, timestamp_ms=LONG, temperature=DOUBLE, rain_intensity=DOUBLE
 )
 PIT_STOP = struct(seq=LONG, driver_id=STRING, timestamp_ms=LONG, pit_duration=DOUBLE, tire=STRING)
+START_LINE = struct(
+    line_id=LONG, track=STRING, a_lat=DOUBLE, a_lon=DOUBLE, b_lat=DOUBLE, b_lon=DOUBLE
+)
 
 WITH_WEATHER = struct(seq=LONG, weather_seq=LONG, temperature=DOUBLE, rain_intensity=DOUBLE)
+WITH_ANY_WEATHER = struct(struct(seq=LONG, driver_id=STRING, speed=DOUBLE), WITH_WEATHER[1:])
 WITH_MEAN_SPEED = struct(seq=LONG, driver_id=STRING, readings_so_far=LONG, rolling_avg_speed=DOUBLE)
 
 RESULT = struct(
@@ -61,7 +67,10 @@ RESULT = struct(
     lat=DOUBLE,
     lon=DOUBLE,
 )
+# What a stored row keeps of the message behind it, besides the result columns.
+ORIGIN = struct(seq=LONG, broker_ms=LONG, track=STRING, timestamp=LONG, rpm=INT)
 
+APPROACH = struct(pit_seq=LONG, reading_seq=LONG, driver_id=STRING, lead_ms=LONG, speed=DOUBLE)
 NOTICE = struct(id=LONG, driver_id=STRING, event_time=LONG, anomaly_score=DOUBLE, held_back=LONG)
 
 DEAD_LETTER_PAYLOAD = struct(_error=BOOLEAN, raw=STRING)
@@ -107,4 +116,5 @@ TABLES = {
     "wear_training": TRAINING,
     "anomaly_trees": ANOMALY_TREES,
     "wear_trees": WEAR_TREES,
+    "start_lines": START_LINE,
 }

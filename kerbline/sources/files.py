@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,12 @@ class Location:
         if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def date_in_order(self, prefix: str) -> None:
+        """Make the folder's files with `prefix` ever newer by name, as streams read oldest first."""
+        names = self.names(prefix)
+        for millis, name in enumerate(names, time.time_ns() // 1_000_000 - len(names)):
+            self._fs.setTimes((self / name)._hadoop_path, millis, -1)
+
     def write_text(self, text: str) -> None:
         stream = self._fs.create(self._hadoop_path, False)
         try:

@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from kerbline import schemas
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -31,6 +33,26 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return messages.repartition(cores, "seq") if few_splits else messages
 
 
+def stream_parquet(
+    spark: SparkSession, schema: StructType, path: str, max_batch_files: int | None = None
+) -> DataFrame:
+    """The files of a folder as a stream, oldest first.
+
+    A micro-batch has `max_batch_files`, or by default as many as give each core a few tasks.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_batch_files is not None:
+        return reader.option("maxFilesPerTrigger", max_batch_files).parquet(path)
+    size = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", size).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table `name` of a data folder as a stream, read in place and in no particular order."""
+    # A stream takes a single file only if it is given as a pattern.
+    return stream_parquet(spark, schemas.TABLES[name], table_path(data_dir, f"{{{name}}}"))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as stored. An existing `path` is an error."""
     rows.write.parquet(path)

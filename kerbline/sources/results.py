@@ -25,27 +25,32 @@ class ResultStore(Protocol):
 
 
 class ResultTable(AppendTable):
-    """The twelve result columns, plus the `seq` of the message behind each row where known.
+    """The twelve result columns, plus the `schemas.ORIGIN` of each row where it is known.
 
     Each load's ids are higher than those of the loads before it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.struct(schemas.RESULT, seq=schemas.LONG))
-        if self._loads.foreign_names():
+        if not self.fits(spark, path):
             raise ValueError(f"{path} holds other files; give them as history to a new table")
+        super().__init__(spark, path, schemas.struct(schemas.RESULT, schemas.ORIGIN))
 
     def start_from(self, history: DataFrame) -> None:
         """Copy in the results of an earlier deployment, unless the table already has a load."""
-        if not self._loads.paths():
-            self.append(history.withColumn("seq", F.lit(None).cast("long")), "history")
+        if not any(self._loads.newest_first()):
+            unknown = {field.name: F.lit(None).cast(field.dataType) for field in schemas.ORIGIN}
+            self.append(history.withColumns(unknown), "history")
 
     def highest_id(self) -> int:
-        for path in reversed(self._loads.paths()):
-            newest = self._scan([path]).select("id").orderBy(F.desc("id")).first()
-            if newest is not None:
-                return newest.id
-        return 0
+        highest = (rows.agg(F.max("id")).first()[0] for rows in self.ever_further_back())
+        return next((found for found in highest if found is not None), 0)
+
+    def newest(self, limit: int) -> DataFrame:
+        """The newest loads, as few as hold the `limit` rows with the highest ids."""
+        for rows in self.ever_further_back():
+            if rows.count() >= limit:
+                break
+        return rows
 
 
 def write_for_lookups(results: DataFrame, path: str) -> None:

@@ -7,7 +7,9 @@ overwritten in place. A table has one writer at a time and any number of readers
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +17,27 @@ from pyspark.sql.types import StructType
 
 from kerbline.session import cached
 from kerbline.sources.files import Location, OwnFolder
-from kerbline.sources.parquet import read_parquet
+from kerbline.sources.parquet import stream_parquet
 
-_LOAD = "load="
+_LOAD, _VOLUME = "load=", "volume="
 _LOAD_NAME = re.compile(r"[\w.-]+")
 _PART = "part"
 # Partition numbers wrap around, so that wild keys can't create folders without end.
 _MAX_PARTS = 4096
 # Replaced loads stay for this many further writes, for readers that are still on them.
 _GRACE_LOADS = 4
+LOADS_PER_VOLUME = 512
+
+# From the stored rows of some partitions and the changes to them, their new rows.
+_Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def load_name(path: str) -> str:
+    return path.rpartition(f"/{_LOAD}")[2].partition("-")[2]
+
+
+def _load_number(path: str) -> int:
+    return int(path.rpartition(f"/{_LOAD}")[2].partition("-")[0])
 
 
 class Loads:
@@ -34,31 +48,16 @@ class Loads:
         self._own: dict[str, OwnFolder] = {}
 
     def paths(self, without: str | None = None) -> list[str]:
-        """All loads, oldest first, except the one named `without`."""
-        folders = self.root.names(_LOAD)
-        return [f"{self.root.path}/{f}" for f in folders if f.partition("-")[2] != without]
-
-    def foreign_names(self) -> list[str]:
-        """The folder's visible entries that are not loads."""
-        return [name for name in self.root.names() if not name.startswith((_LOAD, "_", "."))]
+        """The loads, oldest first, except the one named `without`."""
+        paths = [f"{self.root.path}/{folder}" for folder in self.root.names(_LOAD)]
+        return [path for path in paths if load_name(path) != without]
 
     def add(self, name: str | None, write: Callable[[str], None]) -> bool:
         """Have `write` fill a new load, unless `name` is taken. Returns whether it did."""
-        if name is not None and not _LOAD_NAME.fullmatch(name):
-            raise ValueError(f"a load name holds only letters, digits, _ . and -, got {name!r}")
-        folders = [f.removeprefix(_LOAD).partition("-") for f in self.root.names(_LOAD)]
-        if any(taken == name for _, _, taken in folders):
-            return False
-        number = int(folders[-1][0]) + 1 if folders else 0
-        folder = OwnFolder(self.root, "_pending-")
-        try:
-            write(folder.location.path)
-            folder.move_to(self.root / f"{_LOAD}{number:010d}-{name or uuid.uuid4().hex}")
-        except Exception:
-            folder.remove()
-            raise
-        self._own[folder.location.path] = folder
-        return True
+        folder = _publish(self.root, self.paths(), lambda _: self.root, name, write)
+        if folder is not None:
+            self._own[folder.location.path] = folder
+        return folder is not None
 
     def retire(self, live: Collection[str] = ()) -> None:
         """Remove the older loads that this object added, except the `live` ones."""
@@ -67,17 +66,66 @@ class Loads:
                 self._own.pop(path).remove()
 
 
+class Volumes:
+    """Loads that are kept for ever, grouped into subfolders so that no write lists them all.
+
+    A repeated name is recognised within the last two volumes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.root = Location(spark, path)
+
+    def newest_first(self) -> Iterator[str]:
+        for volume in reversed(self.root.names(_VOLUME)):
+            yield from reversed(Loads(self.root.spark, (self.root / volume).path).paths())
+
+    def add(self, name: str | None, write: Callable[[str], None]) -> bool:
+        recent = list(islice(self.newest_first(), LOADS_PER_VOLUME + 1))
+        return _publish(self.root, recent[::-1], self._volume, name, write) is not None
+
+    def _volume(self, number: int) -> Location:
+        volume = self.root / f"{_VOLUME}{number // LOADS_PER_VOLUME:07d}"
+        volume.make_folder()
+        return volume
+
+
+def _publish(
+    root: Location,
+    earlier: Sequence[str],
+    home: Callable[[int], Location],
+    name: str | None,
+    write: Callable[[str], None],
+) -> OwnFolder | None:
+    """Write the load after the `earlier` ones into its `home`, unless one of them has its name."""
+    if name is not None and not _LOAD_NAME.fullmatch(name):
+        raise ValueError(f"a load name holds only letters, digits, _ . and -, got {name!r}")
+    if name in map(load_name, earlier):
+        return None
+    number = _load_number(earlier[-1]) + 1 if earlier else 0
+    folder = OwnFolder(root, "_pending-")
+    try:
+        write(folder.location.path)
+        folder.move_to(home(number) / f"{_LOAD}{number:010d}-{name or uuid.uuid4().hex}")
+    except Exception:
+        folder.remove()
+        raise
+    return folder
+
+
 class _Table:
+    _LAYOUT = Loads
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         """Open the table at `path`, creating it only if it is absent."""
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
-        self._loads = Loads(spark, self.path)
+        self._loads = self._LAYOUT(spark, self.path)
         self._loads.root.make_folder()
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return read_parquet(self.spark, self.schema, *paths)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
@@ -87,31 +135,123 @@ class _Table:
 
 
 class AppendTable(_Table):
-    """A table that only grows. Any Parquet reader can read its folder."""
+    """A table that only grows. Any Parquet reader can read its folder.
+
+    As a stream it gives `max_batch_files` files at a time, in the order of the loads and of the
+    partitions within each.
+    """
+
+    _LAYOUT = Volumes
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, max_batch_files: int | None = None
+    ):
+        super().__init__(spark, path, schema)
+        self.max_batch_files = max_batch_files
+
+    @staticmethod
+    def fits(spark: SparkSession, path: str) -> bool:
+        """Whether all that `path` holds, if anything, was written by such a table."""
+        return all(name.startswith((_VOLUME, "_", ".")) for name in Location(spark, path).names())
 
     def read(self) -> DataFrame:
-        return self._scan(self._loads.paths())
+        return self._scan([self.path])
 
     def read_stream(self) -> DataFrame:
         """Every row, from the earliest load on, as loads are added."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path)
+        return stream_parquet(self.spark, self.schema, self.path, self.max_batch_files)
+
+    def ever_further_back(self) -> Iterator[DataFrame]:
+        """The newest load, then the newest 4, 16 and so on, and last the whole table."""
+        count = 1
+        while len(paths := list(islice(self._loads.newest_first(), count + 1))) > count:
+            yield self._scan(paths[:count])
+            count *= 4
+        yield self.read()
+
+    def partition(self) -> Column:
+        """As a log, the table has a single partition."""
+        return F.lit(0)
+
+    def next_arrival(self, reached: Mapping[int, tuple[int, int]]) -> int | None:
+        """When the first row after the `broker_ms` and `seq` `reached` arrived, if there is one."""
+        unread = F.lit(True)
+        if reached:
+            millis, seq = reached[0]
+            same_time = F.col("broker_ms") == millis
+            unread = (F.col("broker_ms") > millis) | same_time & (F.col("seq") > seq)
+        for rows in self.ever_further_back():
+            first, seen = rows.agg(F.min(F.when(unread, rows.broker_ms)), F.bool_or(~unread)).first()
+            if seen:
+                break
+        return first
+
+    def append(
+        self,
+        rows: DataFrame,
+        load: str | None = None,
+        before_publishing: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Add `rows`, unless a load of this name has been added before.
+
+        `before_publishing` gets the rows as written. If it fails, the table stays as it was.
+        """
+
+        def write(folder: str) -> None:
+            self._conform(rows).write.mode("append").parquet(folder)
+            if before_publishing is not None:
+                before_publishing(self._scan([f"{folder}/part-*"]))
+            Location(self.spark, folder).date_in_order("part-")
+
+        self._loads.add(load, write)
 
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add `rows`, unless a load of this name has been added before."""
-        self._add(rows, load)
+    def adopt(self, written: Location) -> None:
+        """Move a folder that Spark has written, with the table's columns, in as a new load."""
+        written.date_in_order("part-")
+        self._loads.add(None, partial(_move_into, written))
 
-    def missing(self, rows: DataFrame, key: str) -> DataFrame:
+    def missing(self, rows: DataFrame, *key: str) -> DataFrame:
         """Those of `rows` whose `key` the table doesn't hold."""
-        paths = self._loads.paths()
-        if not paths:
+        if not any(self._loads.newest_first()):
             return rows
         # Keys compress so well that Spark would take millions of them for a table to broadcast.
-        return rows.join(self._scan(paths).select(key).hint("merge"), key, "left_anti")
+        stored = self.read().select(*key).hint("merge")
+        return rows.join(stored, list(key), "left_anti").select(*rows.columns)
 
-    def insert_missing(self, rows: DataFrame, key: str) -> None:
+    def insert_missing(self, rows: DataFrame, *key: str) -> None:
         """Merge by `key`, leaving the stored rows as they are."""
-        self.append(self.missing(rows, key))
+        self.append(self.missing(rows, *key))
+
+
+class PartitionedLog(_Table):
+    """A table that only grows, and of which a reader opens only the partitions it names."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
+        super().__init__(spark, path, schema)
+        self._partition = partition
+
+    def read(self, partitions: DataFrame, before: str | None = None) -> DataFrame:
+        """At least the rows of the given `partitions`, except those of the load named `before`."""
+        wanted = partitions.select(F.pmod(partitions[0], _MAX_PARTS)).distinct().collect()
+        folders = [Loads(self.spark, f"{self.path}/{_PART}={part}") for (part,) in wanted]
+        return self._scan([path for loads in folders for path in loads.paths(without=before)])
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add `rows` to each of their partitions that has no load of this name yet."""
+        staged = OwnFolder(self._loads.root, "_pending-")
+        try:
+            rows = self._conform(rows).withColumn(_PART, F.pmod(self._partition, _MAX_PARTS))
+            rows.write.mode("append").partitionBy(_PART).parquet(staged.location.path)
+            for part in staged.location.names(f"{_PART}="):
+                Loads(self.spark, f"{self.path}/{part}").add(
+                    load, partial(_move_into, staged.location / part)
+                )
+        finally:
+            staged.remove()
+
+
+def _move_into(written: Location, folder: str) -> None:
+    written.move_to(Location(written.spark, folder) / "rows")
 
 
 class SnapshotTable(_Table):
@@ -164,33 +304,56 @@ class KeyedTable(_Table):
 
         self._rewrite(changes, merge, load)
 
+    def delete(self, condition: Column) -> None:
+        """Remove the rows for which `condition` is true."""
+
+        def spare(stored: DataFrame, _: DataFrame) -> DataFrame:
+            return stored.where(~condition.eqNullSafe(True))
+
+        self._replace_partitions(self.read().where(condition), spare, load=None)
+
+    def version(self) -> str | None:
+        """The name of the last load that changed the table."""
+        return next(map(load_name, reversed(self._loads.paths())), None)
+
+    def superseded(self) -> list[str]:
+        """Folders that no longer belong to the table, and may go once no reader is on them."""
+        holders = self._newest_loads()
+        return [f"{load}/{part}" for part, load in self._parts() if holders[part] != load]
+
+    def _parts(self) -> Iterator[tuple[str, str]]:
+        for load in self._loads.paths():
+            yield from ((part, load) for part in Location(self.spark, load).names(f"{_PART}="))
+
     def _newest_loads(self) -> dict[str, str]:
         """For each partition folder, the load that holds its current rows."""
-        return {
-            part: load
-            for load in self._loads.paths()
-            for part in Location(self.spark, load).names(f"{_PART}=")
-        }
+        return dict(self._parts())
 
-    def _rewrite(
-        self,
-        changes: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        load: str | None,
-    ) -> None:
-        holders = self._newest_loads()
-        if not holders:
+    def _rewrite(self, changes: DataFrame, merge: _Merge, load: str | None) -> None:
+        if self.version() is None:
             self._write(self._conform(changes), load)
             return
         with cached(self._conform(changes)) as new:
-            parts = new.select(self._partition).distinct().collect()
-            touched = {f"{_PART}={part}" for (part,) in parts}
-            stored = self._scan([f"{holders[part]}/{part}" for part in touched & holders.keys()])
-            if touched and self._write(merge(stored, new), load):
-                self._loads.retire({path for part, path in holders.items() if part not in touched})
+            self._replace_partitions(new, merge, load)
+
+    def _replace_partitions(self, changes: DataFrame, merge: _Merge, load: str | None) -> None:
+        holders = self._newest_loads()
+        parts = changes.select(self._partition).distinct().collect()
+        touched = {f"{_PART}={part}" for (part,) in parts}
+        stored = self._scan([f"{holders[part]}/{part}" for part in touched & holders.keys()])
+        if touched and self._write(merge(stored, changes), load, touched):
+            self._loads.retire({path for part, path in holders.items() if part not in touched})
 
-    def _write(self, rows: DataFrame, load: str | None) -> bool:
+    def _write(self, rows: DataFrame, load: str | None, replaced: Collection[str] = ()) -> bool:
         rows = rows.select(*self.schema.names, self._partition)
         if self._partitioned:
             rows = rows.hint("rebalance", _PART)
-        return self._loads.add(load, rows.write.mode("append").partitionBy(_PART).parquet)
+
+        def write(path: str) -> None:
+            rows.write.mode("append").partitionBy(_PART).parquet(path)
+            # A partition that lost all its rows is replaced by an empty folder.
+            folder = Location(self.spark, path)
+            for part in set(replaced).difference(folder.names()):
+                (folder / part).make_folder()
+
+        return self._loads.add(load, write)

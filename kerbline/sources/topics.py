@@ -1,9 +1,12 @@
 """Message topics, on Kafka or in a folder. Both speak rows of `schemas.MESSAGE`."""
 
+import json
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import schemas
@@ -15,12 +18,22 @@ _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
 
 
-class Topic(Protocol):
-    def read(self) -> DataFrame:
-        """All retained messages."""
+class Log(Protocol):
+    """Rows that are read in order of `broker_ms` and `seq`, within each of some partitions."""
 
     def read_stream(self) -> DataFrame:
-        """All messages from the earliest on, as they arrive."""
+        """All rows from the earliest on, as they arrive."""
+
+    def partition(self) -> Column:
+        """The number of a row's partition."""
+
+    def next_arrival(self, reached: Mapping[int, tuple[int, int]]) -> int | None:
+        """The earliest `broker_ms` beyond each partition's `broker_ms` and `seq`, if any is."""
+
+
+class Topic(Log, Protocol):
+    def read(self) -> DataFrame:
+        """All retained messages."""
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Publish messages. A folder skips a repeated `load`; Kafka delivers it again."""
@@ -29,52 +42,88 @@ class Topic(Protocol):
 class FolderTopic(AppendTable):
     """A topic kept as Parquet files, for backfills, replays and sites without a broker."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.MESSAGE)
+    def __init__(self, spark: SparkSession, path: str, max_batch_files: int | None = None):
+        super().__init__(spark, path, schemas.MESSAGE, max_batch_files)
 
 
+@dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs the spark-sql-kafka connector; `options` are passed on to it."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        servers: str,
-        name: str,
-        max_batch_messages: int = 5_000_000,
-        options: Mapping[str, str] | None = None,
-    ):
-        self.spark = spark
-        shared = {"kafka.bootstrap.servers": servers, **(options or {})}
-        self.read_options = {"subscribe": name, "startingOffsets": "earliest", **shared}
-        self.stream_options = {"maxOffsetsPerTrigger": str(max_batch_messages), **self.read_options}
-        self.write_options = {"topic": name, **shared}
+    spark: SparkSession
+    servers: str
+    name: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def stream_options(self) -> dict[str, str]:
+        from_start = {"subscribe": self.name, "startingOffsets": "earliest"}
+        return {**from_start, "maxOffsetsPerTrigger": "5000000", **self._shared_options}
+
+    def options_after(self, seq: int) -> dict[str, str]:
+        """Those for reading what follows one message in its partition, outside any group."""
+        offset, partition = divmod(seq, 1 << _PARTITION_BITS)
+        client = {k: v for k, v in self._shared_options.items() if k.startswith("kafka.")}
+        client.pop("kafka.group.id", None)
+        return {
+            **client,
+            "assign": json.dumps({self.name: [partition]}),
+            "startingOffsets": json.dumps({self.name: {partition: offset + 1}}),
+        }
 
     def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self.read_options).load())
+        return self._read({"subscribe": self.name, **self._shared_options})
 
     def read_stream(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.stream_options)
         return from_kafka(reader.load())
 
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
-        to_kafka(rows).write.format("kafka").options(**self.write_options).save()
+    def partition(self) -> Column:
+        return F.col("seq") % (1 << _PARTITION_BITS)
 
+    def next_arrival(self, reached: Mapping[int, tuple[int, int]]) -> int | None:
+        unread = [self._read(self.options_after(seq)).first() for _, seq in reached.values()]
+        return min((message.broker_ms for message in unread if message is not None), default=None)
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://HOST:PORT/NAME`, or else in the folder `address`."""
-    if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    def append(self, rows: DataFrame, load: str | None = None) -> None:
+        to_kafka(rows).write.format("kafka").options(topic=self.name, **self._shared_options).save()
+
+    @property
+    def _shared_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
+
+    def _read(self, options: Mapping[str, str]) -> DataFrame:
+        return from_kafka(self.spark.read.format("kafka").options(**options).load())
+
+
+def open_topic(
+    spark: SparkSession, address: str, kafka_options: Mapping[str, str] | None = None
+) -> Topic:
+    """The topic at `kafka://HOST:PORT/NAME`, or else in the folder `address`.
+
+    The address may end in `?OPTION=VALUE&...`. For Kafka these are options of the connector, such
+    as `kafka.group.id` or `maxOffsetsPerTrigger`, and take precedence over `kafka_options`.
+    A folder knows only `maxFilesPerTrigger`.
+    """
+    place, _, query = address.partition("?")
+    options = dict(parse_qsl(query, strict_parsing=True))
+    if not place.startswith(_KAFKA_SCHEME):
+        files = options.pop("maxFilesPerTrigger", None)
+        if options:
+            raise ValueError(f"a folder topic has no option {', '.join(options)}")
+        return FolderTopic(spark, place, files and int(files))
+    servers, _, name = place.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
-        raise ValueError(f"expected {_KAFKA_SCHEME}HOST:PORT/TOPIC, got {address}")
-    return KafkaTopic(spark, servers, name)
+        raise ValueError(f"expected {_KAFKA_SCHEME}HOST:PORT/TOPIC, got {place}")
+    return KafkaTopic(spark, servers, name, {**(kafka_options or {}), **options})
 
 
-def read_messages(spark: SparkSession, address: str) -> DataFrame:
+def read_messages(
+    spark: SparkSession, address: str, kafka_options: Mapping[str, str] | None = None
+) -> DataFrame:
     """The retained messages of a Kafka topic, or those in any Parquet file or folder."""
     if address.startswith(_KAFKA_SCHEME):
-        return open_topic(spark, address).read()
+        return open_topic(spark, address, kafka_options).read()
     return read_parquet(spark, schemas.MESSAGE, address)
 
 

@@ -1,14 +1,17 @@
 """What the streaming jobs share: sinks, and running aggregates that outlast a micro-batch."""
 
+import json
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbline.operators.running import Per, closing
 from kerbline.session import cached, concurrently
-from kerbline.sources.tables import SnapshotTable
+from kerbline.sources.files import Location
+from kerbline.sources.tables import Loads, SnapshotTable
 
 
 def each_batch(
@@ -42,6 +45,28 @@ def to_parquet(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWrite
     return stream.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
 
 
+def run_available(job: DataStreamWriter) -> None:
+    """Run a job until it has consumed what its sources hold now. A failure of the job is raised."""
+    job.trigger(availableNow=True).start().awaitTermination()
+
+
+class Notes:
+    """Small decisions of a micro-batch, kept in the checkpoint so that a repeat makes the same."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._loads = Loads(spark, path)
+
+    def once(self, load: str, decide: Callable[[], Any]) -> Any:
+        """What `decide` returned, as JSON would hold it, when `load` was first delivered."""
+
+        def note(folder: str) -> Location:
+            return Location(self._loads.root.spark, folder) / "note.json"
+
+        self._loads.add(load, lambda folder: note(folder).write_text(json.dumps(decide())))
+        self._loads.retire()
+        return json.loads(note(self._loads.paths()[-1]).read_text())
+
+
 class RunningState:
     """The values that running aggregates have reached, kept as a table inside the checkpoint.
 

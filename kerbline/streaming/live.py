@@ -2,88 +2,81 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbline import schemas
 from kerbline.models.scoring import Models
 from kerbline.operators import asof
 from kerbline.plans import enrich, feeds, pipeline
-from kerbline.session import cached
-from kerbline.sources.files import Location
+from kerbline.session import cached, concurrently
+from kerbline.sources.printing import print_rows
 from kerbline.sources.results import ResultStore
-from kerbline.sources.tables import Loads
-from kerbline.sources.topics import Topic
-from kerbline.streaming.batches import RunningState, each_batch
+from kerbline.sources.topics import Log, Topic
+from kerbline.streaming.batches import Notes, RunningState
+from kerbline.streaming.merge import in_arrival_order
 
 _TIME = "broker_ms"
 
 
-def print_rows(stored: DataFrame) -> None:
-    """Show the first stored rows of a micro-batch, as Spark's console sink would."""
-    stored.orderBy("id").show()
-
-
 @dataclass(frozen=True)
 class Sinks:
-    """Where the live job writes. `on_stored` sees each micro-batch's rows once they are stored."""
+    """Where the live job writes. `on_stored` gets each load's rows and name once it is stored."""
 
     alerts: Topic
     results: ResultStore | None = None
     dead_letters: Topic | None = None
-    on_stored: Callable[[DataFrame], None] | None = print_rows
+    on_stored: Callable[[DataFrame, str], None] | None = print_rows
 
 
 def live_job(
-    telemetry: DataFrame,
-    weather: DataFrame,
+    telemetry: Log,
+    weather: Log,
     models: Models,
     sinks: Sinks,
     checkpoint: str,
     options: pipeline.Options = pipeline.Options(),
 ) -> DataStreamWriter:
-    """Process two streams of messages. A row is written at once and never revised.
+    """Process two topics of messages, however fast each is read. A row is never revised.
 
     A write error fails the job. Restarted on the same checkpoint, it goes on with the same read
     positions, weather, driver totals and ids, and stores no row twice.
     """
-    spark = telemetry.sparkSession
-    events = pipeline.decode_events(telemetry, weather)
-    carried = enrich.latest_weather(), enrich.driver_totals()
-    order = asof.merged_order(_TIME)
-    state = RunningState(pipeline.accepted(events), f"{checkpoint}/running", order, *carried)
-    id_marks = Loads(spark, f"{checkpoint}/ids")
+    shape = pipeline.accepted(pipeline.decode_events(telemetry.read_stream(), weather.read_stream()))
+    carried = enrich.latest_weather(options.weather_by), enrich.driver_totals()
+    state = RunningState(shape, f"{checkpoint}/running", asof.merged_order(_TIME), *carried)
+    last_ids = Notes(shape.sparkSession, f"{checkpoint}/ids")
 
-    def publish_dead_letters(batch: DataFrame, load: str) -> None:
+    def publish_dead_letters(events: DataFrame, load: str) -> None:
         if sinks.dead_letters is not None:
-            sinks.dead_letters.append(feeds.dead_letters(batch), load)
+            sinks.dead_letters.append(feeds.dead_letters(events), load)
 
     def store(processed: DataFrame, load: str) -> None:
         if sinks.results is None:
             return
-        rows = pipeline.result_rows(processed, _last_id(id_marks, sinks.results, load), options)
+        last_id = last_ids.once(load, sinks.results.highest_id)
+        rows = pipeline.result_rows(processed, last_id, options)
         sinks.results.append(rows, load)
         if sinks.on_stored is not None:
-            sinks.on_stored(rows)
+            sinks.on_stored(rows.select(*schemas.RESULT.names), load)
 
-    def alert_and_store(batch: DataFrame, load: str) -> None:
-        processed = pipeline.process(pipeline.accepted(batch), _TIME, models, state.before(load))
+    def alert_and_store(processed: DataFrame, load: str) -> None:
         with cached(processed):
             sinks.alerts.append(pipeline.alert_messages(processed, options), load)
             store(processed, load)
 
-    def save_state(batch: DataFrame, load: str) -> None:
-        state.advance(pipeline.accepted(batch), load)
-
-    return each_batch(events, checkpoint, alert_and_store, publish_dead_letters, save_state)
-
-
-def _last_id(marks: Loads, results: ResultStore, load: str) -> int:
-    """The id that a micro-batch's rows follow, noted beforehand so that a repeat gets the same."""
-
-    def mark(folder: str) -> Location:
-        return Location(marks.root.spark, folder) / "last_id"
-
-    marks.add(load, lambda folder: mark(folder).write_text(str(results.highest_id())))
-    marks.retire()
-    return int(mark(marks.paths()[-1]).read_text())
+    def handle(messages: DataFrame, weather_messages: DataFrame, load: str) -> None:
+        with cached(pipeline.decode_events(messages, weather_messages)) as events:
+            accepted = pipeline.accepted(events)
+            # Planning counts the events, which fills the cache for all three writers.
+            processed = pipeline.process(accepted, _TIME, models, options, state.before(load))
+            concurrently(
+                events.sparkSession,
+                partial(alert_and_store, processed, load),
+                partial(publish_dead_letters, events, load),
+                partial(state.advance, accepted, load),
+            )
+
+    return in_arrival_order(telemetry, weather, checkpoint, handle)

@@ -106,8 +106,10 @@ class DriverStatus:
         stops=LONG,
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["driver_id"])
+    def __init__(self, spark: SparkSession, path: str, partitions: int = 16):
+        """A change rewrites only that one of the `partitions` to which its driver is hashed."""
+        partition = F.pmod(F.xxhash64("driver_id"), F.lit(partitions))
+        self._table = KeyedTable(spark, path, self._SCHEMA, ["driver_id"], partition)
 
     def job(self, readings: DataFrame, stops: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A streaming aggregation, which reduces a busy driver's rows before the shuffle."""

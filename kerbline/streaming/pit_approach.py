@@ -1,73 +1,102 @@
-"""Matching each pit stop with the driver's readings of the moments before it."""
+"""Matching each pit stop with the driver's readings of the moments before it.
+
+Either side may come days late, so no watermark could both bound a join's state and lose no pair.
+Both sides are instead kept in tables partitioned by time, and a micro-batch is joined with the
+partitions that it touches.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from kerbline import schemas
+from kerbline.functions.clock import DAY_MS
 from kerbline.functions.numeric import floor_div
-from kerbline.operators.union import union_all
+from kerbline.operators import asof
 from kerbline.plans.feeds import is_usable_reading
+from kerbline.session import SHUFFLE_PARTITIONS, concurrently
+from kerbline.sources.tables import AppendTable, PartitionedLog
+from kerbline.streaming.batches import each_batch
+
+LEAD_MS = 30_000
 
-_JOIN_KEYS = ("driver_id", "bucket", "salt")
-# A watermark starts at 1970 and drops all that is older. This is the year 10000.
-_END_OF_WATERMARKS_MS = 253_402_300_800_000
+_NEAR = ["driver_id", "bucket"]
 
 
-def approaches(
+def match_approaches(
     stops: DataFrame,
     readings: DataFrame,
-    lead_ms: int = 30_000,
-    max_lateness_ms: int | None = None,
-    salts: int = 16,
-) -> DataFrame:
+    pairs: AppendTable,
+    checkpoint: str,
+    lead_ms: int = LEAD_MS,
+    partition_ms: int = DAY_MS,
+) -> DataStreamWriter:
+    """Append the `approaches` of two streams, each pair when its later side arrives."""
+    stops = stops.where(F.isnotnull("driver_id")).select("seq", "driver_id", "timestamp_ms")
+    readings = readings.where(is_usable_reading()).select(*stops.columns, "speed")
+    spark, time = stops.sparkSession, F.col("timestamp_ms")
+    period = floor_div(time, partition_ms)
+    past_stops = PartitionedLog(spark, f"{checkpoint}/stops", stops.schema, period)
+    past_readings = PartitionedLog(spark, f"{checkpoint}/readings", readings.schema, period)
+
+    def within_reach(past: PartitionedLog, new: DataFrame, start_ms: int, load: str) -> DataFrame:
+        """The earlier rows that may lie in the `lead_ms` from `start_ms` after a `new` one."""
+        low, high = time + start_ms, time + start_ms + lead_ms
+        periods = F.sequence(floor_div(low, partition_ms), floor_div(high, partition_ms))
+        first, last = new.agg(F.min(low), F.max(high)).first()
+        return past.read(new.select(F.explode(periods)), load).where(time.between(first, last))
+
+    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_reading = asof.is_row()
+        return batch.where(~is_reading)[stops.columns], batch.where(is_reading)[readings.columns]
+
+    def match(batch: DataFrame, load: str) -> None:
+        new_stops, new_readings = split(batch)
+        old_stops, old_readings = concurrently(
+            batch.sparkSession,
+            partial(within_reach, past_stops, new_readings, 0, load),
+            partial(within_reach, past_readings, new_stops, -lead_ms, load),
+        )
+        found = approaches(new_stops, new_readings.union(old_readings), lead_ms)
+        pairs.append(found.union(approaches(old_stops, new_readings, lead_ms)), load)
+
+    def keep(batch: DataFrame, load: str) -> None:
+        for past, new in zip((past_stops, past_readings), split(batch)):
+            past.append(new, load)
+
+    return each_batch(asof.interleave(readings, stops), checkpoint, match, keep)
+
+
+def approaches(stops: DataFrame, readings: DataFrame, lead_ms: int = LEAD_MS) -> DataFrame:
     """Every pair of a stop and a reading of its driver at most `lead_ms` before it.
 
-    The two streams are joined on the driver, a time bucket and a salt, so a stop is compared only
-    with readings near it, and a flood from one driver is shared by `salts` tasks. A row is kept for
-    late partners until it is `max_lateness_ms` old, and forever if that is None.
+    The join is on the driver, a time bucket and a salt, so a stop is compared only with readings
+    near it, and a flood from one driver is shared by all tasks. A stop is copied to the salts that
+    its buckets really have.
     """
     time = F.col("timestamp_ms")
     bucket, first_bucket = (floor_div(at, 2 * lead_ms) for at in (time, time - lead_ms))
-    stops = (
-        stops.where(F.isnotnull("driver_id"))
-        .select(F.col("seq").alias("pit_seq"), "driver_id", time)
-        .withColumn("bucket", F.explode(F.sequence(first_bucket, bucket)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salts = int(stops.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    readings = readings.select(
+        F.col("seq").alias("reading_seq"),
+        "driver_id",
+        time,
+        "speed",
+        bucket.alias("bucket"),
+        F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
     )
-    readings = (
-        readings.where(is_usable_reading())
-        .select(F.col("seq").alias("reading_seq"), "driver_id", time, "speed")
-        .withColumns({"bucket": bucket, "salt": F.pmod(F.hash("reading_seq"), F.lit(salts))})
+    stops = stops.select(
+        F.col("seq").alias("pit_seq"),
+        "driver_id",
+        time.alias("pit_ms"),
+        F.explode(F.sequence(first_bucket, bucket)).alias("bucket"),
     )
-
-    lead = F.col("stop.timestamp_ms") - F.col("reading.timestamp_ms")
-    close_enough = lead.between(0, lead_ms)
-    if max_lateness_ms is not None:
-        # Spark derives when to forget a row only from a condition on the watermarked columns.
-        stops, readings = (_with_watermark(side, max_lateness_ms) for side in (stops, readings))
-        close_enough = F.expr(
-            f"reading.at <= stop.at AND reading.at >= stop.at - INTERVAL {lead_ms} MILLISECONDS"
-        )
-    same_keys = [F.col(f"stop.{key}") == F.col(f"reading.{key}") for key in _JOIN_KEYS]
     return (
-        stops.alias("stop")
-        .join(readings.alias("reading"), [*same_keys, close_enough])
-        .select("pit_seq", "reading_seq", "reading.driver_id", lead.alias("lead_ms"), "speed")
+        stops.join(readings.select(*_NEAR, "salt").distinct(), _NEAR)
+        .join(readings, [*_NEAR, "salt"])
+        .withColumn("lead_ms", F.col("pit_ms") - time)
+        .where(F.col("lead_ms").between(0, lead_ms))
+        .select(*schemas.APPROACH.names)
     )
-
-
-def observed_lateness(*archives: DataFrame) -> int | None:
-    """A `max_lateness_ms` that loses no row of these tables when they arrive in broker order.
-
-    A row trails an earlier arrival by at most the spread between the longest and shortest delay.
-    None if some clock is so far off that a watermark can't cover it.
-    """
-    clocks = ("timestamp_ms", "broker_ms")
-    delay = F.try_subtract("broker_ms", "timestamp_ms")
-    coverable = F.bool_and((F.least(*clocks) > 0) & (F.greatest(*clocks) < _END_OF_WATERMARKS_MS))
-    covered, low, high = union_all(archives).agg(coverable, F.min(delay), F.max(delay)).first()
-    return high - low + 1 if covered else None
-
-
-def _with_watermark(stream: DataFrame, delay_ms: int) -> DataFrame:
-    timed = stream.withColumn("at", F.timestamp_millis("timestamp_ms"))
-    return timed.withWatermark("at", f"{delay_ms} milliseconds")

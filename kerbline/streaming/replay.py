@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbline import schemas
 from kerbline.functions.numeric import floor_div
 from kerbline.operators.slices import SLICE, Slices, task_count
 from kerbline.operators.union import union_all
 from kerbline.plans.feeds import ARRIVAL_ORDER
-from kerbline.schemas import INT
 from kerbline.session import SHUFFLE_PARTITIONS, overridden
 from kerbline.sources.files import Location
 from kerbline.sources.scratch import scratch_path
+from kerbline.sources.tables import AppendTable
 
 _DELIVERY, _TABLE = "delivery", "table_no"
 _ROWS_PER_CORE = 4_000_000
@@ -26,12 +25,13 @@ _SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class Replay:
-    """Feeds tables to `streams`, one stream per table, in a series of deliveries.
+    """Feeds tables to separate `logs`, with their `streams`, in a series of deliveries.
 
     The deliveries are consecutive stretches of one order over all tables: by the first column of
     `order`, then by the position of the table among the arguments, then by the other columns.
     There are at least `min_deliveries`, and as many more as keep each to about `max_rows`, which
-    by default grows with the cluster.
+    by default grows with the cluster. A table is read in as many micro-batches per delivery as its
+    entry in `batches` says, by default in one.
     """
 
     def __init__(
@@ -40,49 +40,46 @@ class Replay:
         order: Sequence[str] = ARRIVAL_ORDER,
         min_deliveries: int = 3,
         max_rows: int | None = None,
+        batches: Sequence[int] | None = None,
     ):
         self._spark = spark = tables[0].sparkSession
         folder = Location(spark, scratch_path(spark, "replay"))
-        self._staged, self._inbox = folder / "staged", folder / "inbox"
-        self._inbox.make_folder()
+        self._staged = folder / "staged"
 
         rows = union_all([t.withColumn(_TABLE, F.lit(number)) for number, t in enumerate(tables)])
         total = rows.count()
         max_rows = max_rows or _ROWS_PER_CORE * spark.sparkContext.defaultParallelism
         self._pending = deque(range(max(min_deliveries, math.ceil(total / max_rows))))
         self._rows_per_delivery = total // len(self._pending)
-        self._stage(rows, [order[0], _TABLE, *order[1:]], total)
+        batches = batches or [1] * len(tables)
+        files = max(task_count(spark, self._rows_per_delivery * _DECODING_WEIGHT), *batches)
+        self._stage(rows, [order[0], _TABLE, *order[1:]], total, files)
 
-        # All streams draw on one source, so a micro-batch can't see one table ahead of another.
-        schema = schemas.struct(rows.drop(_TABLE).schema, **{_DELIVERY: INT, _TABLE: INT})
-        source = spark.readStream.schema(schema).parquet(self._inbox.path)
-        self.streams = [
-            source.where(F.col(_TABLE) == number).select(*table.columns)
-            for number, table in enumerate(tables)
+        self.logs = [
+            AppendTable(spark, (folder / str(number)).path, table.schema, math.ceil(files / count))
+            for number, (table, count) in enumerate(zip(tables, batches))
         ]
+        self.streams = [log.read_stream() for log in self.logs]
 
     def run(self, job: DataStreamWriter, deliveries: int | None = None) -> None:
-        """Start `job`, make the remaining deliveries or the next few, and stop it again.
+        """Make the remaining deliveries or the next few, and after each run `job` until it is idle.
 
-        Each delivery waits until the job has caught up. A failure of the job is raised.
+        A failure of the job is raised.
         """
-        partitions = task_count(self._spark, self._rows_per_delivery)
-        with overridden(self._spark, {SHUFFLE_PARTITIONS: str(partitions), **_SETTINGS}):
-            query = job.start()
-        try:
-            query.processAllAvailable()
-            for _ in list(self._pending)[:deliveries]:
-                self._deliver(f"{_DELIVERY}={self._pending.popleft()}")
-                query.processAllAvailable()
-        finally:
-            query.stop()
+        for _ in list(self._pending)[:deliveries]:
+            self._deliver(f"{_DELIVERY}={self._pending.popleft()}")
+            partitions = task_count(self._spark, self._rows_per_delivery)
+            with overridden(self._spark, {SHUFFLE_PARTITIONS: str(partitions), **_SETTINGS}):
+                query = job.trigger(availableNow=True).start()
+            query.awaitTermination()
 
     def _deliver(self, name: str) -> None:
-        if (self._staged / name).exists():
-            (self._staged / name).move_to(self._inbox / name)
+        for number, log in enumerate(self.logs):
+            files = self._staged / name / f"{_TABLE}={number}"
+            if files.exists():
+                log.adopt(files)
 
-    def _stage(self, rows: DataFrame, order: Sequence[str], total: int) -> None:
-        files = task_count(self._spark, self._rows_per_delivery * _DECODING_WEIGHT)
+    def _stage(self, rows: DataFrame, order: Sequence[str], total: int, files: int) -> None:
         slices = Slices.equal_parts(rows, order, total, len(self._pending) * files)
         delivery = floor_div(F.col(SLICE).cast("long") * len(self._pending), slices.count)
         (

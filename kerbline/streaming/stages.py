@@ -1,6 +1,7 @@
 """Single stages of the live job, for running on their own."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbline import defaults
 from kerbline.models.scoring import Models, is_alert, with_scores
 from kerbline.operators import asof
-from kerbline.operators.running import Per
-from kerbline.plans import enrich, feeds
+from kerbline.plans import enrich, feeds, pipeline
+from kerbline.session import cached, concurrently
+from kerbline.sources.printing import print_rows
 from kerbline.sources.tables import AppendTable
-from kerbline.sources.topics import Topic
+from kerbline.sources.topics import Log, Topic
 from kerbline.streaming.batches import RunningState, each_batch, to_parquet
+from kerbline.streaming.merge import in_arrival_order
 
 
 def ingest(messages: DataFrame, feed: feeds.Feed, path: str, checkpoint: str) -> DataStreamWriter:
@@ -35,43 +38,58 @@ def scored(readings: DataFrame, models: Models) -> DataFrame:
 
 
 def attach_weather(
-    readings: DataFrame, weather: DataFrame, table: AppendTable, checkpoint: str
+    readings: Log,
+    weather: Log,
+    table: AppendTable,
+    checkpoint: str,
+    by: Sequence[str] = ("track",),
+    merge: Callable[[DataFrame, DataFrame], DataFrame] = enrich.merge_weather,
 ) -> DataStreamWriter:
-    """Append each reading with the last weather record that arrived before it for its track."""
-    return _append_running(
-        enrich.merge_weather(readings, weather),
-        asof.merged_order("broker_ms"),
-        enrich.latest_weather(),
-        lambda batch, opening: enrich.attach_weather(batch, "broker_ms", opening=opening),
-        table,
-        checkpoint,
-    )
+    """Append each reading with the last weather record that arrived before it for its track.
+
+    With no keys in `by`, any track's record will do. For logs of raw messages, `merge` them with
+    `valid_events`.
+    """
+    shape = merge(readings.read_stream(), weather.read_stream())
+    order, carried = asof.merged_order("broker_ms"), enrich.latest_weather(by)
+    state = RunningState(shape, f"{checkpoint}/running", order, carried)
+
+    def handle(rows: DataFrame, records: DataFrame, load: str) -> None:
+        with cached(merge(rows, records)) as events:
+            attached = enrich.attach_weather(events, "broker_ms", by=by, opening=state.before(load))
+            writes = partial(table.append, attached, load), partial(state.advance, events, load)
+            concurrently(events.sparkSession, *writes)
+
+    return in_arrival_order(readings, weather, checkpoint, handle)
+
+
+def valid_events(telemetry: DataFrame, weather: DataFrame) -> DataFrame:
+    """The messages that are valid by their own feed's rules, decoded and merged."""
+    return pipeline.accepted(pipeline.decode_events(telemetry, weather))
 
 
 def mean_speed(readings: DataFrame, table: AppendTable, checkpoint: str) -> DataStreamWriter:
     """Append each usable reading with its driver's mean speed over all that has arrived."""
-    return _append_running(
-        readings.where(feeds.is_usable_reading()),
-        feeds.ARRIVAL_ORDER,
-        enrich.driver_totals(),
-        lambda batch, opening: enrich.with_mean_speed(batch, feeds.ARRIVAL_ORDER, opening),
-        table,
-        checkpoint,
-    )
-
-
-def _append_running(
-    stream: DataFrame,
-    order: Sequence[str],
-    carried: Per,
-    compute: Callable[[DataFrame, DataFrame], DataFrame],
+    usable, order = readings.where(feeds.is_usable_reading()), feeds.ARRIVAL_ORDER
+    state = RunningState(usable, f"{checkpoint}/running", order, enrich.driver_totals())
+
+    def append(batch: DataFrame, load: str) -> None:
+        table.append(enrich.with_mean_speed(batch, order, state.before(load)), load)
+
+    return each_batch(usable, checkpoint, append, state.advance)
+
+
+def store_and_print(
+    results: DataFrame,
     table: AppendTable,
     checkpoint: str,
+    destination: Callable[[DataFrame, str], None] = print_rows,
 ) -> DataStreamWriter:
-    """Append what `compute` makes of each micro-batch and the `carried` values before it."""
-    state = RunningState(stream, f"{checkpoint}/running", order, carried)
+    """Append result rows to `table`, and print each in full once it is stored."""
 
-    def append(batch: DataFrame, load: str) -> None:
-        table.append(compute(batch, state.before(load)), load)
+    def handle(batch: DataFrame, load: str) -> None:
+        with cached(batch):
+            table.append(batch, load)
+            destination(batch, load)
 
-    return each_batch(stream, checkpoint, append, state.advance)
+    return each_batch(results, checkpoint, handle)

@@ -2,11 +2,11 @@
 
 Each decision depends on the one before, so a driver's alerts have to be taken in turn. That
 sequential step is kept small. Only an alert that is later than all of the driver's earlier ones can
-be sent, which leaves at most one per millisecond. Those are packed into one row per driver and
-period, and a single binary search in each row finds the one alert, if any, that it sends.
+be sent, which leaves at most one per millisecond. Their times alone are packed, as offsets, into
+one row per driver and period, and a single binary search in each row finds the one time, if any,
+at which it sends. The alerts' other columns are joined back afterwards.
 """
 
-import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
@@ -27,7 +27,7 @@ from kerbline.session import cached
 from kerbline.sources.tables import AppendTable
 from kerbline.streaming.batches import RunningState, each_batch
 
-_PACKED = ("event_time", "turn", "id", "anomaly_score")
+_TIMES = schemas.struct(driver_id=schemas.STRING, event_time=schemas.LONG, previous_ms=schemas.LONG)
 _SENT = schemas.struct(schemas.NOTICE, turn=schemas.LONG)
 
 
@@ -39,8 +39,8 @@ def throttle_alerts(
     A driver's first alert is sent, and then each that comes at least `quiet_ms` after the last one
     sent. `held_back` counts the alerts in between.
     """
-    if quiet_ms <= 0:
-        raise ValueError(f"quiet_ms must be positive, got {quiet_ms}")
+    if not 0 < quiet_ms < 1 << 31:
+        raise ValueError(f"quiet_ms must be a positive 32-bit number, got {quiet_ms}")
     alerts = results.select("id", "driver_id", "event_time", "anomaly_score").where(
         F.isnotnull("driver_id") & F.isnotnull("event_time") & is_alert()
     )
@@ -54,8 +54,10 @@ def throttle_alerts(
         numbered = running(batch, ["id"], so_far, opening=seen.before(load))
         candidates = numbered.where("peak_ms IS NULL OR event_time > peak_ms")
         # The last alert sent comes first again, without an id, and so restores the driver's wait.
-        picked = _pick(union_all([candidates, last_sent.before(load)]), quiet_ms)
-        with cached(picked.where(F.isnotnull("id"))) as sent:
+        with (
+            cached(union_all([candidates, last_sent.before(load)])) as candidates,
+            cached(_pick(candidates, quiet_ms).where(F.isnotnull("id"))) as sent,
+        ):
             notices.append(sent, load)
             last_sent.advance(sent, load)
 
@@ -63,29 +65,39 @@ def throttle_alerts(
 
 
 def _pick(candidates: DataFrame, quiet_ms: int) -> DataFrame:
-    return (
+    """The candidates to send. Those of one driver all have different times."""
+    offsets = F.sort_array(F.collect_list(F.pmod("event_time", F.lit(quiet_ms)).cast("int")))
+    times = (
         candidates.groupBy("driver_id", floor_div("event_time", quiet_ms).alias("period"))
-        .agg(F.sort_array(F.collect_list(F.struct(*_PACKED))).alias("alerts"))
+        .agg(offsets.alias("offsets"))
         .repartition("driver_id")
         .sortWithinPartitions("driver_id", "period")
-        .mapInArrow(partial(_walk_periods, quiet_ms), _SENT)
+        .mapInArrow(partial(_walk_periods, quiet_ms), _TIMES)
+    )
+    turns = candidates.select("driver_id", "event_time", "turn")
+    previous = turns.toDF("driver_id", "previous_ms", "previous_turn")
+    return (
+        times.join(candidates, ["driver_id", "event_time"])
+        .join(previous, ["driver_id", "previous_ms"], "left")
+        .withColumn("held_back", F.col("turn") - F.zeroifnull("previous_turn") - 1)
+        .select(*_SENT.names)
     )
 
 
 def _walk_periods(quiet_ms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From each row's alerts, the first that is due. Rows are ordered by driver and period."""
-    current, due, last_turn = None, -math.inf, 0
+    """From each row's times, the first that is due. Rows are ordered by driver and period."""
+    current, previous = None, None
     for batch in batches:
-        alerts = batch["alerts"].values
-        bounds = batch["alerts"].offsets.to_pylist()
-        times = alerts.field("event_time").to_numpy()
+        offsets = batch["offsets"].values.to_numpy()
+        bounds = batch["offsets"].offsets.to_pylist()
+        periods = zip(batch["driver_id"].to_pylist(), batch["period"].to_pylist())
         sent = []
-        for driver, start, end in zip(batch["driver_id"].to_pylist(), bounds, bounds[1:]):
+        for (driver, period), start, end in zip(periods, bounds, bounds[1:]):
             if driver != current:
-                current, due, last_turn = driver, -math.inf, 0
-            if (first_due := bisect_left(times, due, start, end)) < end:
-                alert = alerts[first_due].as_py()
-                held_back = alert["turn"] - last_turn - 1
-                sent.append({**alert, "driver_id": driver, "held_back": held_back})
-                due, last_turn = alert["event_time"] + quiet_ms, alert["turn"]
-        yield pa.RecordBatch.from_pylist(sent, to_arrow_schema(_SENT))
+                current, previous = driver, None
+            due = 0 if previous is None else max(previous + quiet_ms - period * quiet_ms, 0)
+            if (first_due := bisect_left(offsets, due, start, end)) < end:
+                time = period * quiet_ms + int(offsets[first_due])
+                sent.append({"driver_id": driver, "event_time": time, "previous_ms": previous})
+                previous = time
+        yield pa.RecordBatch.from_pylist(sent, to_arrow_schema(_TIMES))

@@ -8,7 +8,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from kerbline import schemas
 from kerbline.models.features import FEATURES, LABEL
@@ -38,10 +37,6 @@ def assert_rows(result: DataFrame, expected: Iterable[Iterable]) -> None:
         assert _same(got, want), f"{got} != {want}"
 
 
-def run_available(job: DataStreamWriter) -> None:
-    job.trigger(availableNow=True).start().awaitTermination()
-
-
 def read_frame(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(table_path(data_dir, name))
 

@@ -65,6 +65,17 @@ UNUSUAL_PAYLOADS = [
 _FEBRUARY_MS = 1_706_745_600_000
 _DRIVERS = ["QUV"] * 7 + ["XEL", "XEL", "OZK", "quv", "QUV ", "", "ÜVE", "L" * 400, None]
 _TRACKS = ["Ring"] * 5 + ["Loop", "Loop", "ring", "Ring ", "", None]
+# Replaced, broken and nameless surveys, two lines with the same end a, and an unused circuit.
+_START_LINES = [
+    (-(2**63), "Ring", 10.0, 10.0, 10.0, 10.01),
+    (2, "Ring", 0.0, 0.0, 0.0, 0.009),
+    (3, "Ring", math.nan, 0.0, 0.0, 0.009),
+    (4, "Loop", 0.0, 0.0, 0.006, -0.006),
+    (5, "Loop", 0.0, 0.0, 95.0, 0.0),
+    (6, None, 0.004, 0.004, 0.0, 0.0),
+    (7, "ring", -0.00513, 0.00431, 0.003, 0.003),
+    (8, "Unused", 0.0447, 0.0, 0.05, 0.0),
+]
 
 
 def write_odd_tables(folder: str, models_from: str, rows: int = 600, seed: int = 1) -> None:
@@ -80,6 +91,7 @@ def write_odd_tables(folder: str, models_from: str, rows: int = 600, seed: int =
         "pitstop_messages": maker.messages(rows // 10, stops),
         "telemetry_processed": maker.rows(rows, "id", maker.result),
         "wear_training": maker.rows(rows // 2, "sample_id", maker.sample),
+        "start_lines": [dict(zip(schemas.START_LINE.names, line)) for line in _START_LINES],
     }
     for name in ("anomaly_trees", "wear_trees"):
         trees = pq.read_table(table_path(models_from, name)).to_pylist()

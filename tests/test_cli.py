@@ -3,7 +3,8 @@
 import pytest
 
 from kerbline import cli, schemas
-from kerbline.queries import messages_sql, processing_sql, storage_sql
+from kerbline.plans.retention import RetainedResults
+from kerbline.queries import enrichment_sql, messages_sql, processing_sql, storage_sql
 from kerbline.sources.database import embedded_database
 from kerbline.sources.parquet import read_parquet, read_table, table_path
 from kerbline.sources.topics import FolderTopic
@@ -44,6 +45,33 @@ def test_publish_then_stream(spark, run, small_dir, tmp_path):
     assert_rows(stored.select("seq").union(rejected.select("seq")), sent.collect())
 
 
+def test_streams_of_topics_that_are_read_at_different_rates(spark, run, small_dir, tmp_path):
+    for feed in ("telemetry", "weather"):
+        messages = read_table(spark, small_dir, f"{feed}_messages")
+        FolderTopic(spark, tmp_path / feed).append(messages.repartitionByRange(2, "broker_ms", "seq"))
+    topics = {feed: f"{tmp_path / feed}" for feed in ("telemetry", "weather")}
+
+    def slowly(feed: str) -> dict[str, str]:
+        return {**topics, feed: f"{topics[feed]}?maxFilesPerTrigger=1"}
+
+    outputs = {name: tmp_path / name for name in ("results", "alerts", "dead_letters", "checkpoint")}
+    run("stream", "--once", models=small_dir, print="nothing", **slowly("telemetry"), **outputs)
+    results = read_parquet(spark, schemas.RESULT, str(outputs["results"]))
+    assert_matches_sql(results, processing_sql.PROCESS_TELEMETRY_STREAM, small_dir)
+
+    outputs = {"table": tmp_path / "attached", "checkpoint": tmp_path / "attaching"}
+    run("attach", "--once", "--any-track", **slowly("weather"), **outputs)
+    attached = read_parquet(spark, schemas.WITH_ANY_WEATHER, str(outputs["table"]))
+    assert_matches_sql(attached, enrichment_sql.STREAM_KEYLESS_WEATHER, small_dir)
+
+
+def test_expire(spark, run, small_dir, tmp_path):
+    results = table_path(small_dir, "telemetry_processed")
+    run("expire", results=results, retained=tmp_path, before=1_710_460_800_000)
+    account = RetainedResults(spark, tmp_path).account()
+    assert_matches_sql(account, storage_sql.EXPIRE_OLD_RESULTS, small_dir)
+
+
 def test_publish_then_ingest(spark, run, small_dir, tmp_path):
     feed = {"feed": "pitstop", "topic": tmp_path / "topic"}
     run("publish", **feed, archive=table_path(small_dir, "pit_stops"))

@@ -6,6 +6,7 @@ from kerbline.plans import dashboard
 from kerbline.plans.dashboard import Dashboard, Selection
 from kerbline.queries import monitoring_sql
 from kerbline.sources.parquet import read_table
+from kerbline.sources.results import ResultTable
 from tests.helpers import assert_matches_sql, assert_rows
 
 
@@ -19,6 +20,20 @@ def test_the_limit_comes_before_the_driver_filter(spark):
     )
 
 
+def test_newest_rows_of_more_partitions_than_rows_wanted(spark):
+    ids = spark.range(4_000, numPartitions=400).select((F.col("id") * 7 % 4_000).alias("id"))
+    assert_rows(dashboard.fetch_newest(ids, 20), [(4_000 - n, n) for n in range(1, 21)])
+
+
+def test_a_result_table_is_read_only_as_far_back_as_needed(spark, tmp_path):
+    table = ResultTable(spark, tmp_path)
+    for load in range(6):
+        rows = [{"id": 2 * load + n} for n in (1, 2)]
+        table.append(spark.createDataFrame(rows, table.schema).coalesce(1))
+    assert [len(table.newest(limit).inputFiles()) for limit in (2, 7, 500)] == [1, 4, 6]
+    assert_rows(dashboard.fetch_newest(table.newest(3), 3).select("id"), [(10,), (11,), (12,)])
+
+
 @pytest.mark.parametrize("depth", [9, 501])
 def test_depth_is_checked(depth):
     with pytest.raises(ValueError, match="10 to 500"):

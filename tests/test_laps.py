@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from kerbline import schemas
-from kerbline.plans import outings
+from kerbline.plans import circuits, outings, pit_stops
 from kerbline.queries import racing
 from tests.helpers import assert_rows, read_frame
 
@@ -63,10 +63,35 @@ def test_neither_a_long_dropout_nor_jitter_at_the_line_upsets_the_count(spark, d
 
 def test_only_completed_laps_are_timed(spark):
     table = as_table(spark, drive("QUV", "Ring", 10, start=0, seconds=70, direction=1))
-    laps = outings.lap_times(table).select("lap_no", "lap_start_ms", "lap_ms", "readings")
+    laps = outings.lap_pace(table).select("lap_no", "lap_start_ms", "lap_ms", "readings")
     assert_rows(laps, [(1, 0, 21_000, 21), (2, 21_000, 20_000, 20), (3, 41_000, 20_000, 20)])
 
 
+def test_laps_are_timed_at_the_line_and_only_in_the_racing_direction(spark):
+    driven = [
+        *drive("QUV", "Date Line", 180, start=1, seconds=70, direction=1),
+        *drive("XEL", "Date Line", 180, start=1, seconds=70, direction=-1),
+    ]
+    line = spark.createDataFrame([(1, "Date Line", 50.0, 179.999, 50.0, -179.9)], schemas.START_LINE)
+    laps = circuits.lap_times(as_table(spark, driven), line).toPandas().sort_values("lap_no")
+    assert list(zip(laps.driver_id, laps.lap_no)) == [("QUV", 1), ("QUV", 2)]
+    assert laps.lap_ms.tolist() == pytest.approx([1000 * SECONDS_PER_LAP] * 2, abs=100)
+
+
+def test_tires_age_in_true_minutes_within_one_outing(spark):
+    def event(seq: int, driver: str, minute: int, **fields: object) -> dict:
+        return {"seq": seq, "driver_id": driver, "timestamp_ms": 60_000 * minute, **fields}
+
+    driven = [("QUV", minute) for minute in [*range(-2, 75), 30_000]] + [("XEL", 6)]
+    readings = [event(n, *car, track="Ring", speed=300.0) for n, car in enumerate(driven)]
+    stops = [event(1, "QUV", 0, tire=" Soft"), event(2, "XEL", 5, tire="sOFT")]
+    pace = pit_stops.pace_by_tire_age(
+        spark.createDataFrame(readings, schemas.TELEMETRY),
+        spark.createDataFrame(stops, schemas.PIT_STOP),
+    )
+    assert_rows(pace, [("soft", age, 1 + (age == 1), 1 + (age == 1), 300.0) for age in range(75)])
+
+
 def test_every_usable_odd_reading_gets_a_lap(spark, odd_dir):
     readings = read_frame(odd_dir, "telemetry_readings").dropna(subset="driver_id")
     counted = racing.count_laps(spark, odd_dir).toPandas()
@@ -74,7 +99,8 @@ def test_every_usable_odd_reading_gets_a_lap(spark, odd_dir):
     assert (counted.lap >= 0).all()
 
 
-def test_laps_of_a_track_take_about_the_same_time(spark, medium_dir):
-    laps = racing.lap_times(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("query", [racing.lap_times, racing.lap_pace])
+def test_laps_of_a_track_take_about_the_same_time(spark, medium_dir, query):
+    laps = query(spark, medium_dir).toPandas()
     ratio = laps.lap_ms / laps.groupby("track").lap_ms.transform("median")
     assert len(laps) > 100 and ratio.between(0.7, 1.3).mean() > 0.95

@@ -1,6 +1,7 @@
 """The whole job, as a batch and live, on a few made-up messages."""
 
 import json
+import logging
 import time
 from dataclasses import replace
 
@@ -9,10 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from kerbline import schemas
 from kerbline.plans.pipeline import Options, OutputFolder, backfill
+from kerbline.queries import processing
 from kerbline.sources.database import ResultDatabase, embedded_database
+from kerbline.sources.printing import print_rows
 from kerbline.sources.topics import FolderTopic
+from kerbline.streaming.batches import run_available
 from kerbline.streaming.live import Sinks, live_job
-from tests.helpers import assert_rows, run_available
+from tests.helpers import assert_rows
 
 COLUMNS = ("id", "driver_id", "temperature", "rain_intensity", "rolling_avg_speed")
 # The reading at 5000 gets the weather of the same millisecond, and the default for its rain.
@@ -59,9 +63,8 @@ class LiveJob:
         for topic, log in zip(self.topics, self.logs):
             topic.append(log.where(condition))
 
-    def run(self, sinks: Sinks) -> None:
-        streams = [topic.read_stream() for topic in self.topics]
-        run_available(live_job(*streams, self.models, sinks, self.checkpoint))
+    def run(self, sinks: Sinks, options: Options = Options()) -> None:
+        run_available(live_job(*self.topics, self.models, sinks, self.checkpoint, options))
 
 
 @pytest.fixture
@@ -91,8 +94,17 @@ def test_backfill_of_a_grown_log_adds_only_the_new_messages(logs, models, output
     assert outputs.dead_letters.read().count() == 1
 
 
+def test_backfill_stores_a_new_log_that_reuses_positions(logs, models, outputs):
+    telemetry, weather = logs
+    later = telemetry.withColumn("broker_ms", telemetry.broker_ms + 86_400_000)
+    for log in (telemetry, later, later):
+        backfill(log, weather, models, outputs)
+    assert_rows(outputs.results.read().select("id"), [(n,) for n in range(1, 11)])
+    assert (outputs.alerts.read().count(), outputs.dead_letters.read().count()) == (2, 2)
+
+
 def test_backfill_resumes_after_failing_to_store(logs, models, outputs, monkeypatch):
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -119,6 +131,52 @@ def test_live_job_carries_weather_means_and_ids_over_a_restart(live, outputs, ca
     assert capsys.readouterr().out.count("QUV") == 3
 
 
+@pytest.mark.parametrize("slow", [0, 1], ids=["weather ahead", "weather behind"])
+def test_live_job_does_not_depend_on_which_topic_is_read_faster(live, outputs, slow):
+    def fail_once(stored, _load):
+        if not failed and not stored.isEmpty():
+            failed.append(True)
+            raise OSError("stopped")
+
+    failed = []
+    live.logs = [log.coalesce(1) for log in live.logs]
+    live.topics[slow].max_batch_files = 1
+    for stretch in ("seq <= 3000", "seq > 3000"):
+        live.publish(stretch)
+    sinks = Sinks(outputs.alerts, outputs.results, outputs.dead_letters, fail_once)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        live.run(sinks)
+    assert 0 < outputs.results.read().count() < len(EXPECTED)
+    live.run(sinks)
+    assert_rows(outputs.results.read().select(*COLUMNS), EXPECTED)
+
+
+def test_silent_weather_holds_nothing_up_and_any_track_may_do(spark, live, outputs):
+    telemetry, weather = live.topics
+    sinks, any_track = Sinks(outputs.alerts, outputs.results), Options(weather_by=())
+    telemetry.append(live.logs[0].where("seq = 1000"))
+    live.run(sinks, any_track)
+    assert outputs.results.read().count() == 1
+
+    elsewhere = message(2000, track="Loop", temperature=12)
+    weather.append(spark.createDataFrame([elsewhere], schemas.MESSAGE))
+    telemetry.append(live.logs[0].where("seq = 3000"))
+    live.run(sinks, any_track)
+    assert_rows(outputs.results.read().select("id", "temperature"), [(1, 25.0), (2, 12.0)])
+
+
+def test_every_row_is_printed_in_full(spark, capsys):
+    print_rows(spark.range(100).selectExpr("99 - id AS id", "repeat('Ü', 400) AS driver_id"))
+    printed = map(json.loads, capsys.readouterr().out.splitlines())
+    assert list(printed) == [{"id": n, "driver_id": "Ü" * 400} for n in range(100)]
+
+
+def test_the_recovery_drill_really_crashes(spark, small_dir, caplog):
+    with caplog.at_level(logging.INFO, processing.__name__):
+        processing.resume_after_stop(spark, small_dir)
+    assert "Restarting after the planned failure" in caplog.text
+
+
 def test_a_new_live_job_appends_to_an_existing_table(live, outputs, tmp_path):
     live.publish("seq < 3000")
     for checkpoint in ("first", "second"):
@@ -128,7 +186,7 @@ def test_a_new_live_job_appends_to_an_existing_table(live, outputs, tmp_path):
 
 
 def test_a_redelivered_batch_reaches_a_database_once(spark, live, outputs, tmp_path):
-    def fail(_stored):
+    def fail(_stored, _load):
         raise OSError("connection lost")
 
     with embedded_database(spark, str(tmp_path / "database")) as url:

@@ -17,8 +17,8 @@ from kerbline.sources.parquet import read_tables
 from kerbline.sources.tables import AppendTable
 from kerbline.sources.topics import FolderTopic
 from kerbline.streaming import monitors, resent, stages
-from kerbline.streaming.batches import each_batch, to_parquet
-from kerbline.streaming.pit_approach import approaches, observed_lateness
+from kerbline.streaming.batches import each_batch
+from kerbline.streaming.pit_approach import match_approaches
 from kerbline.streaming.replay import Replay
 from kerbline.streaming.throttle import throttle_alerts
 from tests.helpers import assert_matches_sql, assert_rows
@@ -40,11 +40,12 @@ def run_interrupted(replay: Replay, make_job: Callable[[str], DataStreamWriter],
     for delivery in range(DELIVERIES):
         replay.run(make_job(str(checkpoint)), deliveries=1)
         if delivery == 1:
-            for name in ("1", ".1.crc"):
+            last = max(int(commit.name) for commit in (checkpoint / "commits").glob("[0-9]*"))
+            for name in (str(last), f".{last}.crc"):
                 (checkpoint / "commits" / name).unlink()
 
 
-def test_a_replay_delivers_all_tables_in_one_order_from_one_source(spark, replay_of, tmp_path):
+def test_a_replay_delivers_all_tables_in_one_order_from_separate_sources(spark, replay_of, tmp_path):
     replay = replay_of("weather_readings", "telemetry_readings")
     keys = union_all(
         [s.select("broker_ms", F.lit(n).alias("n"), "seq") for n, s in enumerate(replay.streams)]
@@ -55,7 +56,7 @@ def test_a_replay_delivers_all_tables_in_one_order_from_one_source(spark, replay
     arrived = [row for batch in batches for row in sorted(batch)]
     assert len(batches) == DELIVERIES and len(arrived) == 675
     assert arrived == sorted(arrived)
-    assert [source.name for source in (tmp_path / "sources").iterdir()] == ["0"]
+    assert {source.name for source in (tmp_path / "sources").iterdir()} == {"0", "1"}
 
 
 def test_a_replay_caps_the_rows_of_a_delivery(replay_of, tmp_path):
@@ -72,11 +73,12 @@ def test_mean_speed(spark, replay_of, odd_dir, tmp_path):
     assert_matches_sql(table.read(), enrichment_sql.STREAM_RUNNING_AVG, odd_dir)
 
 
-def test_attach_weather(spark, replay_of, odd_dir, tmp_path):
-    replay = replay_of("weather_readings", "telemetry_readings")
+@pytest.mark.parametrize("batches", [(1, 2), (2, 1)], ids=["weather ahead", "weather behind"])
+def test_attach_weather(spark, replay_of, odd_dir, tmp_path, batches):
+    replay = replay_of("weather_readings", "telemetry_readings", batches=batches)
     table = AppendTable(spark, tmp_path / "table", schemas.WITH_WEATHER)
-    streams = replay.streams[::-1]
-    run_interrupted(replay, lambda at: stages.attach_weather(*streams, table, at), tmp_path)
+    logs = replay.logs[::-1]
+    run_interrupted(replay, lambda at: stages.attach_weather(*logs, table, at), tmp_path)
     assert_matches_sql(table.read(), enrichment_sql.STREAM_WEATHER_ENRICHMENT, odd_dir)
 
 
@@ -142,15 +144,10 @@ def test_monitors_in_any_arrival_order(spark, odd_dir, tmp_path, monitor, tables
     assert_matches_sql(monitor(spark, path).read(), statement, odd_dir)
 
 
-def test_pit_approach_loses_no_pair_under_the_observed_lateness(spark, odd_dir, tmp_path):
+def test_pit_approach_loses_no_pair_in_any_arrival_order(spark, odd_dir, tmp_path):
     archives = read_tables(spark, odd_dir, "pit_stops", "telemetry_readings")
-    assert observed_lateness(*archives) is None
-
-    recent = [archive.where("timestamp_ms > 1e12") for archive in archives]
-    lateness, path = observed_lateness(*recent), str(tmp_path / "table")
-    assert lateness == 270_001
-    replay = Replay(*recent, min_deliveries=DELIVERIES)
-    pairs = approaches(*replay.streams, max_lateness_ms=lateness)
-    run_interrupted(replay, lambda at: to_parquet(pairs, path, at), tmp_path)
-    statement = f"{racing_sql.STREAM_PIT_APPROACH} WHERE s.timestamp_ms > 1e12"
-    assert_matches_sql(spark.read.parquet(path), statement, odd_dir)
+    shuffled = [archive.withColumn("turn", F.xxhash64("seq")) for archive in archives]
+    replay = Replay(*shuffled, order=["turn"], min_deliveries=DELIVERIES)
+    pairs = AppendTable(spark, tmp_path / "table", schemas.APPROACH)
+    run_interrupted(replay, lambda at: match_approaches(*replay.streams, pairs, at), tmp_path)
+    assert_matches_sql(pairs.read(), racing_sql.STREAM_PIT_APPROACH, odd_dir)

@@ -8,11 +8,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kerbline import schemas
+from kerbline.functions.clock import DAY_MS, WEEK_MS
 from kerbline.operators.running import Per, count, running
-from kerbline.sources import scratch, topics
+from kerbline.plans.maintenance import AttachedWeather
+from kerbline.plans.retention import RetainedResults
+from kerbline.sources import scratch, tables, topics
+from kerbline.sources.files import Location
 from kerbline.sources.parquet import write_table
 from kerbline.sources.results import ResultTable
-from kerbline.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from kerbline.sources.tables import AppendTable, KeyedTable, PartitionedLog, SnapshotTable
+from kerbline.streaming.monitors import DriverStatus
+from kerbline.streaming.replay import Replay
 from tests.helpers import assert_rows
 
 SCHEMA = schemas.struct(key=schemas.LONG, value=schemas.LONG)
@@ -27,7 +33,7 @@ def test_a_repeated_load_adds_nothing(spark, tmp_path, rows):
     assert_rows(AppendTable(spark, tmp_path, SCHEMA).read(), [])
     for load, pair in [("a-1", (1, 1)), ("a-1", (9, 9)), ("a-11", (2, 2))]:
         AppendTable(spark, tmp_path, SCHEMA).append(rows(pair), load)
-    assert_rows(spark.read.parquet(str(tmp_path)).drop("load"), [(1, 1), (2, 2)])
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("volume", "load"), [(1, 1), (2, 2)])
 
 
 def test_a_failed_load_leaves_nothing_and_can_be_run_again(spark, tmp_path, rows):
@@ -40,6 +46,68 @@ def test_a_failed_load_leaves_nothing_and_can_be_run_again(spark, tmp_path, rows
     assert_rows(table.read(), [(1, 1)])
 
 
+def test_an_append_lists_only_the_newest_volumes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_VOLUME", 3)
+    loads = tables.Volumes(spark, tmp_path)
+    assert all(loads.add(f"n{n}", lambda _: None) for n in range(30))
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda at, *a: listed.append(at.path) or names(at, *a))
+    assert loads.add("n30", lambda _: None) and not loads.add("n29", lambda _: None)
+    assert len(set(listed)) == 4
+
+
+def test_a_partitioned_log_opens_only_the_partitions_asked_for(spark, tmp_path, rows):
+    log = PartitionedLog(spark, tmp_path, SCHEMA, F.col("key"))
+    for load, value in [("a", 0), ("b", 1), ("b", 2)]:
+        log.append(rows((1, value), (2, value)), load)
+    assert_rows(log.read(spark.range(2)), [(1, 0), (1, 1)])
+    assert_rows(log.read(spark.range(2, 4), before="b"), [(2, 0)])
+
+
+def newest_partitions(folder) -> list:
+    return list(max(folder.glob("load=*")).glob("part=*"))
+
+
+def test_one_corrected_reading_rewrites_one_partition(spark, tmp_path):
+    readings = [(day, 1, 20.0, 0.0, day * DAY_MS) for day in range(3)]
+    live = spark.createDataFrame(readings, schemas.archived(schemas.WITH_WEATHER))
+    table = AttachedWeather(spark, tmp_path)
+    table.record(live)
+    assert len(newest_partitions(tmp_path)) == 3
+    table.correct(live.withColumn("weather_seq", F.greatest("seq", "weather_seq")))
+    assert len(newest_partitions(tmp_path)) == 1
+
+
+def test_one_changed_driver_rewrites_one_partition(spark, tmp_path):
+    drivers = [*"ABCDEFGH", *"AAAAAAAA"]
+    events = [{"seq": n, "driver_id": d, "speed": 1.0, "broker_ms": n} for n, d in enumerate(drivers)]
+    readings = spark.createDataFrame(events, schemas.archived(schemas.TELEMETRY))
+    stops = spark.createDataFrame([], schemas.archived(schemas.PIT_STOP))
+    replay, status = Replay(readings, stops, min_deliveries=2), DriverStatus(spark, tmp_path / "t")
+    replay.run(status.job(*replay.streams, str(tmp_path / "state")))
+    assert len(newest_partitions(tmp_path / "t")) == 1 < len(status.read().inputFiles())
+
+
+def test_an_expiry_that_failed_halfway_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    stored = [{"id": n, "event_time": n * WEEK_MS, "speed": 10.0 * n} for n in range(4)]
+    results = spark.createDataFrame(stored, schemas.RESULT)
+    retained = RetainedResults(spark, tmp_path)
+    retained.catch_up(results.where("id < 3"))
+    monkeypatch.setattr(retained.results, "delete", fail)
+    with pytest.raises(OSError):
+        retained.expire(2 * WEEK_MS)
+
+    retained = RetainedResults(spark, tmp_path)
+    retained.expire(3 * WEEK_MS)
+    retained.catch_up(results)
+    assert_rows(retained.account().drop("driver_id", "utc_month"), [(1, 3, 0, 10.0, 20.0)])
+    assert_rows(retained.results.read(), results.where("id = 3").collect())
+    assert len(retained.results.superseded()) == 3
+
+
 def test_insert_missing_keeps_the_stored_rows(spark, tmp_path, rows):
     table = AppendTable(spark, tmp_path, SCHEMA)
     table.insert_missing(rows((1, 1)), "key")
@@ -125,6 +193,20 @@ def test_kafka_topics_are_read_from_the_earliest_message(spark):
         topics.open_topic(spark, "kafka://one.example:9092")
 
 
+def test_consumer_settings_come_from_the_address_and_the_client_file(spark, tmp_path):
+    address = "kafka://one.example:9092/weather?kafka.group.id=pits&maxOffsetsPerTrigger=10"
+    topic = topics.open_topic(spark, address, {"kafka.security.protocol": "SSL"})
+    client = {"kafka.bootstrap.servers": "one.example:9092", "kafka.security.protocol": "SSL"}
+    given = {**client, "kafka.group.id": "pits", "maxOffsetsPerTrigger": "10"}
+    assert given.items() <= topic.stream_options.items()
+    assert topic.options_after(7 << 16 | 2) == {
+        **client,
+        "assign": '{"weather": [2]}',
+        "startingOffsets": '{"weather": {"2": 8}}',
+    }
+    assert topics.open_topic(spark, f"{tmp_path}?maxFilesPerTrigger=3").max_batch_files == 3
+
+
 def test_kafka_records_become_messages_and_back(spark):
     arrival = datetime.fromtimestamp(1.5, UTC)
     records = spark.createDataFrame(
