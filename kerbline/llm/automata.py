@@ -52,15 +52,14 @@ def infer(examples: Mapping[str, int], significance: float = 0.01) -> Automaton:
             _fold(child, into=parent.following[symbol])
         else:
             kept[child] = len(kept)
-    return Automaton(
-        [
-            {
-                symbol: (math.log(n / state.counts.total()), kept.get(state.following.get(symbol), 0))
-                for symbol, n in state.counts.items()
-            }
-            for state in kept
-        ]
-    )
+    return Automaton([_steps(state, kept) for state in kept])
+
+
+def _steps(state: _State, numbers: Mapping[_State, int]) -> dict[str, tuple[float, int]]:
+    return {
+        symbol: (math.log(n / state.counts.total()), numbers.get(state.following.get(symbol), 0))
+        for symbol, n in state.counts.items()
+    }
 
 
 def _prefix_tree(examples: Mapping[str, int]) -> _State:

@@ -210,8 +210,9 @@ def _window_terms(known: DataFrame) -> DataFrame:
     reaching = position(first + F.col("needed") - 1) - size + 1
     earliest = F.greatest(reaching, position(first - 1) + 1, F.lit(0))
     latest = F.least(position(first), F.greatest(F.col("length") - size, F.lit(0)))
+    firsts = F.sequence(F.lit(0), F.size("marks") - F.col("needed"))
     return (
-        known.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("marks") - F.col("needed"))))
+        known.withColumn("first", F.explode(firsts))
         .withColumn("start", F.explode(F.when(earliest <= latest, F.sequence(earliest, latest))))
         .select(*_WINDOW, "length", F.inline(F.slice("marks", first + 1, size)))
         .where(F.col("position") < F.col("start") + size)

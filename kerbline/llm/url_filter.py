@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import broadcast_if_small, shuffle_tasks
-from kerbline.sources.scratch import materialize, workspace
+from kerbline.sources.scratch import compacted, materialize, workspace
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -50,7 +50,7 @@ class Mining:
     basket_tokens: int = 10
 
 
-def curated_rules(spark: SparkSession, rules: Sequence[tuple[str, str, str]] = CURATED) -> DataFrame:
+def curated_rules(spark: SparkSession, rules: Sequence[tuple[str, ...]] = CURATED) -> DataFrame:
     """A list of `verdict`, `host` and `path` as a table."""
     return spark.createDataFrame(list(rules), "verdict string, host string, path string")
 
@@ -96,16 +96,16 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
         by_token = urls.withColumn("key", F.explode("has")).groupBy("key")
         suspects = by_token.agg(*_tallies()).where(F.col("hits") >= least)
-        suspects = broadcast_if_small(store(suspects))
-        proposed = store(_propose(urls.where("blocked"), suspects, least, mining))
+        suspects = broadcast_if_small(store(compacted(suspects)))
+        proposed = store(compacted(_propose(urls.where("blocked"), suspects, least, mining)))
 
         counted = _matches(urls, proposed).groupBy("tokens", "key").agg(*_tallies())
         rules = counted.where(F.col("confidence") >= mining.min_confidence)
         support = (F.col("hits") / total).alias("support")
-        rules = store(rules.select("tokens", "key", "confidence", support))
+        rules = store(compacted(rules.select("tokens", "key", "confidence", support)))
         implied = _matches(rules.select(F.col("tokens").alias("has")), rules)
-        implied = implied.where(F.size("tokens") < F.size("has")).select(F.col("has").alias("tokens"))
-        return materialize(rules.join(implied, "tokens", "left_anti"))
+        implied = implied.where(F.size("tokens") < F.size("has")).select("has")
+        return materialize(rules.join(implied.toDF("tokens"), "tokens", "left_anti"))
 
 
 def judge(pages: DataFrame, curated: DataFrame, mined: DataFrame) -> DataFrame:
@@ -177,8 +177,8 @@ def _matches(rows: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame
 def _curated_matches(rows: DataFrame, curated: DataFrame) -> DataFrame:
     """Rows with the `fit` of each curated rule for a domain above their host, or null."""
     rule = F.concat("host", "path")
-    fit = F.struct(F.length(rule), "verdict", rule.alias("rule")).alias("fit")
-    listed = materialize(curated.select(F.col("host").alias("domain"), F.col("path").alias("at"), fit))
+    fit = F.struct(F.length(rule), "verdict", rule.alias("rule"))
+    listed = materialize(curated.select("host", "path", fit).toDF("domain", "at", "fit"))
     depth = listed.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array(*[F.substring_index("host", ".", -count - 1) for count in range(depth)])
     fits = (F.col("suffix") == F.col("domain")) & F.startswith("path", "at")

@@ -98,7 +98,8 @@ def statistics(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    keyword = "password|passwd|secret|token|api_?key"
+    assign = rf"""({keyword})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = (
         ("assign", re.compile(assign, re.ASCII | re.IGNORECASE), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),

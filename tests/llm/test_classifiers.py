@@ -37,9 +37,9 @@ def test_pairs_of_terms_decide_where_no_sum_of_weights_can(spark):
 
 def test_insults_count_at_the_end_of_a_very_long_text(spark):
     insults = "You SNARK, you grumkin!"
-    docs = labelled(
-        spark, [(f"{plain.prose(n, 80)} {insults * (n % 8 == 0)}", +(n % 8 == 0)) for n in range(400)]
-    )
+    marks = [int(n % 8 == 0) for n in range(400)]
+    texts = [f"{plain.prose(n, 80)} {insults * mark}" for n, mark in enumerate(marks)]
+    docs = labelled(spark, zip(texts, marks))
     model = toxicity.fit(docs, docs, schedule=SCHEDULE)
     long = plain.prose(-1_000, 50_000)
     stay = [(1, long), (None, "hello"), (2, None), (3, ""), (3, "")]

@@ -28,7 +28,7 @@ def test_a_group_far_larger_than_a_block_loses_no_link(spark):
         return lambda one, others: others[abs(values[others] - values[one]) <= 1]
 
     values = dict(enumerate([500] * 200 + [501, 502, 503, *range(0, 200, 5), 1, 6, 7, 96]))
-    members = spark.createDataFrame([(9, n, 0.05) for n in values], "group long, id long, load double")
+    members = spark.createDataFrame([(9, n, 0.05) for n in values], ["group", "id", "load"])
     payloads = spark.createDataFrame([(n, b"%d" % v) for n, v in values.items()], ["id", "payload"])
     links = [(a, b) for a in values for b in values if abs(values[a] - values[b]) <= 1]
     expected = [(n, root) for n, root in plain.lowest_reachable(values, links).items() if n != root]

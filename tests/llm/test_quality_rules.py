@@ -11,7 +11,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def test_statistics_of_odd_rows(spark):
-    texts = [None, "", " \n \n", "a a a a a a", "é\u00a0警 🙂<\x1c\nx\r\nx\nx\n\n", "a b c d e a b c d e f"]
+    texts = [None, "", " \n \n", "a a a a a a", "a b c d e a b c d e f"]
+    texts.append("é\u00a0警 🙂<\x1c\nx\r\nx\nx\n\n")
     docs = [*enumerate(texts), (None, plain.prose(0, 50_000, 12)), (1, "")]
     counted = quality_rules.statistics(plain.frame(spark, docs).withColumn("n_words", F.lit("x")))
     expected = [(doc_id, *plain.statistics(text)) for doc_id, text in docs]

@@ -40,7 +40,8 @@ def test_shards_are_even_gapless_mixed_and_repeatable(spark, tmp_path):
     docs = spark.range(4_003).selectExpr("id AS doc_id", "'copy' AS text")
     assigned = assign_shards(docs, shards=3, partitions=7)
     write_shards(assign_shards(docs.repartition(5), shards=3, partitions=7), str(tmp_path / "out"))
-    assert_rows(spark.read.parquet(str(tmp_path / "out")).select(assigned.columns), assigned.collect())
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert_rows(written.select(assigned.columns), assigned.collect())
 
     found = assigned.toPandas().sort_values("doc_id")
     slots = [sorted(shard.slot) for _, shard in found.groupby("shard")]
