@@ -108,13 +108,13 @@ def shape(text: str) -> Column:
 
 def explode_field_types(rows: DataFrame, source: str) -> DataFrame:
     """One row per distinct top-level field of each strict object: `field_name`, `json_type`."""
-    is_object = _is_object(F.col("_marked"))
+    parsed = _parse_marked(F.col(source), struct(end=STRING))
     members, names = F.col("_members"), F.col("_members.name")
-    last_of_each = F.filter(members, lambda member, at: F.array_position(names, member["name"]) > at)
+    last_of_each = F.filter(members, lambda one, at: F.array_position(names, one["name"]) > at)
     no_repeats = F.size(F.array_distinct(names)) == F.size(names)
     return (
-        rows.withColumn("_marked", _evaluated_once(_parse_marked(F.col(source), struct(end=STRING))))
-        .where(is_object)
+        rows.withColumn("_marked", _evaluated_once(parsed))
+        .where(_is_object(F.col("_marked")))
         .withColumn("_members", _evaluated_once(_members_last_first(F.col(source))))
         .withColumn("_member", F.explode(F.when(no_repeats, members).otherwise(last_of_each)))
         .select(

@@ -42,7 +42,9 @@ def locate(
     position = F.when(geo.has_position(), F.struct("lat", "lon"))
 
     def measured(line: Column) -> Column:
-        return F.struct(geo.great_circle_km(position, line.a).alias("km"), F.bitwise_not(line.line_id), line.track)
+        """Sorts by distance, then the newest line first."""
+        distance = geo.great_circle_km(position, line.a)
+        return F.struct(distance.alias("km"), F.bitwise_not(line.line_id), line.track)
 
     nearest = F.array_min(F.filter(F.transform("lines", measured), lambda line: line.km <= max_km))
     placed = materialize(
@@ -54,7 +56,7 @@ def locate(
     fix = F.when(F.col("has_position"), F.struct("nearest.track", "event_time"))
     gap = F.try_subtract("event_time", "last_fix.event_time")
     recent = F.isnotnull("driver_id") & gap.between(-max_gap_ms, max_gap_ms)
-    track = F.when(F.col("has_position"), F.col("nearest.track")).when(recent, F.col("last_fix.track"))
+    track = F.when(F.col("has_position") | recent, F.col("last_fix.track"))
     return running(placed, ["id"], Per("driver_id", last_fix=latest(fix))).select(
         "id", track.alias("track"), F.col("nearest.km").alias("distance_km")
     )
@@ -66,7 +68,8 @@ def lap_times(readings: DataFrame, surveys: DataFrame) -> DataFrame:
     A car crosses when the straight step between two successive positions meets the line from its
     right to its left, at a time that is interpolated along the step.
     """
-    return _laps(outings.with_legs(readings), surveys).withColumnRenamed("start_ms", "outing_start_ms")
+    laps = _laps(outings.with_legs(readings), surveys)
+    return laps.withColumnRenamed("start_ms", "outing_start_ms")
 
 
 def standings(readings: DataFrame, surveys: DataFrame) -> DataFrame:
@@ -76,11 +79,10 @@ def standings(readings: DataFrame, surveys: DataFrame) -> DataFrame:
     """
     legs = outings.with_legs(readings).select(*outings.OUTING, *EVENT_ORDER, "position", "origin")
     legs = materialize(legs)
-    sessions = _sessions(legs.groupBy("track", "start_ms").agg(F.max("timestamp_ms").alias("end_ms")))
     # Every lap begins within its own session, and a track's sessions don't overlap.
     laps = materialize(_laps(legs, surveys, "seq"))
     drivers = materialize(
-        asof.asof_join(laps, sessions, "session", ["track"], "start_ms")
+        asof.asof_join(laps, _sessions(legs), "session", ["track"], "start_ms")
         .select("*", "session.*")
         .groupBy(*_SESSION, "session_end_ms", "driver_id")
         .agg(
@@ -132,9 +134,11 @@ def _laps(legs: DataFrame, surveys: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def _sessions(spans: DataFrame) -> DataFrame:
-    """From a track's distinct `start_ms` and their latest `end_ms`, one record per `session`."""
-    reached = running(materialize(spans), ["start_ms"], Per("track", until=before(highest("end_ms"))))
+def _sessions(legs: DataFrame) -> DataFrame:
+    """One record per `session`, to be joined as of its `start_ms`."""
+    spans = legs.groupBy("track", "start_ms").agg(F.max("timestamp_ms").alias("end_ms"))
+    latest_end = Per("track", until=before(highest("end_ms")))
+    reached = running(materialize(spans), ["start_ms"], latest_end)
     opens = F.when(F.isnull("until") | (F.col("start_ms") > F.col("until")), F.col("start_ms"))
     return (
         running(materialize(reached), ["start_ms"], Per("track", session_start_ms=highest(opens)))

@@ -117,7 +117,8 @@ WITH runs AS (
     SELECT track, start_ms, max(timestamp_ms) AS end_ms FROM {_IN_OUTINGS} GROUP BY ALL),
 openers AS (
     FROM runs r WHERE NOT EXISTS (
-        FROM runs e WHERE e.track = r.track AND e.start_ms < r.start_ms AND e.end_ms >= r.start_ms)),
+        FROM runs e
+        WHERE e.track = r.track AND e.start_ms < r.start_ms AND e.end_ms >= r.start_ms)),
 sessions AS (
     SELECT *, max(end_ms) OVER (PARTITION BY track, session_start_ms) AS session_end_ms
     FROM (

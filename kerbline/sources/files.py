@@ -48,7 +48,7 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def date_in_order(self, prefix: str) -> None:
-        """Make the folder's files with `prefix` ever newer by name, as streams read oldest first."""
+        """Date the files with `prefix` in the order of their names, which streams then follow."""
         names = self.names(prefix)
         for millis, name in enumerate(names, time.time_ns() // 1_000_000 - len(names)):
             self._fs.setTimes((self / name)._hadoop_path, millis, -1)

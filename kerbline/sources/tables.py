@@ -180,8 +180,9 @@ class AppendTable(_Table):
             millis, seq = reached[0]
             same_time = F.col("broker_ms") == millis
             unread = (F.col("broker_ms") > millis) | same_time & (F.col("seq") > seq)
+        earliest = F.min(F.when(unread, F.col("broker_ms")))
         for rows in self.ever_further_back():
-            first, seen = rows.agg(F.min(F.when(unread, rows.broker_ms)), F.bool_or(~unread)).first()
+            first, seen = rows.agg(earliest, F.bool_or(~unread)).first()
             if seen:
                 break
         return first

@@ -44,7 +44,8 @@ def live_job(
     A write error fails the job. Restarted on the same checkpoint, it goes on with the same read
     positions, weather, driver totals and ids, and stores no row twice.
     """
-    shape = pipeline.accepted(pipeline.decode_events(telemetry.read_stream(), weather.read_stream()))
+    streams = telemetry.read_stream(), weather.read_stream()
+    shape = pipeline.accepted(pipeline.decode_events(*streams))
     carried = enrich.latest_weather(options.weather_by), enrich.driver_totals()
     state = RunningState(shape, f"{checkpoint}/running", asof.merged_order(_TIME), *carried)
     last_ids = Notes(shape.sparkSession, f"{checkpoint}/ids")

@@ -48,13 +48,15 @@ def test_publish_then_stream(spark, run, small_dir, tmp_path):
 def test_streams_of_topics_that_are_read_at_different_rates(spark, run, small_dir, tmp_path):
     for feed in ("telemetry", "weather"):
         messages = read_table(spark, small_dir, f"{feed}_messages")
-        FolderTopic(spark, tmp_path / feed).append(messages.repartitionByRange(2, "broker_ms", "seq"))
+        in_two_files = messages.repartitionByRange(2, "broker_ms", "seq")
+        FolderTopic(spark, tmp_path / feed).append(in_two_files)
     topics = {feed: f"{tmp_path / feed}" for feed in ("telemetry", "weather")}
 
     def slowly(feed: str) -> dict[str, str]:
         return {**topics, feed: f"{topics[feed]}?maxFilesPerTrigger=1"}
 
-    outputs = {name: tmp_path / name for name in ("results", "alerts", "dead_letters", "checkpoint")}
+    names = ("results", "alerts", "dead_letters", "checkpoint")
+    outputs = {name: tmp_path / name for name in names}
     run("stream", "--once", models=small_dir, print="nothing", **slowly("telemetry"), **outputs)
     results = read_parquet(spark, schemas.RESULT, str(outputs["results"]))
     assert_matches_sql(results, processing_sql.PROCESS_TELEMETRY_STREAM, small_dir)

@@ -45,7 +45,7 @@ def run_interrupted(replay: Replay, make_job: Callable[[str], DataStreamWriter],
                 (checkpoint / "commits" / name).unlink()
 
 
-def test_a_replay_delivers_all_tables_in_one_order_from_separate_sources(spark, replay_of, tmp_path):
+def test_a_replay_delivers_separate_sources_in_one_order(spark, replay_of, tmp_path):
     replay = replay_of("weather_readings", "telemetry_readings")
     keys = union_all(
         [s.select("broker_ms", F.lit(n).alias("n"), "seq") for n, s in enumerate(replay.streams)]

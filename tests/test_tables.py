@@ -79,8 +79,8 @@ def test_one_corrected_reading_rewrites_one_partition(spark, tmp_path):
 
 
 def test_one_changed_driver_rewrites_one_partition(spark, tmp_path):
-    drivers = [*"ABCDEFGH", *"AAAAAAAA"]
-    events = [{"seq": n, "driver_id": d, "speed": 1.0, "broker_ms": n} for n, d in enumerate(drivers)]
+    drivers = enumerate("ABCDEFGH" + "A" * 8)
+    events = [{"seq": n, "driver_id": d, "speed": 1.0, "broker_ms": n} for n, d in drivers]
     readings = spark.createDataFrame(events, schemas.archived(schemas.TELEMETRY))
     stops = spark.createDataFrame([], schemas.archived(schemas.PIT_STOP))
     replay, status = Replay(readings, stops, min_deliveries=2), DriverStatus(spark, tmp_path / "t")
