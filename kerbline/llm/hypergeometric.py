@@ -16,7 +16,7 @@ from kerbline.llm.sampling import uniform
 
 # Counts farther from the mean than this many standard deviations, plus as many again in absolute
 # terms, are less likely than the smallest step of a uniform double.
-_REACH = 12
+_REACH = 10
 _LEVELS_PER_STAGE = 5
 
 
@@ -45,9 +45,14 @@ def draw(good: Column, total: Column, taken: Column, key: Column) -> Column:
     Walks up the possible counts, each with its probability relative to the first, and keeps one of
     them by weighted reservoir sampling.
     """
-    bad = total - good
-    mean = taken * (good / F.greatest(total, F.lit(1)))
-    reach = _REACH * (F.sqrt(mean) + 1)
+    urn = F.array(good, total - good, taken, key)
+    return _let(urn, lambda values: _walk(*[values[n] for n in range(4)]))
+
+
+def _walk(good: Column, bad: Column, taken: Column, key: Column) -> Column:
+    total = F.greatest(good + bad, F.lit(1))
+    mean = taken * (good / total)
+    reach = _REACH * (F.sqrt(mean * (bad / total) * (1 - taken / total)) + 1)
     lowest = F.greatest(F.lit(0), taken - bad, F.floor(mean - reach))
     highest = F.least(good, taken, F.ceil(mean + reach))
 
@@ -56,7 +61,7 @@ def draw(good: Column, total: Column, taken: Column, key: Column) -> Column:
 
     def step(so_far: Column, count: Column) -> Column:
         weight, seen = so_far["weight"], so_far["seen"] + so_far["weight"]
-        chosen = uniform("hypergeometric", key, count) * seen <= weight
+        chosen = uniform(0, key, count) * seen <= weight
         growth = (good - count) / (count + 1) * (taken - count) / (bad - taken + count + 1)
         return state(weight * growth, seen, F.when(chosen, count).otherwise(so_far["choice"]))
 

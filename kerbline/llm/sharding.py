@@ -15,6 +15,9 @@ from kerbline.llm.hypergeometric import communication_matrix
 from kerbline.operators.joins import shuffle_tasks
 from kerbline.sources.scratch import materialize
 
+# The matrix grows with the square of the partitions. Beyond this, tasks sort more and may spill.
+MAX_PARTITIONS = 8_192
+
 
 def assign_shards(
     docs: DataFrame, shards: int, seed: int = 0, partitions: int | None = None
@@ -26,7 +29,7 @@ def assign_shards(
     Every row gets a slot of its own, whatever is null or repeated in it, and copies of a text are
     spread like any other rows.
     """
-    partitions = partitions or shuffle_tasks(docs)
+    partitions = partitions or min(shuffle_tasks(docs), MAX_PARTITIONS)
     pieces = shards * -(-partitions // shards)
     source = F.pmod(F.xxhash64(F.lit(f"source {seed}"), "doc_id"), F.lit(partitions)).cast("int")
     rows = docs.select(F.struct("*").alias("row"), source.alias("source"))
