@@ -4,10 +4,13 @@ Each stage takes the session, the documents that the stage before kept, and the
 but the last return some of those rows, unchanged. The last adds `shard` and `slot`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.llm import corpus, decontamination, mixing, near_dedup, sharding, toxicity
 from kerbline.llm.queries import SHARDS
+from kerbline.session import build_session
 from kerbline.sources.scratch import materialize
 
 
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, which gets a subfolder per shard")
+    args = parser.parse_args()
+    sharding.write_shards(run(build_session("corpus pipeline"), args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()
