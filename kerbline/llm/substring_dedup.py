@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,8 +127,8 @@ class _Search:
         is_shared[which[row != row[first][which]]] = 1
         entries = np.repeat(distinct << 1 | is_block, 1 + is_shared)
         buckets, cuts = np.unique(entries >> 32, return_index=True)
-        packets = np.split(entries.astype(np.uint32), cuts)[1:]
-        return _packets(np.full(len(buckets), chunk.number), buckets, packets)
+        chunks = np.full(len(buckets), chunk.number)
+        return pa.table({"chunk": chunks, "bucket": buckets, "anchors": _pack(entries, cuts)})
 
     def extend(self, rows: pa.Table, hits: pa.Table) -> pa.Table:
         """The digest, document and place of each window of `min_words` that holds a hit.
@@ -136,12 +137,9 @@ class _Search:
         `doc_id` and a key of its own document in place of the digest.
         """
         chunk = _Chunk(rows)
-        found = [
-            bucket << _ANCHOR_BITS | np.frombuffer(packet, np.uint32).astype(np.int64)
-            for bucket, packet in zip(hits["bucket"].to_pylist(), hits["anchors"].to_pylist())
-        ]
+        entries, packet = _unpack(hits["anchors"])
         starts, anchors = self.anchors(chunk)
-        hit = starts[np.isin(anchors, np.concatenate([anchors[:0], *found]))]
+        hit = starts[np.isin(anchors, hits["bucket"].to_numpy()[packet] << _ANCHOR_BITS | entries)]
         reach = self.min_words - self.block
         starts = chunk.starts(self.min_words)
         starts = starts[covered(hit, reach + 1, len(chunk.words))[starts + reach]]
@@ -183,20 +181,28 @@ class _Search:
 
 def _probe_index(packets: pa.Table) -> pa.Table:
     """Tell each chunk which of its fingerprints are blocks that a second document holds."""
-    sent = [np.frombuffer(packet, np.uint32) for packet in packets["anchors"].to_pylist()]
-    entries = np.sort(np.concatenate(sent))
+    entries, packet = _unpack(packets["anchors"])
+    ordered = np.sort(entries)
     # Among equal fingerprints, the flagged ones sort last.
-    is_hit = (entries[1:] >> 1 == entries[:-1] >> 1) & (entries[1:] & 1 == 1)
-    hits = np.append(np.unique(entries[1:][is_hit] >> 1), np.uint32(1 << _ANCHOR_BITS))
-    probes = [packet >> 1 for packet in sent]
-    found = [own[hits[np.searchsorted(hits, own)] == own] for own in probes]
-    answers = _packets(packets["chunk"], packets["bucket"], found)
-    return answers.filter([len(own) > 0 for own in found])
+    is_hit = (ordered[1:] >> 1 == ordered[:-1] >> 1) & (ordered[1:] & 1 == 1)
+    hits = np.append(ordered[1:][is_hit] >> 1, np.uint32(1 << _ANCHOR_BITS))
+    found = hits[np.searchsorted(hits, entries >> 1)] == entries >> 1
+    answered, cuts = np.unique(packet[found], return_index=True)
+    answers = packets.select(["chunk", "bucket"]).take(answered)
+    return answers.append_column("anchors", _pack(entries[found] >> 1, cuts))
 
 
-def _packets(chunks: object, buckets: object, anchors: list[np.ndarray]) -> pa.Table:
-    packed = pa.array([packet.tobytes() for packet in anchors], pa.binary())
-    return pa.table({"chunk": chunks, "bucket": buckets, "anchors": packed})
+def _pack(entries: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The low four bytes of each entry, in one packet from each of the `cuts` on."""
+    offsets = 4 * np.append(cuts, len(entries)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.astype(np.uint32))]
+    return pa.Array.from_buffers(pa.binary(), len(cuts), buffers)
+
+
+def _unpack(packets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All entries, and the position of each one's packet."""
+    entries = np.frombuffer(b"".join(packets.to_numpy()), np.uint32)
+    return entries, np.repeat(np.arange(len(packets)), pc.binary_length(packets).to_numpy() // 4)
 
 
 def _without(text: bytes, edges: list[int]) -> bytes:
