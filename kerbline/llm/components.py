@@ -9,21 +9,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import shuffle_tasks
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import compacted, materialize
+
+_LINKS_PER_SALT = 100_000
 
 
 def components(links: DataFrame) -> DataFrame:
-    """From links of two ids, each `id` that reaches a lower one and the lowest, its `component`."""
+    """From stored pairs of ids, each `id` that reaches a lower one, the lowest as `component`."""
+    salts = min(shuffle_tasks(links), links.count() // _LINKS_PER_SALT + 1)
     links = _ordered(links, *map(F.col, links.columns)).distinct()
     while True:
-        links = materialize(_jump(links))
-        if not links.agg(F.max("moved")).first()[0]:
-            return links.select(F.col("high").alias("id"), F.col("low").alias("component"))
+        links = materialize(compacted(_jump(links, salts)))
+        if _are_stars(links):
+            return links.toDF("id", "component")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node with a link to a lower one has any other link."""
+    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    nodes = ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("links"))
+    return nodes.where("parent < node AND links > 1").isEmpty()
 
 
-def _jump(links: DataFrame) -> DataFrame:
+def _jump(links: DataFrame, salts: int) -> DataFrame:
     # The links of a hub are spread over salts, and its parent is copied to the salts in use.
-    salt = F.pmod(F.xxhash64("high", "low"), F.lit(shuffle_tasks(links)))
+    salt = F.pmod(F.xxhash64("high", "low"), F.lit(salts))
     salted = links.select("high", "low", salt.alias("salt"))
     parents = (
         salted.select(F.explode(F.array("high", "low")).alias("node"), "low", "salt")
@@ -36,11 +46,8 @@ def _jump(links: DataFrame) -> DataFrame:
     )
     to_parent = F.col("low") == F.col("above_high")
     start = F.when(to_parent, F.col("high")).otherwise(F.col("above_high"))
-    moved = ~to_parent | (F.col("low") != F.col("above_low"))
-    jumped = _ordered(joined, start, F.col("above_low"), moved.alias("moved"))
-    return jumped.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+    return _ordered(joined, start, F.col("above_low")).distinct()
 
 
-def _ordered(rows: DataFrame, a: Column, b: Column, *others: Column) -> DataFrame:
-    ends = F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
-    return rows.where(a != b).select(*ends, *others)
+def _ordered(rows: DataFrame, a: Column, b: Column) -> DataFrame:
+    return rows.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))

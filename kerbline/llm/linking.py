@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.components import components
+from kerbline.llm.sampling import uniform
 from kerbline.operators.joins import join_counted, shuffle_tasks
-from kerbline.sources.scratch import workspace
+from kerbline.sources.scratch import compacted, workspace
 
 # Given a member's position in a tile and those of some others, the positions that are similar.
 Matcher = Callable[[int, np.ndarray], np.ndarray]
@@ -34,21 +35,22 @@ def connect_similar(
 ) -> DataFrame:
     """The `components` of the graph that links similar members of the same group.
 
-    `members` has `group`, `id` and `load`, the share of a block that the member fills. `payloads`
-    has `id` and `payload`, and `matcher` is given the payloads of one tile.
+    `members` is a stored table of `group`, `id` and `load`, the share of a block that the member
+    fills. `payloads` has `id` and `payload`, and `matcher` is given the payloads of one tile.
     """
     with workspace(members.sparkSession) as store:
-        members = store(members)
         sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.avg("load").alias("load"))
-        sizes = store(sizes.where(F.col("n") > 1))
+        sizes = store(compacted(sizes.where(F.col("n") > 1)))
         seats = _blocks_with_hubs(join_counted(members.drop("load"), sizes, "group"))
         links = store(_span_tiles(seats, payloads, matcher))
 
         large = sizes.where(_blocks(F.col("n")) > 1)
         if not large.isEmpty():
             found = links.where("is_split").groupBy("group", "id").agg(F.min("root").alias("root"))
-            seats = _remaining_tiles(join_counted(found, store(_cores(found, large)), "group"))
-            links = links.unionByName(store(_span_tiles(seats, payloads, matcher)))
+            cores = store(compacted(_cores(found, large)))
+            if not cores.isEmpty():
+                seats = _remaining_tiles(join_counted(found, cores, "group"))
+                links = links.unionByName(store(_span_tiles(seats, payloads, matcher)))
         return components(links.select("id", "root"))
 
 
@@ -56,14 +58,15 @@ def _blocks(members: Column) -> Column:
     return F.least(F.ceil(members * F.col("load")), members)
 
 
-def _pick(choices: Column, purpose: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit(purpose), "id"), choices)
+def _pick(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks)
 
 
 def _blocks_with_hubs(members: DataFrame) -> DataFrame:
     blocks = _blocks(F.col("n"))
-    is_hub = (blocks > 1) & (_pick(F.col("n"), "hub") < _HUBS)
-    own = F.when(is_hub, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_pick(blocks, "block")))
+    # Groups with the same members get the same hubs, and so repeat each other's links.
+    is_hub = (blocks > 1) & (uniform("hub", "id") * F.col("n") < _HUBS)
+    own = F.when(is_hub, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_pick(blocks)))
     seats = members.withColumns({"is_split": blocks > 1, "leads": is_hub})
     seats = seats.withColumn("block", F.explode(own))
     return seats.withColumn("against", F.col("block"))
@@ -81,7 +84,7 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     """The blocks outside the core are numbered first. Each meets every block, itself included."""
     outer, inner = _blocks(F.col("n") - F.col("n_core")), _blocks(F.col("n_core"))
     in_core = F.col("root") == F.col("core")
-    block = F.when(in_core, outer + _pick(inner, "block")).otherwise(_pick(outer, "block"))
+    block = F.when(in_core, outer + _pick(inner)).otherwise(_pick(outer))
     met = F.when(in_core, outer).otherwise(outer + inner)
     seats = members.withColumns({"is_split": F.lit(False), "leads": ~in_core, "block": block})
     return seats.withColumn("against", F.explode(F.sequence(F.lit(0), met - 1)))
@@ -107,7 +110,7 @@ def _span_tiles(seats: DataFrame, payloads: DataFrame, matcher: Callable) -> Dat
             yield pa.record_batch(list(zip(*some)), ["group", "is_split", "id", "root"])
 
     tile = F.shiftleft(F.least("block", "against"), 32) + F.greatest("block", "against")
-    return (
+    return compacted(
         seats.join(payloads, "id")
         .withColumn("tile", tile)
         .repartition(shuffle_tasks(seats), "group", "tile")

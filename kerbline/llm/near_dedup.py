@@ -19,13 +19,13 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.linking import Matcher, connect_similar
 from kerbline.llm.words import distinct, hash_ngrams, hash_words, per_text
 from kerbline.operators.joins import broadcast_if_small, join_counted
-from kerbline.sources.scratch import materialize, workspace
+from kerbline.sources.scratch import compacted, materialize, workspace
 
 _BITMAP_BITS = 512
 _NO_VALUE = np.iinfo(np.int64).max
@@ -77,12 +77,12 @@ def find_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
         sets = store(sets.agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), *alike))
 
         counts = sets.select(F.explode("sketch").alias("group")).groupBy("group")
-        counts = store(counts.agg(F.count("*").alias("n")).where(F.col("n") > 1))
+        counts = store(compacted(counts.agg(F.count("*").alias("n")).where(F.col("n") > 1)))
         lists = _inverted_lists(sets, counts).withColumn("load", F.lit(1 / settings.block_docs))
         outlines = sets.select("id", F.col("outline").alias("payload"))
-        near = connect_similar(lists, outlines, sketcher.overlapping)
+        near = connect_similar(store(compacted(lists)), outlines, sketcher.overlapping)
 
-        neighbours = store(_neighbourhoods(near, sets, settings))
+        neighbours = store(compacted(_neighbourhoods(near, sets, settings)))
         texts = (
             docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("payload"))
             .where(F.col("payload").isNotNull())
@@ -94,11 +94,10 @@ def find_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
         classes = classes.select("digest", "n", F.coalesce("component", "id").alias("component_id"))
         rows = sketched.select("doc_id", "n_shingles", "digest")
         alone = rows.where(~can_link).withColumn("component_id", F.col("doc_id"))
-        rows = join_counted(rows.where(can_link), store(classes), "digest").drop("n")
+        rows = join_counted(rows.where(can_link), store(compacted(classes)), "digest").drop("n")
         kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-        return materialize(
-            rows.unionByName(alone).select("doc_id", "n_shingles", "component_id", kept)
-        )
+        rows = rows.unionByName(alone).select("doc_id", "n_shingles", "component_id", kept)
+        return materialize(compacted(rows))
 
 
 def drop_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -108,7 +107,7 @@ def drop_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     """
     verdicts = find_duplicates(docs, settings).groupBy("doc_id")
     verdicts = verdicts.agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
-    touched = materialize(verdicts.where(~F.col("kept") | (F.col("n") > 1)).drop("n"))
+    touched = materialize(compacted(verdicts.where(~F.col("kept") | (F.col("n") > 1))))
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     left = rows.join(broadcast_if_small(touched.select("doc_id")), "doc_id", "left_anti")
     left = left.select("row")
@@ -126,13 +125,12 @@ def _inverted_lists(sets: DataFrame, counts: DataFrame) -> DataFrame:
     """
     version = F.hash("digest").alias("version")
     postings = sets.select("id", version, "needed", F.explode("sketch").alias("group"))
-    commonest_first = F.sort_array(F.collect_list(F.struct("n", "group")), asc=False)["group"]
-    rarer = F.slice("values", F.col("needed"), F.size("values"))
+    commonest_first = Window.partitionBy("id", "version").orderBy(F.desc("n"), "group")
     return (
         join_counted(postings, counts, "group")
-        .groupBy("id", "version", "needed")
-        .agg(commonest_first.alias("values"))
-        .select(F.explode(rarer).alias("group"), "id")
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") >= F.col("needed"))
+        .select("group", "id")
     )
 
 
