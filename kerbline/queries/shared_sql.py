@@ -32,7 +32,9 @@ def finite_or(value: str, default: str) -> str:
 
 
 def has_position(prefix: str = "") -> str:
-    return f"({prefix}lat BETWEEN -90 AND 90 AND {prefix}lon BETWEEN -180 AND 180)"
+    """DuckDB skips a range test that a file's statistics, which leave out NaN, seem to settle."""
+    lat, lon = f"{prefix}lat", f"{prefix}lon"
+    return f"({lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180 AND isfinite({lat} + {lon}))"
 
 
 def kilometres(a: str, b: str) -> str:
