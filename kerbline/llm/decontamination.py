@@ -230,8 +230,9 @@ def _with_similarity(
     unknown = (F.least("size", "length") - F.sum("marks")) * _FULL_WEIGHT
     shared = F.sum(F.least("own", F.coalesce("weight", F.lit(0))))
     union = F.col("window_weight") + F.col("item_weight") - F.col("shared")
+    # Spark's size estimate ignores how many terms a row unfolds into, and would broadcast them.
     return (
-        near.join(in_window, list(_WINDOW))
+        near.join(in_window.hint("merge"), list(_WINDOW))
         .join(in_item, ["item", "term"], "left")
         .groupBy(*_WINDOW, "length", "item", "distance")
         .agg(shared.alias("shared"), (F.sum("own") + unknown).alias("window_weight"))
