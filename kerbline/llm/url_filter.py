@@ -30,7 +30,6 @@ CURATED = (
 SEED_WORDS = ("casino", "poker", "bets", "adult", "porn", "pills", "viagra", "ads", "spam")
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-_BLOCKED = "blocked"
 
 
 @dataclass(frozen=True)

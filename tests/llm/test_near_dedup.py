@@ -12,7 +12,8 @@ from tests.helpers import assert_rows
 from tests.llm import plain
 
 
-def test_components_of_a_chain_a_hub_and_loose_pairs(spark):
+def test_components_of_a_chain_a_hub_and_loose_pairs(spark, monkeypatch):
+    monkeypatch.setattr("kerbline.llm.components._LINKS_PER_SALT", 10)
     chooser = random.Random(0)
     chain = chooser.sample(range(100), 24)
     links = [*zip(chain, chain[1:]), *((200, n) for n in range(150, 260)), (300, 301), (301, 300)]
