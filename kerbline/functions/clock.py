@@ -14,6 +14,11 @@ def minute_start(millis: Column | str) -> Column:
     return floor_div(millis, MINUTE_MS) * MINUTE_MS
 
 
+def shifted(millis: Column, by: int) -> Column:
+    """A time moved by `by`. One from a wild clock stops at the end of the 64-bit range."""
+    return F.coalesce(F.try_add(millis, F.lit(by)), F.lit(2**63 - 1 if by > 0 else -(2**63)))
+
+
 def utc_day(millis: Column | str) -> Column:
     """The UTC date, or null for a time too far off to have one."""
     return F.date_from_unix_date(floor_div(millis, DAY_MS).try_cast("int"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import geo
+from kerbline.functions.clock import shifted
 from kerbline.functions.numeric import floor_div
 from kerbline.operators.running import Per, before, highest, running
 from kerbline.sources.scratch import materialize
@@ -53,7 +54,7 @@ def _contacts(readings: DataFrame, within_m: float, within_ms: int) -> DataFrame
         .select("track", time, F.struct(time, "driver_id", "lat", "lon", "copies").alias("fix"))
     )
     cell_km, cell_ms = 10 * within_m / 1000, 2 * within_ms
-    moments = F.sequence(floor_div(time, cell_ms), floor_div(time + within_ms, cell_ms))
+    moments = F.sequence(floor_div(time, cell_ms), floor_div(shifted(time, within_ms), cell_ms))
     firsts = geo.with_cells(fixes, F.col("fix"), cell_km, reach_km=within_m / 1000).select(
         "track", *geo.CELL, F.explode(moments).alias("moment"), F.col("fix").alias("first")
     )

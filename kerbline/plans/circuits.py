@@ -1,4 +1,4 @@
-"""What the surveyed start lines tell: where a row was recorded, lap times and timing sheets."""
+"""What the tracks' start lines tell: where a row was recorded, lap times and timing sheets."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +16,16 @@ from kerbline.sources.scratch import materialize
 _SESSION = ["track", "session_start_ms"]
 
 
-def current_lines(surveys: DataFrame) -> DataFrame:
-    """Each track's newest survey that has both ends, as the positions `a` and `b`."""
+def current_lines(lines: DataFrame) -> DataFrame:
+    """Each track's newest line that has both ends, as the positions `a` and `b`."""
     ends = [F.struct(F.col(f"{e}_lat").alias("lat"), F.col(f"{e}_lon").alias("lon")) for e in "ab"]
     usable = F.isnotnull("track") & geo.has_position("a_") & geo.has_position("b_")
-    lines = surveys.where(usable).select("track", "line_id", *ends).toDF("track", "line_id", *"ab")
+    lines = lines.where(usable).select("track", "line_id", *ends).toDF("track", "line_id", *"ab")
     return first_per_group(lines, ["track"], [F.desc("line_id")])
 
 
 def locate(
-    results: DataFrame, surveys: DataFrame, max_km: float = 5.0, max_gap_ms: int = MINUTE_MS
+    results: DataFrame, lines: DataFrame, max_km: float = 5.0, max_gap_ms: int = MINUTE_MS
 ) -> DataFrame:
     """Each result's `id`, with the `track` whose line begins nearest and the `distance_km`.
 
@@ -35,7 +35,7 @@ def locate(
     """
     cell_km = 4 * max_km
     nearby = (
-        geo.with_cells(current_lines(surveys), F.col("a"), cell_km, reach_km=max_km)
+        geo.with_cells(current_lines(lines), F.col("a"), cell_km, reach_km=max_km)
         .groupBy(*geo.CELL)
         .agg(F.collect_list(F.struct("track", "line_id", "a")).alias("lines"))
     )
@@ -62,17 +62,17 @@ def locate(
     )
 
 
-def lap_times(readings: DataFrame, surveys: DataFrame) -> DataFrame:
+def lap_times(readings: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per lap of an outing, from one crossing of the start line to the next.
 
     A car crosses when the straight step between two successive positions meets the line from its
     right to its left, at a time that is interpolated along the step.
     """
-    laps = _laps(outings.with_legs(readings), surveys)
+    laps = _laps(outings.with_legs(readings), lines)
     return laps.withColumnRenamed("start_ms", "outing_start_ms")
 
 
-def standings(readings: DataFrame, surveys: DataFrame) -> DataFrame:
+def standings(readings: DataFrame, lines: DataFrame) -> DataFrame:
     """For each session and driver with a lap: the laps, their best and mean time, and the `place`.
 
     A session is a chain of outings on one track that overlap in time, those without laps included.
@@ -80,7 +80,7 @@ def standings(readings: DataFrame, surveys: DataFrame) -> DataFrame:
     legs = outings.with_legs(readings).select(*outings.OUTING, *EVENT_ORDER, "position", "origin")
     legs = materialize(legs)
     # Every lap begins within its own session, and a track's sessions don't overlap.
-    laps = materialize(_laps(legs, surveys, "seq"))
+    laps = materialize(_laps(legs, lines, "seq"))
     drivers = materialize(
         asof.asof_join(laps, _sessions(legs), "session", ["track"], "start_ms")
         .select("*", "session.*")
@@ -101,7 +101,7 @@ def standings(readings: DataFrame, surveys: DataFrame) -> DataFrame:
     )
 
 
-def _laps(legs: DataFrame, surveys: DataFrame, *also: str) -> DataFrame:
+def _laps(legs: DataFrame, lines: DataFrame, *also: str) -> DataFrame:
     def from_a(point: str) -> tuple[Column, Column]:
         east = F.col(f"{point}.lon") - F.col("a.lon")
         return east - 360 * F.rint(east / 360), F.col(f"{point}.lat") - F.col("a.lat")
@@ -116,7 +116,7 @@ def _laps(legs: DataFrame, surveys: DataFrame, *also: str) -> DataFrame:
     left_ms = F.col("origin.timestamp_ms")
     elapsed = left_ms - F.col("start_ms") + (F.col("timestamp_ms") - left_ms) * (was / (was - now))
     crossings = materialize(
-        legs.join(broadcast_if_small(materialize(current_lines(surveys))), "track")
+        legs.join(broadcast_if_small(materialize(current_lines(lines))), "track")
         .where(crosses)
         .select(*outings.OUTING, *EVENT_ORDER, elapsed.alias("elapsed_ms"))
     )

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbline import schemas
-from kerbline.functions.clock import DAY_MS
+from kerbline.functions.clock import DAY_MS, shifted
 from kerbline.functions.numeric import floor_div
 from kerbline.operators import asof
+from kerbline.operators.joins import shuffle_tasks
 from kerbline.plans.feeds import is_usable_reading
-from kerbline.session import SHUFFLE_PARTITIONS, concurrently
+from kerbline.session import concurrently
 from kerbline.sources.tables import AppendTable, PartitionedLog
 from kerbline.streaming.batches import each_batch
 
@@ -43,7 +44,7 @@ def match_approaches(
 
     def within_reach(past: PartitionedLog, new: DataFrame, start_ms: int, load: str) -> DataFrame:
         """The earlier rows that may lie in the `lead_ms` from `start_ms` after a `new` one."""
-        low, high = time + start_ms, time + start_ms + lead_ms
+        low, high = shifted(time, start_ms), shifted(time, start_ms + lead_ms)
         periods = F.sequence(floor_div(low, partition_ms), floor_div(high, partition_ms))
         first, last = new.agg(F.min(low), F.max(high)).first()
         return past.read(new.select(F.explode(periods)), load).where(time.between(first, last))
@@ -77,15 +78,14 @@ def approaches(stops: DataFrame, readings: DataFrame, lead_ms: int = LEAD_MS) ->
     its buckets really have.
     """
     time = F.col("timestamp_ms")
-    bucket, first_bucket = (floor_div(at, 2 * lead_ms) for at in (time, time - lead_ms))
-    salts = int(stops.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    bucket, first_bucket = (floor_div(at, 2 * lead_ms) for at in (time, shifted(time, -lead_ms)))
     readings = readings.select(
         F.col("seq").alias("reading_seq"),
         "driver_id",
         time,
         "speed",
         bucket.alias("bucket"),
-        F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
+        F.pmod(F.hash("seq"), F.lit(shuffle_tasks(stops))).alias("salt"),
     )
     stops = stops.select(
         F.col("seq").alias("pit_seq"),

@@ -65,7 +65,7 @@ UNUSUAL_PAYLOADS = [
 _FEBRUARY_MS = 1_706_745_600_000
 _DRIVERS = ["QUV"] * 7 + ["XEL", "XEL", "OZK", "quv", "QUV ", "", "ÜVE", "L" * 400, None]
 _TRACKS = ["Ring"] * 5 + ["Loop", "Loop", "ring", "Ring ", "", None]
-# Replaced, broken and nameless surveys, two lines with the same end a, and an unused circuit.
+# Replaced, broken and nameless lines, two with the same end a, and an unused circuit.
 _START_LINES = [
     (-(2**63), "Ring", 10.0, 10.0, 10.0, 10.01),
     (2, "Ring", 0.0, 0.0, 0.0, 0.009),

@@ -72,8 +72,8 @@ def test_laps_are_timed_at_the_line_and_only_in_the_racing_direction(spark):
         *drive("QUV", "Date Line", 180, start=1, seconds=70, direction=1),
         *drive("XEL", "Date Line", 180, start=1, seconds=70, direction=-1),
     ]
-    survey = (1, "Date Line", 50.0, 179.999, 50.0, -179.9)
-    line = spark.createDataFrame([survey], schemas.START_LINE)
+    across = (1, "Date Line", 50.0, 179.999, 50.0, -179.9)
+    line = spark.createDataFrame([across], schemas.START_LINE)
     laps = circuits.lap_times(as_table(spark, driven), line).toPandas().sort_values("lap_no")
     assert list(zip(laps.driver_id, laps.lap_no)) == [("QUV", 1), ("QUV", 2)]
     assert laps.lap_ms.tolist() == pytest.approx([1000 * SECONDS_PER_LAP] * 2, abs=100)

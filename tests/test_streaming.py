@@ -151,3 +151,13 @@ def test_pit_approach_loses_no_pair_in_any_arrival_order(spark, odd_dir, tmp_pat
     pairs = AppendTable(spark, tmp_path / "table", schemas.APPROACH)
     run_interrupted(replay, lambda at: match_approaches(*replay.streams, pairs, at), tmp_path)
     assert_matches_sql(pairs.read(), racing_sql.STREAM_PIT_APPROACH, odd_dir)
+
+
+def test_pit_approach_copes_with_wild_clocks(spark, tmp_path):
+    clocks = enumerate([-(2**63), 0, 1_700_000_000_000, 2**63 - 1])
+    events = [(seq, "QUV", clock, 300.0, seq) for seq, clock in clocks]
+    rows = spark.createDataFrame(events, ["seq", "driver_id", "timestamp_ms", "speed", "broker_ms"])
+    replay = Replay(rows, rows, min_deliveries=1)
+    pairs = AppendTable(spark, tmp_path / "table", schemas.APPROACH)
+    replay.run(match_approaches(*replay.streams, pairs, str(tmp_path / "state")))
+    assert_rows(pairs.read(), [(seq, seq, "QUV", 0, 300.0) for seq in range(4)])
