@@ -40,8 +40,9 @@ def assign_shards(
     received = [base + (piece < spare) for piece in range(pieces)]
     matrix = materialize(communication_matrix(docs.sparkSession, sent, received, seed))
 
-    permuted = _permute(rows, "source", partitions, seed)
-    routed = _with_piece(permuted.join(matrix.hint("merge"), "source"), pieces)
+    # Dealt out like the rows, the matrix joins them where they are.
+    matrix = matrix.repartitionById(partitions, "source").hint("merge")
+    routed = _with_piece(_permute(rows, "source", partitions, seed).join(matrix, "source"), pieces)
     placed = _permute(routed.select("row", "piece"), "piece", pieces, seed)
 
     # Pieces go round the shards, and the first `spare` of them hold one row more.

@@ -52,6 +52,11 @@ def test_shards_are_even_gapless_mixed_and_repeatable(spark, tmp_path):
     assert (again.shard.values == found.shard.values).mean() == pytest.approx(1 / 3, abs=0.03)
 
 
+def test_rows_are_exchanged_only_twice(spark, capsys):
+    assign_shards(spark.range(100).toDF("doc_id"), shards=2).explain()
+    assert capsys.readouterr().out.count("Exchange") == 3, "twice for the rows, once for the matrix"
+
+
 def test_every_odd_row_gets_a_slot(spark):
     rows = [(1, "a"), (1, "a"), (None, None), (2, ""), (3, plain.prose(0, 50_000))]
     docs = plain.frame(spark, rows).withColumns({n: F.lit("x") for n in ("shard", "row", "rank")})
