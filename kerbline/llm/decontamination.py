@@ -52,7 +52,8 @@ def flag_contaminated(
     A leak names the `item_id` and its best window: `first_word`, `n_words`, the Hamming `distance`
     and the `similarity`. Case, punctuation and white space are ignored, and texts are read whole.
     A text or item that is null or shorter than one shingle matches nothing. Each row is judged by
-    its own text, also if its id is null or repeated. Other columns are ignored.
+    its own text, also if its id is null or repeated. Of equally good windows the first is named.
+    Other columns are ignored. No documents give no rows, and an empty benchmark no leaks.
     """
     by_doc = _leaks(docs, benchmark, settings)
     flagged = docs.select("doc_id", _doc_key()).join(by_doc, "doc", "left")

@@ -85,7 +85,8 @@ def draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For each row `doc_id`, its dimensions, `n_tokens`, its `probability` and `sampled`.
 
     Null is a value of its own in every dimension, and a null text has no tokens. The draw follows
-    from the seed, `doc_id` and `text`, so repeated rows share it. Other columns are ignored.
+    from the seed, `doc_id` and `text`, so repeated rows share it. Texts count whole, however long.
+    Other columns are ignored, and an empty table gives no rows.
     """
     decided = _decide(docs, recipe)
     return decided.select("row.doc_id", "values.*", "n_tokens", "probability", "sampled")

@@ -64,7 +64,7 @@ def find_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     A to Z are lower-cased, and texts are read whole. One that is shorter than a shingle has its
     words as its only shingle. A null or blank text has none and is linked with nothing. So is a row
     with a null id, which is kept. Rows that share an id count as one document, with the links of
-    them all. Other columns are ignored.
+    them all. Other columns are ignored, and an empty table gives no rows.
     """
     sketcher = _Sketcher(settings)
     docs = docs.select(F.col("doc_id").cast("long"), "text")

@@ -78,6 +78,7 @@ class QualityModel:
         """Add or replace `score`, the probability of label 1, in every row and without a shuffle.
 
         Texts of any length are read whole. A null or empty one gets the intercept's score.
+        Equal texts score alike, other columns pass through, and an empty table stays empty.
         """
         return docs.withColumn("score", per_text(self.score_text, pa.float64()))
 

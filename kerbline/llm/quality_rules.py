@@ -71,7 +71,8 @@ def statistics(docs: DataFrame) -> DataFrame:
     `word_chars` counts the characters in words. `n_lines` counts the lines with a word, and
     `n_dup_lines` those of them that equal an earlier line. `n_repeat_words` counts the words in
     five-word windows that occur more than once, and `n_echoed_words` those equal to the word
-    before. Null and repeated ids pass through, and other columns are ignored.
+    before. Null and repeated ids pass through, other columns are ignored, and an empty table gives
+    no rows.
     """
     counts = per_text(_count, pa.struct([(name, pa.int64()) for name in STATISTICS]))
     return docs.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")

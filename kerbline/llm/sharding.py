@@ -27,7 +27,8 @@ def assign_shards(
     Shards differ by one row at most. The result follows from the rows, `seed` and `partitions`,
     which defaults to the session's shuffle partitions. `docs` is read twice and must not change.
     Every row gets a slot of its own, whatever is null or repeated in it, and copies of a text are
-    spread like any other rows.
+    spread like any other rows. All columns pass through unchanged. With fewer rows than shards, the
+    last shards stay empty.
     """
     partitions = partitions or min(shuffle_tasks(docs), MAX_PARTITIONS)
     pieces = shards * -(-partitions // shards)

@@ -46,8 +46,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, chunk_bytes: int = 4 <<
     input, so a document is never changed by repeating itself.
 
     A null text stays null, with no words. Rows that share an id don't count as earlier than each
-    other, and a null id comes after all others. Other columns are ignored. A task holds about
-    `chunk_bytes` of text at a time, or one longer document.
+    other, and a null id comes after all others. Other columns are ignored, and an empty table gives
+    no rows. A task holds about `chunk_bytes` of text at a time, or one longer document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0

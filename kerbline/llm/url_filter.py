@@ -113,7 +113,7 @@ def judge(pages: DataFrame, curated: DataFrame, mined: DataFrame) -> DataFrame:
     A curated rule fits its host and all subdomains if the path starts with its own. The longest
     that fits decides, and of equal ones a block. Without one, a page is blocked if a mined rule
     fits. A URL that is null or has no `://` has an empty host and path, and is allowed. Repeated
-    rows stay, and other columns are ignored.
+    rows stay, other columns are ignored, and an empty table gives no rows.
     """
     url = F.col("url")
     rows = pages.groupBy("page_id", "url").agg(F.count("*").alias("copies"))
