@@ -1,7 +1,8 @@
 """From raw documents to shuffled training shards, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the corpus folder. All
-but the last return some of those rows, unchanged. The last adds `shard` and `slot`.
+but the last return some of those rows, unchanged. The last adds `shard` and `slot`. Texts are read
+whole, extra columns of any name pass through, and an empty table stays empty.
 """
 
 import argparse
