@@ -24,19 +24,22 @@ _SEPARATORS = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for cod
 _FOREIGN_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 # The margin of a model that has seen no example: a text is harmless until shown otherwise.
 _PRIOR_MARGIN = -2.0
+# Harmless words assumed around every text, so that a very short one has no extreme density.
+_PRIOR_WORDS = 50
 
 
 @dataclass(frozen=True)
 class Settings:
     """The size of the machine and of its AdaGrad steps.
 
-    Terms are hashed into `buckets` slots. Up to `max_marked` more slots go to single terms whose
-    G-test against the label reaches `min_evidence`.
+    Terms are hashed into `buckets` slots. Up to `max_marked` more slots go to single terms that are
+    `min_lift` times as common in toxic texts, with a G-test of `min_evidence` or more.
     """
 
     buckets: int = 1 << 16
     factors: int = 8
     max_marked: int = 1 << 13
+    min_lift: float = 20.0
     min_evidence: float = 12.0
     rate: float = 0.3
     l2: float = 0.01
@@ -48,7 +51,8 @@ class HashedTerms:
     """A text's lower-cased terms as slots and values.
 
     A `marked` term counts as much in a long text as in a short one. All other terms together
-    have length 1, so thousands of harmless words can't outweigh a few insults.
+    have length 1, so thousands of harmless words can't outweigh a few insults. The density of
+    marked terms is a feature too, through which each profits from what is learned about the others.
     """
 
     buckets: int
@@ -56,17 +60,19 @@ class HashedTerms:
 
     @property
     def slots(self) -> int:
-        return self.buckets + len(self.marked) + 1
+        return self.buckets + len(self.marked) + 2
 
     def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The last slot is the intercept."""
+        """The last two slots are the density and the intercept."""
         terms, counts = _count_terms(text)
         place = np.searchsorted(self.marked, terms)
         is_marked = np.searchsorted(self.marked, terms, side="right") > place
         plain = distinct(terms[~is_marked] % self.buckets)
-        slots = [plain, self.buckets + place[is_marked], [self.slots - 1]]
+        slots = [plain, self.buckets + place[is_marked], [self.slots - 2, self.slots - 1]]
         share = max(len(plain), 1) ** -0.5
-        values = [np.full(len(plain), share), 1 + np.log(counts[is_marked]), [1]]
+        percent = 100 * counts[is_marked].sum() / (counts.sum() + _PRIOR_WORDS)
+        dense = [2 * np.log1p(percent), 1]
+        values = [np.full(len(plain), share), 1 + np.log(counts[is_marked]), dense]
         return np.concatenate(slots), np.concatenate(values, dtype=np.float32)
 
 
@@ -85,6 +91,7 @@ class ToxicityModel:
         """Add or replace `score`, the probability of label 1, in every row and without a shuffle.
 
         Texts of any length are read whole. A null or empty one gets the intercept's score.
+        Equal texts score alike, other columns pass through, and an empty table stays empty.
         """
         return docs.withColumn("score", per_text(self.score_text, pa.float64()))
 
@@ -116,10 +123,13 @@ def fit(
         return state
 
     with learning.dealt_examples(docs, labels, schedule) as examples:
-        features = HashedTerms(settings.buckets, _marked_terms(examples, settings))
+        marked, first_weights = _marked_terms(examples, settings)
+        features = HashedTerms(settings.buckets, marked)
         state = np.zeros((features.slots, 2 * width), np.float32)
         random = np.random.default_rng(settings.seed)
         state[:, 1:width] = random.normal(0, 0.02, (features.slots, settings.factors))
+        # Averaging learns slowly about terms that few parts hold, so counts give them a start.
+        state[settings.buckets : -2, 0] = first_weights
         state[-1, 0] = _PRIOR_MARGIN
         state = learning.train(examples, state, features, step, schedule)
     return ToxicityModel(features, state[:, :width].copy())
@@ -142,8 +152,11 @@ def _count_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(hash_words(terms).view(np.int64), return_counts=True)
 
 
-def _marked_terms(examples: DataFrame, settings: Settings) -> np.ndarray:
-    """The sorted hashes of the terms that are most clearly commoner in toxic texts."""
+def _marked_terms(examples: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the terms to mark, and a first weight for each.
+
+    That is half the logarithm of its lift, and less the likelier it is to be marked by chance.
+    """
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,16 +171,22 @@ def _marked_terms(examples: DataFrame, settings: Settings) -> np.ndarray:
         + _log_likelihood(toxic - hits, total - texts)
         - _log_likelihood(F.lit(toxic), F.lit(total))
     )
+    lift = (hits + 1) / (texts - hits + 1) * (total - toxic) / max(toxic, 1)
+    weight = F.log(lift) / 2 * (1 - settings.min_evidence / evidence)
     marked = (
         examples.mapInArrow(list_terms, "terms array<long>, label int")
         .select(F.explode("terms").alias("term"), "label")
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.sum("label").alias("hits"))
-        .where((hits * total > texts * toxic) & (evidence >= settings.min_evidence))
+        .where(hits * (total - toxic) > settings.min_lift * (texts - hits) * toxic)
+        .where(evidence >= settings.min_evidence)
         .orderBy(evidence.desc(), "term")
         .limit(settings.max_marked)
+        .select("term", weight.alias("weight"))
+        .toArrow()
+        .sort_by("term")
     )
-    return np.array(sorted(row.term for row in marked.collect()), np.int64)
+    return marked["term"].to_numpy(), marked["weight"].to_numpy()
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
