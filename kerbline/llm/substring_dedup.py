@@ -33,7 +33,8 @@ _ANCHOR_BITS = 31
 _ROW_BYTES = 32
 _AFTER_ALL = np.iinfo(np.int64).max
 _PACKETS = "chunk long, bucket long, anchors binary"
-_EXTENSIONS = "high long, low int, doc_id long, place long"
+# In this order the bytes that change from row to row are adjacent, and the rest compresses well.
+_EXTENSIONS = "low long, high long, place long, doc_id long"
 _RESULT = "doc_id long, text string, n_words long, spans array<struct<start: long, end: long>>"
 
 
@@ -151,10 +152,10 @@ class _Search:
         settled = ids > ids[first][which]
         return pa.table(
             {
+                "low": pa.array(digests.view(np.int64)[1::2] << 32, mask=settled),
                 "high": np.where(settled, chunk.number << 32 | row, digests.view(np.int64)[::2]),
-                "low": pa.array(digests.view(np.int32)[2::4], mask=settled),
-                "doc_id": pa.array(ids, mask=settled),
                 "place": chunk.number << 32 | starts,
+                "doc_id": pa.array(ids, mask=settled),
             }
         )
 
