@@ -3,10 +3,12 @@
 A task sees one tile of a group, and returns a spanning forest: one link per member at most. Most
 groups fit one tile. A larger one takes two passes:
 
-1. It is dealt into blocks that all get the same few random members as hubs. In a mass of near
-   copies this connects nearly everyone, with work in proportion to their number.
+1. It is dealt into blocks that all get the same few members as hubs: some random ones and the
+   smallest, which in a family of pages is closest to their template. In a mass of near copies this
+   connects nearly everyone, with work in proportion to their number.
 2. The largest connected part needs no more comparisons within itself. The remaining members are
-   compared with it and with each other, block against block, so no connection is missed.
+   compared with it and with each other, block against block, so no connection is missed. Where they
+   fill more than a few blocks, the caller can first split the group by finer means.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -27,31 +29,48 @@ from kerbline.sources.scratch import compacted, workspace
 Matcher = Callable[[int, np.ndarray], np.ndarray]
 
 _HUBS = 16
+_FEW_BLOCKS = 4
 _OUTPUT_ROWS = 10_000
 
 
 def connect_similar(
-    members: DataFrame, payloads: DataFrame, matcher: Callable[[Sequence[bytes]], Matcher]
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Callable[[Sequence[bytes]], Matcher],
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The `components` of the graph that links similar members of the same group.
 
-    `members` is a stored table of `group`, `id` and `load`, the share of a block that the member
-    fills. `payloads` has `id` and `payload`, and `matcher` is given the payloads of one tile.
+    `members` is a stored table of `group`, `id`, `size` and `load`, the share of a block that the
+    member fills. `payloads` has `id` and `payload`, and `matcher` gets the payloads of one tile.
+    `regroup` turns a stored table of `id`s into new `members` that keep similar ones together.
     """
     with workspace(members.sparkSession) as store:
-        sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.avg("load").alias("load"))
+        sizes = members.groupBy("group").agg(
+            F.count("*").alias("n"),
+            F.avg("load").alias("load"),
+            F.min(F.struct("size", "id"))["id"].alias("smallest"),
+        )
         sizes = store(compacted(sizes.where(F.col("n") > 1)))
-        seats = _blocks_with_hubs(join_counted(members.drop("load"), sizes, "group"))
-        links = store(_span_tiles(seats, payloads, matcher))
+        seats = _blocks_with_hubs(join_counted(members.select("group", "id"), sizes, "group"))
+        spanned = store(_span_tiles(seats, payloads, matcher))
+        links = spanned.select("id", "root")
 
         large = sizes.where(_blocks(F.col("n")) > 1)
-        if not large.isEmpty():
-            found = links.where("is_split").groupBy("group", "id").agg(F.min("root").alias("root"))
-            cores = store(compacted(_cores(found, large)))
-            if not cores.isEmpty():
-                seats = _remaining_tiles(join_counted(found, cores, "group"))
-                links = links.unionByName(store(_span_tiles(seats, payloads, matcher)))
-        return components(links.select("id", "root"))
+        if large.isEmpty():
+            return components(links)
+        found = spanned.where("is_split").groupBy("group", "id").agg(F.min("root").alias("root"))
+        cores = store(compacted(_cores(found, large)))
+
+        is_scattered = _blocks(F.col("n") - F.col("n_core")) > _FEW_BLOCKS
+        if regroup is not None and not cores.where(is_scattered).isEmpty():
+            ids = join_counted(found, cores.where(is_scattered), "group").select("id")
+            links = links.union(connect_similar(regroup(store(compacted(ids))), payloads, matcher))
+            cores = cores.where(~is_scattered)
+        if not cores.isEmpty():
+            seats = _remaining_tiles(join_counted(found, cores, "group"))
+            links = links.union(store(_span_tiles(seats, payloads, matcher)).select("id", "root"))
+        return components(links)
 
 
 def _blocks(members: Column) -> Column:
@@ -65,7 +84,8 @@ def _pick(blocks: Column) -> Column:
 def _blocks_with_hubs(members: DataFrame) -> DataFrame:
     blocks = _blocks(F.col("n"))
     # Groups with the same members get the same hubs, and so repeat each other's links.
-    is_hub = (blocks > 1) & (uniform("hub", "id") * F.col("n") < _HUBS)
+    is_drawn = uniform("hub", "id") * F.col("n") < _HUBS
+    is_hub = (blocks > 1) & (is_drawn | (F.col("id") == F.col("smallest")))
     own = F.when(is_hub, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_pick(blocks)))
     seats = members.withColumns({"is_split": blocks > 1, "leads": is_hub})
     seats = seats.withColumn("block", F.explode(own))

@@ -8,18 +8,23 @@ A document's sketch holds the k lowest values of one hash function over its word
    no long lists. Overlapping sketches form neighbourhoods.
 3. Within a neighbourhood, the sketch of a pair's union estimates their similarity and filters.
 4. The exact Jaccard similarity of the shingles themselves decides on a link.
+
+A sketch can't tell a similarity of 0.7 from one of 0.8, so all pages of one template form one large
+neighbourhood with few links. Step 2 is repeated on its members with all their values retained,
+which splits it without losing a link and spares comparing everyone with everyone.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache, partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.linking import Matcher, connect_similar
@@ -28,13 +33,13 @@ from kerbline.operators.joins import broadcast_if_small, join_counted
 from kerbline.sources.scratch import compacted, materialize, workspace
 
 _BITMAP_BITS = 512
+_MAX_PARITY_BITS = 1 << 14
 _NO_VALUE = np.iinfo(np.int64).max
 _SKETCHED = pa.struct(
     [
         ("n_shingles", pa.int64()),
         ("digest", pa.binary()),
         ("sketch", pa.list_(pa.int64())),
-        ("needed", pa.int32()),
         ("outline", pa.binary()),
     ]
 )
@@ -76,20 +81,7 @@ def find_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
         sets = sketched.where(can_link).groupBy("digest")
         sets = store(sets.agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), *alike))
 
-        counts = sets.select(F.explode("sketch").alias("group")).groupBy("group")
-        counts = store(compacted(counts.agg(F.count("*").alias("n")).where(F.col("n") > 1)))
-        lists = _inverted_lists(sets, counts).withColumn("load", F.lit(1 / settings.block_docs))
-        outlines = sets.select("id", F.col("outline").alias("payload"))
-        near = connect_similar(store(compacted(lists)), outlines, sketcher.overlapping)
-
-        neighbours = store(compacted(_neighbourhoods(near, sets, settings)))
-        texts = (
-            docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("payload"))
-            .where(F.col("payload").isNotNull())
-            .join(broadcast_if_small(neighbours.select("id")), "id", "left_semi")
-        )
-        linked = connect_similar(neighbours, store(texts), sketcher.similar)
-
+        linked = _Search(settings, sketcher, store).components(sets, docs)
         classes = sets.join(linked, "id", "left")
         classes = classes.select("digest", "n", F.coalesce("component", "id").alias("component_id"))
         rows = sketched.select("doc_id", "n_shingles", "digest")
@@ -117,28 +109,83 @@ def drop_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     return left.select("row.*")
 
 
-def _inverted_lists(sets: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each `id` under those of its shared values, as `group`, that a similar sketch can't lack.
-
-    Two sketches with `needed` values in common share one outside the `needed` - 1 commonest of
-    either, namely the rarest of those they share.
-    """
-    version = F.hash("digest").alias("version")
-    postings = sets.select("id", version, "needed", F.explode("sketch").alias("group"))
-    commonest_first = Window.partitionBy("id", "version").orderBy(F.desc("n"), "group")
-    return (
-        join_counted(postings, counts, "group")
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") >= F.col("needed"))
-        .select("group", "id")
-    )
-
+@dataclass(frozen=True)
+class _Search:
+    """The steps from sketched sets to links. `store` keeps the tables between them."""
+
+    settings: Settings
+    sketcher: "_Sketcher"
+    store: Callable[[DataFrame], DataFrame]
+
+    def components(self, sets: DataFrame, docs: DataFrame) -> DataFrame:
+        """Each `id` of `sets` that is linked with a lower one, and the lowest as `component`."""
+        needed = F.least(self.least_overlap(), F.lit(self.sketcher.least_shared))
+        lists = self.inverted_lists(sets, needed)
+        neighbours = self.neighbourhoods(lists, sets, self.sketcher.overlapping)
+        texts = self.store(
+            docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("payload"))
+            .where(F.col("payload").isNotNull())
+            .join(broadcast_if_small(neighbours.select("id")), "id", "left_semi")
+        )
+        return connect_similar(neighbours, texts, self.sketcher.similar, partial(self.split, texts))
+
+    def split(self, texts: DataFrame, ids: DataFrame) -> DataFrame:
+        """New neighbourhoods for `ids`, from their whole sets.
+
+        A pair has at most `rank` values in common, counted up to the rarest that it shares. A set
+        leaves a list if that is too few even for the smallest partner there. Lists with the same
+        members are then folded into one.
+        """
+        texts = texts.join(broadcast_if_small(ids), "id", "left_semi").toDF("id", "text")
+        sets = texts.select("id", per_text(self.sketcher.describe_whole, _SKETCHED).alias("of"))
+        sets = self.store(sets.select("id", "of.*"))
+        lists = self.store(self.inverted_lists(sets, self.least_overlap()))
+        summaries = lists.groupBy("group").agg(
+            F.count("*").alias("n"),
+            F.min("size").alias("partner"),
+            F.bit_xor(F.xxhash64("id")).alias("members"),
+        )
+        summaries = self.store(compacted(summaries.where(F.col("n") > 1)))
+        union = F.col("size") + F.col("partner") - F.col("rank")
+        lists = (
+            join_counted(lists, summaries, "group")
+            .where(self.sketcher.reaches(F.col("rank").cast("long"), union))
+            .select(F.col("members").alias("group"), "id", "size")
+            .distinct()
+        )
+        return self.neighbourhoods(lists, sets, self.sketcher.differing_little)
+
+    def least_overlap(self) -> Column:
+        """How many shingles a set of this `size` shares with any that is similar."""
+        return F.ceil(F.col("size") * self.sketcher.above / self.sketcher.below)
+
+    def inverted_lists(self, sets: DataFrame, needed: Column) -> DataFrame:
+        """Each `id` under those of its shared values, as `group`, that a similar sketch can't lack.
+
+        Two sketches with `needed` values in common share one outside the `needed` - 1 commonest of
+        either, namely the rarest of those they share. `rank` counts from the commonest.
+        """
+        version, size = F.hash("digest").alias("version"), F.col("n_shingles").alias("size")
+        postings = sets.select("id", version, size, F.explode("sketch").alias("group"))
+        counts = postings.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+        commonest_first = Window.partitionBy("id", "version").orderBy(F.desc("n"), "group")
+        return (
+            join_counted(postings, self.store(compacted(counts)), "group")
+            .withColumn("rank", F.row_number().over(commonest_first))
+            .where(F.col("rank") >= needed)
+            .select("group", "id", "size", "rank")
+        )
 
-def _neighbourhoods(near: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
-    ids = F.explode(F.array("id", "component")).alias("id")
-    members = near.select(F.col("component").alias("group"), ids).distinct()
-    load = F.greatest(F.col("n_shingles") / settings.block_shingles, F.lit(1 / settings.block_docs))
-    return members.join(sets, "id").select("group", "id", load.alias("load"))
+    def neighbourhoods(self, lists: DataFrame, sets: DataFrame, matcher: Callable) -> DataFrame:
+        """The stored groups that form when members of a list are joined if their outlines match."""
+        one_doc = F.lit(1 / self.settings.block_docs)
+        lists = self.store(compacted(lists.select("group", "id", "size", one_doc.alias("load"))))
+        near = connect_similar(lists, sets.select("id", F.col("outline").alias("payload")), matcher)
+        ids = F.explode(F.array("id", "component")).alias("id")
+        members = near.select(F.col("component").alias("group"), ids).distinct()
+        members = members.join(sets.select("id", F.col("n_shingles").alias("size")), "id")
+        load = F.greatest(F.col("size") / self.settings.block_shingles, one_doc)
+        return self.store(compacted(members.withColumn("load", load)))
 
 
 class _Sketcher:
@@ -159,11 +206,11 @@ class _Sketcher:
         shingles = hash_ngrams(hash_words(words), min(self.width, len(words)) or 1)
         return distinct(shingles.view(np.int64))
 
-    def needed(self, n_shingles: int | np.ndarray) -> np.ndarray:
+    def needed(self, n_shingles: np.ndarray) -> np.ndarray:
         """How many values of its sketch a document shares with any that is similar."""
         return np.minimum(-(-n_shingles * self.above // self.below), self.least_shared)
 
-    def reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    def reaches(self, part: np.ndarray | Column, whole: np.ndarray | Column) -> np.ndarray | Column:
         return part * self.below >= whole * self.above
 
     def of_like_size(self, sizes: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
@@ -174,10 +221,14 @@ class _Sketcher:
         """The fields of `_SKETCHED`. The outline is the set's size and a bitmap of the sketch."""
         hashes = self.hashes(text.lower().split())
         sketch = hashes[: self.size].copy()
-        bitmap = np.packbits(np.bincount(sketch % _BITMAP_BITS, minlength=_BITMAP_BITS) > 0)
-        outline = np.int64(len(hashes)).tobytes() + bitmap.tobytes()
-        digest = xxhash.xxh3_128_digest(hashes.tobytes())
-        return len(hashes), digest, sketch, self.needed(len(hashes)), outline
+        bitmap = np.bincount(sketch % _BITMAP_BITS, minlength=_BITMAP_BITS) > 0
+        return _sketched(hashes, sketch, bitmap)
+
+    def describe_whole(self, text: bytes) -> tuple:
+        """As `describe`, with every value retained. Each of them flips a bit of the outline."""
+        hashes = self.hashes(text.lower().split())
+        bits = np.clip(2 << len(hashes).bit_length(), _BITMAP_BITS, _MAX_PARITY_BITS)
+        return _sketched(hashes, hashes, np.bincount(hashes % bits, minlength=bits) % 2 > 0)
 
     def overlapping(self, outlines: Sequence[bytes]) -> Matcher:
         """Bounds an overlap from above: each bit set in one bitmap alone is an unshared value."""
@@ -192,6 +243,28 @@ class _Sketcher:
 
         return match
 
+    def differing_little(self, outlines: Sequence[bytes]) -> Matcher:
+        """Bounds the similarity of whole sets from above: the flips of shared values cancel."""
+        rows = [np.frombuffer(outline, np.uint64) for outline in outlines]
+        sizes = np.array([row[0] for row in rows], np.int64)
+        widths = np.array([len(row) - 1 for row in rows])
+
+        @cache
+        def folded(width: int) -> np.ndarray:
+            bitmaps = np.zeros((len(rows), width), np.uint64)
+            for place in np.flatnonzero(widths >= width):
+                bitmaps[place] = np.bitwise_xor.reduce(rows[place][1:].reshape(-1, width))
+            return bitmaps
+
+        def match(one: int, others: np.ndarray) -> np.ndarray:
+            others = self.of_like_size(sizes, one, others)
+            bitmaps = folded(widths[others].min(initial=widths[one]))
+            unshared = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
+            both = sizes[others] + sizes[one]
+            return others[self.reaches(both - unshared, both + unshared)]
+
+        return match
+
     def shared_in_union(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
         """How many of the k lowest values of each pair's union are in both sketches."""
         merged = np.sort(np.hstack([np.broadcast_to(sketch, others.shape), others]), axis=1)
@@ -221,3 +294,8 @@ class _Sketcher:
             return others[self.reaches(shared, sizes[one] + sizes[others] - shared)]
 
         return match
+
+
+def _sketched(hashes: np.ndarray, sketch: np.ndarray, bitmap: np.ndarray) -> tuple:
+    outline = np.int64(len(hashes)).tobytes() + np.packbits(bitmap).tobytes()
+    return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), sketch, outline

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from kerbline.llm import near_dedup
+from kerbline.llm import linking, near_dedup
 from kerbline.llm.components import components
 from kerbline.llm.linking import connect_similar
 from tests.helpers import assert_rows
@@ -29,7 +29,8 @@ def test_a_group_far_larger_than_a_block_loses_no_link(spark):
         return lambda one, others: others[abs(values[others] - values[one]) <= 1]
 
     values = dict(enumerate([500] * 200 + [501, 502, 503, *range(0, 200, 5), 1, 6, 7, 96]))
-    members = spark.createDataFrame([(9, n, 0.05) for n in values], ["group", "id", "load"])
+    members = [(9, n, 1, 0.05) for n in values]
+    members = spark.createDataFrame(members, ["group", "id", "size", "load"])
     payloads = spark.createDataFrame([(n, b"%d" % v) for n, v in values.items()], ["id", "payload"])
     links = [(a, b) for a in values for b in values if abs(values[a] - values[b]) <= 1]
     expected = [(n, root) for n, root in plain.lowest_reachable(values, links).items() if n != root]
@@ -49,6 +50,24 @@ def test_classes_are_those_of_all_pairs(spark):
     assert_rows(found, plain.duplicate_classes(docs, 2))
 
 
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    seated, span_tiles = [], linking._span_tiles
+
+    def counting(seats, payloads, matcher):
+        seated.append(seats.count() if matcher.__name__ == "similar" else 0)
+        return span_tiles(seats, payloads, matcher)
+
+    monkeypatch.setattr(linking, "_span_tiles", counting)
+    template = plain.prose(1, 210)
+    texts = [f"{template} {plain.prose(n, 30 + n % 40, vocabulary=300)}" for n in range(2, 800)]
+    texts += [template, *(plain.edited(text, n, n % 18) for n, text in enumerate(texts[:60]))]
+    docs = list(enumerate(texts))
+    settings = near_dedup.Settings(shingle_words=2, block_docs=40)
+    found = near_dedup.find_duplicates(plain.frame(spark, docs), settings)
+    assert_rows(found, plain.duplicate_classes(docs, 2))
+    assert len(docs) < sum(seated) < 4 * len(docs)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = plain.prose(1, 200), plain.prose(2, 200)
     stay = [(1, text), (3, other), (None, text), (None, text), (5, None), (6, None), (7, "")]
