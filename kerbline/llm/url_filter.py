@@ -5,7 +5,8 @@ go with blocked URLs. Each rule is indexed under one of its tokens, so a URL is
 rules that it shares a token with.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -30,6 +31,9 @@ CURATED = (
 SEED_WORDS = ("casino", "poker", "bets", "adult", "porn", "pills", "viagra", "ads", "spam")
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_COPIES_AT_ONCE = 10_000
+
+_Store = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -38,8 +42,8 @@ class Mining:
 
     It has at most `max_tokens` and is right about `min_support` of all labelled URLs, about
     `min_urls` of them at least, and about `min_confidence` of those it fits. FP-growth lists every
-    subset of a frequent set, so it is shown the `basket_tokens` most suspect tokens of each URL.
-    The rules it proposes are then counted, and later matched, on all tokens.
+    subset of a frequent set, so URLs with more than `basket_tokens` frequent tokens are mined level
+    by level instead, which can stop at `max_tokens`. The rules don't depend on that number.
     """
 
     min_support: float = 0.001
@@ -91,15 +95,17 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         urls = urls.groupBy(F.array_sort(tokens(F.col("url"))).alias("has"), "blocked")
         urls = store(urls.agg(F.count("*").alias("n")))
         total = urls.agg(F.sum("n")).first()[0] or 1
-        least = max(mining.min_urls, mining.min_support * total)
+        least = max(mining.min_urls, math.ceil(mining.min_support * total), 1)
 
         by_token = urls.withColumn("key", F.explode("has")).groupBy("key")
         suspects = by_token.agg(*_tallies()).where(F.col("hits") >= least)
         suspects = broadcast_if_small(store(compacted(suspects)))
-        proposed = store(compacted(_propose(urls.where("blocked"), suspects, least, mining)))
+        proposed = _propose(urls.where("blocked"), suspects, least, mining, store)
+        proposed = store(compacted(proposed))
 
         counted = _matches(urls, proposed).groupBy("tokens", "key").agg(*_tallies())
-        rules = counted.where(F.col("confidence") >= mining.min_confidence)
+        frequent = counted.where(F.col("hits") >= least)
+        rules = frequent.where(F.col("confidence") >= mining.min_confidence)
         support = (F.col("hits") / total).alias("support")
         rules = store(compacted(rules.select("tokens", "key", "confidence", support)))
         implied = _matches(rules.select(F.col("tokens").alias("has")), rules)
@@ -116,7 +122,7 @@ def judge(pages: DataFrame, curated: DataFrame, mined: DataFrame) -> DataFrame:
     rows stay, other columns are ignored, and an empty table gives no rows.
     """
     url = F.col("url")
-    rows = pages.groupBy("page_id", "url").agg(F.count("*").alias("copies"))
+    rows = pages.groupBy("page_id", "url").agg(F.count("*").alias("n"))
     rows = rows.withColumns({"host": host(url), "path": path(url)})
     identity = rows.columns
 
@@ -125,7 +131,7 @@ def judge(pages: DataFrame, curated: DataFrame, mined: DataFrame) -> DataFrame:
     judged = _matches(listed.withColumn("has", tokens(url)), mined, "left")
     judged = judged.groupBy(*identity, "fit").agg(strongest)
     by_mining = F.when(F.col("tokens").isNull(), ALLOW).otherwise(BLOCK)
-    return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return _unfolded(judged).select(
         "page_id",
         "host",
         "path",
@@ -144,28 +150,77 @@ def _tallies() -> tuple[Column, ...]:
     return F.sum("n").alias("urls"), hits.alias("hits"), (hits / F.sum("n")).alias("confidence")
 
 
-def _propose(blocked: DataFrame, suspects: DataFrame, least: float, mining: Mining) -> DataFrame:
-    """The sets of `tokens` that at least `least` blocked URLs share, each with its `key`."""
-    most_suspect = F.sort_array(F.collect_list(F.struct("confidence", "key")), asc=False)["key"]
-    baskets = materialize(
+def _unfolded(rows: DataFrame) -> DataFrame:
+    """Each row `n` times. Many tasks share the making of a very frequent row's copies."""
+    n, made = F.col("n"), F.col("made")
+    shared_out = (
+        rows.where(n > _COPIES_AT_ONCE)
+        .withColumn("made", F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_AT_ONCE))))
+        .repartition(shuffle_tasks(rows), n, made)
+        .withColumn("n", F.least(n - made, F.lit(_COPIES_AT_ONCE)))
+        .drop("made")
+    )
+    rows = rows.where(n <= _COPIES_AT_ONCE).unionByName(shared_out)
+    return rows.withColumn("n", F.explode(F.sequence(F.lit(1), n))).drop("n")
+
+
+def _propose(
+    blocked: DataFrame, suspects: DataFrame, least: int, mining: Mining, store: _Store
+) -> DataFrame:
+    """Sets of `tokens`, each with its `key`, among them all that `least` blocked URLs share.
+
+    Short and long URLs are mined apart. A set that falls short of its quota in both has fewer than
+    `least` altogether.
+    """
+    no_rule_alone = F.when(F.col("confidence") < mining.min_confidence, F.col("key"))
+    baskets = store(
         blocked.withColumn("key", F.explode("has"))
         .join(suspects, "key")
         .groupBy("has", "n")
-        .agg(F.slice(most_suspect, 1, mining.basket_tokens).alias("items"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
-        .select("items")
+        .agg(F.collect_list("key").alias("items"), F.collect_list(no_rule_alone).alias("weak"))
+        .drop("has")
     )
-    support = min(1.0, (least - 0.5) / max(baskets.count(), 1))
-    model = FPGrowth(minSupport=support, numPartitions=shuffle_tasks(baskets)).fit(baskets)
+    is_long = F.size("items") > mining.basket_tokens
+    long_urls = baskets.where(is_long).agg(F.sum("n")).first()[0] or 0
+    allowance = min(long_urls, least // 2)
+    frequent = _by_fp_growth(baskets.where(~is_long), least - allowance, store)
+    if long_urls > allowance:
+        frequent = frequent.union(_by_level(baskets.where(is_long), allowance + 1, mining, store))
     return (
-        model.freqItemsets.where(F.size("items") <= mining.max_tokens)
-        .select(F.array_sort("items").alias("tokens"), F.explode("items").alias("key"))
+        frequent.where(F.size("tokens") <= mining.max_tokens)
+        .withColumn("key", F.explode("tokens"))
         .join(suspects, "key")
         .groupBy("tokens")
         .agg(F.min(F.struct("urls", "key"))["key"].alias("key"))
     )
 
 
+def _by_fp_growth(baskets: DataFrame, least: int, store: _Store) -> DataFrame:
+    """The sorted sets of `tokens` that `least` URLs have among their `items`."""
+    urls = store(_unfolded(baskets.select("items", "n")))
+    support = min(1.0, (least - 0.5) / max(urls.count(), 1))
+    model = FPGrowth(minSupport=support, numPartitions=shuffle_tasks(urls)).fit(urls)
+    return model.freqItemsets.select(F.array_sort("items").alias("tokens"))
+
+
+def _by_level(baskets: DataFrame, least: int, mining: Mining, store: _Store) -> DataFrame:
+    """As `_by_fp_growth`, growing sets by a token at a time. Only `weak` tokens are combined."""
+
+    def frequent(sets: DataFrame) -> DataFrame:
+        sets = sets.groupBy("tokens").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        return store(compacted(sets.select("tokens", F.array_max("tokens").alias("key"))))
+
+    singles = F.explode(F.transform("items", lambda token: F.array(token)))
+    found = level = frequent(baskets.withColumn("tokens", singles))
+    later = F.explode(F.filter("has", lambda token: token > F.col("key")))
+    for _ in range(mining.max_tokens - 1):
+        fitting = _matches(baskets.select(F.col("weak").alias("has"), "n"), level)
+        grown = fitting.withColumn("next", later)
+        level = frequent(grown.withColumn("tokens", F.array_append("tokens", F.col("next"))))
+        found = found.union(level)
+    return found.select("tokens")
+
+
 def _matches(rows: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Rows with each rule whose `tokens` they all have in `has`, looked up by the rules' keys."""
     fits = (F.col("token") == F.col("key")) & (F.size(F.array_except("tokens", "has")) == 0)

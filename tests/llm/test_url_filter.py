@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,19 +31,46 @@ def mined(spark, examples):
     return url_filter.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
 
 
-def test_rules_are_the_smallest_confident_and_frequent_token_sets(examples, mined):
+def smallest_rules(examples, least: int = 2) -> list[tuple]:
     seen, hits = Counter(), Counter()
     for _, tokens, blocked in examples:
         subsets = [subset for size in (1, 2, 3) for subset in combinations(sorted(tokens), size)]
         seen.update(subsets)
         hits.update(subsets * blocked)
-    good = [subset for subset, n in hits.items() if n >= 2 and n / seen[subset] >= 0.9]
+    good = [subset for subset, n in hits.items() if n >= least and n / seen[subset] >= 0.9]
     smallest = [subset for subset in good if not any(set(other) < set(subset) for other in good)]
-    assert ("host:free", "path:spins") in smallest
-    expected = [(list(s), hits[s] / seen[s], hits[s] / len(examples)) for s in smallest]
+    return [(list(s), hits[s] / seen[s], hits[s] / len(examples)) for s in smallest]
+
+
+def test_rules_are_the_smallest_confident_and_frequent_token_sets(examples, mined):
+    expected = smallest_rules(examples)
+    assert ["host:free", "path:spins"] in [tokens for tokens, *_ in expected]
     assert_rows(mined.select("tokens", "confidence", "support"), expected)
 
 
+def test_long_urls_lose_no_rule(spark):
+    chooser, examples = random.Random(1), []
+    for n in range(300):
+        words = chooser.sample(ascii_lowercase[:20], 14 if n % 2 else 8)
+        blocked = {"a", "b", "c"} <= set(words) or {"d", "e"} <= set(words)
+        words += [f"x{letter}" for letter in ascii_lowercase[:12]] * (blocked and n % 2)
+        tokens = {"host:test", *(f"path:{word}" for word in words)}
+        examples.append((f"http://test/{'/'.join(words)}", tokens, blocked))
+    rows = spark.createDataFrame([example[::2] for example in examples], ["url", "blocked"])
+    mined = url_filter.mine_rules(rows, url_filter.Mining(min_urls=30))
+    expected = smallest_rules(examples, least=30)
+    assert ["path:a", "path:b", "path:c"] in [tokens for tokens, *_ in expected]
+    assert sorted(mined.select("tokens", "confidence", "support").collect()) == sorted(expected)
+
+
+def test_the_copies_of_a_very_frequent_page_stay_and_are_spread(spark, mined):
+    pages = spark.range(200_001).select(F.lit(1).alias("page_id"), F.lit("x://casino").alias("url"))
+    judged = url_filter.judge(pages, url_filter.curated_rules(spark), mined)
+    by_task = judged.where("verdict = 'block'").groupBy(F.spark_partition_id()).count()
+    total, largest = by_task.agg(F.sum("count"), F.max("count")).first()
+    assert total == 200_001 and largest < 0.6 * total
+
+
 def test_the_longest_curated_rule_decides_before_any_mined_one(spark, mined):
     long = "a." * 5_000 + "com"
     cases = {
