@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.numeric import floor_div
-
-_SALTS = 32
+from kerbline.operators.joins import shuffle_tasks
 
 
 def with_trailing_totals(
@@ -20,11 +19,11 @@ def with_trailing_totals(
     Rows of one instant are added up first, which leaves at most 2 * `span` rows in a window.
     Keys and values are non-null.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(shuffle_tasks(rows))))
     instants = salted.groupBy(*by, time).agg(
         F.count(value).alias("trailing_count"),
         F.sum(value).alias("trailing_sum"),
-        F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"),
+        F.collect_set("_salt").alias("_salts"),
     )
 
     shift, offset = F.col("_shift"), F.col("_offset")
@@ -40,9 +39,5 @@ def with_trailing_totals(
 
     totals = twice.withColumns({n: over_the_span(n) for n in ("trailing_count", "trailing_sum")})
     # The join back is salted against crowded instants. A total goes only to the salts in use.
-    copies = (
-        totals.where(shift == 0)
-        .select(*instants.columns, F.explode(F.lit(list(range(_SALTS)))).alias("_salt"))
-        .where(F.bit_get("_salts", "_salt") == 1)
-    )
+    copies = totals.where(shift == 0).select(*instants.columns, F.explode("_salts").alias("_salt"))
     return salted.join(copies.hint("merge"), [*by, time, "_salt"]).drop("_salt", "_salts")
