@@ -77,7 +77,8 @@ def long_tailed_dir(tmp_path_factory, small_dir):
     table[LABEL] = wear + random.normal(0, 10, count)
     folder = str(tmp_path_factory.mktemp("tails"))
     write_rows(folder, "wear_training", table.to_dict("records"))
-    shutil.copy(table_path(small_dir, "wear_trees"), folder)
+    for name in ("wear_trees", "anomaly_trees", "telemetry_messages", "weather_messages"):
+        shutil.copy(table_path(small_dir, name), folder)
     return folder
 
 
@@ -90,6 +91,25 @@ def test_rare_values_are_fitted_as_well_as_usual_ones(spark, long_tailed_dir):
     assert updated.holdout_rmse <= 1.15 * held_out_linear_rmse(usable)
 
 
+def test_rare_values_are_predicted_in_unseen_rows(spark, long_tailed_dir):
+    usable = labelled_rows(long_tailed_dir)
+    unseen = fitting.fit_wear_model(spark, long_tailed_dir).where("held_out").toPandas()
+    assert rms(unseen.predicted_wear - unseen[LABEL]) <= 1.15 * held_out_linear_rmse(usable)
+    best = fitting.tune_wear_model(spark, long_tailed_dir).where("best").first()
+    assert best.cv_rmse <= 1.15 * linear_rmse(usable)
+
+
+def test_jobs_that_train_on_demand_fit_rare_values(spark, long_tailed_dir):
+    usable = labelled_rows(long_tailed_dir)
+    trained = fitting.load_or_train_models(spark, long_tailed_dir).where("trained").collect()
+    assert [row.wear_rmse <= 1.05 * linear_rmse(usable) for row in trained] == [True, True]
+    scored = processing.cold_start_run(spark, long_tailed_dir).toPandas().assign(rpm=13_000)
+    inside = [scored[name].between(usable[name].min(), usable[name].max()) for name in FEATURES]
+    familiar = scored[np.all(inside, axis=0)]
+    formula = design_matrix(familiar) @ least_squares(usable)
+    assert rms(familiar.tire_health - formula) <= 0.6 * linear_rmse(usable)
+
+
 def test_each_later_tree_takes_three_tenths_of_the_remaining_error(spark):
     corners = [(250.0, 0.0, 0.0), (250.0, 1.0, 10.0), (340.0, 0.0, 100.0), (340.0, 1.0, 110.0)]
     table = [(n, s, 13_000, 25.0, rain, wear) for n, (s, rain, wear) in enumerate(corners * 3)]
