@@ -19,6 +19,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression slows each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets micro-batches reuse generated code. By default Spark keeps 100 classes, fewer than the
+    # live job needs, and each start of a stream gets a class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _OVERRIDING = RLock()
 
