@@ -222,13 +222,12 @@ class _Sketcher:
         hashes = self.hashes(text.lower().split())
         sketch = hashes[: self.size].copy()
         bitmap = np.bincount(sketch % _BITMAP_BITS, minlength=_BITMAP_BITS) > 0
-        return _sketched(hashes, sketch, bitmap)
+        return len(hashes), _digest(hashes), sketch, _outline(hashes, bitmap)
 
     def describe_whole(self, text: bytes) -> tuple:
-        """As `describe`, with every value retained. Each of them flips a bit of the outline."""
+        """As `describe`, with every value retained and outlined."""
         hashes = self.hashes(text.lower().split())
-        bits = np.clip(2 << len(hashes).bit_length(), _BITMAP_BITS, _MAX_PARITY_BITS)
-        return _sketched(hashes, hashes, np.bincount(hashes % bits, minlength=bits) % 2 > 0)
+        return len(hashes), _digest(hashes), hashes, _parity_outline(hashes)
 
     def overlapping(self, outlines: Sequence[bytes]) -> Matcher:
         """Bounds an overlap from above: each bit set in one bitmap alone is an unshared value."""
@@ -273,29 +272,40 @@ class _Sketcher:
         return (twice & (rank < self.size)).sum(axis=1)
 
     def similar(self, texts: Sequence[bytes]) -> Matcher:
-        """Filters by the union's sketch, then compares the shingles themselves."""
+        """Filters by the union's sketch, then compares the shingles of pairs that may be linked."""
         sketches = np.full((len(texts), self.size), _NO_VALUE)
         numbers: dict[tuple, int] = {}
-        sets = []
+        sets, outlines = [], []
         for sketch, text in zip(sketches, texts):
             words = text.lower().split()
-            lowest = self.hashes(words)[: self.size]
-            sketch[: len(lowest)] = lowest
+            hashes = self.hashes(words)
+            sketch[: len(hashes)] = hashes[: self.size]
+            outlines.append(_parity_outline(hashes))
             shingles = zip(*(words[offset:] for offset in range(min(self.width, len(words)))))
             sets.append({numbers.setdefault(shingle, len(numbers)) for shingle in shingles})
         sizes = np.array([len(shingles) for shingles in sets])
-        needed = self.needed(sizes)
+        needed, within_reach = self.needed(sizes), self.differing_little(outlines)
 
         def match(one: int, others: np.ndarray) -> np.ndarray:
             others = self.of_like_size(sizes, one, others)
             estimate = self.shared_in_union(sketches[one], sketches[others])
             others = others[estimate >= np.maximum(needed[others], max(needed[one], 1))]
+            others = within_reach(one, others)
             shared = np.array([len(sets[one] & sets[other]) for other in others.tolist()], int)
             return others[self.reaches(shared, sizes[one] + sizes[others] - shared)]
 
         return match
 
 
-def _sketched(hashes: np.ndarray, sketch: np.ndarray, bitmap: np.ndarray) -> tuple:
-    outline = np.int64(len(hashes)).tobytes() + np.packbits(bitmap).tobytes()
-    return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), sketch, outline
+def _digest(hashes: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(hashes.tobytes())
+
+
+def _outline(hashes: np.ndarray, bitmap: np.ndarray) -> bytes:
+    return np.int64(len(hashes)).tobytes() + np.packbits(bitmap).tobytes()
+
+
+def _parity_outline(hashes: np.ndarray) -> bytes:
+    """Each value flips one bit. Widths are powers of two, so a bitmap folds to any narrower one."""
+    bits = min(max(2 << len(hashes).bit_length(), _BITMAP_BITS), _MAX_PARITY_BITS)
+    return _outline(hashes, np.bincount(hashes % bits, minlength=bits) % 2 > 0)
