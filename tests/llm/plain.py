@@ -106,7 +106,7 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     )
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

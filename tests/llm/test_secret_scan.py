@@ -36,10 +36,15 @@ def test_patterns_on_odd_rows(spark):
     scanned = secret_scan.scan(plain.frame(spark, docs).withColumn("matches", F.lit(1)))
     formats = secret_scan.fit(secret_scan.matched_credentials(scanned.limit(0)), scanned)
     expected = [(doc_id, plain.pattern_spans(text)) for doc_id, text in docs]
-    assert expected[0][1] == [("assign", 15, 39), ("hex", 15, 39), ("assign", 60, 75)]
+    assert expected[0][1] == [("assign", 3, 39), ("hex", 15, 39), ("assign", 53, 75)]
     assert_rows(formats.secrets(scanned), expected)
 
 
+def test_an_assignment_spans_its_keyword_but_has_the_shape_of_its_value(spark):
+    scanned = secret_scan.scan(plain.frame(spark, [(1, 'my token = "Zq7-xy" token=abcde')]))
+    assert_rows(scanned.select(F.inline("matches")), [("assign", 3, 18, "Az9-zz")])
+
+
 def test_a_learned_format_is_found_without_its_keyword(spark):
     chooser = random.Random(1)
 
