@@ -11,12 +11,13 @@ from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline import defaults
 from kerbline.models.features import FEATURES, LABEL, measured_features
+from kerbline.models.histograms import Booster, Fit
 from kerbline.models.wear import WearModel, root_mean_square
 from kerbline.operators.slices import task_count
 from kerbline.operators.union import union_all
@@ -103,18 +104,14 @@ def extend_wear_model(
     """Add trees on the model's remaining errors until the held-out error stops falling.
 
     Returns the model up to its best step, and the errors of every step, the given model's first.
-    MLlib's booster can't continue from a model, so each step fits a single tree. The given model's
-    errors are cached once, and the new trees are subtracted from them as expressions.
+    The given model is applied once, and the new trees are boosted on its errors.
     """
-    if rows.where(~is_held_out()).isEmpty():
-        raise ValueError("there are no usable training rows")
-    learner = DecisionTreeRegressor(maxDepth=MAX_DEPTH, maxBins=max_bins, seed=defaults.SEED)
-    with _examples(rows, _residual(model)) as errors:
-        steps, added, best = [_step(errors)], [], 0
+    fit = Fit(MAX_DEPTH, ~is_held_out(), tested=True)
+    with _examples(rows, _residual(model)) as errors, Booster(errors, [fit], max_bins) as booster:
+        steps, (added,), best = [Step(*booster.errors()[0])], booster.trees, 0
         while len(added) < min(max_trees, best + patience):
-            added.append(_nodes(learner.fit(errors.where(~is_held_out())), LEARNING_RATE))
-            errors = errors.withColumn("label", F.col("label") - _prediction(added[-1]))
-            steps.append(_step(errors))
+            booster.add_trees(LEARNING_RATE)
+            steps.append(Step(*booster.errors()[0]))
             if (steps[-1].holdout_rmse or 0) < (steps[best].holdout_rmse or 0):
                 best = len(added)
     return model.extended(added[:best]), steps
@@ -161,14 +158,6 @@ def _nodes(tree: DecisionTreeRegressionModel, weight: float) -> list[dict]:
     return nodes
 
 
-def _prediction(nodes: list[dict], at: int = 0) -> Column:
-    node = nodes[at]
-    if "leaf_value" in node:
-        return F.lit(node["leaf_value"])
-    left, right = (_prediction(nodes, node[side]) for side in ("left_child", "right_child"))
-    return F.when(F.col(FEATURES[node["feature"]]) <= node["threshold"], left).otherwise(right)
-
-
 def _trials(
     rows: DataFrame,
     models: Mapping[tuple[int, int], WearModel],
@@ -188,8 +177,3 @@ def _trials(
 
 def _residual(model: WearModel) -> Column:
     return F.col(LABEL) - model.predict(measured_features())
-
-
-def _step(errors: DataFrame) -> Step:
-    sides = (~is_held_out(), is_held_out())
-    return Step(*errors.agg(*[root_mean_square(F.when(s, F.col("label"))) for s in sides]).first())
