@@ -1,4 +1,4 @@
-"""Fitting, tuning and extending the wear model with MLlib, on all training rows.
+"""Fitting, tuning and extending the wear model, on all training rows.
 
 Splits are chosen among `max_bins` quantiles of each feature. Sensor faults and rare speeds lie in
 the outermost few percent, and with few bins those would be lumped together.
@@ -6,22 +6,19 @@ the outermost few percent, and with few bins those would be lumped together.
 
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
-from functools import partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline import defaults
-from kerbline.models.features import FEATURES, LABEL, measured_features
+from kerbline.models.features import LABEL, measured_features
 from kerbline.models.histograms import Booster, Fit
 from kerbline.models.wear import WearModel, root_mean_square
 from kerbline.operators.slices import task_count
 from kerbline.operators.union import union_all
-from kerbline.session import cached, concurrently
+from kerbline.session import cached
 
 TREES = 50
 MAX_DEPTH = 3
@@ -68,7 +65,7 @@ def fit_wear_model(
     `total` is the number of rows, if the caller has counted them.
     """
     with _examples(rows, F.col(LABEL), total) as examples:
-        return _boost(examples, trees, max_depth, max_bins)
+        return _boost(examples, [Fit(max_depth, F.lit(True))], trees, max_bins)[0]
 
 
 def tune_wear_model(
@@ -81,15 +78,12 @@ def tune_wear_model(
     """Cross-validate every depth and size, and refit the best on all rows.
 
     A smaller model is the start of a larger one, so each depth is fitted once per fold left out
-    and once on all rows. These fits run side by side and share the cores.
+    and once on all rows. These fits share every pass over the rows.
     """
-    fits = list(product(depths, [*range(folds), _NO_FOLD]))
+    settings = list(product(depths, [*range(folds), _NO_FOLD]))
+    fits = [Fit(depth, fold_of(folds) != left_out) for depth, left_out in settings]
     with _examples(rows, F.col(LABEL)) as examples:
-
-        def fit(depth: int, left_out: int) -> WearModel:
-            return _boost(examples.where(fold_of(folds) != left_out), max(sizes), depth, max_bins)
-
-        models = dict(zip(fits, concurrently(rows.sparkSession, *[partial(fit, *f) for f in fits])))
+        models = dict(zip(settings, _boost(examples, fits, max(sizes), max_bins)))
     trials = sorted(_trials(rows, models, list(product(sizes, depths)), folds))
     return models[trials[0].max_depth, _NO_FOLD].first(trials[0].trees), trials
 
@@ -120,7 +114,7 @@ def extend_wear_model(
 def _examples(
     rows: DataFrame, label: Column, total: int | None = None
 ) -> AbstractContextManager[DataFrame]:
-    """The rows with `features` and `label`, cached in an order that doesn't depend on storage."""
+    """The rows' features and `label`, cached in an order that doesn't depend on storage."""
     total = rows.count() if total is None else total
     if total == 0:
         raise ValueError("there are no usable training rows")
@@ -129,33 +123,15 @@ def _examples(
         .repartition(task_count(rows.sparkSession, total), "sample_id")
         .sortWithinPartitions("sample_id")
     )
-    return cached(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(dealt))
-
-
-def _boost(examples: DataFrame, trees: int, max_depth: int, max_bins: int) -> WearModel:
-    # MLlib's gradient of the squared error is twice the residual, so its step is half the rate.
-    # Its first tree has weight 1 and takes the place of a base value.
-    fitted = GBTRegressor(
-        maxIter=trees,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        stepSize=LEARNING_RATE / 2,
-        seed=defaults.SEED,
-    ).fit(examples)
-    return WearModel.from_nodes([_nodes(*pair) for pair in zip(fitted.trees, fitted.treeWeights)])
-
-
-def _nodes(tree: DecisionTreeRegressionModel, weight: float) -> list[dict]:
-    """A fitted tree as a node list. MLlib offers the nodes only through its JVM interface."""
-    nodes, found = [], [tree._java_obj.rootNode()]
-    for node in found:
-        if node.numDescendants() == 0:
-            nodes.append({"leaf_value": node.prediction() * weight})
-            continue
-        split, children = node.split(), {"left_child": len(found), "right_child": len(found) + 1}
-        nodes.append({"feature": split.featureIndex(), "threshold": split.threshold(), **children})
-        found += [node.leftChild(), node.rightChild()]
-    return nodes
+    return cached(dealt)
+
+
+def _boost(examples: DataFrame, fits: Sequence[Fit], trees: int, max_bins: int) -> list[WearModel]:
+    with Booster(examples, fits, max_bins) as booster:
+        for earlier in range(trees):
+            # The first tree has weight 1 and takes the place of a base value.
+            booster.add_trees(LEARNING_RATE if earlier else 1.0)
+    return [WearModel.from_nodes(nodes) for nodes in booster.trees]
 
 
 def _trials(

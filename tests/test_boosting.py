@@ -6,10 +6,12 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 
 from kerbline import schemas
 from kerbline.models import boosting
-from kerbline.models.features import LABEL, WEAR_FORMULA
+from kerbline.models.features import FEATURES, LABEL, WEAR_FORMULA, measured_features
 from kerbline.models.wear import WearModel
 from tests.helpers import assert_rows
 
@@ -64,3 +66,21 @@ def test_without_held_out_rows_no_added_tree_is_kept(samples):
     assert [step.holdout_rmse for step in steps] == [None] * 4
     with pytest.raises(ValueError, match="no usable training rows"):
         boosting.extend_wear_model(start, samples.where(boosting.is_held_out()))
+
+
+def test_all_fits_of_a_tuning_share_their_passes(spark, samples):
+    (model, trials), jobs = with_job_count(
+        spark, lambda: boosting.tune_wear_model(samples, sizes=(2, 6))
+    )
+    assert jobs <= FIXED_JOBS + 6 * 3
+    alone = boosting.fit_wear_model(samples, trials[0].trees, trials[0].max_depth)
+    assert model == alone
+
+
+def test_predictions_equal_those_of_mllib(samples):
+    model = boosting.fit_wear_model(samples, trees=7)
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(samples)
+    # MLlib's gradient of the squared error is twice the residual, so its step is half the rate.
+    learner = GBTRegressor(labelCol=LABEL, maxIter=7, maxDepth=3, maxBins=256, stepSize=0.15)
+    expected = learner.fit(rows).transform(rows).select("sample_id", "prediction").collect()
+    assert_rows(samples.select("sample_id", model.predict(measured_features())), expected)
