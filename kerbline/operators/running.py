@@ -24,6 +24,8 @@ from kerbline.operators.union import union_all
 _LEAD = "_lead"
 # The position of a summary's group among the groups.
 _GROUP = "_group"
+# A row of up to so many columns counts once towards the size of a slice, and a wider one for more.
+_NARROW_COLUMNS = 8
 
 
 class Measure(NamedTuple):
@@ -95,7 +97,9 @@ def running(
         opening = opening.withColumn(_LEAD, lead)
     rows = _contributions(rows, groups, opening)
 
-    slices = Slices.of(rows, [_LEAD, *order])
+    # Each group sorts its own copy of a slice, with all the columns, in the same task.
+    weight = len(groups) * max(1, len(rows.columns) / _NARROW_COLUMNS)
+    slices = Slices.of(rows, [_LEAD, *order], weight)
     result = slices.label(rows)
     if slices.cuts:
         cut_keys = ", ".join(str(cut[_LEAD]) for cut in slices.cuts)

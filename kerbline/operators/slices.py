@@ -29,13 +29,17 @@ _SAMPLES_PER_SLICE = 32
 _MIN_SAMPLES = 2048
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """How many tasks should share `rows`: all cores if it pays, more to keep each task small."""
+def task_count(spark: SparkSession, rows: int, weight: float = 1) -> int:
+    """How many tasks should share `rows`: all cores if it pays, more to keep each task small.
+
+    In a task's memory, each row takes the room of `weight` narrow ones.
+    """
     small = int(spark.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_ROWS)))
     if rows <= small:
         return 1
     worthwhile = min(4 * rows / small, spark.sparkContext.defaultParallelism)
-    return math.ceil(max(worthwhile, rows / int(spark.conf.get(MAX_ROWS_SETTING, str(_MAX_ROWS)))))
+    needed = weight * rows / int(spark.conf.get(MAX_ROWS_SETTING, str(_MAX_ROWS)))
+    return math.ceil(max(worthwhile, needed))
 
 
 @dataclass(frozen=True)
@@ -46,10 +50,10 @@ class Slices:
     cuts: list[dict]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str]) -> "Slices":
-        """Slices of `rows` that each suit one task."""
+    def of(cls, rows: DataFrame, order: Sequence[str], weight: float = 1) -> "Slices":
+        """Slices of `rows` that each suit one task. `weight` is as for `task_count`."""
         total = rows.count()
-        return cls.equal_parts(rows, order, total, task_count(rows.sparkSession, total))
+        return cls.equal_parts(rows, order, total, task_count(rows.sparkSession, total, weight))
 
     @classmethod
     def equal_parts(cls, rows: DataFrame, order: Sequence[str], total: int, parts: int) -> "Slices":

@@ -13,7 +13,7 @@ from kerbline.operators.bursts import burst_starts
 from kerbline.operators.components import with_region
 from kerbline.operators.quantiles import exact_quantile
 from kerbline.operators.running import Per
-from kerbline.operators.slices import SLICE, Slices, task_count
+from kerbline.operators.slices import MAX_ROWS_SETTING, SLICE, Slices, task_count
 from kerbline.operators.trailing import with_trailing_totals
 from tests.helpers import assert_rows
 
@@ -95,6 +95,16 @@ def test_running_measures_of_one_key(table, events):
     assert_rows(result.select("seq", "total", "highest", "previous"), expected)
 
 
+def test_a_task_that_sorts_three_times_gets_a_third_of_the_rows(spark, table, events):
+    spark.conf.set(MAX_ROWS_SETTING, "240")
+    try:
+        result = running.running(table, ORDER, *all_measures())
+    finally:
+        spark.conf.unset(MAX_ROWS_SETTING)
+    assert max(Counter(result.select(F.spark_partition_id()).collect()).values()) <= 80
+    assert_rows(result.drop("time", "key", "other", "value"), expected_measures(events))
+
+
 def test_running_measures_of_different_keys_at_once(table, events):
     result = running.running(table, ORDER, *all_measures())
     assert_rows(result.drop("time", "key", "other", "value"), expected_measures(events))
