@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbline import schemas
+from kerbline.operators.slices import MAX_ROWS_SETTING
 from kerbline.plans.pipeline import Options, OutputFolder, backfill
 from kerbline.queries import processing
 from kerbline.sources.database import ResultDatabase, embedded_database
@@ -86,6 +87,16 @@ def test_backfill_writes_all_three_outputs_once(logs, models, outputs):
     assert letter.msg_key is None and alert.msg_key is None
 
 
+def test_backfill_gives_a_task_fewer_of_its_wide_rows(spark, logs, models, outputs, tiny_slices):
+    spark.conf.set(MAX_ROWS_SETTING, "6")
+    try:
+        backfill(*logs, models, outputs)
+    finally:
+        spark.conf.unset(MAX_ROWS_SETTING)
+    assert outputs.results.read().select("_metadata.file_path").distinct().count() == len(EXPECTED)
+    assert_rows(outputs.stored().select(*COLUMNS), EXPECTED)
+
+
 def test_backfill_of_a_grown_log_adds_only_the_new_messages(logs, models, outputs):
     backfill(*[log.where("seq <= 4500") for log in logs], models, outputs)
     backfill(*logs, models, outputs)
