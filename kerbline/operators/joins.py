@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.slices import task_count
 from kerbline.session import SHUFFLE_PARTITIONS
 
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_KEYS = 100_000
 MAX_HOT_KEYS = 20_000
 
 
@@ -20,6 +22,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
 
 
+def keys_for_join(keys: DataFrame, rows: int, weight: int = 1) -> DataFrame:
+    """Prepare a stored table of numeric keys for a join, on all its columns, with so many `rows`.
+
+    A few keys are broadcast. Many are dealt to enough tasks to keep each one's sorts small, and
+    Spark deals the other side to match. No key may be frequent. `weight` is as for `task_count`.
+    """
+    if (count := keys.count()) <= MAX_BROADCAST_KEYS:
+        return F.broadcast(keys)
+    tasks = max(task_count(keys.sparkSession, count + weight * rows), shuffle_tasks(keys))
+    # Keys compress so well that Spark would take millions of them for a table to broadcast.
+    return keys.repartition(tasks, *keys.columns).hint("merge")
+
+
 def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
     """Inner join with a stored table of one narrow row per key, where `n` counts the key's `rows`.
 

@@ -9,6 +9,7 @@ from kerbline import defaults, schemas
 from kerbline.functions.clock import now_ms
 from kerbline.models.scoring import Models, is_alert, with_scores
 from kerbline.operators import asof
+from kerbline.operators.joins import keys_for_join
 from kerbline.operators.running import Per, count
 from kerbline.plans import enrich, feeds
 from kerbline.session import concurrently
@@ -17,6 +18,8 @@ from kerbline.sources.scratch import workspace
 from kerbline.sources.topics import FolderTopic
 
 _KEY = list(schemas.MESSAGE_KEY)
+# In a task's memory, a result row takes the room of so many narrow rows.
+_RESULT_WEIGHT = 2
 
 
 @dataclass(frozen=True)
@@ -59,10 +62,15 @@ class OutputFolder:
         """What became of each message: its result columns, `outcome`, and whether it `alerted`."""
         stored = self.results.read().withColumn("outcome", F.lit("stored"))
         rejected = self.dead_letters.read().select(*_KEY, F.lit("rejected").alias("outcome"))
-        alerted = self.alerts.read().select(*_KEY, F.lit(True).alias("alerted"))
+        messages = stored.count() + rejected.count()
+        alerted = keys_for_join(self.alerts.read().select(_KEY), messages, _RESULT_WEIGHT)
+        # Rows of an earlier deployment have no key, so the join would give them all to one task.
+        has_key = F.isnotnull("seq")
         return (
-            stored.unionByName(rejected.distinct(), allowMissingColumns=True)
-            .join(alerted.distinct(), _KEY, "left")
+            stored.where(has_key)
+            .unionByName(rejected.distinct(), allowMissingColumns=True)
+            .join(alerted.distinct().withColumn("alerted", F.lit(True)), _KEY, "left")
+            .unionByName(stored.where(~has_key), allowMissingColumns=True)
             .select("seq", *schemas.RESULT.names, "outcome", "alerted")
             .fillna({"alerted": False})
         )

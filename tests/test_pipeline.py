@@ -7,6 +7,8 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.operators.slices import MAX_ROWS_SETTING
@@ -28,6 +30,7 @@ EXPECTED = [
     (4, "QUV", 22.0, 0.0, 240.0),
     (5, "XEL", 22.0, 0.0, 285.0),
 ]
+TASK_ROWS = 20_000
 
 
 def message(at: int, **fields: object) -> tuple:
@@ -53,6 +56,25 @@ def outputs(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def small_tasks(spark):
+    spark.conf.set(MAX_ROWS_SETTING, str(TASK_ROWS))
+    yield
+    spark.conf.unset(MAX_ROWS_SETTING)
+
+
+def blank_rows(spark, schema, count: int, *numbered: str) -> DataFrame:
+    """Rows in four partitions that are null but for the `numbered` columns, which count from 0."""
+    columns = {f.name: F.col("n") if f.name in numbered else F.lit(None) for f in schema}
+    rows = spark.range(count, numPartitions=4).toDF("n")
+    return rows.select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in schema])
+
+
+def largest_task(rows: DataFrame, *read: str) -> int:
+    tasks = rows.select(F.spark_partition_id().alias("task"), *read).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
 class LiveJob:
     """Publishes stretches of the logs to folder topics and runs a new job on one checkpoint."""
 
@@ -126,6 +148,31 @@ def test_backfill_resumes_after_failing_to_store(logs, models, outputs, monkeypa
     assert (outputs.alerts.read().count(), outputs.dead_letters.read().count()) == (1, 1)
 
 
+def test_outcomes_with_many_alerts_take_more_tasks_not_larger_ones(spark, outputs, small_tasks):
+    key = schemas.MESSAGE_KEY
+    outputs.results.append(blank_rows(spark, outputs.results.schema, 160_000, "id", *key))
+    messages = blank_rows(spark, schemas.MESSAGE, 160_010, *key)
+    for _ in range(2):
+        outputs.alerts.append(messages.where("seq % 2 = 0 AND seq < 160000"))
+        outputs.dead_letters.append(messages.where("seq >= 160000"))
+
+    outcomes = outputs.outcomes()
+    assert largest_task(outcomes, "alerted") <= TASK_ROWS
+    assert_rows(
+        outcomes.groupBy("outcome", F.col("seq") % 2, "alerted").count(),
+        [("stored", 0, True, 80_000), ("stored", 1, False, 80_000)]
+        + [("rejected", 0, False, 5), ("rejected", 1, False, 5)],
+    )
+
+
+def test_outcomes_do_not_gather_the_history_in_one_task(spark, outputs, small_tasks):
+    outputs.results.start_from(blank_rows(spark, schemas.RESULT, 30_000, "id"))
+    outputs.alerts.append(blank_rows(spark, schemas.MESSAGE, 160_000, *schemas.MESSAGE_KEY))
+    outcomes = outputs.outcomes()
+    assert largest_task(outcomes, "alerted") <= TASK_ROWS
+    assert_rows(outcomes.groupBy("outcome", "alerted").count(), [("stored", False, 30_000)])
+
+
 def test_threshold_and_insert_clock_are_options(logs, models, outputs):
     start = int(time.time() * 1000)
     backfill(*logs, models, outputs, Options(threshold=1.0, insert_clock=True))
