@@ -20,6 +20,8 @@ from kerbline.sources.topics import FolderTopic
 _KEY = list(schemas.MESSAGE_KEY)
 # In a task's memory, a result row takes the room of so many narrow rows.
 _RESULT_WEIGHT = 2
+# The same for a message with its text.
+_MESSAGE_WEIGHT = 4
 
 
 @dataclass(frozen=True)
@@ -48,11 +50,16 @@ class OutputFolder:
         Only the key columns are read, unless the log is partly old and partly new.
         """
         stored = self.results.read().select(_KEY).where(F.isnotnull("seq"))
-        done = stored.union(self.dead_letters.read().select(_KEY)).hint("merge")
-        repeats = 0 if done.isEmpty() else telemetry.join(done, _KEY, "left_semi").count()
+        done = stored.union(self.dead_letters.read().select(_KEY))
+        if done.isEmpty():
+            return telemetry
+        messages = telemetry.count()
+        repeats = telemetry.join(keys_for_join(done, messages), _KEY, "left_semi").count()
         if repeats == 0:
             return telemetry
-        return None if repeats == telemetry.count() else telemetry.join(done, _KEY, "left_anti")
+        if repeats == messages:
+            return None
+        return telemetry.join(keys_for_join(done, messages, _MESSAGE_WEIGHT), _KEY, "left_anti")
 
     def stored(self) -> DataFrame:
         """The result columns of all stored rows."""

@@ -127,6 +127,18 @@ def test_backfill_of_a_grown_log_adds_only_the_new_messages(logs, models, output
     assert outputs.dead_letters.read().count() == 1
 
 
+def test_a_long_log_is_searched_for_new_messages_in_small_tasks(spark, outputs, small_tasks):
+    key = schemas.MESSAGE_KEY
+    log = blank_rows(spark, schemas.MESSAGE, 240_000, *key)
+    outputs.results.append(blank_rows(spark, outputs.results.schema, 119_990, "id", *key))
+    outputs.dead_letters.append(log.where("seq BETWEEN 119990 AND 119999"))
+
+    new = outputs.unprocessed(log)
+    assert largest_task(new) <= TASK_ROWS
+    assert sorted(new.toArrow()["seq"].to_pylist()) == list(range(120_000, 240_000))
+    assert outputs.unprocessed(log.where("seq < 120000")) is None
+
+
 def test_backfill_stores_a_new_log_that_reuses_positions(logs, models, outputs):
     telemetry, weather = logs
     later = telemetry.withColumn("broker_ms", telemetry.broker_ms + 86_400_000)
